@@ -28,7 +28,7 @@ _MAX_SAMPLES = 2**16
 _SAMPLES_OF_HOT_KEY = 4
 _COPIES_PER_TASK = 100_000
 
-_SALT, _CUTS, _PIECE, _PLACE = "__salt", "__cuts", "__piece", "__place"
+_SALT, _CUTS, _PIECE = "__salt", "__cuts", "__piece"
 
 
 def _sample(rows: DataFrame, identity: Column) -> DataFrame:
@@ -129,6 +129,7 @@ class Ordering:
         )
         found = cuts.toArrow()
         self._cuts = rows.sparkSession.createDataFrame(found, cuts.schema) if len(found) else None
+        self._max_cuts = max(map(len, found[_CUTS]), default=0)
 
     def scan(
         self,
@@ -189,16 +190,12 @@ class Ordering:
 
     def _with_piece(self, rows: DataFrame) -> DataFrame:
         """Number the pieces of hot keys by a binary search of their cuts; null for other keys."""
-        steps = F.lit([2**bit for bit in reversed(range(_MAX_SAMPLES.bit_length()))])
+        steps = F.lit([2**bit for bit in reversed(range(self._max_cuts.bit_length()))])
 
         def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(_CUTS, passed + step) <= F.col(_PLACE)
+            reached = F.try_element_at(_CUTS, passed + step) <= F.struct(*self._order)
             return F.when(reached, passed + step).otherwise(passed)
 
         piece = F.when(F.col(_CUTS).isNotNull(), F.aggregate(steps, F.lit(0), advance))
-        return (
-            rows.join(F.broadcast(self._cuts), self._keys, "left")
-            .withColumn(_PLACE, F.struct(*self._order))
-            .withColumn(_PIECE, piece)
-            .drop(_CUTS, _PLACE)
-        )
+        with_cuts = rows.join(F.broadcast(self._cuts), self._keys, "left")
+        return with_cuts.withColumn(_PIECE, piece).drop(_CUTS)

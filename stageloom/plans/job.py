@@ -56,19 +56,17 @@ class Job:
             raise ValueError(f"{self.name}: unknown mode {self.mode!r}")
         if self.on_failed_check not in (REPORT, REFUSE):
             raise ValueError(f"{self.name}: unknown on_failed_check {self.on_failed_check!r}")
-        if self.mode == GUARDED and not self.fields:
-            raise ValueError(f"{self.name}: guarded mode needs declared fields")
+        if self.mode == GUARDED and not (self.fields and self.key):
+            raise ValueError(f"{self.name}: guarded mode needs declared fields and a key")
 
     @property
     def is_supported(self) -> bool:
         return (self.job_type, self.source_type) == (RAW_TO_STAGING, JSON_LINES)
 
     @property
-    def key(self) -> str:
-        """The key as the target spells it."""
-        if not self.key_column:
-            raise ValueError(f"{self.name}: no key_column")
-        return self.key_column.lower()
+    def key(self) -> str | None:
+        """The key as the target spells it. Without one, files can be staged but not loaded."""
+        return self.key_column and self.key_column.lower()
 
     @property
     def schema(self) -> StructType:

@@ -45,7 +45,7 @@ def list_deliveries(storage: Storage, folder: str, skip: Collection[str] = ()) -
         entry.name
         for entry in storage.entries(folder)
         if not entry.name.startswith(".") and entry.name not in skip
-        if not entry.is_folder or storage.count(f"{folder}/{entry.name}", f"{PART_PREFIX}*")
+        if not entry.is_folder or storage.first_part(f"{folder}/{entry.name}")
     ]
 
 

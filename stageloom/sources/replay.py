@@ -96,4 +96,5 @@ class StreamReplay:
             self._storage.move(f"{self._held}/{folders[number]}", f"{self._inbox}/{number}")
             yield self.stream()
         if not folders:
+            self._spark.read.schema(self._schema).parquet().write.parquet(f"{self._inbox}/0")
             yield self.stream()

@@ -21,7 +21,7 @@ from stageloom.columns import FILE, LINE, PROBLEM, column, data_columns
 from stageloom.functions.csv import to_field
 from stageloom.functions.text import empty_to_null
 from stageloom.sources.landing import list_deliveries
-from stageloom.sources.storage import PART_PREFIX, Storage, literal_path
+from stageloom.sources.storage import Storage, literal_path
 
 RAGGED = "ragged"
 
@@ -76,7 +76,7 @@ class StagingFolder:
 
     def _header(self, name: str) -> str | None:
         path = f"{self.path}/{name}"
-        return self._storage.first_line(self._storage.first_match(path, f"{PART_PREFIX}*") or path)
+        return self._storage.first_line(self._storage.first_part(path) or path)
 
     def write(self, rows: DataFrame, names: Mapping[str, str] | None = None) -> list[str]:
         """Write one file per value of ``FILE``, named by it or by its entry in ``names``.
@@ -95,6 +95,8 @@ class StagingFolder:
         written = []
         for value, folder in sorted(self._storage.partition_folders(draft).items()):
             name = names[value] if names else value
+            if "/" in name:
+                raise ValueError(f"{name!r} is no file name")
             if self._storage.exists(f"{self.path}/{name}"):
                 self._storage.move(f"{self.path}/{name}", f"{self.path}/.replaced/{run}/{name}")
             self._storage.move(f"{draft}/{folder}", f"{self.path}/{name}")

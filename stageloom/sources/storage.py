@@ -42,11 +42,16 @@ class Storage:
         files, location = self._locate(f"{literal_path(folder)}/{pattern}")
         return len(files.globStatus(location) or ())
 
-    def first_match(self, folder: str, pattern: str) -> str | None:
-        """The path of the first entry of ``folder`` whose name matches, if there is one."""
-        files, location = self._locate(f"{literal_path(folder)}/{pattern}")
-        matches = files.globStatus(location)
-        return f"{folder}/{matches[0].getPath().getName()}" if matches else None
+    def first_part(self, folder: str) -> str | None:
+        """The path of some ``part-`` file in ``folder``, if it is a folder that has one."""
+        files, location = self._locate(folder)
+        if not files.getFileStatus(location).isDirectory():
+            return None
+        children = files.listStatusIterator(location)
+        while children.hasNext():
+            if (name := children.next().getPath().getName()).startswith(PART_PREFIX):
+                return f"{folder}/{name}"
+        return None
 
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, in bytewise name order; nothing if it is absent."""
