@@ -1,130 +1,147 @@
-"""Strict reading of JSON records, built on Spark's variant type.
+"""Strict reading of JSON records, in one pass of Spark's JSON parser.
 
-``from_json`` accepts trailing garbage and turns numbers into text, so it cannot tell a clean file
-from a damaged one. A variant keeps the JSON type of every value. The functions here take and
-return SQL text, because they are applied to every field of a wide record.
+On its own, ``from_json`` accepts trailing garbage and reads the number 7 and the text "7" alike,
+so it cannot tell a clean file from a damaged one. Two small changes to a line close both gaps.
+
+A space is put before every quote. Outside a string that is white space; inside, it becomes the
+string's last character. With every member read as text, a *token* then ends in a space exactly if
+it was a JSON string. And the line is followed by an end marker, which the parser finds in the
+right place only after exactly one value. The marker's name has no such space, so no line can
+imitate it.
+
+The functions take and return SQL text, because they are applied to every field of a wide record.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from stageloom.columns import quoted, sql_text
 from stageloom.functions.numbers import BIGINT_LIMIT
 
-# A value without a scalar type: its kind, text that is equal exactly for equal values, and for
-# an array or object its compact JSON in source order.
-UNTYPED = "struct<kind:string,canonical:string,written:string>"
+# A value of any JSON type. A string has its ``text``. Any other value has the ``cell`` that is
+# staged for it, and a ``canonical`` form that is equal exactly for equal values.
+UNTYPED = "struct<text:string,canonical:string,cell:string>"
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_INTEGER = "'^-?[0-9]+$'"
+
 
-_VARIANT_TYPES = {"string": "STRING", "bigint": "BIGINT", "boolean": "BOOLEAN"}
+def tokens_by_name(line: str, names: Sequence[str]) -> str:
+    """An array with the token of each named member; null unless the line is one JSON object."""
+    named = "".join(f"{quoted(name + ' ')}: string, " for name in names)
+    numbered = "".join(f"_{i}: string, " for i in range(len(names)))
+    # Numbering the members keeps names apart that differ only in case.
+    values = f"cast(parsed.values AS array<struct<{numbered}end: string>>)"
+    tokens = ", ".join(f"parsed_values[0]._{i}" for i in range(len(names)))
+    return _if_one_object(
+        line,
+        f"struct<{named}end: string>",
+        f"transform(array({values}), parsed_values -> cast(array({tokens}) AS array<string>))[0]",
+    )
 
 
-def object_in(line: str) -> str:
-    """The line as a variant if it is exactly one JSON object, else null.
+def all_tokens(line: str) -> str:
+    """A map from the name to the token of every member; null unless the line is one object.
 
-    The parser stops after the first value and ignores the rest. So the line is put in an array,
-    followed by its own hash, which comes second only if the line is one complete value.
+    Names end in a space, like strings, and a repeated name has several entries.
     """
-    return f"""
-        IF({line} RLIKE r'\\A[ \\t\\r\\n]*+\\{{',
-           transform(
-               array(try_parse_json(concat('[', {line}, ',', xxhash64({line}), ']'))),
-               pair -> IF(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({line}),
-                          variant_get(pair, '$[0]'), NULL))[0],
-           NULL)"""
+    return _if_one_object(line, "map<string, string>", "parsed.values[0]")
+
 
+def _if_one_object(line: str, object_type: str, result: str) -> str:
+    unescaped = rf"""replace(replace({line}, r'\\', r'\'), r'\"', r'"')"""
+    text = f"""concat('{{"values":[', replace({unescaped}, '"', ' "'), ',{{"end":"."}}]}}')"""
+    schema = sql_text(f"values array<{object_type}>, _corrupt_record string")
+    return f"""
+        transform(array(from_json({text}, {schema}, {_STRICT})), parsed ->
+            IF(parsed._corrupt_record IS NULL AND size(parsed.values) = 2
+                   AND parsed.values[0] IS NOT NULL AND parsed.values[1].end IS NOT NULL,
+               {result}, NULL))[0]"""
 
-def members(value: str, names: list[str]) -> str:
-    """The named members of an object, as a struct of variants with the fields _0, _1, ...
 
-    Numbering them keeps names apart that differ only in case.
-    """
-    named, numbered = _struct_types(names, "variant")
-    return f"cast(try_cast({value} AS {named}) AS {numbered})"
+def text_of(token: str) -> str:
+    """A name, or the token of a string, as it was in the line."""
+    return f"left({token}, length({token}) - 1)"
 
 
-def _struct_types(names: list[str], data_type: str) -> tuple[str, str]:
-    named = ", ".join(f"{quoted(name)}: {data_type}" for name in names)
-    numbered = ", ".join(f"_{i}: {data_type}" for i in range(len(names)))
-    return f"struct< {named} >", f"struct< {numbered} >"
+def kind_of(token: str) -> str:
+    return f"""
+        CASE WHEN {token} IS NULL THEN 'null'
+             WHEN endswith({token}, ' ') THEN 'text'
+             WHEN {token} IN ('true', 'false') THEN 'boolean'
+             WHEN startswith({token}, '{{') OR startswith({token}, '[') THEN 'nested'
+             WHEN {token} RLIKE {_INTEGER} THEN 'integer'
+             ELSE 'fraction' END"""
 
 
-def has_type(value: str, declared: DataType) -> str:
-    """Whether a variant is absent, null or of the declared type.
+def scalar_of(token: str, data_type: str) -> str:
+    """A token as a string, boolean, bigint or double; null if it is of another type.
 
     A bigint is an integer literal within 64 bits, a double any number within that range.
     """
-    found = f"schema_of_variant({value})"
+    if data_type == "string":
+        return f"IF(endswith({token}, ' '), {text_of(token)}, NULL)"
+    if data_type == "boolean":
+        return f"CASE {token} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    number = f"try_cast({token} AS {data_type})"
+    if data_type == "bigint":
+        return f"IF(endswith({token}, ' '), NULL, {number})"
+    if data_type == "double":
+        fits = f"{number} >= -{BIGINT_LIMIT}D AND {number} < {BIGINT_LIMIT}D"
+        return f"IF(NOT endswith({token}, ' ') AND {fits}, {number}, NULL)"
+    raise ValueError(f"a JSON field cannot be declared as {data_type}")
+
+
+def has_type(token: str, declared: DataType) -> str:
+    """Whether a token is null or of the declared type, with all that is nested in it."""
     if isinstance(declared, ArrayType):
-        elements = has_type("element", declared.elementType)
-        matches = f"forall(try_cast({value} AS array<variant>), element -> {elements})"
+        element = has_type("element", declared.elementType)
+        elements = f"forall(from_json({token}, 'array<string>'), element -> {element})"
+        matches = f"startswith({token}, '[') AND endswith({token}, ']') AND {elements}"
     elif isinstance(declared, StructType):
-        fields = members(value, declared.names)
-        checks = [has_type(f"{fields}._{i}", field.dataType) for i, field in enumerate(declared)]
-        matches = " AND ".join([f"startswith({found}, 'OBJECT')", *checks])
-    elif declared.simpleString() == "double":
-        number = f"try_cast({value} AS double)"
-        matches = (
-            f"{found} RLIKE '^(BIGINT|DECIMAL|DOUBLE)' "
-            f"AND {number} >= -{BIGINT_LIMIT}D AND {number} < {BIGINT_LIMIT}D"
-        )
+        members = [
+            has_type(f"from_json({token}, {sql_text(f'{name} string')}).{name}", field.dataType)
+            for field in declared
+            for name in [quoted(field.name + " ")]
+        ]
+        matches = " AND ".join([f"startswith({token}, '{{') AND endswith({token}, '}}')", *members])
     else:
-        matches = f"{found} = '{_VARIANT_TYPES[declared.simpleString()]}'"
-    return f"({value} IS NULL OR is_variant_null({value}) OR coalesce({matches}, false))"
-
+        matches = f"{scalar_of(token, declared.simpleString())} IS NOT NULL"
+    return f"({token} IS NULL OR {matches})"
 
-def kind_of(value: str) -> str:
-    """'null', 'text', 'number', 'boolean' or 'nested'; null for an absent value."""
-    return f"""
-        CASE left(schema_of_variant({value}), 2)
-            WHEN 'VO' THEN 'null' WHEN 'ST' THEN 'text' WHEN 'BO' THEN 'boolean'
-            WHEN 'BI' THEN 'number' WHEN 'DE' THEN 'number' WHEN 'DO' THEN 'number'
-            WHEN 'AR' THEN 'nested' WHEN 'OB' THEN 'nested'
-        END"""
 
-
-def untyped(value: str, kind: str, written: str) -> str:
-    """A variant as an ``UNTYPED`` struct, which unlike a variant can be grouped and compared.
+def untyped(token: str) -> str:
+    """A token as an ``UNTYPED`` struct.
 
     Spacing, escapes, member order and the spelling of numbers leave no trace in ``canonical``.
+    In ``cell``, a number is rounded half to even and a nested value is compact JSON.
     """
-    number = f"try_cast({value} AS double)"
-    canonical = f"""
-        CASE {kind}
-            WHEN 'number' THEN CASE
-                WHEN schema_of_variant({value}) RLIKE r'^BIGINT|,0\\)' THEN to_json({value})
-                WHEN {number} = try_cast({number} AS bigint) THEN string(bigint({number}))
-                ELSE string({number})
-            END
-            WHEN 'nested' THEN to_json({value})
-            ELSE try_cast({value} AS string)
-        END"""
-    return f"""
-        IF({kind} <> 'null',
-           named_struct('kind', {kind}, 'canonical', {canonical},
-                        'written', IF({kind} = 'nested', {written}, NULL)),
-           NULL)"""
-
-
-def members_as_written(line: str, names: list[str]) -> str:
-    """Like ``members``, but as compact JSON in source order, which a variant does not keep."""
-    named, numbered = _struct_types(names, "string")
-    return f"cast(from_json({line}, {sql_text(named)}) AS {numbered})"
-
-
-def cell_text(value: str) -> str:
-    """An ``UNTYPED`` value as it is staged; numbers are rounded half to even."""
-    text, written = f"{value}.canonical", f"{value}.written"
-    whole = f"rint(double({text}))"
+    number = f"try_cast({token} AS double)"
+    whole = f"string(try_cast(rint({number}) AS bigint))"
+    compact = f"""replace({token}, ' "', '"')"""
     # Spark's JSON writer escapes the characters beyond U+FFFF as pairs of surrogates.
-    pairs = rf"regexp_extract_all({written}, r'\\uD[89AB][0-9A-F]{{2}}\\uD[C-F][0-9A-F]{{2}}', 0)"
+    pairs = rf"regexp_extract_all({token}, r'\\uD[89AB][0-9A-F]{{2}}\\uD[C-F][0-9A-F]{{2}}', 0)"
     character = r"decode(unhex(replace(pair, r'\u')), 'UTF-16BE')"
+    forms = {
+        "boolean": (token, f"initcap({token})"),
+        "integer": (token, token),
+        "fraction": (
+            f"IF({number} = rint({number}), coalesce({whole}, {token}), {token})",
+            f"coalesce({whole}, format_string('%.0f', {number}))",
+        ),
+        "nested": (
+            f"to_json(try_parse_json({token}))",
+            f"aggregate({pairs}, {compact}, (done, pair) -> replace(done, pair, {character}))",
+        ),
+    }
+    others = " ".join(
+        f"WHEN '{kind}' THEN cast(struct(NULL, {canonical}, {cell}) AS {UNTYPED})"
+        for kind, (canonical, cell) in forms.items()
+    )
     return f"""
-        CASE {value}.kind
-            WHEN 'text' THEN {text}
-            WHEN 'boolean' THEN initcap({text})
-            WHEN 'number' THEN IF({text} RLIKE '^-?[0-9]+$', {text},
-                coalesce(string(try_cast({whole} AS bigint)), format_string('%.0f', {whole})))
-            WHEN 'nested' THEN
-                aggregate({pairs}, {written}, (done, pair) -> replace(done, pair, {character}))
-        END"""
+        transform(array({kind_of(token)}), kind -> CASE kind
+            WHEN 'text' THEN cast(struct({text_of(token)}, NULL, NULL) AS {UNTYPED})
+            {others} END)[0]"""

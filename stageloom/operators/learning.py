@@ -21,7 +21,7 @@ from stageloom.operators.history.timeline import TIME_ORDER, keyed, version_orde
 from stageloom.operators.latest import latest_per
 from stageloom.operators.profiling import as_cells
 from stageloom.operators.skew import Ordering, lookup
-from stageloom.session import cached
+from stageloom.session import materialized
 from stageloom.sources.small import collect_small
 
 _SECONDS_PER_DAY = 86_400
@@ -171,7 +171,7 @@ def learn_changes(history: DataFrame, key: str, usual_share: float = 0.99) -> Ch
         .groupBy(_change_kinds(history, attributes).alias("kinds"))
         .count()
     )
-    with cached(patterns):
+    with materialized(patterns) as patterns:
         cells = as_cells(patterns, ["count"], {name: F.col("kinds")[name] for name in attributes})
         counts: dict[str, Counter] = defaultdict(Counter)
         for name, kind, n in collect_small(cells.groupBy("column_name", "value").sum("count")):

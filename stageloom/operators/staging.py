@@ -13,8 +13,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from stageloom.columns import AUDIT_TYPES, FILE, column, data_columns, quoted
-from stageloom.functions.json import UNTYPED, cell_text
+from stageloom.columns import AUDIT_TYPES, FILE, column, data_columns
+from stageloom.functions.json import UNTYPED
 from stageloom.functions.numbers import whole_number
 from stageloom.functions.text import empty_to_null
 
@@ -51,7 +51,7 @@ def _target_value(name: str, source: DataType) -> Column:
     if target_type(source) != "string":
         return value.cast(target_type(source))
     if source.simpleString() == UNTYPED:
-        return empty_to_null(F.expr(cell_text(quoted(name))))
+        return empty_to_null(F.coalesce(value.text, value.cell))
     if source.typeName() in ("array", "map", "struct"):
         return F.to_json(value)
     return empty_to_null(value.cast("string"))

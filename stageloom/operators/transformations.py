@@ -91,22 +91,22 @@ def remove_duplicates(records: DataFrame, scope: Sequence[str]) -> DataFrame:
     kept = [F.min(POSITION).alias(POSITION)] if POSITION in records.columns else []
     kept += [F.sum(COPIES).alias(COPIES)] if COPIES in records.columns else []
     if untyped:
-        spellings = F.array(*(column(name).written for name in untyped))
-        first = F.min_by(spellings, POSITION) if POSITION in records.columns else F.min(spellings)
-        kept.append(first.alias("__written"))
+        cells = F.array(*(column(name).cell for name in untyped))
+        first = F.min_by(cells, POSITION) if POSITION in records.columns else F.min(cells)
+        kept.append(first.alias("__cells"))
     if not kept:
         return records.select(*quoted_all(names)).distinct()
     distinct = records.groupBy(*comparable(records, names)).agg(*kept)
     restored = {
-        name: column(name).withField("written", F.col("__written")[i]) for i, name in enumerate(untyped)
+        name: column(name).withField("cell", F.col("__cells")[i]) for i, name in enumerate(untyped)
     }
-    return distinct.withColumns(restored).drop("__written")
+    return distinct.withColumns(restored).drop("__cells")
 
 
 def comparable(records: DataFrame, names: Sequence[str]) -> list[Column]:
     """The named columns in a form in which values are equal if they decode alike."""
     return [
-        column(name).dropFields("written").alias(name) if _is_untyped(records, name) else column(name)
+        column(name).dropFields("cell").alias(name) if _is_untyped(records, name) else column(name)
         for name in names
     ]
 
@@ -114,7 +114,7 @@ def comparable(records: DataFrame, names: Sequence[str]) -> list[Column]:
 def text_in(records: DataFrame, name: str | None) -> Column:
     """A column's values where they are text; null where they are not or the column is absent."""
     if name in records.columns and _is_untyped(records, name):
-        return F.when(column(name).kind == "text", column(name).canonical)
+        return column(name).text
     if name in records.columns and records.schema[name].dataType.simpleString() == "string":
         return column(name)
     return F.lit(None).cast("string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stageloom.columns import LOAD_NO, ROW_ID
 from stageloom.operators.history.classic import load_batches
 from stageloom.operators.history.guarded import apply_versions, is_current, new_versions
-from stageloom.session import Scratch, cached
+from stageloom.session import Scratch, materialized
 from stageloom.sources.small import collect_small
 from stageloom.sources.table import Notes, Table, added_fields
 
@@ -74,7 +74,7 @@ def merge_guarded(
     merge writes the current versions and its own changes, however long the history is.
     """
     added_fields(target.schema, batches.schema)
-    with cached(new_versions(target.read(), batches, key, **options)) as versions:
+    with materialized(new_versions(target.read(), batches, key, **options)) as versions:
         unsettled = target.read(set(target.partitions) - {_CLOSED})
         merged = _with_row_ids(apply_versions(unsettled, versions, key), target)
         partition = F.when(is_current(), _CURRENT).otherwise(_CLOSED)

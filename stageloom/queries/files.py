@@ -11,7 +11,7 @@ from stageloom.plans.dry_run import check_pending_files, validate_jobs
 from stageloom.plans.job import RAW_TO_STAGING, jobs_from_table, schema_of
 from stageloom.plans.load import append_by_name
 from stageloom.queries.shop import CUSTOMER_JOB, WIDENED_TYPES, Shop
-from stageloom.session import cached
+from stageloom.session import materialized
 from stageloom.sources.json_lines import infer_fields, parse_records
 
 _CUSTOMER_FOLDERS = ("/landing/customer/", "/landing/lead/")
@@ -63,7 +63,7 @@ def read_json_lines_with_quarantine(spark: SparkSession, data_dir: str) -> DataF
     parsed = parse_records(lines, CUSTOMER_JOB.schema).withColumn(LINE, F.when(is_bad, F.col(LINE)))
     origin = ("line_id", F.col(FILE).alias("file_path"))
     fields = [F.col(name).alias(name.lower()) for name in CUSTOMER_JOB.fields]
-    with cached(parsed):
+    with materialized(parsed) as parsed:
         good = shop.write("records", parsed.where(~is_bad).select(*origin, *fields))
         bad = parsed.where(is_bad).select(*origin, F.col(PROBLEM).alias("reason"), F.col(LINE).alias("line_text"))
         bad = shop.workspace.quarantine("records").replace(bad).read()

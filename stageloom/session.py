@@ -19,8 +19,7 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark 4.1 can return surplus rows when it reuses the partitioning of a union.
     "spark.sql.unionOutputPartitioning": "false",
-    # Adaptive execution may size the partitions of cached results and split skewed joins.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Adaptive execution splits a skewed join even if a later step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -95,10 +94,7 @@ class Scratch:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions of a block. Lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once and stored for the length of a block, for several actions to read."""
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.materialize(rows)

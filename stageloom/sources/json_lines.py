@@ -25,45 +25,44 @@ def parse_records(lines: DataFrame, fields: StructType | Iterable[str]) -> DataF
 
     A line is 'malformed' unless it is exactly one JSON object, and 'mistyped' if a declared field
     holds a value of another type; all fields of a bad line are null. Fields given only by name,
-    and nested ones, take any value and are ``UNTYPED``. Other fields are ignored.
+    and nested ones, become ``UNTYPED``. Other fields are ignored.
     """
     declared: Mapping[str, DataType | None] = (
         {field.name: field.dataType for field in fields}
         if isinstance(fields, StructType)
         else dict.fromkeys(fields)
     )
-    names = list(declared)
-    places = {name: f"__record._{i}" for i, name in enumerate(names)}
-    loose = [name for name in names if not isinstance(declared[name], AtomicType)]
-
-    record = json.members(json.object_in(LINE), names)
-    typed = [json.has_type(places[name], t) for name, t in declared.items() if t is not None]
+    tokens = {name: f"__tokens[{i}]" for i, name in enumerate(declared)}
+    loose = [name for name in declared if not isinstance(declared[name], AtomicType)]
+    values = {name: f"__loose[{i}]" for i, name in enumerate(loose)}
+    values |= {
+        name: json.scalar_of(tokens[name], data_type.simpleString())
+        for name, data_type in declared.items()
+        if name not in loose
+    }
+    typed = [json.has_type(tokens[name], t) for name, t in declared.items() if t is not None]
     problem = f"""
-        CASE WHEN __record IS NULL THEN '{MALFORMED}'
+        CASE WHEN __tokens IS NULL THEN '{MALFORMED}'
              WHEN NOT ({" AND ".join(typed) or "true"}) THEN '{MISTYPED}' END"""
-    # A generator keeps later filters from repeating the parse in their own conditions.
+
+    # A generator keeps later filters from repeating the work in their own conditions.
     parsed = (
         lines.where(~is_blank(F.col(LINE)))
-        .selectExpr("*", f"explode(array({record})) AS __record")
+        .selectExpr("*", f"explode(array({json.tokens_by_name(LINE, list(declared))})) AS __tokens")
         .selectExpr("*", f"explode(array({problem})) AS {PROBLEM}")
     )
-
-    values = {name: f"try_cast({places[name]} AS {declared[name].simpleString()})" for name in names if name not in loose}
     if loose:
-        kinds = ", ".join(json.kind_of(places[name]) for name in loose)
-        written = json.members_as_written(LINE, loose)
-        parsed = parsed.selectExpr("*", f"array({kinds}) AS __kinds").selectExpr(
-            "*", f"IF(array_contains(__kinds, 'nested'), {written}, NULL) AS __written"
-        )
-        for i, name in enumerate(loose):
-            values[name] = json.untyped(places[name], f"__kinds[{i}]", f"__written._{i}")
+        chosen = f"array({', '.join(tokens[name] for name in loose)})"
+        converted = f"transform({chosen}, token -> {json.untyped('token')})"
+        parsed = parsed.selectExpr("*", f"explode(array({converted})) AS __loose")
 
     # A target cannot tell names apart that differ only in case, so they make one column.
     spellings: dict[str, list[str]] = {}
-    for name in names:
+    for name in declared:
         spellings.setdefault(name.lower(), []).append(name)
     columns = (
-        f"IF({PROBLEM} IS NULL, coalesce({', '.join(map(values.get, alike))}), NULL) AS {quoted(alike[0])}"
+        f"IF({PROBLEM} IS NULL, coalesce({', '.join(map(values.get, alike))}), NULL) "
+        f"AS {quoted(alike[0])}"
         for alike in spellings.values()
     )
     return parsed.selectExpr(*lines.columns, PROBLEM, *columns)
@@ -71,14 +70,13 @@ def parse_records(lines: DataFrame, fields: StructType | Iterable[str]) -> DataF
 
 def field_names(lines: DataFrame) -> DataFrame:
     """Per ``FILE`` that has records, the sorted ``names`` of the fields that occur in any."""
-    keys = f"explode(array(map_keys(try_cast({json.object_in(LINE)} AS map<string, variant>))))"
     return (
-        lines.selectExpr(FILE, f"{keys} AS names")
+        lines.selectExpr(FILE, f"explode(array(map_keys({json.all_tokens(LINE)}))) AS names")
         .dropna()
         .distinct()
         .select(FILE, F.explode_outer("names").alias("name"))
         .groupBy(FILE)
-        .agg(F.sort_array(F.collect_set("name")).alias("names"))
+        .agg(F.sort_array(F.collect_set(F.expr(json.text_of("name")))).alias("names"))
     )
 
 
@@ -87,38 +85,33 @@ def collect_field_names(lines: DataFrame) -> dict[str, list[str]]:
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
-    """Per ``FILE`` and ``field_name``: how many records hold each kind of value, and a type."""
-    # A variant does not keep how a number was written. It takes 1.0 for a decimal, but also any
-    # integer beyond 64 bits, so for lines with such long numerals the source text decides.
-    spellings = f"reverse(map_entries(from_json({LINE}, 'map<string, string>')))"
-    spelling = f"filter({spellings}, member -> member.key = name)[0].value"
-    kind = f"""
-        CASE WHEN schema_of_variant(value) = 'BIGINT' THEN 'integer'
-             WHEN {json.kind_of("value")} <> 'number' THEN {json.kind_of("value")}
-             WHEN abs(try_cast(value AS double)) < 9e18 THEN 'fraction'
-             WHEN {spelling} RLIKE '^-?[0-9]+$' THEN 'integer'
-             ELSE 'fraction' END"""
-    members = f"try_cast({json.object_in(LINE)} AS map<string, variant>)"
-    shape = f"explode(array(map_entries(transform_values({members}, (name, value) -> {kind}))))"
+    """Per ``FILE`` and ``field_name``: how many records hold each kind of value, and a type.
+
+    Records with the same names and kinds are counted together before they are taken apart.
+    """
+    shape = f"transform(map_entries({json.all_tokens(LINE)}), m -> (m.key, {json.kind_of('m.value')}))"
+    # Of a repeated name the last value counts.
+    names = F.col("shape").getField("key")
+    members = F.filter("shape", lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m.key))
+    # A nameless member, which every record gets, yields the number of records.
+    members = F.inline(F.array_append(members, F.lit(None))).alias("name", "kind")
+    n_records = F.max("n_present").over(Window.partitionBy(FILE))
 
     n = F.col("n")
     counts = {f"n_{kind}": F.sum(F.when(F.col("kind") == kind, n).otherwise(0)) for kind in _VALUE_KINDS}
-    n_numbers, n_values = F.col("n_integer") + F.col("n_fraction"), F.col("n_present") - F.col("n_null")
+    n_values = F.col("n_present") - F.col("n_null")
     data_type = (
-        F.when(n_numbers == n_values, SQL_TYPES["bigint"])
+        F.when(F.col("n_integer") + F.col("n_fraction") == n_values, SQL_TYPES["bigint"])
         .when(F.col("n_boolean") == n_values, SQL_TYPES["boolean"])
         .otherwise(SQL_TYPES["string"])
     )
-    # Records of one shape are counted before they are taken apart. A nameless member that every
-    # shape gets yields the number of records.
-    n_records = F.max("n_present").over(Window.partitionBy(FILE))
     return (
-        lines.selectExpr(FILE, f"{shape} AS shape")
+        lines.selectExpr(FILE, f"explode(array({shape})) AS shape")
         .dropna()
         .groupBy(FILE, "shape")
         .agg(F.count("*").alias("n"))
-        .select(FILE, n, F.inline(F.array_append("shape", F.lit(None))).alias("field_name", "kind"))
-        .groupBy(FILE, "field_name")
+        .select(FILE, n, members)
+        .groupBy(FILE, F.expr(json.text_of("name")).alias("field_name"))
         .agg(F.sum(n).alias("n_present"), *(count.alias(name) for name, count in counts.items()))
         .withColumn("n_absent", n_records - F.col("n_present"))
         .dropna(subset="field_name")

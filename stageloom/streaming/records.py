@@ -15,7 +15,7 @@ from stageloom.operators.skew import lookup
 from stageloom.operators.staging import to_target_types
 from stageloom.operators.transformations import apply_steps
 from stageloom.plans.job import Job
-from stageloom.session import cached
+from stageloom.session import materialized
 from stageloom.sources.json_lines import parse_records
 from stageloom.sources.table import Table
 from stageloom.streaming.increments import Increment, Sink
@@ -35,7 +35,7 @@ def staging_sink(job: Job, staged: Table, quarantine: Table) -> Sink:
             return
         is_bad = F.col(PROBLEM).isNotNull()
         parsed = parse_records(increment.rows.select(FILE, LINE), job.schema)
-        with cached(parsed.withColumn(LINE, F.when(is_bad, F.col(LINE)))) as parsed:
+        with materialized(parsed.withColumn(LINE, F.when(is_bad, F.col(LINE)))) as parsed:
             if not increment.is_in(quarantine):
                 bad = parsed.where(is_bad).select(FILE, PROBLEM, LINE)
                 quarantine.append(bad.toDF("file_path", "reason", "line_text"), notes=increment.notes)
@@ -82,7 +82,7 @@ def enrichment_sink(
     def append(increment: Increment) -> None:
         if increment.is_in(enriched):
             return
-        with cached(_not_yet_in(enriched, increment.rows.distinct(), fact_id)) as facts:
+        with materialized(_not_yet_in(enriched, increment.rows.distinct(), fact_id)) as facts:
             versions = lookup(history, facts.select(key).distinct(), [key], "left_semi")
             joined = as_of_join(facts, versions, key, time, fact_id, columns)
             enriched.append(joined.select(*facts.columns, "version.*"), notes=increment.notes)

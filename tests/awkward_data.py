@@ -57,6 +57,7 @@ _BATCH_SOURCES = [
 
 _BAD_LINES = [
     "null", "[1]", "7", "}", '{"C_CUSTOMER_ID":"cut', '{"C_CUSTOMER_ID":"a"} tail', "{} {}", "{},{}", "{}]",
+    '{}],"values":[{}', '{},{"end":"."}]} tail', '{"C_COMMENT":"raw tab\t,"C_OPT_IN":true}', '{"X":"\\q"}', '""',
     "{'C_CUSTOMER_ID':'a'}", '{"C_ACCTBAL":NaN}', '{"C_BIRTH_YEAR":01}', "\t",
 ]
 _MISTYPED_LINES = [
