@@ -52,8 +52,11 @@ def all_tokens(line: str) -> str:
 
 
 def _if_one_object(line: str, object_type: str, result: str) -> str:
-    unescaped = rf"""replace(replace({line}, r'\\', r'\'), r'\"', r'"')"""
-    text = f"""concat('{{"values":[', replace({unescaped}, '"', ' "'), ',{{"end":"."}}]}}')"""
+    # Escaped backslashes and quotes are respelt by their code, so all quotes left delimit strings.
+    for character in ("\\", '"'):
+        short, by_code = f"\\{character}", f"\\u{ord(character):04x}"
+        line = f"replace({line}, {sql_text(short)}, {sql_text(by_code)})"
+    text = f"""concat('{{"values":[', replace({line}, '"', ' "'), ',{{"end":"."}}]}}')"""
     schema = sql_text(f"values array<{object_type}>, _corrupt_record string")
     return f"""
         transform(array(from_json({text}, {schema}, {_STRICT})), parsed ->
