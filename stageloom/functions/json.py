@@ -29,40 +29,45 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _INTEGER = "'^-?[0-9]+$'"
 
 
-def tokens_by_name(line: str, names: Sequence[str]) -> str:
-    """An array with the token of each named member; null unless the line is one JSON object."""
+def parse_members(line: str, names: Sequence[str]) -> str:
+    """Parse a line for ``object_in``, which then gives the tokens of the names as _0, _1, ...
+
+    Numbering the members keeps names apart that differ only in case.
+    """
     named = "".join(f"{quoted(name + ' ')}: string, " for name in names)
     numbered = "".join(f"_{i}: string, " for i in range(len(names)))
-    # Numbering the members keeps names apart that differ only in case.
-    values = f"cast(parsed.values AS array<struct<{numbered}end: string>>)"
-    tokens = ", ".join(f"parsed_values[0]._{i}" for i in range(len(names)))
-    return _if_one_object(
-        line,
-        f"struct<{named}end: string>",
-        f"transform(array({values}), parsed_values -> cast(array({tokens}) AS array<string>))[0]",
-    )
+    parsed = _parse(line, f"struct<{named}end: string>")
+    return f"cast({parsed} AS {_parsed_type(f'struct<{numbered}end: string>')})"
 
 
-def all_tokens(line: str) -> str:
-    """A map from the name to the token of every member; null unless the line is one object.
+def parse_all_members(line: str) -> str:
+    """Parse a line for ``object_in``, which then gives a map from every name to its token.
 
     Names end in a space, like strings, and a repeated name has several entries.
     """
-    return _if_one_object(line, "map<string, string>", "parsed.values[0]")
+    return _parse(line, "map<string, string>")
 
 
-def _if_one_object(line: str, object_type: str, result: str) -> str:
+def object_in(parsed: str) -> str:
+    """The members of a parsed line; null unless the line is exactly one JSON object."""
+    return f"""
+        IF({parsed}._corrupt_record IS NULL AND size({parsed}.values) = 2
+               AND get({parsed}.values, 1).end IS NOT NULL,
+           get({parsed}.values, 0), NULL)"""
+
+
+def _parse(line: str, object_type: str) -> str:
     # Escaped backslashes and quotes are respelt by their code, so all quotes left delimit strings.
+    respelt = line
     for character in ("\\", '"'):
         short, by_code = f"\\{character}", f"\\u{ord(character):04x}"
-        line = f"replace({line}, {sql_text(short)}, {sql_text(by_code)})"
-    text = f"""concat('{{"values":[', replace({line}, '"', ' "'), ',{{"end":"."}}]}}')"""
-    schema = sql_text(f"values array<{object_type}>, _corrupt_record string")
-    return f"""
-        transform(array(from_json({text}, {schema}, {_STRICT})), parsed ->
-            IF(parsed._corrupt_record IS NULL AND size(parsed.values) = 2
-                   AND parsed.values[0] IS NOT NULL AND parsed.values[1].end IS NOT NULL,
-               {result}, NULL))[0]"""
+        respelt = f"replace({respelt}, {sql_text(short)}, {sql_text(by_code)})"
+    text = f"""concat('{{"values":[', replace({respelt}, '"', ' "'), ',{{"end":"."}}]}}')"""
+    return f"from_json({text}, {sql_text(_parsed_type(object_type))}, {_STRICT})"
+
+
+def _parsed_type(object_type: str) -> str:
+    return f"struct<values: array<{object_type}>, _corrupt_record: string>"
 
 
 def text_of(token: str) -> str:

@@ -13,20 +13,22 @@ to and from null go unnoticed, a key with two changed rows in a batch loses its
 for good, and closing dates are overwritten. ``guarded`` has rules without them.
 
 Keys do not affect each other. So instead of rewriting the history once per batch, it is shuffled
-once and each key goes through all batches in a single pass.
+once and each key goes through all batches in a single pass. A key with too many rows for that is
+represented in the pass by the few rows that decide its course.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageloom.columns import (
     COPIES,
     LOAD_NO,
+    POSITION,
     attribute_columns,
     column,
     data_columns,
@@ -34,13 +36,15 @@ from stageloom.columns import (
     quoted_all,
 )
 from stageloom.functions.compare import known_values_differ, let, packed
-from stageloom.operators.history.comparison import count_differing
-from stageloom.operators.skew import crowded_keys, lookup, repeat_rows
+from stageloom.operators.history.comparison import N_DIFFERING, count_differing, is_open
+from stageloom.operators.skew import CrowdedKeys, lookup, repeat_rows
 from stageloom.session import Scratch
 
 _MAX_ROWS_IN_ONE_PASS = 2048
 
-_STATE = ("created_by", "is_current", "deactivated_date")
+# What the pass finds out about a row: the load that brought its key (0 for the history), and the
+# first and the last load whose step 3 hits the row.
+_FIRST_LOAD, _FIRST_HIT, _LAST_HIT = "__first_load", "__first_hit", "__last_hit"
 
 
 def load_batches(
@@ -56,208 +60,208 @@ def load_batches(
     ``load_times`` gives the time of each load.
     """
     rows = history.withColumn(LOAD_NO, F.lit(0)).unionByName(batches, allowMissingColumns=True)
-    rows = rows.select(*quoted_all(data_columns(rows)), LOAD_NO)
+    columns = quoted_all(data_columns(rows))
     if not load_times:
-        return rows.drop(LOAD_NO)
-    loaded = rows.where(column(key).isNull()).drop(LOAD_NO)
-    ordinary = rows.where(column(key).isNotNull())
+        return rows.select(*columns)
+    keyless = rows.where(column(key).isNull()).select(*columns)
+    keyed = rows.where(column(key).isNotNull()).select(*columns, LOAD_NO)
 
-    crowded = crowded_keys(ordinary, key, _MAX_ROWS_IN_ONE_PASS)
-    if crowded is not None:
-        too_many = lookup(ordinary, crowded, [key], "left_semi", spread_by=rows.columns)
-        ordinary = lookup(ordinary, crowded, [key], "left_anti", spread_by=rows.columns)
-        loaded = loaded.unionByName(_load_with_joins(too_many, key, load_times, scratch))
-    return loaded.unionByName(_load_in_one_pass(ordinary, key, load_times))
+    def closed(versions: DataFrame) -> DataFrame:
+        time = F.get(F.lit(list(load_times)), F.col(_LAST_HIT) - 1)
+        return _close_at(versions, time).select(*columns)
 
+    crowded = CrowdedKeys(keyed, key, _MAX_ROWS_IN_ONE_PASS)
+    if not crowded.exist:
+        return keyless.union(closed(_load_ordinary(keyed, key, len(load_times))))
+    few, many = crowded.split(keyed)
+    ordinary = closed(_load_ordinary(few, key, len(load_times)))
+    return keyless.union(ordinary).union(closed(_load_crowded(many, key, len(load_times), scratch)))
 
-def close_superseded(
-    history: DataFrame, key: str, load_times: Sequence[datetime], flag: str | None = None
-) -> DataFrame:
-    """Step 3 alone, once per load time. ``flag`` names a column that marks the rows it hit.
 
-    The step treats all versions of a key, source and flag alike, so it runs on their counts.
+def close_superseded(history: DataFrame, key: str, time: datetime) -> DataFrame:
+    """Step 3 alone; ``was_hit`` marks the rows that it closes.
+
+    The step treats all versions of a key, source and flag alike, so it ranks their counts.
     """
-    if not load_times:
-        return history
-    copies = F.col(COPIES) if COPIES in history.columns else F.lit(1)
-    cell = F.struct(
-        "created_by",
-        "is_current",
-        F.lit(None).cast("timestamp").alias("deactivated_date"),
-        F.lit(0).alias("load_no"),
-        "copies",
-    )
-    cells = F.sort_array(F.collect_list(cell), asc=False)
-    closings = (
+    newest = F.max("created_by").over(Window.partitionBy(quoted(key), "is_current"))
+    hits = (
         history.where(column(key).isNotNull())
-        .groupBy(quoted(key), "created_by", "is_current")
-        .agg(F.sum(copies).alias("copies"))
-        .groupBy(quoted(key))
-        .agg(_for_each_load(cells, load_times, _close).alias("__cells"))
-        .select(quoted(key), F.explode(_closed_sources(F.col("__cells"))).alias("__closed"))
-        .select(quoted(key), "__closed.*")
+        .groupBy(quoted(key), "is_current", "created_by")
+        .agg(F.count("*").alias(COPIES))
+        .withColumn("was_hit", (F.col(COPIES) > 1) | (F.col("created_by") < newest))
+        .where("was_hit")
+        .select(quoted(key), "created_by", "was_hit")
+        .distinct()
     )
-    hit = F.col("__closed_at").isNotNull()
-    changes = {
-        "is_current": F.when(hit, "N").otherwise(F.col("is_current")),
-        "deactivated_date": F.coalesce("__closed_at", "deactivated_date"),
-        **({flag: hit} if flag else {}),
-    }
-    return (
-        lookup(history, closings, [key, "created_by"], spread_by=history.columns)
-        .withColumns(changes)
-        .select(*quoted_all(history.columns), *([flag] if flag else []))
+    marked = lookup(history, hits, [key, "created_by"]).fillna({"was_hit": False})
+    closed = _close_at(marked, F.when(F.col("was_hit"), time))
+    return closed.select(*quoted_all(history.columns), "was_hit")
+
+
+def _close_at(versions: DataFrame, time: Column) -> DataFrame:
+    """Close the versions for which ``time`` is not null."""
+    return versions.withColumns(
+        {
+            "is_current": F.when(time.isNotNull(), "N").otherwise(F.col("is_current")),
+            "deactivated_date": F.coalesce(time, "deactivated_date"),
+        }
     )
 
 
-def _load_in_one_pass(rows: DataFrame, key: str, load_times: Sequence[datetime]) -> DataFrame:
-    """Load keys with a bounded number of rows, each as one array.
+def _load_ordinary(rows: DataFrame, key: str, n_loads: int) -> DataFrame:
+    each_copy = F.explode(F.array_repeat(F.lit(True), F.col(COPIES)))
+    return _follow_loads(rows, key, n_loads).withColumn("__copy", each_copy)
+
+
+def _follow_loads(rows: DataFrame, key: str, n_loads: int) -> DataFrame:
+    """Add to each row how many ``COPIES`` of it the loads store, and which loads close it.
 
-    The array holds stored and waiting rows alike, greatest ``created_by`` first. ``copies`` says
-    how often a row has been stored, so appending a row only raises its count.
+    The rows of a key, which must be bounded in number, form one array in rank order. It holds
+    stored and waiting rows alike, so appending a row only raises its count.
     """
     attributes = attribute_columns(rows, key)
-    carried = [name for name in data_columns(rows) if name not in (key, *_STATE)]
-    version = F.struct(*_STATE, F.col(LOAD_NO).alias("load_no"), packed(carried).alias("values"))
+    never = F.lit(None).cast("int")
+    entry = F.struct(
+        "created_by",
+        F.col(LOAD_NO).alias("load_no"),
+        packed([name for name in data_columns(rows) if name != key]).alias("row"),
+        never.alias("first_hit"),
+        never.alias("last_hit"),
+    )
     per_key = rows.groupBy(quoted(key)).agg(
-        F.sort_array(F.collect_list(version), asc=False).alias("__versions"),
-        F.min(LOAD_NO).alias("__first_load"),
+        F.sort_array(F.collect_list(entry), asc=False).alias("__entries"),
+        F.min(LOAD_NO).alias(_FIRST_LOAD),
     )
 
-    def load(versions: Column, load_no: Column, time: Column) -> Column:
-        appended = _append_changes(versions, load_no, attributes)
-        return let(appended, lambda versions: _close(versions, load_no, time))
+    def load(entries: Column, load_no: Column) -> Column:
+        appended = _append_changes(entries, load_no, attributes)
+        return let(appended, lambda entries: _hit_outranked(entries, load_no))
 
     # Step 1: a key's first rows are stored, be they history or the first batch that has it.
-    first_stored = F.transform(
-        "__versions",
-        lambda v: v.withField("copies", (v.load_no == F.col("__first_load")).cast("int")),
+    start = F.transform(
+        "__entries", lambda e: e.withField("copies", (e.load_no == F.col(_FIRST_LOAD)).cast("int"))
     )
-    loaded = F.when(F.size("__versions") == 1, first_stored).otherwise(
-        _for_each_load(first_stored, load_times, load)
-    )
-    fields = (*_STATE, LOAD_NO, "__values", COPIES)
-    return (
-        per_key.select(quoted(key), F.inline(F.reverse(loaded)).alias(*fields))
-        .withColumn("__copy", F.explode(F.array_repeat(F.lit(True), F.col(COPIES))))
-        .select(quoted(key), *_STATE, "__values.*")
+    loads = _loads_that_matter(F.col("__entries").load_no, n_loads)
+    end = F.when(F.size("__entries") == 1, start).otherwise(F.aggregate(loads, start, load))
+    names = ("__rank", LOAD_NO, "__row", _FIRST_HIT, _LAST_HIT, COPIES)
+    return per_key.select(quoted(key), _FIRST_LOAD, F.inline(F.reverse(end)).alias(*names)).select(
+        quoted(key), "__row.*", LOAD_NO, _FIRST_LOAD, _FIRST_HIT, _LAST_HIT, COPIES
     )
 
 
-def _for_each_load(
-    versions: Column,
-    load_times: Sequence[datetime],
-    step: Callable[[Column, Column, Column], Column],
-) -> Column:
-    times = F.lit(list(load_times))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(len(load_times))),
-        versions,
-        lambda versions, load_no: step(versions, load_no, F.element_at(times, load_no)),
-    )
+def _loads_that_matter(own_loads: Column, n_loads: int) -> Column:
+    """After the first load, successive loads without rows of a key all hit the same versions.
 
+    Only the last of them needs to run, so a key's cost does not grow with the backlog.
+    """
+    preceding = F.transform(own_loads, lambda load_no: load_no - 1)
+    loads = F.array_union(F.concat(own_loads, preceding), F.lit([1, n_loads]))
+    return F.sort_array(F.filter(loads, lambda load_no: load_no > 0))
 
-def _is_stored(version: Column, load_no: Column) -> Column:
-    return (version.copies > 0) & (version.load_no <= load_no)
 
+def _is_stored(entry: Column, load_no: Column) -> Column:
+    return (entry.copies > 0) & (entry.load_no <= load_no)
 
-def _append_changes(versions: Column, load_no: Column, attributes: Sequence[str]) -> Column:
-    """Step 2. An open version is stored once: step 3 closes every row that is stored twice."""
 
-    def count_against(open_versions: Column) -> Column:
-        def counted(row: Column) -> Column:
-            differing = F.filter(
-                open_versions,
-                lambda v: (v.created_by <= row.created_by)
-                & known_values_differ(v["values"], row["values"], attributes),
-            )
-            appended = row.withField("copies", row.copies + F.size(differing))
-            return F.when(row.load_no == load_no, appended).otherwise(row)
+def _append_changes(entries: Column, load_no: Column, attributes: Sequence[str]) -> Column:
+    """Step 2. An open version is stored once, because step 3 closes a row that is stored twice."""
 
-        return F.transform(versions, counted)
+    def still_open(entry: Column) -> Column:
+        never_closed = entry.last_hit.isNull() & entry.row.deactivated_date.isNull()
+        return never_closed & _is_stored(entry, load_no)
 
-    is_open = F.filter(versions, lambda v: v.deactivated_date.isNull() & _is_stored(v, load_no))
-    has_rows = F.exists(versions, lambda v: v.load_no == load_no)
-    return F.when(has_rows, let(is_open, count_against)).otherwise(versions)
+    def append_against(versions: Column) -> Column:
+        def appended(entry: Column) -> Column:
+            def differs(version: Column) -> Column:
+                eligible = version.created_by <= entry.created_by
+                return eligible & known_values_differ(version.row, entry.row, attributes)
 
+            counted = entry.withField("copies", entry.copies + F.size(F.filter(versions, differs)))
+            return F.when(entry.load_no == load_no, counted).otherwise(entry)
 
-def _close(versions: Column, load_no: Column, time: Column) -> Column:
+        return F.transform(entries, appended)
+
+    has_rows = F.array_contains(entries.load_no, load_no)
+    return F.when(has_rows, let(F.filter(entries, still_open), append_against)).otherwise(entries)
+
+
+def _hit_outranked(entries: Column, load_no: Column) -> Column:
     """Step 3. The array is in rank order, so only the first holder of a flag is ranked first."""
 
-    def flag(version: Column) -> Column:
-        return F.array(version.is_current)
+    def flag(entry: Column) -> Column:
+        """Wrapped, so that a null flag can be searched for."""
+        return F.array(F.when(entry.last_hit.isNull(), entry.row.is_current).otherwise("N"))
 
     def outranked_sources(stored: Column) -> Column:
-        outranked = let(
-            F.transform(stored, flag),
-            lambda flags: F.filter(
-                stored, lambda v, i: (v.copies > 1) | (F.array_position(flags, flag(v)) <= i)
-            ),
-        )
-        return F.array_distinct(outranked.created_by)
+        def outranked(flags: Column) -> Column:
+            return F.filter(
+                stored, lambda e, i: (e.copies > 1) | (F.array_position(flags, flag(e)) <= i)
+            )
 
-    def close(sources: Column) -> Column:
-        def closed(v: Column) -> Column:
-            hit = _is_stored(v, load_no) & F.array_contains(sources, v.created_by)
-            update = v.withField("is_current", F.lit("N")).withField("deactivated_date", time)
-            return F.when(hit, update).otherwise(v)
+        return F.array_distinct(let(F.transform(stored, flag), outranked).created_by)
 
-        return F.transform(versions, closed)
+    def hit(sources: Column) -> Column:
+        def marked(entry: Column) -> Column:
+            is_hit = (entry.load_no <= load_no) & F.array_contains(sources, entry.created_by)
+            update = entry.withField("first_hit", F.least(entry.first_hit, load_no))
+            return F.when(is_hit, update.withField("last_hit", load_no)).otherwise(entry)
 
-    stored = F.filter(versions, lambda v: _is_stored(v, load_no))
-    return let(let(stored, outranked_sources), close)
+        return F.transform(entries, marked)
 
+    stored = F.filter(entries, lambda entry: _is_stored(entry, load_no))
+    return let(let(stored, outranked_sources), hit)
 
-def _closed_sources(cells: Column) -> Column:
-    closed = F.filter(cells, lambda cell: cell.deactivated_date.isNotNull())
-    return F.array_distinct(
-        F.transform(
-            closed,
-            lambda cell: F.struct(
-                cell.created_by.alias("created_by"), cell.deactivated_date.alias("__closed_at")
-            ),
-        )
+
+def _load_crowded(rows: DataFrame, key: str, n_loads: int, scratch: Scratch) -> DataFrame:
+    """Load keys with any number of rows, in a number of passes that does not depend on the loads.
+
+    The deciding rows tell when each source is closed and which appended rows stay open. That is
+    joined back to all rows, which are then compared with the versions that are open at their load.
+    """
+    rows = scratch.materialize(rows.withColumn(POSITION, F.monotonically_increasing_id()))
+    decided = scratch.materialize(_follow_loads(_deciding_rows(rows, key, scratch), key, n_loads))
+    load_no, is_first = F.col(LOAD_NO), F.col(LOAD_NO) == F.col(_FIRST_LOAD)
+
+    source = packed([key, LOAD_NO, "created_by"]).alias("__source")
+    hits = decided.select(source, _FIRST_LOAD, _FIRST_HIT, _LAST_HIT).distinct()
+    judged = lookup(rows.select("*", source), hits, ["__source"], spread_by=[POSITION])
+
+    def open_from(versions: DataFrame, first: Column) -> DataFrame:
+        """The versions, once for each load from ``first`` on that finds them open."""
+        last = F.coalesce(_FIRST_HIT, F.lit(n_loads))
+        versions = versions.where(is_open() & F.col("created_by").isNotNull() & (first <= last))
+        loads = F.explode(F.sequence(first, last)).alias(LOAD_NO)
+        return versions.select(*quoted_all(data_columns(rows)), loads)
+
+    versions = open_from(judged.where(is_first), F.greatest(load_no, F.lit(1))).union(
+        open_from(decided.where(~is_first & (F.col(COPIES) > 0)), load_no + 1)
     )
+    turn = packed([key, LOAD_NO]).alias("__turn")
+    waiting, versions = judged.where(load_no > 0).select("*", turn), versions.select("*", turn)
+    counted = count_differing(waiting, versions, "__turn", attribute_columns(rows, key))
+    copies = (is_first.cast("int") + F.col(N_DIFFERING)).alias(COPIES)
+    appended = repeat_rows(counted.select(*quoted_all(judged.columns), copies))
+    return judged.where(load_no == 0).union(appended)
 
 
-def _load_with_joins(
-    rows: DataFrame, key: str, load_times: Sequence[datetime], scratch: Scratch
-) -> DataFrame:
-    """Load keys with too many rows for one task, by salted joins and aggregates.
+def _deciding_rows(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """A few rows per source, under which a key takes the same course as under all of its rows.
 
-    A key without an open version never gains a row again, and a crowded key usually ends up so
-    in its first batch. Only loads that can still append are run one by one.
+    Step 3 only asks whether a source has no, one or more versions. And a row that differs from a
+    version lies below or above it in some attribute. So the two least and the two greatest rows
+    of each attribute include two rows that differ if there are two, and the one if there is one.
     """
-    attributes = attribute_columns(rows, key)
-    distinct = rows.groupBy(*quoted_all(rows.columns)).agg(F.count("*").alias(COPIES))
-    rows = scratch.materialize(distinct)
-    spread_by = data_columns(rows)
-    stored = rows.where(F.col(LOAD_NO) == 0).drop(LOAD_NO)
-    n_loaded = 0
-    while load_no := _next_load_that_appends(stored, rows.where(F.col(LOAD_NO) > n_loaded), key):
-        if idle_times := load_times[n_loaded : load_no - 1]:
-            stored = scratch.materialize(close_superseded(stored, key, idle_times))
-        batch = rows.where(F.col(LOAD_NO) == load_no).drop(LOAD_NO)
-        known = stored.select(quoted(key)).distinct()
-        stored = stored.unionByName(lookup(batch, known, [key], "left_anti", spread_by))
-        changed = (
-            count_differing(batch, stored, key, attributes)
-            .withColumn(COPIES, F.col(COPIES) * F.col("__n_differing"))
-            .where(F.col(COPIES) > 0)
-            .drop("__n_differing")
+    is_compared = is_open() | (F.col(LOAD_NO) > 0)
+    orders = [F.when(is_compared, column(name)) for name in attribute_columns(rows, key)]
+    ends = [end(POSITION, order) for order in (POSITION, *orders) for end in (F.min_by, F.max_by)]
+
+    def extremes(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(quoted(key), LOAD_NO, "created_by", "is_current", is_open())
+            .agg(F.array_distinct(F.array(*ends)).alias("__ends"))
+            .select(F.explode("__ends").alias(POSITION))
         )
-        stored = scratch.materialize(stored.unionByName(changed))
-        stored = scratch.materialize(close_superseded(stored, key, [load_times[load_no - 1]]))
-        n_loaded = load_no
-    return repeat_rows(close_superseded(stored, key, load_times[n_loaded:]))
-
-
-def _next_load_that_appends(stored: DataFrame, waiting: DataFrame, key: str) -> int | None:
-    """The first load with rows of a key that is unknown or still has an open version."""
-    next_loads = waiting.groupBy(quoted(key)).agg(F.min(LOAD_NO).alias(LOAD_NO))
-    finished = (
-        stored.groupBy(quoted(key))
-        .agg(F.every(F.col("deactivated_date").isNotNull()).alias("__finished"))
-        .where("__finished")
-    )
-    return next_loads.join(finished, key, "left_anti").agg(F.min(LOAD_NO)).collect()[0][0]
+
+    outermost = scratch.materialize(extremes(rows))
+    runners_up = extremes(rows.join(outermost, POSITION, "left_anti"))
+    return rows.join(outermost.union(runners_up), POSITION, "left_semi")

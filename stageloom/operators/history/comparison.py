@@ -17,9 +17,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.columns import COPIES, ROW_ID, attribute_columns, column, quoted, quoted_all
+from stageloom.columns import ROW_ID, attribute_columns, column, quoted, quoted_all
 from stageloom.functions.compare import known_values_differ, packed
-from stageloom.operators.skew import crowded_keys, lookup
+from stageloom.operators.skew import CrowdedKeys, lookup
+
+N_DIFFERING = "__n_differing"
 
 _MAX_DIRECT_VERSIONS = 64
 
@@ -29,81 +31,83 @@ _ROW_PATTERN, _VERSION_PATTERN, _SHARED = "__row_pattern", "__version_pattern",
 _Comparison = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def is_open() -> Column:
+    return F.col("deactivated_date").isNull()
+
+
 def count_differing(
     rows: DataFrame, history: DataFrame, key: str, attributes: Sequence[str]
 ) -> DataFrame:
-    """Add ``__n_differing``, the number of eligible versions from which each row differs.
+    """Add ``N_DIFFERING``, the number of eligible versions from which each row differs.
 
-    ``rows`` must be distinct. A row of ``history`` may stand for several copies.
+    ``rows`` must be distinct.
     """
-    copies = F.col(COPIES) if COPIES in history.columns else F.lit(1).cast("bigint")
-    versions = _open_versions(history, key, attributes, copies.alias("copies"))
-    source = F.col("created_by")
-
-    def total(counted: Column, condition: Callable[[Column], Column] | None = None) -> Column:
-        def add(so_far: Column, version: Column) -> Column:
-            counts = version.created_by <= source
-            if condition:
-                counts &= condition(version)
-            return so_far + F.when(counts, version.copies).otherwise(0)
 
-        return F.coalesce(F.aggregate(counted, F.lit(0).cast("bigint"), add), F.lit(0))
+    def is_eligible(version: Column) -> Column:
+        return version.created_by <= F.col("created_by")
 
     def directly(rows: DataFrame, versions: DataFrame) -> DataFrame:
         def differs(version: Column) -> Column:
-            return known_values_differ(version["values"], F.col(_VALUES), attributes)
+            differ = known_values_differ(version["values"], F.col(_VALUES), attributes)
+            return is_eligible(version) & differ
 
         per_key = versions.groupBy(quoted(key)).agg(F.collect_list(_VERSION).alias("__open"))
-        return (
-            lookup(rows, per_key, [key])
-            .withColumn("__n_differing", total(F.col("__open"), differs))
-            .drop("__open")
-        )
+        n_differing = F.coalesce(F.array_size(F.filter("__open", differs)), F.lit(0))
+        counted = lookup(rows, per_key, [key]).withColumn(N_DIFFERING, n_differing.cast("bigint"))
+        return counted.drop("__open")
 
     def by_pattern(rows: DataFrame, versions: DataFrame) -> DataFrame:
-        def copies_by_source(versions: DataFrame, groups: list[str], name: str) -> DataFrame:
+        def count_by_source(versions: DataFrame, groups: list[str], name: str) -> DataFrame:
             return (
-                versions.groupBy(*quoted_all(groups), F.col(_VERSION).created_by.alias("created_by"))
-                .agg(F.sum(F.col(_VERSION).copies).alias("copies"))
+                versions.groupBy(*quoted_all(groups), f"{_VERSION}.created_by")
+                .agg(F.count("*").alias("__n"))
                 .groupBy(*quoted_all(groups))
-                .agg(F.collect_list(F.struct("created_by", "copies")).alias(name))
+                .agg(F.collect_list(F.struct("created_by", "__n")).alias(name))
             )
 
+        def n_eligible(sources: str) -> Column:
+            counts = F.filter(sources, is_eligible)["__n"]
+            total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+            return F.coalesce(total, F.lit(0))
+
         projected_rows, projected_versions, on = _project(rows, versions, key, attributes)
         patterned = versions.withColumn(_VERSION_PATTERN, _pattern(_version_values(), attributes))
-        everything = copies_by_source(patterned, [key, _VERSION_PATTERN], "__all")
-        agreeing = copies_by_source(projected_versions, on, "__agreeing")
+        everything = count_by_source(patterned, [key, _VERSION_PATTERN], "__all")
+        agreeing = count_by_source(projected_versions, on, "__agreeing")
         counted = lookup(lookup(projected_rows, everything, [key, _VERSION_PATTERN]), agreeing, on)
-        n_differing = F.sum(total(F.col("__all")) - total(F.col("__agreeing")))
-        return counted.groupBy(*quoted_all(rows.columns)).agg(n_differing.alias("__n_differing"))
+        n_differing = F.sum(n_eligible("__all") - n_eligible("__agreeing"))
+        return counted.groupBy(*quoted_all(rows.columns)).agg(n_differing.alias(N_DIFFERING))
 
     rows = rows.withColumn(_VALUES, packed(attributes))
+    versions = _open_versions(history, key, attributes)
     return _compare(rows, versions, key, directly, by_pattern).drop(_VALUES)
 
 
 def preview_actions(batches: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """Add to each waiting row the ``action`` a load would take if it were the only row."""
-    is_open = F.col("deactivated_date").isNull()
-    known = history.groupBy(key).agg(F.min(F.when(is_open, F.col("created_by"))).alias("__oldest"))
-    judged = lookup(batches, known.withColumn("__known", F.lit(True)), [key])
+    known = history.groupBy(key).agg(
+        F.min(F.when(is_open(), F.col("created_by"))).alias("__oldest_open"),
+        F.lit(True).alias("__known"),
+    )
+    judged = lookup(batches, known, [key])
     counted = count_differing(judged, history, key, attribute_columns(batches, key))
     action = (
         F.when(F.col(key).isNull(), "null_id")
         .when(F.col("__known").isNull(), "new")
-        .when(F.col("__oldest").isNull(), "no_open_version")
-        .when(F.col("__oldest") > F.col("created_by"), "stale")
-        .when(F.col("__n_differing") > 0, "changed")
+        .when(F.col("__oldest_open").isNull(), "no_open_version")
+        .when(F.col("__oldest_open") > F.col("created_by"), "stale")
+        .when(F.col(N_DIFFERING) > 0, "changed")
         .otherwise("unchanged")
     )
     return counted.select(
-        *batches.columns, action.alias("action"), F.col("__n_differing").alias("n_differing")
+        *batches.columns, action.alias("action"), F.col(N_DIFFERING).alias("n_differing")
     )
 
 
 def overlooked_null_changes(batches: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The attributes that turn null or stop being null where the classic rule sees no change."""
     attributes = attribute_columns(batches, key)
-    versions = _open_versions(history, key, attributes, F.col(ROW_ID))
+    versions = _open_versions(history, key, attributes, ROW_ID)
     rows = batches.select(key, ROW_ID, "created_by", packed(attributes).alias(_VALUES))
     old, new = _version_values(), F.col(_VALUES)
 
@@ -141,11 +145,11 @@ def overlooked_null_changes(batches: DataFrame, history: DataFrame, key: str) ->
 
 
 def _open_versions(
-    history: DataFrame, key: str, attributes: Sequence[str], extra: Column
+    history: DataFrame, key: str, attributes: Sequence[str], *extra: str
 ) -> DataFrame:
-    version = F.struct("created_by", packed(attributes).alias("values"), extra)
-    is_open = column(key).isNotNull() & F.col("deactivated_date").isNull()
-    return history.where(is_open).select(quoted(key), version.alias(_VERSION))
+    version = F.struct("created_by", packed(attributes).alias("values"), *extra)
+    versions = history.where(column(key).isNotNull() & is_open())
+    return versions.select(quoted(key), version.alias(_VERSION))
 
 
 def _version_values() -> Column:
@@ -156,11 +160,10 @@ def _compare(
     rows: DataFrame, versions: DataFrame, key: str, directly: _Comparison, by_pattern: _Comparison
 ) -> DataFrame:
     """Compare keys with few open versions directly, and the others by their patterns of nulls."""
-    crowded = crowded_keys(versions, key, _MAX_DIRECT_VERSIONS)
-    if crowded is None:
+    crowded = CrowdedKeys(versions, key, _MAX_DIRECT_VERSIONS)
+    if not crowded.exist:
         return directly(rows, versions)
-    few = (lookup(side, crowded, [key], "left_anti") for side in (rows, versions))
-    many = (lookup(side, crowded, [key], "left_semi") for side in (rows, versions))
+    few, many = zip(crowded.split(rows), crowded.split(versions))
     return directly(*few).unionByName(by_pattern(*many))
 
 

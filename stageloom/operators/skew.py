@@ -26,6 +26,7 @@ MAX_ROWS_PER_ARRAY = "spark.stageloom.maxRowsPerArray"
 _SAMPLES_PER_PARTITION = 16
 _MAX_SAMPLES = 2**16
 _SAMPLES_OF_HOT_KEY = 4
+_MAX_BROADCAST_KEYS = 2**16
 _COPIES_PER_TASK = 100_000
 
 _SALT, _CUTS, _PIECE = "__salt", "__cuts", "__piece"
@@ -65,7 +66,8 @@ def lookup(
     is_hot = key_hash.isin(hot_hashes)
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(n_salts - 1))).otherwise(F.array(F.lit(0)))
     # Equal keys hash alike only if they have the same type.
-    table = table.withColumns({name: column(name).cast(rows.schema[name].dataType) for name in on})
+    fields = rows.schema.toNullable()
+    table = table.withColumns({name: column(name).cast(fields[name].dataType) for name in on})
     return (
         rows.withColumn(_SALT, F.when(is_hot, F.pmod(identity, n_salts)).otherwise(0).cast("int"))
         .join(table.withColumn(_SALT, F.explode(salts)), [*on, _SALT], how)
@@ -73,18 +75,31 @@ def lookup(
     )
 
 
-def crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
-    """The keys with more than ``limit`` rows, counted exactly, or None if there is no such key.
+class CrowdedKeys:
+    """The keys with more than ``limit`` rows, counted exactly.
 
     The rows of any other key may be gathered in an array, because their number has a bound.
     """
-    limit = min(limit, int(rows.sparkSession.conf.get(MAX_ROWS_PER_ARRAY, str(limit))))
-    counts = rows.groupBy(quoted(key)).agg(F.count("*").alias("__n"))
-    keys = counts.where(F.col("__n") > limit).drop("__n")
-    found = keys.limit(_MAX_SAMPLES + 1).toArrow()
-    if len(found) > _MAX_SAMPLES:
-        return Scratch(rows.sparkSession).materialize(keys)
-    return rows.sparkSession.createDataFrame(found, keys.schema) if len(found) else None
+
+    def __init__(self, rows: DataFrame, key: str, limit: int) -> None:
+        spark = rows.sparkSession
+        limit = min(limit, int(spark.conf.get(MAX_ROWS_PER_ARRAY, str(limit))))
+        counts = rows.groupBy(quoted(key)).agg(F.count("*").alias("__n"))
+        keys = counts.where(F.col("__n") > limit).drop("__n")
+        found = keys.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+        self.exist = len(found) > 0
+        self._key = key
+        self._are_few = len(found) <= _MAX_BROADCAST_KEYS
+        self._keys = spark.createDataFrame(found, keys.schema) if self._are_few else keys
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the other keys, and those of the crowded ones."""
+        return self._filter(rows, "left_anti"), self._filter(rows, "left_semi")
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._are_few:
+            return rows.join(F.broadcast(self._keys), self._key, how)
+        return lookup(rows, self._keys, [self._key], how)
 
 
 def repeat_rows(rows: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing step of a classic load alone, to finish one that stopped after its inserts."""
     shop = Shop(spark, data_dir)
-    closed = close_superseded(shop.read("customer_history"), KEY, [RUN_TIME], flag="was_hit")
+    closed = close_superseded(shop.read("customer_history"), KEY, RUN_TIME)
     columns = (ROW_ID, KEY, "created_by", "is_current", "deactivated_date", "was_hit")
     return shop.write("closed", closed).select(*columns)
 

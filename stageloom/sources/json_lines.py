@@ -19,6 +19,8 @@ MISTYPED = "mistyped"
 
 _VALUE_KINDS = ("null", "text", "integer", "fraction", "boolean", "nested")
 
+_MEMBERS = "__members"
+
 
 def parse_records(lines: DataFrame, fields: StructType | Iterable[str]) -> DataFrame:
     """Add a column per field to the non-blank lines, and ``PROBLEM`` for those that are bad.
@@ -32,7 +34,7 @@ def parse_records(lines: DataFrame, fields: StructType | Iterable[str]) -> DataF
         if isinstance(fields, StructType)
         else dict.fromkeys(fields)
     )
-    tokens = {name: f"__tokens[{i}]" for i, name in enumerate(declared)}
+    tokens = {name: f"{_MEMBERS}._{i}" for i, name in enumerate(declared)}
     loose = [name for name in declared if not isinstance(declared[name], AtomicType)]
     values = {name: f"__loose[{i}]" for i, name in enumerate(loose)}
     values |= {
@@ -42,19 +44,16 @@ def parse_records(lines: DataFrame, fields: StructType | Iterable[str]) -> DataF
     }
     typed = [json.has_type(tokens[name], t) for name, t in declared.items() if t is not None]
     problem = f"""
-        CASE WHEN __tokens IS NULL THEN '{MALFORMED}'
+        CASE WHEN {_MEMBERS} IS NULL THEN '{MALFORMED}'
              WHEN NOT ({" AND ".join(typed) or "true"}) THEN '{MISTYPED}' END"""
 
-    # A generator keeps later filters from repeating the work in their own conditions.
-    parsed = (
-        lines.where(~is_blank(F.col(LINE)))
-        .selectExpr("*", f"explode(array({json.tokens_by_name(LINE, list(declared))})) AS __tokens")
-        .selectExpr("*", f"explode(array({problem})) AS {PROBLEM}")
-    )
+    filled = lines.where(~is_blank(F.col(LINE)))
+    parsed = _with_members(filled, json.parse_members(LINE, list(declared)))
+    parsed = _computed_once(parsed, PROBLEM, problem)
     if loose:
         chosen = f"array({', '.join(tokens[name] for name in loose)})"
         converted = f"transform({chosen}, token -> {json.untyped('token')})"
-        parsed = parsed.selectExpr("*", f"explode(array({converted})) AS __loose")
+        parsed = _computed_once(parsed, "__loose", converted)
 
     # A target cannot tell names apart that differ only in case, so they make one column.
     spellings: dict[str, list[str]] = {}
@@ -71,8 +70,8 @@ def parse_records(lines: DataFrame, fields: StructType | Iterable[str]) -> DataF
 def field_names(lines: DataFrame) -> DataFrame:
     """Per ``FILE`` that has records, the sorted ``names`` of the fields that occur in any."""
     return (
-        lines.selectExpr(FILE, f"explode(array(map_keys({json.all_tokens(LINE)}))) AS names")
-        .dropna()
+        _objects(lines)
+        .select(FILE, F.map_keys(_MEMBERS).alias("names"))
         .distinct()
         .select(FILE, F.explode_outer("names").alias("name"))
         .groupBy(FILE)
@@ -89,16 +88,20 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
     Records with the same names and kinds are counted together before they are taken apart.
     """
-    shape = f"transform(map_entries({json.all_tokens(LINE)}), m -> (m.key, {json.kind_of('m.value')}))"
-    # Of a repeated name the last value counts.
-    names = F.col("shape").getField("key")
-    members = F.filter("shape", lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m.key))
+    names, n = F.col("names"), F.col("n")
+    kinds = F.expr(f"transform(map_values({_MEMBERS}), token -> {json.kind_of('token')})")
+
+    def is_last_of_its_name(member: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), member.names)
+
     # A nameless member, which every record gets, yields the number of records.
+    members = F.filter(F.arrays_zip("names", "kinds"), is_last_of_its_name)
     members = F.inline(F.array_append(members, F.lit(None))).alias("name", "kind")
     n_records = F.max("n_present").over(Window.partitionBy(FILE))
 
-    n = F.col("n")
-    counts = {f"n_{kind}": F.sum(F.when(F.col("kind") == kind, n).otherwise(0)) for kind in _VALUE_KINDS}
+    counts = {
+        f"n_{kind}": F.sum(F.when(F.col("kind") == kind, n).otherwise(0)) for kind in _VALUE_KINDS
+    }
     n_values = F.col("n_present") - F.col("n_null")
     data_type = (
         F.when(F.col("n_integer") + F.col("n_fraction") == n_values, SQL_TYPES["bigint"])
@@ -106,9 +109,9 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         .otherwise(SQL_TYPES["string"])
     )
     return (
-        lines.selectExpr(FILE, f"explode(array({shape})) AS shape")
-        .dropna()
-        .groupBy(FILE, "shape")
+        _objects(lines)
+        .select(FILE, F.map_keys(_MEMBERS).alias("names"), kinds.alias("kinds"))
+        .groupBy(FILE, "names", "kinds")
         .agg(F.count("*").alias("n"))
         .select(FILE, n, members)
         .groupBy(FILE, F.expr(json.text_of("name")).alias("field_name"))
@@ -117,3 +120,18 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         .dropna(subset="field_name")
         .select(FILE, "field_name", "n_absent", *counts, data_type.alias("sql_type"))
     )
+
+
+def _objects(lines: DataFrame) -> DataFrame:
+    """The lines that are JSON objects, with a map of all their members."""
+    return _with_members(lines, json.parse_all_members(LINE)).dropna(subset=_MEMBERS)
+
+
+def _with_members(lines: DataFrame, parse: str) -> DataFrame:
+    parsed = _computed_once(lines, "__parsed", parse)
+    return _computed_once(parsed, _MEMBERS, json.object_in("__parsed"))
+
+
+def _computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column by a generator, which keeps later filters from computing it again."""
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")

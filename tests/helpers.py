@@ -24,6 +24,7 @@ from stageloom.queries import (
     upkeep,
 )
 from stageloom.queries.shop import TABLE_TYPES
+from stageloom.sources.small import small_frame
 
 QUERIES = {
     name: function
@@ -32,11 +33,27 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+VERSION_SCHEMA = (
+    "k string, a bigint, b string, "
+    "is_current string, etl_datetime timestamp, created_by string, deactivated_date timestamp"
+)
+
 
 def day(number: int) -> datetime:
     return datetime(2024, 1, number, tzinfo=UTC)
 
 
+def version(key: str | None, source: str, a: int | None, b: str | None = None) -> dict:
+    """A current row of a history with the key ``k`` and the attributes ``a`` and ``b``."""
+    audit = {"is_current": "Y", "etl_datetime": day(1), "deactivated_date": None}
+    return {"k": key, "a": a, "b": b, "created_by": source, **audit}
+
+
+def frame_of(spark, rows: list[dict], schema: str = VERSION_SCHEMA):
+    names = [field.split()[0] for field in schema.split(", ")]
+    return small_frame(spark, ([row[name] for name in names] for row in rows), schema)
+
+
 def read_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
