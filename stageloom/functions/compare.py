@@ -14,16 +14,26 @@ from stageloom.columns import quoted_all
 
 def packed(names: Sequence[str]) -> Column:
     """The named columns as one struct. Equality of structs takes null for equal to null."""
-    return F.struct(*quoted_all(names)) if names else F.struct(F.lit(0).alias("__none"))
+    return F.expr(f"struct({', '.join(quoted_all(names)) or '0 AS __none'})")
+
+
+def sort_prefix(names: Sequence[str]) -> Column:
+    """A hash to put before the keys of a sort that only has to bring equal keys together.
+
+    Spark sorts on the first eight bytes of the first key, and visits the rows only for ties. Ids
+    and paths tend to start alike, so without this nearly every comparison would be such a tie.
+    """
+    return F.xxhash64(*quoted_all(names))
 
 
 def any_of(conditions: Sequence[Column]) -> Column:
     return reduce(or_, conditions) if conditions else F.lit(False)
 
 
-def known_values_differ(old: Column, new: Column, names: Sequence[str]) -> Column:
-    """True if some field has two different values. As in SQL, a null never makes it true."""
-    return any_of([old[name] != new[name] for name in names])
+def known_values_differ(old: str, new: str, names: Sequence[str]) -> str:
+    """SQL that is true if some field has two different values. A null never makes it true."""
+    unequal = (f"{old}.{name} <> {new}.{name}" for name in quoted_all(names))
+    return f"({' OR '.join(unequal) or 'false'})"
 
 
 def names_where(names: Sequence[str], condition: Callable[[str], Column]) -> Column:
@@ -34,8 +44,3 @@ def names_where(names: Sequence[str], condition: Callable[[str], Column]) -> Col
 def differing_names(old: Column, new: Column, names: Sequence[str]) -> Column:
     """The fields that differ, sorted and joined by commas. Null equals only null."""
     return names_where(names, lambda name: ~old[name].eqNullSafe(new[name]))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Array lambdas would repeat it for every element."""
-    return F.transform(F.array(value), body)[0]

@@ -86,21 +86,22 @@ def kind_of(token: str) -> str:
 
 
 def scalar_of(token: str, data_type: str) -> str:
-    """A token as a string, boolean, bigint or double; null if it is of another type.
-
-    A bigint is an integer literal within 64 bits, a double any number within that range.
-    """
-    if data_type == "string":
-        return f"IF(endswith({token}, ' '), {text_of(token)}, NULL)"
-    if data_type == "boolean":
-        return f"CASE {token} WHEN 'true' THEN true WHEN 'false' THEN false END"
-    number = f"try_cast({token} AS {data_type})"
-    if data_type == "bigint":
-        return f"IF(endswith({token}, ' '), NULL, {number})"
-    if data_type == "double":
-        fits = f"{number} >= -{BIGINT_LIMIT}D AND {number} < {BIGINT_LIMIT}D"
-        return f"IF(NOT endswith({token}, ' ') AND {fits}, {number}, NULL)"
-    raise ValueError(f"a JSON field cannot be declared as {data_type}")
+    """The value of a token that ``has_type`` string, boolean, bigint or double."""
+    return text_of(token) if data_type == "string" else f"try_cast({token} AS {data_type})"
+
+
+def _is_scalar(token: str, data_type: str) -> str:
+    """A bigint is an integer literal within 64 bits, a double any number within that range."""
+    is_text, value = f"endswith({token}, ' ')", scalar_of(token, data_type)
+    conditions = {
+        "string": is_text,
+        "boolean": f"{token} IN ('true', 'false')",
+        "bigint": f"NOT {is_text} AND {value} IS NOT NULL",
+        "double": f"NOT {is_text} AND {value} >= -{BIGINT_LIMIT}D AND {value} < {BIGINT_LIMIT}D",
+    }
+    if data_type not in conditions:
+        raise ValueError(f"a JSON field cannot be declared as {data_type}")
+    return f"({conditions[data_type]}) <=> true"
 
 
 def has_type(token: str, declared: DataType) -> str:
@@ -117,7 +118,7 @@ def has_type(token: str, declared: DataType) -> str:
         ]
         matches = " AND ".join([f"startswith({token}, '{{') AND endswith({token}, '}}')", *members])
     else:
-        matches = f"{scalar_of(token, declared.simpleString())} IS NOT NULL"
+        matches = _is_scalar(token, declared.simpleString())
     return f"({token} IS NULL OR {matches})"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageloom.columns import ROW_ID, attribute_columns
-from stageloom.functions.compare import any_of, names_where
+from stageloom.functions.compare import any_of, names_where, sort_prefix
 from stageloom.functions.numbers import fits_bigint
 from stageloom.functions.text import is_missing, is_too_long
 from stageloom.operators.skew import lookup
@@ -34,13 +34,14 @@ def with_verdict(
     )
     repeated = (
         records.where(defect.isNull())
-        .groupBy(file_column, key)
+        .groupBy(sort_prefix([file_column, key]).alias("__prefix"), file_column, key)
         .agg(
             (F.min(loaded) != F.max(loaded)).alias("__conflict"),
             F.min(ROW_ID).alias("__first"),
             F.count("*").alias("__n"),
         )
         .where(F.col("__n") > 1)
+        .drop("__prefix", "__n")
     )
     verdict = F.coalesce(
         defect,

@@ -35,17 +35,20 @@ from stageloom.columns import (
     quoted,
     quoted_all,
 )
-from stageloom.functions.compare import known_values_differ, let, packed
+from stageloom.functions.compare import packed
+from stageloom.operators.history.classic_pass import (
+    FIRST_HIT,
+    FIRST_LOAD,
+    LAST_HIT,
+    SETTLED,
+    follow_loads,
+)
 from stageloom.operators.history.comparison import N_DIFFERING, count_differing, is_open
 from stageloom.operators.skew import CrowdedKeys, lookup, repeat_rows
 from stageloom.session import Scratch
 
 _MAX_ROWS_IN_ONE_PASS = 2048
 
-# What the pass finds out about a row: the load that brought its key (0 for the history), and the
-# first and the last load whose step 3 hits the row.
-_FIRST_LOAD, _FIRST_HIT, _LAST_HIT = "__first_load", "__first_hit", "__last_hit"
-
 
 def load_batches(
     history: DataFrame,
@@ -57,25 +60,26 @@ def load_batches(
     """The history after all batches. A column that one side lacks is null on that side.
 
     The ``LOAD_NO`` column of ``batches`` says in which load, counted from 1, a row comes, and
-    ``load_times`` gives the time of each load.
+    ``load_times`` gives the time of each load. The result has the additional column ``SETTLED``.
     """
     rows = history.withColumn(LOAD_NO, F.lit(0)).unionByName(batches, allowMissingColumns=True)
-    columns = quoted_all(data_columns(rows))
-    if not load_times:
-        return rows.select(*columns)
-    keyless = rows.where(column(key).isNull()).select(*columns)
+    columns, n_loads = quoted_all(data_columns(rows)), len(load_times)
+    unchanged = rows.select(*columns, F.lit(False).alias(SETTLED))
+    if not n_loads:
+        return unchanged
+    keyless = unchanged.where(column(key).isNull())
     keyed = rows.where(column(key).isNotNull()).select(*columns, LOAD_NO)
 
     def closed(versions: DataFrame) -> DataFrame:
-        time = F.get(F.lit(list(load_times)), F.col(_LAST_HIT) - 1)
-        return _close_at(versions, time).select(*columns)
+        time = F.get(F.lit(list(load_times)), F.col(LAST_HIT) - 1)
+        return _close_at(versions, time).select(*columns, SETTLED)
 
     crowded = CrowdedKeys(keyed, key, _MAX_ROWS_IN_ONE_PASS)
     if not crowded.exist:
-        return keyless.union(closed(_load_ordinary(keyed, key, len(load_times))))
+        return keyless.union(closed(_load_ordinary(keyed, key, n_loads)))
     few, many = crowded.split(keyed)
-    ordinary = closed(_load_ordinary(few, key, len(load_times)))
-    return keyless.union(ordinary).union(closed(_load_crowded(many, key, len(load_times), scratch)))
+    ordinary = closed(_load_ordinary(few, key, n_loads))
+    return keyless.union(ordinary).union(closed(_load_crowded(many, key, n_loads, scratch)))
 
 
 def close_superseded(history: DataFrame, key: str, time: datetime) -> DataFrame:
@@ -110,106 +114,7 @@ def _close_at(versions: DataFrame, time: Column) -> DataFrame:
 
 def _load_ordinary(rows: DataFrame, key: str, n_loads: int) -> DataFrame:
     each_copy = F.explode(F.array_repeat(F.lit(True), F.col(COPIES)))
-    return _follow_loads(rows, key, n_loads).withColumn("__copy", each_copy)
-
-
-def _follow_loads(rows: DataFrame, key: str, n_loads: int) -> DataFrame:
-    """Add to each row how many ``COPIES`` of it the loads store, and which loads close it.
-
-    The rows of a key, which must be bounded in number, form one array in rank order. It holds
-    stored and waiting rows alike, so appending a row only raises its count.
-    """
-    attributes = attribute_columns(rows, key)
-    never = F.lit(None).cast("int")
-    entry = F.struct(
-        "created_by",
-        F.col(LOAD_NO).alias("load_no"),
-        packed([name for name in data_columns(rows) if name != key]).alias("row"),
-        never.alias("first_hit"),
-        never.alias("last_hit"),
-    )
-    per_key = rows.groupBy(quoted(key)).agg(
-        F.sort_array(F.collect_list(entry), asc=False).alias("__entries"),
-        F.min(LOAD_NO).alias(_FIRST_LOAD),
-    )
-
-    def load(entries: Column, load_no: Column) -> Column:
-        appended = _append_changes(entries, load_no, attributes)
-        return let(appended, lambda entries: _hit_outranked(entries, load_no))
-
-    # Step 1: a key's first rows are stored, be they history or the first batch that has it.
-    start = F.transform(
-        "__entries", lambda e: e.withField("copies", (e.load_no == F.col(_FIRST_LOAD)).cast("int"))
-    )
-    loads = _loads_that_matter(F.col("__entries").load_no, n_loads)
-    end = F.when(F.size("__entries") == 1, start).otherwise(F.aggregate(loads, start, load))
-    names = ("__rank", LOAD_NO, "__row", _FIRST_HIT, _LAST_HIT, COPIES)
-    return per_key.select(quoted(key), _FIRST_LOAD, F.inline(F.reverse(end)).alias(*names)).select(
-        quoted(key), "__row.*", LOAD_NO, _FIRST_LOAD, _FIRST_HIT, _LAST_HIT, COPIES
-    )
-
-
-def _loads_that_matter(own_loads: Column, n_loads: int) -> Column:
-    """After the first load, successive loads without rows of a key all hit the same versions.
-
-    Only the last of them needs to run, so a key's cost does not grow with the backlog.
-    """
-    preceding = F.transform(own_loads, lambda load_no: load_no - 1)
-    loads = F.array_union(F.concat(own_loads, preceding), F.lit([1, n_loads]))
-    return F.sort_array(F.filter(loads, lambda load_no: load_no > 0))
-
-
-def _is_stored(entry: Column, load_no: Column) -> Column:
-    return (entry.copies > 0) & (entry.load_no <= load_no)
-
-
-def _append_changes(entries: Column, load_no: Column, attributes: Sequence[str]) -> Column:
-    """Step 2. An open version is stored once, because step 3 closes a row that is stored twice."""
-
-    def still_open(entry: Column) -> Column:
-        never_closed = entry.last_hit.isNull() & entry.row.deactivated_date.isNull()
-        return never_closed & _is_stored(entry, load_no)
-
-    def append_against(versions: Column) -> Column:
-        def appended(entry: Column) -> Column:
-            def differs(version: Column) -> Column:
-                eligible = version.created_by <= entry.created_by
-                return eligible & known_values_differ(version.row, entry.row, attributes)
-
-            counted = entry.withField("copies", entry.copies + F.size(F.filter(versions, differs)))
-            return F.when(entry.load_no == load_no, counted).otherwise(entry)
-
-        return F.transform(entries, appended)
-
-    has_rows = F.array_contains(entries.load_no, load_no)
-    return F.when(has_rows, let(F.filter(entries, still_open), append_against)).otherwise(entries)
-
-
-def _hit_outranked(entries: Column, load_no: Column) -> Column:
-    """Step 3. The array is in rank order, so only the first holder of a flag is ranked first."""
-
-    def flag(entry: Column) -> Column:
-        """Wrapped, so that a null flag can be searched for."""
-        return F.array(F.when(entry.last_hit.isNull(), entry.row.is_current).otherwise("N"))
-
-    def outranked_sources(stored: Column) -> Column:
-        def outranked(flags: Column) -> Column:
-            return F.filter(
-                stored, lambda e, i: (e.copies > 1) | (F.array_position(flags, flag(e)) <= i)
-            )
-
-        return F.array_distinct(let(F.transform(stored, flag), outranked).created_by)
-
-    def hit(sources: Column) -> Column:
-        def marked(entry: Column) -> Column:
-            is_hit = (entry.load_no <= load_no) & F.array_contains(sources, entry.created_by)
-            update = entry.withField("first_hit", F.least(entry.first_hit, load_no))
-            return F.when(is_hit, update.withField("last_hit", load_no)).otherwise(entry)
-
-        return F.transform(entries, marked)
-
-    stored = F.filter(entries, lambda entry: _is_stored(entry, load_no))
-    return let(let(stored, outranked_sources), hit)
+    return follow_loads(rows, key, n_loads).withColumn("__copy", each_copy)
 
 
 def _load_crowded(rows: DataFrame, key: str, n_loads: int, scratch: Scratch) -> DataFrame:
@@ -219,16 +124,17 @@ def _load_crowded(rows: DataFrame, key: str, n_loads: int, scratch: Scratch) ->
     joined back to all rows, which are then compared with the versions that are open at their load.
     """
     rows = scratch.materialize(rows.withColumn(POSITION, F.monotonically_increasing_id()))
-    decided = scratch.materialize(_follow_loads(_deciding_rows(rows, key, scratch), key, n_loads))
-    load_no, is_first = F.col(LOAD_NO), F.col(LOAD_NO) == F.col(_FIRST_LOAD)
+    decided = scratch.materialize(follow_loads(_deciding_rows(rows, key, scratch), key, n_loads))
+    load_no, is_first = F.col(LOAD_NO), F.col(LOAD_NO) == F.col(FIRST_LOAD)
 
     source = packed([key, LOAD_NO, "created_by"]).alias("__source")
-    hits = decided.select(source, _FIRST_LOAD, _FIRST_HIT, _LAST_HIT).distinct()
+    hits = decided.select(source, FIRST_LOAD, FIRST_HIT, LAST_HIT, SETTLED).distinct()
     judged = lookup(rows.select("*", source), hits, ["__source"], spread_by=[POSITION])
+    judged = scratch.materialize(judged.drop("__source"))
 
     def open_from(versions: DataFrame, first: Column) -> DataFrame:
         """The versions, once for each load from ``first`` on that finds them open."""
-        last = F.coalesce(_FIRST_HIT, F.lit(n_loads))
+        last = F.coalesce(FIRST_HIT, F.lit(n_loads))
         versions = versions.where(is_open() & F.col("created_by").isNotNull() & (first <= last))
         loads = F.explode(F.sequence(first, last)).alias(LOAD_NO)
         return versions.select(*quoted_all(data_columns(rows)), loads)

@@ -47,12 +47,10 @@ def count_differing(
         return version.created_by <= F.col("created_by")
 
     def directly(rows: DataFrame, versions: DataFrame) -> DataFrame:
-        def differs(version: Column) -> Column:
-            differ = known_values_differ(version["values"], F.col(_VALUES), attributes)
-            return is_eligible(version) & differ
-
+        differ = known_values_differ("old.values", _VALUES, attributes)
+        differing = F.expr(f"filter(__open, old -> old.created_by <= created_by AND {differ})")
         per_key = versions.groupBy(quoted(key)).agg(F.collect_list(_VERSION).alias("__open"))
-        n_differing = F.coalesce(F.array_size(F.filter("__open", differs)), F.lit(0))
+        n_differing = F.coalesce(F.array_size(differing), F.lit(0))
         counted = lookup(rows, per_key, [key]).withColumn(N_DIFFERING, n_differing.cast("bigint"))
         return counted.drop("__open")
 
@@ -112,7 +110,7 @@ def overlooked_null_changes(batches: DataFrame, history: DataFrame, key: str) ->
     old, new = _version_values(), F.col(_VALUES)
 
     def directly(rows: DataFrame, versions: DataFrame) -> DataFrame:
-        differ = known_values_differ(old, new, attributes)
+        differ = F.expr(known_values_differ(f"{_VERSION}.values", _VALUES, attributes))
         return lookup(rows, versions, [key], "inner").where(~differ.eqNullSafe(True))
 
     def by_pattern(rows: DataFrame, versions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Histories and change feeds derived from all source files at once.
 
-Each function first keeps one row per key and file, in an aggregate. The windows that follow
+Each function first keeps one row per key and file, starting in each task. The windows that follow
 therefore see at most as many rows per key as there are files, however often a key repeats.
 """
 
@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stageloom.columns import ROW_ID, attribute_columns
-from stageloom.functions.compare import differing_names, packed
+from stageloom.functions.compare import differing_names, packed, sort_prefix
 from stageloom.functions.text import is_missing
 from stageloom.operators.latest import latest_per
 from stageloom.sources.small import distinct_values, small_frame
@@ -40,7 +40,7 @@ def backfill(rows: DataFrame, key: str, order: Sequence[str] = (ROW_ID,)) -> Dat
     source changes nothing. Adds ``version_no``, ``closed_by`` and ``is_current``.
     """
     values = packed([name for name in attribute_columns(rows, key) if name not in order])
-    by_source = Window.partitionBy(key).orderBy("created_by")
+    by_source = _along_files(key, "created_by")
     return (
         last_per_source(rows, key, order)
         .withColumn("__changed", ~values.eqNullSafe(F.lag(values).over(by_source)))
@@ -69,7 +69,7 @@ def backfill_with_deletes(rows: DataFrame, key: str) -> DataFrame:
     Adds ``closed_by``, the first file without the version, ``end_reason`` and ``is_current``.
     """
     values = packed(attribute_columns(rows, key))
-    by_source = Window.partitionBy(key).orderBy("created_by")
+    by_source = _along_files(key, "created_by")
     stays = F.lead("created_by").over(by_source) == F.col(NEXT_FILE)
     end = F.struct(
         F.col(NEXT_FILE).alias("closed_by"),
@@ -93,7 +93,7 @@ def change_feed(
     exports: DataFrame, key: str, file_column: str, attributes: Sequence[str]
 ) -> DataFrame:
     """The inserts, updates and deletes that lead from each full export to the next."""
-    by_file = Window.partitionBy(key).orderBy(file_column)
+    by_file = _along_files(key, file_column)
     record = F.struct(ROW_ID, packed(attributes).alias("values"))
     after, before = F.col("__record"), F.col("__before")
     follows = F.lag(NEXT_FILE).over(by_file) == F.col(file_column)
@@ -123,3 +123,7 @@ def change_feed(
         .select(key, F.inline(F.array(F.when(changed, upsert), F.when(~F.col("__stays"), delete))))
         .where(F.col("change_type").isNotNull())
     )
+
+
+def _along_files(key: str, file_column: str) -> WindowSpec:
+    return Window.partitionBy(sort_prefix([key]), key).orderBy(file_column)

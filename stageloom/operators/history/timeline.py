@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stageloom.columns import ROW_ID, attribute_columns
 from stageloom.functions.compare import packed
-from stageloom.operators.latest import latest_per
+from stageloom.operators.latest import latest_per, latest_with_totals
 from stageloom.operators.skew import Ordering
 
 TIME_ORDER = ("etl_datetime", ROW_ID)
@@ -38,9 +38,9 @@ def current_versions(history: DataFrame, key: str) -> DataFrame:
     """Per key the newest version flagged current, with ``n_current`` and ``n_versions``."""
     flagged = F.col("is_current").eqNullSafe("Y")
     return (
-        latest_per(
+        latest_with_totals(
             keyed(history, key).withColumn("__flagged", flagged),
-            [key],
+            key,
             ["__flagged", "created_by", ROW_ID],
             F.count_if("__flagged").alias("n_current"),
             F.count("*").alias("n_versions"),
@@ -54,9 +54,9 @@ def versions_as_of(history: DataFrame, key: str, time: datetime) -> DataFrame:
     """Per key the version in force at ``time``, with ``valid_from`` and ``valid_to``."""
     staged_at = F.col("etl_datetime")
     return (
-        latest_per(
+        latest_with_totals(
             keyed(history, key).withColumn("__begun", staged_at <= time),
-            [key],
+            key,
             ["__begun", *TIME_ORDER],
             F.min(F.when(staged_at > time, staged_at)).alias("valid_to"),
         )

@@ -4,24 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageloom.columns import quoted_all
+from stageloom.functions.compare import packed, sort_prefix
 
 
-def latest_per(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
-) -> DataFrame:
-    """The last row of each group by ``order``, with optional aggregates over the whole group.
+def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each group by ``order``.
 
-    This is an aggregate and not a window, so every task reduces its own rows before the shuffle
-    and a huge group costs no more than many small ones.
+    Spark applies a limit on a rank before the shuffle as well as after it. So every task sends at
+    most one row per group, and a huge group costs no more than many small ones.
     """
-    values = F.struct(*quoted_all(name for name in rows.columns if name not in keys))
-    winner = F.max_by(values, F.struct(*quoted_all(order))).alias("__winner")
-    grouped = rows.groupBy(*quoted_all(keys)).agg(winner, *totals)
-    extra = grouped.columns[len(keys) + 1 :]
-    return grouped.select(*quoted_all(keys), "__winner.*", *extra).select(
-        *quoted_all([*rows.columns, *extra])
-    )
+    group = Window.partitionBy(sort_prefix(keys), *quoted_all(keys))
+    rank = F.row_number().over(group.orderBy(*map(F.desc, quoted_all(order))))
+    return rows.withColumn("__rank", rank).where("__rank = 1").drop("__rank")
+
+
+def latest_with_totals(rows: DataFrame, key: str, order: Sequence[str], *totals: Column) -> DataFrame:
+    """The last row of each key by ``order``, and aggregates over all its rows, in one shuffle."""
+    winner = F.max_by(packed(rows.columns), packed(order)).alias("__winner")
+    grouped = rows.groupBy(sort_prefix([key]), *quoted_all([key])).agg(winner, *totals)
+    return grouped.select("__winner.*", *quoted_all(grouped.columns[3:]))

@@ -96,11 +96,14 @@ def remove_duplicates(records: DataFrame, scope: Sequence[str]) -> DataFrame:
         kept.append(first.alias("__cells"))
     if not kept:
         return records.select(*quoted_all(names)).distinct()
-    distinct = records.groupBy(*comparable(records, names)).agg(*kept)
+    keys = comparable(records, names)
+    # Keeping cells takes a sort, which is much faster with a hash as its first key.
+    prefix = [F.xxhash64(*keys).alias("__prefix")] if untyped else []
+    distinct = records.groupBy(*prefix, *keys).agg(*kept)
     restored = {
         name: column(name).withField("cell", F.col("__cells")[i]) for i, name in enumerate(untyped)
     }
-    return distinct.withColumns(restored).drop("__cells")
+    return distinct.withColumns(restored).drop("__prefix", "__cells")
 
 
 def comparable(records: DataFrame, names: Sequence[str]) -> list[Column]:

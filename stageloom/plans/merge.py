@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from stageloom.columns import LOAD_NO, ROW_ID
 from stageloom.operators.history.classic import load_batches
+from stageloom.operators.history.classic_pass import SETTLED
 from stageloom.operators.history.guarded import apply_versions, is_current, new_versions
 from stageloom.session import Scratch, materialized
-from stageloom.sources.small import collect_small
-from stageloom.sources.table import Notes, Table, added_fields
+from stageloom.sources.small import collect_small, distinct_values
+from stageloom.sources.table import PARTITION, Notes, Table, added_fields
 
 # The note that lists the files or batches that a target has taken in.
 LOADED = "loaded"
 
+# The partitions in which classic merges and guarded merges keep a history.
+_LIVE, _SETTLED = "live", "settled"
 _CURRENT, _CLOSED = "current", "closed"
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
@@ -31,7 +34,7 @@ def loaded_names(target: Table) -> list[str]:
 
 def marking(target: Table, names: Sequence[str]) -> Notes:
     """The note that adds ``names`` to what the target has loaded."""
-    return {LOADED: [*loaded_names(target), *names]}
+    return {LOADED: list(dict.fromkeys([*loaded_names(target), *names]))}
 
 
 def staging_times(batches: DataFrame) -> dict[str, datetime]:
@@ -53,16 +56,34 @@ def merge_classic(
     """Load by the classic rules the batches that ``loads`` names, in its order and at its times.
 
     ``batch`` is the column that holds their names. ``history`` replaces the stored rows as the
-    starting point. The rules may touch any closed version, so the whole table is written once.
+    starting point.
+
+    The rules give all but the newest closed version of a key a new closing date in every load.
+    These *settled* versions, the bulk of a long history, are kept in a partition of their own and
+    are only copied with the new date. The shuffle takes the batches and about two versions per key.
     """
-    names = list(loads)
+    names, times = list(loads), list(loads.values())
     load_no = F.array_position(F.lit(names).cast("array<string>"), F.col(batch)).cast("int")
     waiting = batches.where(F.col(batch).isin(names)).withColumn(LOAD_NO, load_no).drop(ROW_ID)
     added_fields(target.schema, waiting.schema)
-    history = target.read() if history is None else history
-    with Scratch(target.spark) as scratch:
-        merged = load_batches(history, waiting, key, list(loads.values()), scratch)
-        return target.replace(_with_row_ids(merged, target), notes=notes)
+    settled = None
+    if history is None and times and _SETTLED in target.partitions:
+        sources = names if batch == "created_by" else distinct_values(waiting, "created_by")
+        history, settled = _split_off_settled(target, sources)
+    with Scratch() as scratch:
+        merged = load_batches(target.read() if history is None else history, waiting, key, times, scratch)
+        if settled is not None:
+            copied = settled.withColumns({"deactivated_date": F.lit(times[-1]), SETTLED: F.lit(True)})
+            merged = merged.unionByName(copied, allowMissingColumns=True)
+        merged = merged.withColumn(PARTITION, F.when(F.col(SETTLED), _SETTLED).otherwise(_LIVE))
+        return target.replace(_with_row_ids(merged.drop(SETTLED), target), F.col(PARTITION), notes)
+
+
+def _split_off_settled(target: Table, sources: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The versions that can affect a load of ``sources``, and the settled ones that cannot."""
+    live, settled = target.read(set(target.partitions) - {_SETTLED}), target.read([_SETTLED])
+    comes_again = F.col("created_by").isin(list(sources))
+    return live.union(settled.where(comes_again)), settled.where(~comes_again)
 
 
 def merge_guarded(

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageloom.columns import FILE, LINE, PROBLEM, ROW_ID
+from stageloom.functions.compare import any_of
 from stageloom.operators import csv_types, deliveries
 from stageloom.plans.dry_run import check_pending_files, validate_jobs
 from stageloom.plans.job import RAW_TO_STAGING, jobs_from_table, schema_of
 from stageloom.plans.load import append_by_name
 from stageloom.queries.shop import CUSTOMER_JOB, WIDENED_TYPES, Shop
-from stageloom.session import materialized
 from stageloom.sources.json_lines import infer_fields, parse_records
+from stageloom.sources.quarantine import Destination, append_apart
 
 _CUSTOMER_FOLDERS = ("/landing/customer/", "/landing/lead/")
 
@@ -58,17 +59,24 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_json_lines_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and lead lines as a typed table, and the bad ones in a quarantine, by status."""
     shop = Shop(spark, data_dir)
-    lines = shop.lines().where(F.col(FILE).startswith(_CUSTOMER_FOLDERS[0]) | F.col(FILE).startswith(_CUSTOMER_FOLDERS[1]))
-    is_bad = F.col(PROBLEM).isNotNull()
-    parsed = parse_records(lines, CUSTOMER_JOB.schema).withColumn(LINE, F.when(is_bad, F.col(LINE)))
-    origin = ("line_id", F.col(FILE).alias("file_path"))
-    fields = [F.col(name).alias(name.lower()) for name in CUSTOMER_JOB.fields]
-    with materialized(parsed) as parsed:
-        good = shop.write("records", parsed.where(~is_bad).select(*origin, *fields))
-        bad = parsed.where(is_bad).select(*origin, F.col(PROBLEM).alias("reason"), F.col(LINE).alias("line_text"))
-        bad = shop.workspace.quarantine("records").replace(bad).read()
-    statuses = bad.select("line_id", "file_path", F.col("reason").alias("line_status"))
-    return statuses.unionByName(good.withColumn("line_status", F.lit("ok")), allowMissingColumns=True)
+    lines = shop.lines().where(any_of([F.col(FILE).startswith(each) for each in _CUSTOMER_FOLDERS]))
+    fields = {name: name.lower() for name in CUSTOMER_JOB.fields}
+    parsed = (
+        parse_records(lines, CUSTOMER_JOB.schema)
+        .withColumn(LINE, F.when(F.col(PROBLEM).isNotNull(), F.col(LINE)))
+        .withColumnsRenamed({FILE: "file_path", PROBLEM: "reason", LINE: "line_text", **fields})
+    )
+    origin = ("line_id", "file_path")
+    records, quarantine = shop.workspace.table("records"), shop.workspace.quarantine("records")
+    append_apart(
+        parsed,
+        F.col("reason").isNotNull(),
+        good=Destination(records, [*origin, *fields.values()]),
+        bad=Destination(quarantine, [*origin, "reason", "line_text"]),
+    )
+    bad = quarantine.read().select(*origin, F.col("reason").alias("line_status"))
+    good = records.read().withColumn("line_status", F.lit("ok"))
+    return bad.unionByName(good, allowMissingColumns=True)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def link_rekeyed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     records = shop.read("customer_exports").where(~F.col(KEY).isin("", GUEST_ID))
     email = fold_ascii("c_email_address")
     identifiers = [F.col("c_customer_sk"), F.when(is_email(email), email)]
-    with Scratch(spark) as scratch:
+    with Scratch() as scratch:
         return shop.write("people", link_keys(records, KEY, identifiers, scratch))
 
 

@@ -19,7 +19,7 @@ from stageloom.operators.checks import (
 from stageloom.operators.staging import stage_by_arrival
 from stageloom.operators.transformations import REMOVE_DUPLICATES, Step, apply_steps
 from stageloom.queries.shop import ANONYMIZE, EXPORTED_TYPES, KEY, PERSONAL_COLUMNS, Shop
-from stageloom.session import materialized
+from stageloom.sources.quarantine import Destination, append_apart
 
 _EXPECTATIONS = (
     Expectation("id_filled", KEY, lambda value: ~is_missing(value), checks_nulls=True),
@@ -65,11 +65,14 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = [name for name in EXPORTED_TYPES if name not in PERSONAL_COLUMNS]
     loaded = F.struct(*kept, email_domain("c_email_address").alias("c_email_domain"))
     records = gate.with_verdict(shop.read("customer_exports"), KEY, "file_stem", list(EXPORTED_TYPES), loaded)
-    is_accepted = F.col("verdict") == gate.ACCEPTED
-    with materialized(records) as records:
-        accepted = shop.write("accepted", records.where(is_accepted))
-        rejected = shop.workspace.quarantine("exports").replace(records.where(~is_accepted)).read()
-    return accepted.union(rejected).select(ROW_ID, "file_stem", KEY, "verdict")
+    accepted, quarantine = shop.workspace.table("accepted"), shop.workspace.quarantine("exports")
+    append_apart(
+        records,
+        F.col("verdict") != gate.ACCEPTED,
+        good=Destination(accepted, records.columns),
+        bad=Destination(quarantine, records.columns),
+    )
+    return accepted.read().union(quarantine.read()).select(ROW_ID, "file_stem", KEY, "verdict")
 
 
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stageloom.sources.storage import Storage
+from stageloom.sources.storage import Storage, literal_path
 
 REQUIRED_SETTINGS = {
     # Audit times are UTC, in files and in tables.
@@ -67,34 +67,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-class Scratch:
+class Scratch(ExitStack):
     """Intermediate tables of one run. They cut lineage and outlive the loss of executors.
 
-    Used as a context manager, it removes its own folder on exit; frames that it returned must
-    have been consumed by then.
+    They are removed when the ``with`` block ends, so their frames must be consumed by then.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = new_folder(spark, "scratch")
-        self._n_tables = 0
-
     def materialize(self, rows: DataFrame) -> DataFrame:
-        self._n_tables += 1
-        path = f"{self._folder}/{self._n_tables}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        if self._n_tables:
-            Storage(self._spark).remove_own(self._folder)
+        spark = rows.sparkSession
+        folder = self.enter_context(Storage(spark).draft_folder(shared_folder(spark)))
+        rows.write.parquet(f"{folder}/rows")
+        return spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/rows"))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` computed once and stored for the length of a block, for several actions to read."""
-    with Scratch(rows.sparkSession) as scratch:
+    with Scratch() as scratch:
         yield scratch.materialize(rows)

@@ -14,17 +14,18 @@ from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stageloom.columns import FILE, LINE, PROBLEM, column, data_columns
+from stageloom.columns import FILE, LINE, PROBLEM, column, data_columns, quoted_all
 from stageloom.functions.csv import to_field
-from stageloom.functions.text import empty_to_null
 from stageloom.sources.landing import list_deliveries
 from stageloom.sources.storage import Storage, literal_path
 
 RAGGED = "ragged"
 
+# Up to this many files are written without a shuffle, with one part of each from every task.
+_MAX_FILES_PER_TASK = 16
+
 _DIALECT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", "escape": '"'}
 
 _WRITE_OPTIONS = {
@@ -86,23 +87,25 @@ class StagingFolder:
         """
         types = dict(rows.dtypes)
         fields = (to_field(column(n), types[n]).alias(n.upper()) for n in data_columns(rows))
-        run = uuid.uuid4().hex
-        draft = f"{self.path}/.draft-{run}"
-        # Rebalancing gathers a file's rows in few parts, and still splits a large file.
-        text = rows.select(FILE, *fields).hint("rebalance", FILE)
-        text.write.partitionBy(FILE).options(**_WRITE_OPTIONS).csv(draft)
-
-        written = []
-        for value, folder in sorted(self._storage.partition_folders(draft).items()):
-            name = names[value] if names else value
-            if "/" in name:
-                raise ValueError(f"{name!r} is no file name")
-            if self._storage.exists(f"{self.path}/{name}"):
-                self._storage.move(f"{self.path}/{name}", f"{self.path}/.replaced/{run}/{name}")
-            self._storage.move(f"{draft}/{folder}", f"{self.path}/{name}")
-            written.append(name)
-        self._storage.remove_own(draft)
-        return written
+        text = rows.select(FILE, *fields)
+        if names is None or len(names) > _MAX_FILES_PER_TASK:
+            # Rebalancing gathers a file's rows in few parts, and still splits a large file.
+            text = text.hint("rebalance", FILE)
+        with self._storage.draft_folder(self.path) as draft:
+            text.write.partitionBy(FILE).options(**_WRITE_OPTIONS).csv(draft)
+            folders = self._storage.partition_folders(draft)
+            written = {names[value] if names else value: folders[value] for value in sorted(folders)}
+            for name, folder in written.items():
+                self._publish(f"{draft}/{folder}", name)
+        return list(written)
+
+    def _publish(self, folder: str, name: str) -> None:
+        if "/" in name:
+            raise ValueError(f"{name!r} is no file name")
+        path = f"{self.path}/{name}"
+        if self._storage.exists(path):
+            self._storage.move(path, f"{self.path}/.replaced/{uuid.uuid4().hex}/{name}")
+        self._storage.move(folder, path)
 
     def read(self, files: Sequence[StagedFile]) -> DataFrame:
         """The records of the files as text columns, matched by name, with their ``FILE``.
@@ -114,11 +117,11 @@ class StagingFolder:
         scans = [self._scan(list(alike), header) for header, alike in by_header]
         records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
         names = dict.fromkeys(name for file in files for name in file.columns)
-        return records.select(
+        return records.selectExpr(
             FILE,
             LINE,
-            F.when(F.col(LINE).isNotNull(), RAGGED).alias(PROBLEM),
-            *(empty_to_null(column(name)).alias(name) for name in names),
+            f"IF({LINE} IS NULL, NULL, '{RAGGED}') AS {PROBLEM}",
+            *(f"nullif({name}, '') AS {name}" for name in quoted_all(names)),
         )
 
     def read_verbatim(self, files: Sequence[StagedFile]) -> DataFrame:

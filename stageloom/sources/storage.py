@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -24,6 +26,8 @@ def literal_path(path: str) -> str:
 
 
 class Storage:
+    """Listing, creating and renaming, with the file system settings of a session."""
+
     def __init__(self, spark: SparkSession) -> None:
         self._jvm = spark._jvm
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -105,10 +109,15 @@ class Storage:
         if not files.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {destination}")
 
-    def remove_own(self, folder: str) -> None:
-        """Remove a folder that the caller created, under a unique name, in this run."""
+    @contextmanager
+    def draft_folder(self, parent: str) -> Iterator[str]:
+        """A new hidden folder in ``parent`` for the length of a block. No other is ever removed."""
+        folder = f"{parent}/.draft-{uuid.uuid4().hex}"
         files, location = self._locate(folder)
-        files.delete(location, True)
+        try:
+            yield folder
+        finally:
+            files.delete(location, True)
 
     def scanned_entry(self, folder: str) -> Column:
         """For a file scan below ``folder``: the entry of the folder that a row came from."""

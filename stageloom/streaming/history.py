@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stageloom.columns import FILE, ROW_ID
 from stageloom.operators.history.rebuild import backfill, last_per_source
 from stageloom.operators.history.timeline import keyed
-from stageloom.operators.latest import latest_per
+from stageloom.operators.latest import latest_with_totals
 from stageloom.plans.guarded import merge_lines
 from stageloom.plans.job import Job
 from stageloom.plans.merge import loaded_names, merge_classic, staging_times
@@ -84,7 +84,7 @@ def current_rows_sink(current: Table, key: str, arrival: str) -> Sink:
         if current.exists:
             rows = rows.unionByName(current.read())
         combined = (combine(name).alias(f"__{name}") for name, combine in totals.items())
-        newest = latest_per(rows, [key], ["created_by", ROW_ID], *combined).drop(*totals)
+        newest = latest_with_totals(rows, key, ["created_by", ROW_ID], *combined).drop(*totals)
         current.replace(newest.withColumnsRenamed({f"__{n}": n for n in totals}), notes=increment.notes)
 
     return upsert

@@ -17,6 +17,7 @@ from stageloom.operators.transformations import apply_steps
 from stageloom.plans.job import Job
 from stageloom.session import materialized
 from stageloom.sources.json_lines import parse_records
+from stageloom.sources.small import distinct_values
 from stageloom.sources.table import Table
 from stageloom.streaming.increments import Increment, Sink
 
@@ -27,7 +28,8 @@ def staging_sink(job: Job, staged: Table, quarantine: Table) -> Sink:
     """Append each distinct record of a file once, however its lines are spread over increments.
 
     Staging rounds values, so a stored row could not tell a repeat from a near miss. It therefore
-    carries a digest of the record as it was before.
+    carries a digest of the record as it was before. An increment is compared only with the digests
+    of its own files.
     """
 
     def append(increment: Increment) -> None:
@@ -43,7 +45,10 @@ def staging_sink(job: Job, staged: Table, quarantine: Table) -> Sink:
             digest = F.sha2(F.to_json(packed([FILE, *data_columns(records)])), 256)
             rows = to_target_types(records.withColumn(_DIGEST, digest))
             rows = rows.withColumn("created_by", file_stem(FILE)).withColumnRenamed(FILE, "file_path")
-            staged.append(_not_yet_in(staged, rows, _DIGEST), notes=increment.notes)
+            if staged.exists:
+                same_files = F.col("file_path").isin(distinct_values(parsed, FILE))
+                rows = rows.join(staged.read().where(same_files).select(_DIGEST), _DIGEST, "left_anti")
+            staged.append(rows, notes=increment.notes)
 
     return append
 
@@ -76,19 +81,21 @@ def enrichment_sink(
 ) -> Sink:
     """Append each fact once, with the named columns of the version in force at its time.
 
-    Deliveries of the same ``fact_id`` must be equal in all columns.
+    Deliveries of the same ``fact_id`` must be equal in all columns. Earlier ones are looked for only
+    within the increment's range of ids, so the scan skips most of a table whose ids grow with time.
     """
 
     def append(increment: Increment) -> None:
         if increment.is_in(enriched):
             return
-        with materialized(_not_yet_in(enriched, increment.rows.distinct(), fact_id)) as facts:
+        facts = increment.rows.distinct()
+        if enriched.exists:
+            bounds = increment.rows.agg(F.min(fact_id), F.max(fact_id)).first()
+            known = enriched.read().select(fact_id).where(F.col(fact_id).between(*bounds))
+            facts = facts.join(known, fact_id, "left_anti")
+        with materialized(facts) as facts:
             versions = lookup(history, facts.select(key).distinct(), [key], "left_semi")
             joined = as_of_join(facts, versions, key, time, fact_id, columns)
             enriched.append(joined.select(*facts.columns, "version.*"), notes=increment.notes)
 
     return append
-
-
-def _not_yet_in(table: Table, rows: DataFrame, identity: str) -> DataFrame:
-    return rows.join(table.read().select(identity), identity, "left_anti") if table.exists else rows

@@ -8,6 +8,7 @@ import pytest
 
 from stageloom.columns import LOAD_NO
 from stageloom.operators.history.classic import load_batches
+from stageloom.operators.history.classic_pass import SETTLED
 from stageloom.operators.skew import MAX_ROWS_PER_ARRAY, SAMPLE_STRIDE
 from stageloom.session import Scratch
 from tests.brute_force import classic_load
@@ -20,8 +21,8 @@ def load(spark, history: list[dict], *batches: list[dict]) -> list[dict]:
     times = [day(10 + n) for n in range(1, len(batches) + 1)]
     stored = frame_of(spark, history, VERSION_SCHEMA)
     staged = frame_of(spark, waiting, f"{VERSION_SCHEMA}, {LOAD_NO} int")
-    with Scratch(spark) as scratch:
-        return rows_of(load_batches(stored, staged, "k", times, scratch))
+    with Scratch() as scratch:
+        return rows_of(load_batches(stored, staged, "k", times, scratch).drop(SETTLED))
 
 
 def closed(row: dict, on: int) -> dict:
