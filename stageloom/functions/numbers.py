@@ -17,6 +17,7 @@ def fits_bigint(number: Column) -> Column:
     return (number >= -BIGINT_LIMIT) & (number < BIGINT_LIMIT)
 
 
-def whole_number(number: Column) -> Column:
-    """The nearest bigint, halves to even; null if no bigint holds the number."""
-    return F.when(fits_bigint(number), F.rint(number).cast("bigint"))
+def whole_number(number: str) -> str:
+    """SQL for the nearest bigint, halves to even; null if no bigint holds the number."""
+    fits = f"{number} >= -{BIGINT_LIMIT}D AND {number} < {BIGINT_LIMIT}D"
+    return f"IF({fits}, bigint(rint({number})), NULL)"

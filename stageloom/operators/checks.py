@@ -42,13 +42,17 @@ def run_checks(
     if distinct or all(check.kind != CHECK_DUPLICATE for check in checks):
         counted = records.withColumn("__n", F.lit(1))
     else:
-        counted = records.groupBy(file_column, *comparable(records, names)).agg(F.count("*").alias("__n"))
+        counted = records.groupBy(file_column, *comparable(records, names)).agg(
+            F.count("*").alias("__n")
+        )
 
     def result(check_no: int, check: Check) -> Column:
         if check.kind == CHECK_DUPLICATE:
             n_bad = F.sum(F.col("__n") - 1)
         else:
-            is_null = column(check.input_column).isNull() if check.input_column in names else F.lit(True)
+            is_null = (
+                column(check.input_column).isNull() if check.input_column in names else F.lit(True)
+            )
             n_bad = F.sum(F.when(is_null, F.col("__n")).otherwise(0))
         return F.struct(F.lit(check_no), F.lit(check.kind), F.sum("__n"), n_bad).cast(_RESULT)
 

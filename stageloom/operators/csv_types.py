@@ -1,4 +1,4 @@
-"""The types of staged CSV: inferring them, following their drift and checking values against them."""
+"""The types of staged CSV: inferring them, following their drift and checking values."""
 
 from __future__ import annotations
 
@@ -73,7 +73,9 @@ def schema_drift(listing: DataFrame, records: DataFrame) -> DataFrame:
     return (
         listing.join(types, "file_name")
         .withColumn("now", F.map_from_entries("types"))
-        .withColumn("before", F.lag("now").over(Window.partitionBy("target_name").orderBy("file_name")))
+        .withColumn(
+            "before", F.lag("now").over(Window.partitionBy("target_name").orderBy("file_name"))
+        )
         .withColumn("column_name", F.explode(names))
         .withColumn("sql_type", F.col("now")[F.col("column_name")])
         .withColumn("previous_type", F.col("before")[F.col("column_name")])

@@ -20,7 +20,9 @@ def pending_files(jobs: DataFrame, listing: DataFrame) -> DataFrame:
     in_load_order = Window.partitionBy("job_name").orderBy("staged_name", "file_path")
     return (
         jobs.join(listing, waits)
-        .select("job_name", path, file_stem(path).alias("created_by"), staged_name.alias("staged_name"))
+        .select(
+            "job_name", path, file_stem(path).alias("created_by"), staged_name.alias("staged_name")
+        )
         .withColumn("load_order", F.row_number().over(in_load_order).cast("bigint"))
     )
 
@@ -58,7 +60,9 @@ def redelivered_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
         F.conv(F.substring("digest", 1 + i * _HEX_DIGITS_PER_SUM, _HEX_DIGITS_PER_SUM), 16, 10)
         for i in range(64 // _HEX_DIGITS_PER_SUM)
     )
-    content = F.array(*(F.sum(piece.cast("decimal(19,0)") * n.cast("decimal(18,0)")) for piece in pieces))
+    content = F.array(
+        *(F.sum(piece.cast("decimal(19,0)") * n.cast("decimal(18,0)")) for piece in pieces)
+    )
     files = counts.groupBy(arrival).agg(F.sum(n).alias("n_lines"), content.alias("content"))
     original = F.min(arrival).over(Window.partitionBy("n_lines", "content"))
     return files.join(first_seen, "arrival", "left").select(

@@ -30,7 +30,9 @@ def with_verdict(
     defect = (
         F.when(is_missing(key), "no_id")
         .when(any_of([is_too_long(n) for n in checked if types[n] == "string"]), "too_long")
-        .when(any_of([~fits_bigint(F.col(n)) for n in checked if types[n] == "double"]), "bad_number")
+        .when(
+            any_of([~fits_bigint(F.col(n)) for n in checked if types[n] == "double"]), "bad_number"
+        )
     )
     repeated = (
         records.where(defect.isNull())

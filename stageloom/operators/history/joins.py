@@ -101,7 +101,8 @@ def overlap_join(
     )
 
     bounds = F.array(
-        F.struct(*_event(link, begins, _BEGINS, ROW_ID)), F.struct(*_event(link, ends, _ENDS, ROW_ID))
+        F.struct(*_event(link, begins, _BEGINS, ROW_ID)),
+        F.struct(*_event(link, ends, _ENDS, ROW_ID)),
     )
     events = left_periods.select(F.inline(bounds), period(left).alias("left")).unionByName(
         right_periods.select(*_event(right_key, begins, _VERSION_BEGINS, ROW_ID)),
@@ -118,10 +119,15 @@ def overlap_join(
         .scan(events, running={"n_begun": (F.col("kind") == _VERSION_BEGINS).cast("int")})
         .where(F.col("kind") != _VERSION_BEGINS)
         .groupBy("tie_break")
-        .agg(F.first("left").alias("left"), F.when(first <= last, F.sequence(first, last)).alias("range"))
+        .agg(
+            F.first("left").alias("left"),
+            F.when(first <= last, F.sequence(first, last)).alias("range"),
+        )
     )
     return (
-        ranges.select(F.col("left")[link].alias("key"), F.explode("range").alias("period_no"), "left")
+        ranges.select(
+            F.col("left")[link].alias("key"), F.explode("range").alias("period_no"), "left"
+        )
         .join(numbered, ["key", "period_no"])
         .select(
             "left",

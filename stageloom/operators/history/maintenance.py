@@ -137,13 +137,15 @@ def purge_absent(history: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return history.where(F.col(key).isNull()).unionByName(alive)
 
 
-def reconcile(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def reconcile(
+    target: DataFrame, source: DataFrame, key: str, sides: tuple[str, str] = ("target", "source")
+) -> DataFrame:
     """Compare two tables with one row per key: the ``outcome``, and the ``differing_columns``."""
     attributes = attribute_columns(source, key)
     stored, exported = F.col("stored"), F.col("exported")
     outcome = (
-        F.when(stored.isNull(), "only_source")
-        .when(exported.isNull(), "only_target")
+        F.when(stored.isNull(), f"only_{sides[1]}")
+        .when(exported.isNull(), f"only_{sides[0]}")
         .when(stored != exported, "differs")
         .otherwise("equal")
     )

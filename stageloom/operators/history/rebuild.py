@@ -81,7 +81,9 @@ def backfill_with_deletes(rows: DataFrame, key: str) -> DataFrame:
         last_per_source(rows, key)
         .join(file_sequence(rows, "created_by"), "created_by")
         .withColumn("__end", F.when(~goes_on, end))
-        .withColumns({"__starts": starts, "__next": F.expr("lead(__end) IGNORE NULLS").over(by_source)})
+        .withColumns(
+            {"__starts": starts, "__next": F.expr("lead(__end) IGNORE NULLS").over(by_source)}
+        )
         .where("__starts")
         .withColumn("__end", F.coalesce("__end", "__next"))
         .select(*(name for name in rows.columns if name not in (ROW_ID, "is_current")), "__end.*")

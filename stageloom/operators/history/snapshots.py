@@ -31,7 +31,9 @@ def batch_snapshots(
     names = distinct_values(batches, "created_by") if names is None else list(names)
     versions = latest_per(_pooled(history, batches, key), [key, "created_by"], _PRECEDENCE)
     snapshots = F.lit(names).cast("array<string>")
-    return _carry_forward(versions, key, "created_by", snapshots, "snapshot_name").drop("__is_batch")
+    return _carry_forward(versions, key, "created_by", snapshots, "snapshot_name").drop(
+        "__is_batch"
+    )
 
 
 def upsert(current: DataFrame, batches: DataFrame, key: str) -> DataFrame:

@@ -122,8 +122,10 @@ def value_moves(history: DataFrame, key: str, value: Column) -> DataFrame:
         .groupBy("from_value", "to_value")
         .agg(F.count("*").alias("n_moves"), F.count_distinct(key).alias("n_keys"))
     )
-    moves_out = F.sum("n_moves").over(Window.partitionBy("from_value"))
-    return moves.withColumn("share", F.col("n_moves") / moves_out)
+    # A common value is left for any number of others, which a window would put into one task.
+    totals = moves.groupBy("from_value").agg(F.sum("n_moves").alias("n_out"))
+    share = F.col("n_moves") / F.col("n_out")
+    return moves.join(totals, "from_value").select(*moves.columns, share.alias("share"))
 
 
 def daily_totals(
@@ -156,7 +158,9 @@ def daily_totals(
         .groupBy(group, "day")
         .agg(
             F.sum("sign").alias("n_keys"),
-            F.sum(F.when(F.col("sign") > 0, F.col("value")).otherwise(-F.col("value"))).alias("total"),
+            F.sum(
+                F.when(F.col("sign") > 0, F.col("value")).otherwise(-F.col("value"))
+            ).alias("total"),
         )
         .select(
             group,

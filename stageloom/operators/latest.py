@@ -22,7 +22,9 @@ def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return rows.withColumn("__rank", rank).where("__rank = 1").drop("__rank")
 
 
-def latest_with_totals(rows: DataFrame, key: str, order: Sequence[str], *totals: Column) -> DataFrame:
+def latest_with_totals(
+    rows: DataFrame, key: str, order: Sequence[str], *totals: Column
+) -> DataFrame:
     """The last row of each key by ``order``, and aggregates over all its rows, in one shuffle."""
     winner = F.max_by(packed(rows.columns), packed(order)).alias("__winner")
     grouped = rows.groupBy(sort_prefix([key]), *quoted_all([key])).agg(winner, *totals)

@@ -46,11 +46,16 @@ class UsualValues:
 def learn_ranges(history: DataFrame, columns: Sequence[str], percent: int = 1) -> list[UsualValues]:
     """For whole-number columns, the exact range that leaves out ``percent`` at either end."""
     totals = history.agg(*(F.count(name).alias(name) for name in columns)).collect()[0].asDict()
-    n = F.create_map(*(F.lit(item) for pair in totals.items() for item in pair))[F.col("column_name")]
+    n = F.create_map(
+        *(F.lit(item) for pair in totals.items() for item in pair)
+    )[F.col("column_name")]
     below, upto = F.col("upto") - F.col("count"), F.col("upto")
 
     def holds_percentile(percentile: int) -> Column:
-        return (100 * below < percentile * n.cast("bigint")) & (percentile * n.cast("bigint") <= 100 * upto)
+        return (
+            (100 * below < percentile * n.cast("bigint"))
+            & (percentile * n.cast("bigint") <= 100 * upto)
+        )
 
     cells = as_cells(history, [], {name: F.col(name) for name in columns}).dropna()
     counts = cells.groupBy("column_name", "value").count()
@@ -69,12 +74,16 @@ def learn_ranges(history: DataFrame, columns: Sequence[str], percent: int = 1) -
     return ranges
 
 
-def learn_categories(history: DataFrame, columns: Sequence[str], percent: int = 1) -> list[UsualValues]:
+def learn_categories(
+    history: DataFrame, columns: Sequence[str], percent: int = 1
+) -> list[UsualValues]:
     """For text columns, the values that make up at least ``percent`` of the non-null ones."""
     cells = as_cells(history, [], {name: F.col(name) for name in columns}).dropna()
     counts = cells.groupBy("column_name", "value").count()
     totals = counts.groupBy("column_name").agg(F.sum("count").alias("n"))
-    frequent = counts.join(totals, "column_name").where(100 * F.col("count") >= percent * F.col("n"))
+    frequent = counts.join(totals, "column_name").where(
+        100 * F.col("count") >= percent * F.col("n")
+    )
     found = collect_small(frequent.unionByName(totals, allowMissingColumns=True))
 
     def usual(name: str) -> UsualValues:
@@ -93,7 +102,11 @@ def count_unusual(rows: DataFrame, group: str, rules: Sequence[UsualValues]) ->
         n_unusual = n_values - F.count_if(rule.is_usual())
         n_learned, n_expected = max(rule.n_values, 1), rule.n_values - rule.n_usual
         # Comparing products keeps the decision exact.
-        alarm = n_unusual.cast("decimal(19,0)") * n_learned > n_values.cast("decimal(19,0)") * (2 * n_expected)
+        alarm = (
+            n_unusual.cast("decimal(19,0)") * n_learned > n_values.cast("decimal(19,0)") * (
+                2 * n_expected
+            )
+        )
         return F.struct(
             F.lit(rule.column).alias("column_name"),
             n_values.alias("n_values"),
@@ -114,7 +127,9 @@ def change_probabilities(history: DataFrame, key: str, cutoff: datetime, days: i
     key's rate then moves from the common mean towards its own record the longer it was watched.
     Only versions staged before ``cutoff`` are read.
     """
-    watched = (F.lit(cutoff).cast("double") - F.min("etl_datetime").cast("double")) / _SECONDS_PER_DAY
+    watched = (
+        (F.lit(cutoff).cast("double") - F.min("etl_datetime").cast("double")) / _SECONDS_PER_DAY
+    )
     records = (
         keyed(history, key)
         .where(F.col("etl_datetime") < cutoff)
@@ -133,7 +148,9 @@ def change_probabilities(history: DataFrame, key: str, cutoff: datetime, days: i
     return records.select(key, "n_versions", (1 - no_change).alias("change_probability"))
 
 
-def _fit_gamma(changes: int, days: int, change_pairs: int, days_squared: int) -> tuple[float, float]:
+def _fit_gamma(
+    changes: int, days: int, change_pairs: int, days_squared: int
+) -> tuple[float, float]:
     """Shape and inverse scale of the daily rates. The floors cover too little or too even data."""
     mean = max(changes, 0.5) / max(days, 1)
     variance = max(change_pairs / max(days_squared, 1) - mean**2, mean**2 / 100)
@@ -153,9 +170,13 @@ class ChangeModel:
 
     def surprises(self, kinds: Column) -> Column:
         def surprise(name: str) -> Column:
-            table = F.create_map(*(F.lit(item) for pair in self.bits[name].items() for item in pair))
+            table = F.create_map(
+                *(F.lit(item) for pair in self.bits[name].items() for item in pair)
+            )
             bits = F.coalesce(table[kinds[name]], F.lit(self.unseen_bits))
-            return F.struct(bits.alias("bits"), F.lit(name).alias("name"), kinds[name].alias("kind"))
+            return F.struct(
+                bits.alias("bits"), F.lit(name).alias("name"), kinds[name].alias("kind")
+            )
 
         return F.array(*map(surprise, self.bits))
 
@@ -178,15 +199,22 @@ def learn_changes(history: DataFrame, key: str, usual_share: float = 0.99) -> Ch
             counts[name][kind] = n
         total = counts[attributes[0]].total() + 2
         bits = {
-            name: {kind: math.log2(total / (counts[name][kind] + 1)) for kind in {"same", *counts[name]}}
+            name: {
+                kind: math.log2(total / (counts[name][kind] + 1))
+                for kind in {"same", *counts[name]}
+            }
             for name in attributes
         }
         scores = _total_bits(ChangeModel(bits, math.log2(total)).surprises(F.col("kinds")))
-        threshold = patterns.agg(F.percentile(F.round(scores, 1), usual_share, F.col("count"))).collect()[0][0]
+        threshold = patterns.agg(
+            F.percentile(F.round(scores, 1), usual_share, F.col("count"))
+        ).collect()[0][0]
     return ChangeModel(bits, math.log2(total), math.inf if threshold is None else threshold)
 
 
-def score_changes(batches: DataFrame, history: DataFrame, key: str, model: ChangeModel) -> DataFrame:
+def score_changes(
+    batches: DataFrame, history: DataFrame, key: str, model: ChangeModel
+) -> DataFrame:
     """Score each waiting row against the latest version of its key, and name what stands out.
 
     A row whose key has no version changes nothing and scores 0.
@@ -218,7 +246,7 @@ def _total_bits(surprises: Column) -> Column:
 
 
 def _change_kinds(history: DataFrame, attributes: Sequence[str]) -> Column:
-    """What happens to each attribute between ``old`` and ``new``; numbers by orders of magnitude."""
+    """What happens to each attribute from ``old`` to ``new``; numbers by orders of magnitude."""
     types = dict(history.dtypes)
 
     def kind(name: str) -> str:

@@ -42,7 +42,7 @@ def redact_free_text(rows: DataFrame, name: str) -> DataFrame:
 
 
 def small_groups(people: DataFrame, attributes: Sequence[str], min_size: int) -> DataFrame:
-    """Per combination of attributes, ``n_people`` and whether so few are ``at_risk`` of being found."""
+    """Per combination of attributes, ``n_people`` and whether so few are ``at_risk``."""
     sizes = people.groupBy(*attributes).agg(F.count("*").alias("n_people"))
     return sizes.withColumn("at_risk", F.col("n_people") < min_size)
 

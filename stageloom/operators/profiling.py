@@ -26,7 +26,10 @@ def profile_columns(records: DataFrame, file_column: str, columns: Sequence[str]
         slot = {"string": "text", "double": "fraction"}.get(types[name], "whole")
         slots = {"text": "string", "fraction": "double", "whole": "bigint"}
         return F.struct(
-            *((F.col(name) if s == slot else F.lit(None)).cast(t).alias(s) for s, t in slots.items())
+            *(
+                (F.col(name) if s == slot else F.lit(None)).cast(t).alias(s)
+                for s, t in slots.items()
+            )
         )
 
     text, n = F.col("text"), F.col("n")

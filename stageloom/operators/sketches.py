@@ -15,7 +15,7 @@ from stageloom.sources.table import Table
 # 2**14 HyperLogLog buckets give a standard error of 0.8 percent.
 _HLL_BITS = 14
 
-# A key sets 5 bits in one 64-bit word, which it shares with about 2 others: 0.3 percent false alarms.
+# A key sets 5 bits in a 64-bit word that it shares with about 2 others: 0.3 percent false alarms.
 _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 5
 
@@ -25,7 +25,9 @@ def store_distinct_summaries(
 ) -> Table:
     """Add a HyperLogLog sketch per column for each file that has none yet."""
     if summaries.exists:
-        records = records.where(~F.col(file_column).isin(distinct_values(summaries.read(), file_column)))
+        records = records.where(
+            ~F.col(file_column).isin(distinct_values(summaries.read(), file_column))
+        )
 
     # The sketch would skip empty text, so it is given hashes.
     def sketch(name: str) -> Column:
@@ -48,7 +50,11 @@ def distinct_estimates(summaries: DataFrame, file_column: str) -> DataFrame:
 
 
 def quantile_estimates(
-    records: DataFrame, groups: Sequence[str], name: str, percents: Sequence[int], accuracy: int = 2000
+    records: DataFrame,
+    groups: Sequence[str],
+    name: str,
+    percents: Sequence[int],
+    accuracy: int = 2000,
 ) -> DataFrame:
     """Per group, ``n_values`` and a column ``pNN`` per percentile of the finite values.
 
@@ -76,7 +82,9 @@ def frequent_values(records: DataFrame, values: Mapping[str, Column], share: flo
     n_reported, n_tracked = int(2 / share) + 2, int(50 / share)
 
     def top(value: Column) -> Column:
-        return F.call_function("approx_top_k", value.cast("string"), F.lit(n_reported), F.lit(n_tracked))
+        return F.call_function(
+            "approx_top_k", value.cast("string"), F.lit(n_reported), F.lit(n_tracked)
+        )
 
     tops = records.agg(F.count("*").alias("n"), *(top(v).alias(name) for name, v in values.items()))
     return (

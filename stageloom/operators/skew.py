@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stageloom.columns import COPIES, ROW_ID, column, quoted, quoted_all
-from stageloom.session import Scratch
 
 # One row in this many is sampled, so a key is split only from a few times as many rows on.
 SAMPLE_STRIDE = "spark.stageloom.sampleStride"
@@ -198,7 +197,10 @@ class Ordering:
             .join(F.broadcast(carried), [*self._keys, _PIECE], "left")
             .withColumns(
                 {name: F.coalesce(name, carry[name]) for name in [*previous, *following]}
-                | {name: F.coalesce(carry[name] + F.col(name), name, carry[name]) for name in running}
+                | {
+                    name: F.coalesce(carry[name] + F.col(name), name, carry[name])
+                    for name in running
+                }
             )
             .select(*quoted_all(rows.columns))
         )

@@ -13,10 +13,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from stageloom.columns import AUDIT_TYPES, FILE, column, data_columns
+from stageloom.columns import AUDIT_TYPES, FILE, data_columns, quoted
 from stageloom.functions.json import UNTYPED
 from stageloom.functions.numbers import whole_number
-from stageloom.functions.text import empty_to_null
 
 
 def target_type(source: DataType) -> str:
@@ -32,9 +31,9 @@ def to_target_types(records: DataFrame) -> DataFrame:
     A number that no bigint holds becomes null.
     """
     data = set(data_columns(records))
-    return records.select(
+    return records.selectExpr(
         *(
-            _target_value(field.name, field.dataType).alias(field.name.lower())
+            f"{_target_value(quoted(field.name), field.dataType)} AS {quoted(field.name.lower())}"
             if field.name in data
             else field.name
             for field in records.schema
@@ -42,24 +41,25 @@ def to_target_types(records: DataFrame) -> DataFrame:
     )
 
 
-def _target_value(name: str, source: DataType) -> Column:
-    value = column(name)
+def _target_value(value: str, source: DataType) -> str:
     if isinstance(source, DecimalType):
-        return F.bround(value).try_cast("bigint")
+        return f"try_cast(bround({value}) AS bigint)"
     if isinstance(source, FractionalType):
         return whole_number(value)
     if target_type(source) != "string":
-        return value.cast(target_type(source))
+        return f"cast({value} AS {target_type(source)})"
     if source.simpleString() == UNTYPED:
-        return empty_to_null(F.coalesce(value.text, value.cell))
+        return f"nullif(coalesce({value}.text, {value}.cell), '')"
     if source.typeName() in ("array", "map", "struct"):
-        return F.to_json(value)
-    return empty_to_null(value.cast("string"))
+        return f"to_json({value})"
+    return f"nullif(string({value}), '')"
 
 
 def with_audit_columns(rows: DataFrame, created_by: Column, staged_at: Column) -> DataFrame:
     """Append the audit columns of a row that is about to be loaded."""
-    audit = (F.lit("Y"), F.date_trunc("second", staged_at), created_by, F.lit(None).cast("timestamp"))
+    audit = (
+        F.lit("Y"), F.date_trunc("second", staged_at), created_by, F.lit(None).cast("timestamp")
+    )
     return rows.withColumns(dict(zip(AUDIT_TYPES, audit)))
 
 

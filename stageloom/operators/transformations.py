@@ -33,7 +33,9 @@ class Step:
 
     @property
     def needs(self) -> tuple[str | None, ...]:
-        return {EXTRACT_DOMAIN: (self.input_column,), DROP_COLUMN: self.drop_columns}.get(self.kind, ())
+        return {EXTRACT_DOMAIN: (self.input_column,), DROP_COLUMN: self.drop_columns}.get(
+            self.kind, ()
+        )
 
     @property
     def adds(self) -> tuple[str, ...]:
@@ -44,12 +46,16 @@ class Step:
         return self.drop_columns if self.kind == DROP_COLUMN else ()
 
 
-def trace_columns(names: Iterable[str], steps: Sequence[Step]) -> tuple[list[str], list[str | None]]:
+def trace_columns(
+    names: Iterable[str], steps: Sequence[Step]
+) -> tuple[list[str], list[str | None]]:
     """The columns left after the steps, and those that a step needed but did not find."""
     present, missing = list(names), []
     for step in steps:
         missing += [name for name in step.needs if name not in present]
-        present = [name for name in dict.fromkeys([*present, *step.adds]) if name not in step.removes]
+        present = [
+            name for name in dict.fromkeys([*present, *step.adds]) if name not in step.removes
+        ]
     return present, missing
 
 
@@ -75,7 +81,9 @@ def apply_steps(
             address = text_in(records, step.input_column)
             records = records.withColumn(step.output_column, email_domain(address))
         elif step.removes:
-            records = records.select(*quoted_all(n for n in records.columns if n not in step.removes))
+            records = records.select(
+                *quoted_all(n for n in records.columns if n not in step.removes)
+            )
         elif step.kind == REMOVE_DUPLICATES:
             records = remove_duplicates(records, scope)
     return records

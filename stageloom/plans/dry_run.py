@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from stageloom.columns import FILE, LINE, PROBLEM
 from stageloom.functions.compare import any_of
 from stageloom.operators.checks import CHECK_KINDS, run_checks
-from stageloom.operators.transformations import STEP_KINDS, apply_steps, leaves_distinct, trace_columns
+from stageloom.operators.transformations import (
+    STEP_KINDS,
+    apply_steps,
+    leaves_distinct,
+    trace_columns,
+)
 from stageloom.plans.job import RAW_TO_STAGING, Job
 from stageloom.sources.json_lines import field_names, parse_records
 from stageloom.sources.landing import is_pending
@@ -40,7 +45,9 @@ def validate_jobs(jobs: Sequence[Job], lines: DataFrame) -> DataFrame:
         missing = F.array_union(absent, _text_array(dropped))
         return F.when(_waits_for(job), F.struct(F.lit(job.name), missing))
 
-    per_job = F.array(*map(lacking, supported)).cast("array<struct<job_name:string,missing:array<string>>>")
+    per_job = F.array(*map(lacking, supported)).cast(
+        "array<struct<job_name:string,missing:array<string>>>"
+    )
     missing = (
         _pending_field_names(supported, lines)
         .select(FILE, F.inline(per_job))
@@ -56,7 +63,9 @@ def check_pending_files(jobs: Sequence[Job], lines: DataFrame) -> DataFrame:
     """
     jobs = [job for job in jobs if job.is_supported and job.checks]
     owners = F.array(*(F.when(_waits_for(job), job.name) for job in jobs)).cast("array<string>")
-    files = collect_small(_pending_field_names(jobs, lines).select(FILE, "names", owners.alias("jobs")))
+    files = collect_small(
+        _pending_field_names(jobs, lines).select(FILE, "names", owners.alias("jobs"))
+    )
 
     results = [small_frame(lines.sparkSession, [], _RESULT_SCHEMA)]
     for job in jobs:
@@ -66,7 +75,9 @@ def check_pending_files(jobs: Sequence[Job], lines: DataFrame) -> DataFrame:
             parsed = parse_records(lines.where(_waits_for(job)).select(FILE, LINE), fields)
             records = parsed.where(F.col(PROBLEM).isNull()).drop(LINE, PROBLEM)
             records = apply_steps(records, job.transformations, [FILE], strict=False)
-            checked = run_checks(records, job.checks, FILE, distinct=leaves_distinct(job.transformations))
+            checked = run_checks(
+                records, job.checks, FILE, distinct=leaves_distinct(job.transformations)
+            )
             results.append(checked.select(F.lit(job.name), "*"))
     return reduce(DataFrame.union, results)
 

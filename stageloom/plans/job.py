@@ -35,7 +35,8 @@ class Job:
         mode: 'classic' stages CSV, refuses bad files whole and loads by the classic rules.
             'guarded' quarantines bad lines and loads the rest by the guarded rules.
         max_lengths: In guarded mode, the fields whose longer values are quarantined.
-        on_failed_check: Whether a failed check is only reported, or also refuses its file.
+        on_failed_check: In classic mode, whether a failed check is only reported or also refuses
+            its file. In guarded mode the quarantine takes the place of the checks.
     """
 
     name: str
@@ -58,6 +59,8 @@ class Job:
             raise ValueError(f"{self.name}: unknown on_failed_check {self.on_failed_check!r}")
         if self.mode == GUARDED and not (self.fields and self.key):
             raise ValueError(f"{self.name}: guarded mode needs declared fields and a key")
+        if self.mode == GUARDED and self.on_failed_check == REFUSE:
+            raise ValueError(f"{self.name}: guarded mode quarantines lines and refuses no file")
 
     @property
     def is_supported(self) -> bool:

@@ -71,9 +71,13 @@ def merge_classic(
         sources = names if batch == "created_by" else distinct_values(waiting, "created_by")
         history, settled = _split_off_settled(target, sources)
     with Scratch() as scratch:
-        merged = load_batches(target.read() if history is None else history, waiting, key, times, scratch)
+        merged = load_batches(
+            target.read() if history is None else history, waiting, key, times, scratch
+        )
         if settled is not None:
-            copied = settled.withColumns({"deactivated_date": F.lit(times[-1]), SETTLED: F.lit(True)})
+            copied = settled.withColumns(
+                {"deactivated_date": F.lit(times[-1]), SETTLED: F.lit(True)}
+            )
             merged = merged.unionByName(copied, allowMissingColumns=True)
         merged = merged.withColumn(PARTITION, F.when(F.col(SETTLED), _SETTLED).otherwise(_LIVE))
         return target.replace(_with_row_ids(merged.drop(SETTLED), target), F.col(PARTITION), notes)

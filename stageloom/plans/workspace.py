@@ -15,6 +15,7 @@ from stageloom.sources.catalog import register_view
 from stageloom.sources.landing import LandingArea
 from stageloom.sources.small import Report
 from stageloom.sources.staged import StagingFolder
+from stageloom.sources.storage import Storage
 from stageloom.sources.table import CommitLog, Table
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,7 @@ class Workspace:
         self, spark: SparkSession, root: str, landing_root: str = "", namespace: str = "staging"
     ) -> None:
         self.spark = configure(spark)
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if root.startswith("/") else Storage(spark).absolute(root)
         self.landing_root = landing_root
         self.namespace = namespace
         self.staging_root = f"{self.root}/staged"
@@ -90,7 +91,9 @@ class Workspace:
     def report(self, outcomes: Sequence[Outcome], run_time: datetime) -> list[Outcome]:
         for each in outcomes:
             level = logging.WARNING if each.outcome in (REFUSED, SKIPPED) else logging.INFO
-            log.log(level, "%s %s: %s %s", each.job_name, each.outcome, each.file, each.reason or "")
+            log.log(
+                level, "%s %s: %s %s", each.job_name, each.outcome, each.file, each.reason or ""
+            )
         self.outcomes.add({**asdict(each), "run_time": run_time} for each in outcomes)
         return list(outcomes)
 

@@ -23,7 +23,9 @@ _AS_OF = datetime(2024, 4, 15, tzinfo=UTC)
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every customer, with how many versions they have."""
     current = timeline.current_versions(Shop(spark, data_dir).read("customer_history"), KEY)
-    return current.select(*CUSTOMER_COLUMNS, "etl_datetime", "created_by", "n_current", "n_versions")
+    return current.select(
+        *CUSTOMER_COLUMNS, "etl_datetime", "created_by", "n_current", "n_versions"
+    )
 
 
 def customers_as_of(spark: SparkSession, data_dir: str, time: datetime = _AS_OF) -> DataFrame:
@@ -36,13 +38,19 @@ def history_to_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFram
     """Every customer at the end of each month, stored so that a month can be read alone."""
     shop = Shop(spark, data_dir)
     months = monthly_snapshots(shop.read("customer_history"), KEY)
-    return shop.write("months", months.select("snapshot_month", *CUSTOMER_COLUMNS, "created_by"), by="snapshot_month")
+    return shop.write(
+        "months",
+        months.select("snapshot_month", *CUSTOMER_COLUMNS, "created_by"),
+        by="snapshot_month",
+    )
 
 
 def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of single attribute changes, marking those that undo the previous one."""
     changes = timeline.attribute_changes(Shop(spark, data_dir).read("customer_history"), KEY)
-    return changes.select(ROW_ID, "column_name", KEY, "changed_at", "old_value", "new_value", "is_revert")
+    return changes.select(
+        ROW_ID, "column_name", KEY, "changed_at", "old_value", "new_value", "is_revert"
+    )
 
 
 def email_domain_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +77,9 @@ def orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     orders = shop.read("web_orders").select(*ORDER_COLUMNS).distinct()
     traits = ("c_mktsegment", "c_email_domain", "c_preferred_cust_flag")
-    joined = as_of_join(orders, shop.read("customer_history"), KEY, "ordered_at", "order_id", [ROW_ID, *traits])
+    joined = as_of_join(
+        orders, shop.read("customer_history"), KEY, "ordered_at", "order_id", [ROW_ID, *traits]
+    )
     version = F.col("version")
     return joined.select(
         *ORDER_COLUMNS,
@@ -80,7 +90,7 @@ def orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_as_was_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue by the segment that customers had when they ordered and the one they have now."""
+    """Monthly revenue by the segment that customers had when they ordered, and by today's."""
     shop = Shop(spark, data_dir)
     history = shop.read("customer_history").select(KEY, *timeline.TIME_ORDER, "c_mktsegment")
     orders = shop.read("web_orders").select(*ORDER_COLUMNS).dropna(subset="ordered_at").distinct()

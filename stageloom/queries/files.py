@@ -80,7 +80,7 @@ def read_json_lines_with_quarantine(spark: SparkSession, data_dir: str) -> DataF
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that each staged file adds, loses or retypes against its target's previous one."""
+    """The columns that each staged file adds, loses or retypes against the file before it."""
     shop = Shop(spark, data_dir)
     return csv_types.schema_drift(shop.read("staged_files"), shop.read("staged_lines"))
 
@@ -99,7 +99,9 @@ def append_staged_csv_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     shop.restore_staging(CUSTOMER_JOB.target)
     staging, table = shop.workspace.staging(CUSTOMER_JOB.target), shop.workspace.table("records")
-    append_by_name(table, shop.workspace.quarantine("records"), staging, staging.files(), WIDENED_TYPES)
+    append_by_name(
+        table, shop.workspace.quarantine("records"), staging, staging.files(), WIDENED_TYPES
+    )
     columns = schema_of({"file_name": "string", **WIDENED_TYPES})
     table.add_columns(columns.fields)
     return table.read().select(*columns.names)

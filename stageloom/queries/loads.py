@@ -9,6 +9,7 @@ from stageloom.columns import ROW_ID
 from stageloom.functions.text import natural_order
 from stageloom.operators.history import comparison, rebuild, snapshots
 from stageloom.operators.history.classic import close_superseded
+from stageloom.operators.history.maintenance import reconcile
 from stageloom.operators.history.timeline import current_versions
 from stageloom.plans.merge import merge_classic, merge_guarded, staging_times
 from stageloom.plans.recovery import Ledger, resume_load
@@ -57,7 +58,7 @@ def close_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after all waiting batches by the guarded rules; rows without an id are rejected."""
+    """The history after all waiting batches by the guarded rules, which reject null ids."""
     shop = Shop(spark, data_dir)
     batches = shop.read("customer_batches")
     shop.workspace.quarantine("batches").replace(batches.where(F.col(KEY).isNull()))
@@ -71,18 +72,41 @@ def scd2_merge_natural_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read().select(*HISTORY_COLUMNS)
 
 
+def compare_load_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose current version depends on the rules by which the batches are loaded.
+
+    It shows what a move from the classic to the guarded rules would change. ``outcome`` is
+    'only_guarded' for a customer whom the classic rules leave without a current version,
+    'only_classic' for the reverse, and 'differs' if the ``differing_columns`` disagree.
+    """
+    shop = Shop(spark, data_dir)
+    batches = shop.read("customer_batches")
+    classic = merge_classic(shop.target(), batches, KEY, staging_times(batches))
+    guarded = merge_guarded(shop.stored("customer_history"), batches, KEY)
+    old, new = (
+        current_versions(each.read(), KEY).select(*CUSTOMER_COLUMNS) for each in (classic, guarded)
+    )
+    return reconcile(old, new, KEY, sides=("classic", "guarded")).where(F.col("outcome") != "equal")
+
+
 def preview_batch_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: whether each waiting row is new, changed, unchanged or too old."""
     shop = Shop(spark, data_dir)
-    actions = comparison.preview_actions(shop.read("customer_batches"), shop.read("customer_history"), KEY)
+    actions = comparison.preview_actions(
+        shop.read("customer_batches"), shop.read("customer_history"), KEY
+    )
     return actions.select(ROW_ID, "created_by", KEY, "action", "n_differing")
 
 
 def missed_null_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes to or from null that a classic load would overlook."""
     shop = Shop(spark, data_dir)
-    found = comparison.overlooked_null_changes(shop.read("customer_batches"), shop.read("customer_history"), KEY)
-    return found.select("batch_row_id", "history_row_id", "column_name", KEY, "direction", "known_value")
+    found = comparison.overlooked_null_changes(
+        shop.read("customer_batches"), shop.read("customer_history"), KEY
+    )
+    return found.select(
+        "batch_row_id", "history_row_id", "column_name", KEY, "direction", "known_value"
+    )
 
 
 def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +129,9 @@ def scd2_splice_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rebuilt with late and corrected batches in their place, instead of discarded."""
     shop = Shop(spark, data_dir)
     versions = rebuild.splice(shop.read("customer_history"), shop.read("customer_batches"), KEY)
-    columns = (*CUSTOMER_COLUMNS, "version_no", "etl_datetime", "created_by", "closed_by", "is_current")
+    columns = (
+        *CUSTOMER_COLUMNS, "version_no", "etl_datetime", "created_by", "closed_by", "is_current"
+    )
     return shop.write("history", versions.select(*columns))
 
 
@@ -132,6 +158,10 @@ def write_dimension_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full copy of the customer dimension per batch, each readable and replaceable alone."""
     shop = Shop(spark, data_dir)
     columns = (ROW_ID, *CUSTOMER_COLUMNS, "created_by")
-    history, batches = (shop.read(name).select(*columns) for name in ("customer_history", "customer_batches"))
+    history, batches = (
+        shop.read(name).select(*columns) for name in ("customer_history", "customer_batches")
+    )
     copies = snapshots.batch_snapshots(history, batches, KEY).select("snapshot_name", *columns[1:])
-    return shop.workspace.table("snapshots").replace_partitions(copies, F.col("snapshot_name")).read()
+    return shop.workspace.table("snapshots").replace_partitions(
+        copies, F.col("snapshot_name")
+    ).read()

@@ -17,7 +17,7 @@ _PREDICTION_CUTOFF = datetime(2024, 5, 1, tzinfo=UTC)
 
 
 def link_rekeyed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of ids that belong to one person, who registered again with the old number or email."""
+    """Groups of ids of one person, who registered again with the old number or email."""
     shop = Shop(spark, data_dir)
     records = shop.read("customer_exports").where(~F.col(KEY).isin("", GUEST_ID))
     email = fold_ascii("c_email_address")
@@ -32,7 +32,9 @@ def learn_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     history = shop.read("customer_history")
     rules = [
         *learning.learn_ranges(history, ["c_acctbal", "c_birth_year"]),
-        *learning.learn_categories(history, ["c_salutation", "c_preferred_cust_flag", "c_mktsegment"]),
+        *learning.learn_categories(
+            history, ["c_salutation", "c_preferred_cust_flag", "c_mktsegment"]
+        ),
     ]
     return learning.count_unusual(shop.read("customer_batches"), "created_by", rules)
 

@@ -24,7 +24,9 @@ from stageloom.sources.quarantine import Destination, append_apart
 _EXPECTATIONS = (
     Expectation("id_filled", KEY, lambda value: ~is_missing(value), checks_nulls=True),
     Expectation("id_form", KEY, lambda value: value.rlike(r"\AC[0-9]{12}\z")),
-    Expectation("email_form", "c_email_address", lambda value: is_email(value) & ~value.contains(" ")),
+    Expectation(
+        "email_form", "c_email_address", lambda value: is_email(value) & ~value.contains(" ")
+    ),
     Expectation("birth_year_range", "c_birth_year", lambda value: value.between(1900, 2024)),
     Expectation("flag_values", "c_preferred_cust_flag", lambda value: value.isin("Y", "N")),
     Expectation("comment_length", "c_comment", lambda value: ~is_too_long(value)),
@@ -35,12 +37,16 @@ def stage_customer_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports in the target's types and with audit columns, stored by source file."""
     shop = Shop(spark, data_dir)
     records = apply_steps(shop.read("customer_exports"), ANONYMIZE, scope=["file_stem"])
-    return shop.write("staged", stage_by_arrival(records, "file_stem", "received_at"), by="created_by")
+    return shop.write(
+        "staged", stage_by_arrival(records, "file_stem", "received_at"), by="created_by"
+    )
 
 
 def rounding_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, how much the target's whole numbers distort the balances."""
-    return profiling.rounding_loss(Shop(spark, data_dir).read("customer_exports"), "file_stem", "c_acctbal")
+    return profiling.rounding_loss(
+        Shop(spark, data_dir).read("customer_exports"), "file_stem", "c_acctbal"
+    )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +55,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     transformed = apply_steps(raw, (*ANONYMIZE, Step(REMOVE_DUPLICATES)), scope=["file_stem"])
     checks = (Check(CHECK_NULL, KEY), Check(CHECK_DUPLICATE))
     before = run_checks(raw, checks, "file_stem").withColumn("stage", F.lit("raw"))
-    after = run_checks(transformed, checks, "file_stem", distinct=True).withColumn("stage", F.lit("transformed"))
-    return before.union(after).select("file_stem", "stage", "check_name", "n_rows", "n_bad", "passed")
+    after = run_checks(transformed, checks, "file_stem", distinct=True).withColumn(
+        "stage", F.lit("transformed")
+    )
+    return before.union(after).select(
+        "file_stem", "stage", "check_name", "n_rows", "n_bad", "passed"
+    )
 
 
 def expectation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +74,9 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     kept = [name for name in EXPORTED_TYPES if name not in PERSONAL_COLUMNS]
     loaded = F.struct(*kept, email_domain("c_email_address").alias("c_email_domain"))
-    records = gate.with_verdict(shop.read("customer_exports"), KEY, "file_stem", list(EXPORTED_TYPES), loaded)
+    records = gate.with_verdict(
+        shop.read("customer_exports"), KEY, "file_stem", list(EXPORTED_TYPES), loaded
+    )
     accepted, quarantine = shop.workspace.table("accepted"), shop.workspace.quarantine("exports")
     append_apart(
         records,
@@ -76,7 +88,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with several rows in a batch, which a classic load can leave without a current one."""
+    """Customers with several rows in a batch, which can cost them their current version."""
     shop = Shop(spark, data_dir)
     return gate.repeated_keys(shop.read("customer_batches"), shop.read("customer_history"), KEY)
 
@@ -90,7 +102,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the distribution of each categorical column moves from one export to the next."""
     columns = ("c_salutation", "c_preferred_cust_flag", "c_birth_country", "c_mktsegment")
-    drift = profiling.distribution_drift(Shop(spark, data_dir).read("customer_exports"), "file_stem", columns)
+    drift = profiling.distribution_drift(
+        Shop(spark, data_dir).read("customer_exports"), "file_stem", columns
+    )
     return drift.withColumnRenamed("previous_file", "previous_stem")
 
 
@@ -99,14 +113,18 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     columns = (KEY, "c_customer_sk", "c_current_addr_sk", "c_email_address")
     summaries = shop.workspace.table("distinct_sketches")
-    sketches.store_distinct_summaries(summaries, shop.read("customer_exports"), "file_stem", columns)
+    sketches.store_distinct_summaries(
+        summaries, shop.read("customer_exports"), "file_stem", columns
+    )
     return sketches.distinct_estimates(summaries.read(), "file_stem")
 
 
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated balance quantiles per export and segment, to set range checks and spot shifts."""
     exports = Shop(spark, data_dir).read("customer_exports")
-    return sketches.quantile_estimates(exports, ["file_stem", "c_mktsegment"], "c_acctbal", (1, 25, 50, 75, 99))
+    return sketches.quantile_estimates(
+        exports, ["file_stem", "c_mktsegment"], "c_acctbal", (1, 25, 50, 75, 99)
+    )
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
@@ -122,6 +140,10 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.005) ->
 def approx_new_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which waiting customers are surely new, by a stored Bloom filter of the history's ids."""
     shop = Shop(spark, data_dir)
-    known = sketches.store_key_filter(shop.workspace.table("known_ids"), shop.read("customer_history"), KEY)
-    waiting = shop.read("customer_batches").dropna(subset=KEY).groupBy(KEY).agg(F.count("*").alias("n_rows"))
+    known = sketches.store_key_filter(
+        shop.workspace.table("known_ids"), shop.read("customer_history"), KEY
+    )
+    waiting = shop.read("customer_batches").dropna(subset=KEY).groupBy(KEY).agg(
+        F.count("*").alias("n_rows")
+    )
     return sketches.screen_keys(waiting, KEY, known)

@@ -126,7 +126,8 @@ CUSTOMER_JOB = Job(
     source="/landing/customer/",
     key_column="C_CUSTOMER_ID",
     target="customer",
-    fields={name.upper(): kind for name, kind in EXPORTED_TYPES.items()} | {"C_LOYALTY_TIER": "string"},
+    fields={name.upper(): kind for name, kind in EXPORTED_TYPES.items()}
+    | {"C_LOYALTY_TIER": "string"},
     transformations=(
         Step(EXTRACT_DOMAIN, "C_EMAIL_ADDRESS", "C_EMAIL_DOMAIN"),
         Step(DROP_COLUMN, drop_columns=("C_FIRST_NAME", "C_LAST_NAME", "C_EMAIL_ADDRESS")),
@@ -137,6 +138,24 @@ CUSTOMER_JOB = Job(
 
 GUARDED_CUSTOMER_JOB = replace(CUSTOMER_JOB, mode=GUARDED, max_lengths={"C_COMMENT": 1000})
 
+ADDRESS_JOB = Job(
+    name="address_feed",
+    source="/landing/address/",
+    key_column="CA_ADDRESS_SK",
+    target="address",
+    fields={
+        "CA_ADDRESS_SK": "bigint",
+        "CA_CITY": "string",
+        "CA_ZIP": "string",
+        "CA_COUNTRY": "string",
+        "CA_GMT_OFFSET": "double",
+        "CA_STREET": "string",
+        "CA_SUITE": "string",
+    },
+    transformations=(Step(DROP_COLUMN, drop_columns=("CA_STREET",)), Step(REMOVE_DUPLICATES)),
+    checks=(Check(CHECK_NULL, "CA_ADDRESS_SK"), Check(CHECK_DUPLICATE)),
+)
+
 PRODUCT_JOB = Job(
     name="product_feed",
     source="/landing/catalog/product_",

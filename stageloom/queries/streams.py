@@ -6,12 +6,13 @@ its checkpoint, as a scheduler that runs it now and then would do.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageloom.columns import FILE, LINE
 from stageloom.functions.text import email_domain, is_missing, is_too_long
-from stageloom.queries.analysis import ORDER_COLUMNS
 from stageloom.queries.shop import (
     CUSTOMER_COLUMNS,
     CUSTOMER_JOB,
@@ -54,11 +55,11 @@ def stream_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_history_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A history kept from export records in order of arrival; late ones correct earlier versions."""
+    """A history kept from export records as they arrive; late ones correct earlier versions."""
     shop = Shop(spark, data_dir)
     exports, versions = shop.staged_exports(), shop.workspace.table("history")
     sink = history.out_of_order_sink(versions, shop.workspace.table("records"), KEY)
-    _feed(shop, exports, _by_arrival(exports), sink, lambda stream: stream.drop("received_at"))
+    _feed(shop, exports, _by_arrival(exports), sink, unused=["received_at"])
     return versions.read().select(*CUSTOMER_COLUMNS, "created_by", "closed_by", "is_current")
 
 
@@ -66,8 +67,12 @@ def stream_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest export record, kept up to date without late ones overwriting it."""
     shop = Shop(spark, data_dir)
     exports, current = shop.staged_exports(), shop.workspace.table("current")
-    _feed(shop, exports, _by_arrival(exports), history.current_rows_sink(current, KEY, "received_at"))
-    return current.read().select(*CUSTOMER_COLUMNS, "created_by", "n_records", "first_seen_at", "last_seen_at")
+    _feed(
+        shop, exports, _by_arrival(exports), history.current_rows_sink(current, KEY, "received_at")
+    )
+    return current.read().select(
+        *CUSTOMER_COLUMNS, "created_by", "n_records", "first_seen_at", "last_seen_at"
+    )
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +89,21 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts per export and hour, updated as records arrive."""
     shop = Shop(spark, data_dir)
-    exports = shop.read("customer_exports").select("file_stem", "received_at", KEY, "c_email_address", "c_comment")
+    exports = shop.read("customer_exports").select(
+        "file_stem", "received_at", KEY, "c_email_address", "c_comment"
+    )
     conditions = {
         "n_null_ids": is_missing(KEY),
         "n_no_domain": is_missing(email_domain("c_email_address")),
         "n_too_long": is_too_long("c_comment"),
     }
     counts = shop.workspace.table("hourly_quality")
-    _feed(shop, exports, _by_arrival(exports), records.hourly_counts_sink(counts, "file_stem", "received_at", conditions))
+    _feed(
+        shop,
+        exports,
+        _by_arrival(exports),
+        records.hourly_counts_sink(counts, "file_stem", "received_at", conditions),
+    )
     return counts.read()
 
 
@@ -100,14 +112,18 @@ def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     orders, enriched = shop.read("web_orders"), shop.workspace.table("orders")
     columns = ("c_mktsegment", "c_email_domain", "created_by")
-    sink = records.enrichment_sink(enriched, shop.read("customer_history"), KEY, "ordered_at", "order_id", columns)
-    _feed(shop, orders, _by_arrival(orders), sink, lambda stream: stream.select(*ORDER_COLUMNS))
+    sink = records.enrichment_sink(
+        enriched, shop.read("customer_history"), KEY, "ordered_at", "order_id", columns
+    )
+    _feed(shop, orders, _by_arrival(orders), sink, unused=["received_at"])
     return enriched.read()
 
 
-def _feed(shop: Shop, rows: DataFrame, increment: Column, sink: Sink, prepare=lambda stream: stream) -> None:
+def _feed(
+    shop: Shop, rows: DataFrame, increment: Column, sink: Sink, unused: Sequence[str] = ()
+) -> None:
     for stream in StreamReplay(rows, increment).arrivals():
-        catch_up(prepare(stream), sink, shop.workspace.checkpoint("stream"))
+        catch_up(stream.drop(*unused), sink, shop.workspace.checkpoint("stream"))
 
 
 def _by_arrival(rows: DataFrame) -> Column:

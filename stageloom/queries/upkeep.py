@@ -31,8 +31,12 @@ def orphan_address_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer versions that point to an address that was not known when they were staged."""
     shop = Shop(spark, data_dir)
     link = "c_current_addr_sk"
-    found = maintenance.dangling_links(shop.read("customer_history"), link, shop.read("address_history"), "ca_address_sk")
-    return found.select(ROW_ID, KEY, link, "created_by", F.col("known_at").alias("address_known_at"), "problem")
+    found = maintenance.dangling_links(
+        shop.read("customer_history"), link, shop.read("address_history"), "ca_address_sk"
+    )
+    return found.select(
+        ROW_ID, KEY, link, "created_by", F.col("known_at").alias("address_known_at"), "problem"
+    )
 
 
 def reconcile_history_with_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +60,17 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.replace(maintenance.compact(history.read(), KEY)).read()
 
 
-def rollback_loads(spark: SparkSession, data_dir: str, last_source: str = "customer_20240526") -> DataFrame:
+def rollback_loads(
+    spark: SparkSession, data_dir: str, last_source: str = "customer_20240526"
+) -> DataFrame:
     """The history with all loads after a source file undone and what they superseded reopened."""
     history = Shop(spark, data_dir).target()
     return history.replace(maintenance.roll_back(history.read(), KEY, last_source)).read()
 
 
-def archive_closed_versions(spark: SparkSession, data_dir: str, cutoff: datetime = _ARCHIVE_CUTOFF) -> DataFrame:
+def archive_closed_versions(
+    spark: SparkSession, data_dir: str, cutoff: datetime = _ARCHIVE_CUTOFF
+) -> DataFrame:
     """Every version and where it is stored, once the long-superseded ones are in the archive."""
     shop = Shop(spark, data_dir)
     live, archive = shop.target(), shop.workspace.table("archive")

@@ -19,16 +19,20 @@ _GROUP = "__group"
 
 
 class LandingReplay:
-    """Holds back files rebuilt from ``file_path``, ``line_id`` and ``line_text`` until they land."""
+    """Files rebuilt from ``file_path``, ``line_id`` and ``line_text``, held until they land."""
 
     def __init__(self, lines: DataFrame, root: str) -> None:
         self._storage = Storage(lines.sparkSession)
         self._root = root
         held = new_folder(lines.sparkSession, "held")
         # Ranges of lines become the parts of a file, so a large file keeps its order.
-        in_order = lines.repartitionByRange("file_path", "line_id").sortWithinPartitions("file_path", "line_id")
+        in_order = lines.repartitionByRange("file_path", "line_id").sortWithinPartitions(
+            "file_path", "line_id"
+        )
         in_order.select("file_path", "line_text").write.partitionBy("file_path").text(held)
-        self._held = {p: f"{held}/{name}" for p, name in self._storage.partition_folders(held).items()}
+        self._held = {
+            p: f"{held}/{name}" for p, name in self._storage.partition_folders(held).items()
+        }
         self.paths = sorted(self._held)
 
     def deliver(self, paths: Iterable[str]) -> None:
@@ -62,7 +66,9 @@ def restore_staged_files(listing: DataFrame, records: DataFrame, folder: str) ->
         path,
         F.pmod(F.hash("line_id"), n_parts).alias("part"),
         F.lit(True).alias("is_record"),
-        F.when((text != "") & is_well_quoted(text), text).otherwise(quote_field(text)).alias("text"),
+        F.when((text != "") & is_well_quoted(text), text).otherwise(
+            quote_field(text)
+        ).alias("text"),
     )
     held = new_folder(spark, "held")
     parts = headers.union(bodies).repartitionById(n_parts, "part")

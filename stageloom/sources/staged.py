@@ -14,6 +14,7 @@ from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stageloom.columns import FILE, LINE, PROBLEM, column, data_columns, quoted_all
@@ -94,7 +95,9 @@ class StagingFolder:
         with self._storage.draft_folder(self.path) as draft:
             text.write.partitionBy(FILE).options(**_WRITE_OPTIONS).csv(draft)
             folders = self._storage.partition_folders(draft)
-            written = {names[value] if names else value: folders[value] for value in sorted(folders)}
+            written = {
+                names[value] if names else value: folders[value] for value in sorted(folders)
+            }
             for name, folder in written.items():
                 self._publish(f"{draft}/{folder}", name)
         return list(written)

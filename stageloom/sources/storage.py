@@ -37,6 +37,11 @@ class Storage:
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
+    def absolute(self, path: str) -> str:
+        """``path`` with its file system, so that it means the same from any working directory."""
+        files, location = self._locate(path)
+        return files.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         files, location = self._locate(path)
         return files.exists(location)

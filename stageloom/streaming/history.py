@@ -85,6 +85,8 @@ def current_rows_sink(current: Table, key: str, arrival: str) -> Sink:
             rows = rows.unionByName(current.read())
         combined = (combine(name).alias(f"__{name}") for name, combine in totals.items())
         newest = latest_with_totals(rows, key, ["created_by", ROW_ID], *combined).drop(*totals)
-        current.replace(newest.withColumnsRenamed({f"__{n}": n for n in totals}), notes=increment.notes)
+        current.replace(
+            newest.withColumnsRenamed({f"__{n}": n for n in totals}), notes=increment.notes
+        )
 
     return upsert

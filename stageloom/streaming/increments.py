@@ -35,7 +35,9 @@ class Increment:
 Sink = Callable[[Increment], None]
 
 
-def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Feed a stream to a sink, from where the checkpoint left off.
 
     The query looks for new input ``every`` interval, such as '1 minute'. Without one, it stops
@@ -43,7 +45,9 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = No
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: sink(Increment(rows, number, checkpoint)))
+        stream.writeStream.foreachBatch(
+            lambda rows, number: sink(Increment(rows, number, checkpoint))
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

@@ -40,14 +40,22 @@ def staging_sink(job: Job, staged: Table, quarantine: Table) -> Sink:
         with materialized(parsed.withColumn(LINE, F.when(is_bad, F.col(LINE)))) as parsed:
             if not increment.is_in(quarantine):
                 bad = parsed.where(is_bad).select(FILE, PROBLEM, LINE)
-                quarantine.append(bad.toDF("file_path", "reason", "line_text"), notes=increment.notes)
-            records = apply_steps(parsed.where(~is_bad).drop(LINE, PROBLEM), job.transformations, [FILE])
+                quarantine.append(
+                    bad.toDF("file_path", "reason", "line_text"), notes=increment.notes
+                )
+            records = apply_steps(
+                parsed.where(~is_bad).drop(LINE, PROBLEM), job.transformations, [FILE]
+            )
             digest = F.sha2(F.to_json(packed([FILE, *data_columns(records)])), 256)
             rows = to_target_types(records.withColumn(_DIGEST, digest))
-            rows = rows.withColumn("created_by", file_stem(FILE)).withColumnRenamed(FILE, "file_path")
+            rows = rows.withColumn("created_by", file_stem(FILE)).withColumnRenamed(
+                FILE, "file_path"
+            )
             if staged.exists:
                 same_files = F.col("file_path").isin(distinct_values(parsed, FILE))
-                rows = rows.join(staged.read().where(same_files).select(_DIGEST), _DIGEST, "left_anti")
+                rows = rows.join(
+                    staged.read().where(same_files).select(_DIGEST), _DIGEST, "left_anti"
+                )
             staged.append(rows, notes=increment.notes)
 
     return append
@@ -81,8 +89,8 @@ def enrichment_sink(
 ) -> Sink:
     """Append each fact once, with the named columns of the version in force at its time.
 
-    Deliveries of the same ``fact_id`` must be equal in all columns. Earlier ones are looked for only
-    within the increment's range of ids, so the scan skips most of a table whose ids grow with time.
+    Deliveries of the same ``fact_id`` must be equal in all columns. Earlier ones are looked for
+    only in the increment's range of ids, so if ids grow with time the scan skips most of the table.
     """
 
     def append(increment: Increment) -> None:

@@ -24,7 +24,9 @@ from stageloom.queries.shop import (
 )
 
 _START = datetime(2023, 12, 20, tzinfo=UTC)
-_IDS = [f"C{number:012d}" for number in range(1, 40)] + ["c000000000001", " C000000000002", "", None]
+_IDS = (
+    [f"C{number:012d}" for number in range(1, 40)] + ["c000000000001", " C000000000002", "", None]
+)
 _COMMENTS = [
     None, "", " ", "plain", 'say "hi", then\nleave\\', "cr\r\nlf\r", "#hash", "é📦語", '"', "\\\"",
     "a@b.c_d@e.f x@y @z A.b+c@Ex-1.ORG. q@r..s", "📦" * 1000,
@@ -38,7 +40,9 @@ _VALUES = {
     "c_preferred_cust_flag": [None, "Y", "N", "y"],
     "c_birth_year": [None, 1899, 1900, 2024, 2025],
     "c_birth_country": [None, "", "Ａ", "📦", "X"],
-    "c_email_address": [None, "", "a@x.test", " A@X.test ", "b@x.test", "a@", "@y", "a@b@c", "no", "é@É.test"],
+    "c_email_address": [
+        None, "", "a@x.test", " A@X.test ", "b@x.test", "a@", "@y", "a@b@c", "no", "é@É.test"
+    ],
     "c_email_domain": [None, "", " ", "x.test", "X.Test ", "y.test", "É.test", "é.test"],
     "c_mktsegment": [None, "", "HOME", "home", "007"],
     "c_opt_in": [None, True, False],
@@ -49,25 +53,54 @@ _BALANCES = [None, 0.0, -0.0, 0.5, 1.5, 2.5, -3.5, -0.4, 2.25, 1e15 + 0.5, 7.0]
 _UNFIT_BALANCES = [float("nan"), float("inf"), -float("inf"), 2.0**63, -(2.0**63), 1e300]
 _WHOLE_BALANCES = [None, 0, 2, -4, 100, 2**63 - 1, -(2**63)]
 
-_HISTORY_SOURCES = ["customer_20240107", "customer_20240303", "customer_20240526", "customer_20240602", "customer_7_08"]
+_HISTORY_SOURCES = [
+    "customer_20240107",
+    "customer_20240303",
+    "customer_20240526",
+    "customer_20240602",
+    "customer_7_08",
+]
 _BATCH_SOURCES = [
-    "customer_20240201_late", "customer_20240602", "customer_20240707", "customer_7_10", "customer_7_8",
+    "customer_20240201_late",
+    "customer_20240602",
+    "customer_20240707",
+    "customer_7_10",
+    "customer_7_8",
     "customer_7_9:00", "customer_z%3D é+[x]",
 ]
 
 _BAD_LINES = [
-    "null", "[1]", "7", "}", '{"C_CUSTOMER_ID":"cut', '{"C_CUSTOMER_ID":"a"} tail', "{} {}", "{},{}", "{}]",
-    '{}],"values":[{}', '{},{"end":"."}]} tail', '{"C_COMMENT":"raw tab\t,"C_OPT_IN":true}', '{"X":"\\q"}', '""',
+    "null",
+    "[1]",
+    "7",
+    "}",
+    '{"C_CUSTOMER_ID":"cut',
+    '{"C_CUSTOMER_ID":"a"} tail',
+    "{} {}",
+    "{},{}",
+    "{}]",
+    '{}],"values":[{}',
+    '{},{"end":"."}]} tail',
+    '{"C_COMMENT":"raw tab\t,"C_OPT_IN":true}',
+    '{"X":"\\q"}',
+    '""',
     "{'C_CUSTOMER_ID':'a'}", '{"C_ACCTBAL":NaN}', '{"C_BIRTH_YEAR":01}', "\t",
 ]
 _MISTYPED_LINES = [
-    '{"C_CUSTOMER_ID":7}', '{"C_BIRTH_YEAR":1.0}', '{"C_BIRTH_YEAR":1e3}', '{"C_BIRTH_YEAR":"1970"}',
-    '{"C_CUSTOMER_SK":9223372036854775808}', '{"C_ACCTBAL":"1"}', '{"C_ACCTBAL":1e19}', '{"C_OPT_IN":1}',
+    '{"C_CUSTOMER_ID":7}',
+    '{"C_BIRTH_YEAR":1.0}',
+    '{"C_BIRTH_YEAR":1e3}',
+    '{"C_BIRTH_YEAR":"1970"}',
+    '{"C_CUSTOMER_SK":9223372036854775808}',
+    '{"C_ACCTBAL":"1"}',
+    '{"C_ACCTBAL":1e19}',
+    '{"C_OPT_IN":1}',
     '{"C_OPT_IN":""}', '{"C_COMMENT":[]}', '{"C_COMMENT":"ok","C_COMMENT":{}}',
 ]
 _ODD_RECORDS = [
     "", "   ", "{}", ' {"C_CUSTOMER_ID":1,"C_CUSTOMER_ID":"twice","C_ACCTBAL":1e2}\r',
-    '{"C_ACCTBAL":100,"C_CUSTOMER_ID":"tw\\u0069ce"}', '{"C_CUSTOMER_ID":"twice","C_ACCTBAL":100.0,"C_COMMENT":null}',
+    '{"C_ACCTBAL":100,"C_CUSTOMER_ID":"tw\\u0069ce"}',
+    '{"C_CUSTOMER_ID":"twice","C_ACCTBAL":100.0,"C_COMMENT":null}',
 ]
 
 _ARROW_TYPES = {
@@ -79,7 +112,9 @@ _ARROW_TYPES = {
     "decimal(12,2)": pa.decimal128(12, 2),
 }
 _CHECK_FIELDS = [("kind", pa.string()), ("input_column", pa.string())]
-_STEP_FIELDS = [*_CHECK_FIELDS, ("output_column", pa.string()), ("drop_columns", pa.list_(pa.string()))]
+_STEP_FIELDS = [
+    *_CHECK_FIELDS, ("output_column", pa.string()), ("drop_columns", pa.list_(pa.string()))
+]
 _LIST_TYPES = {
     "transformation": pa.list_(pa.struct(_STEP_FIELDS)),
     "data_quality": pa.list_(pa.struct(_CHECK_FIELDS)),
@@ -90,7 +125,9 @@ def write_tables(folder, tables: dict[str, list[dict]]) -> None:
     """Write all of the shop's tables; those that are not given stay empty."""
     for name, types in TABLE_TYPES.items():
         schema = pa.schema((c, _LIST_TYPES.get(c) or _ARROW_TYPES[t]) for c, t in types.items())
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), f"{folder}/{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), f"{folder}/{name}.parquet"
+        )
 
 
 def write_awkward_tables(folder, seed: int) -> None:
@@ -114,14 +151,23 @@ class _Generator:
             "web_orders": self.orders(),
             "landing_files": [{"file_path": p, "modified_at": self.arrival()} for p in listed],
             "landing_lines": self.numbered(
-                [{"file_path": p, "line_text": text} for p in landing for text in landing[p]], "line_id"
+                [{"file_path": p, "line_text": text} for p in landing for text in landing[p]],
+                "line_id",
             ),
             "staged_files": [
-                {"file_name": name, "target_name": name.split("_")[0], "header_text": ",".join(header).upper()}
+                {
+                    "file_name": name,
+                    "target_name": name.split("_")[0],
+                    "header_text": ",".join(header).upper(),
+                }
                 for name, (header, _) in staged.items()
             ],
             "staged_lines": self.numbered(
-                [{"file_name": name, "record_text": text} for name in staged for text in staged[name][1]]
+                [
+                    {"file_name": name, "record_text": text}
+                    for name in staged
+                    for text in staged[name][1]
+                ]
                 + [{"file_name": "customer_unlisted.csv", "record_text": "x"}],
                 "line_id",
             ),
@@ -162,7 +208,9 @@ class _Generator:
             if self.random.random() < 0.03:
                 row[self.pick(["c_comment", "c_last_name"])] = "x" * 1001
             if self.random.random() < 0.8:
-                row["c_customer_sk"] = row[KEY] and row[KEY].strip("Cc ") and int(row[KEY][-2:]) // 2 or None
+                row["c_customer_sk"] = (
+                    row[KEY] and row[KEY].strip("Cc ") and int(row[KEY][-2:]) // 2 or None
+                )
                 row["c_email_address"] = self.pick([None, f"{row[KEY]}@z.test"])
             stem = self.pick(["e_1", "e_10", "e_2", "e_3 =%/é", "e_5", ""])
             rows.append({**row, "file_stem": stem, "received_at": self.time()})
@@ -182,7 +230,11 @@ class _Generator:
                 continue
             closed = self.random.random() < 0.4
             flag = self.pick(["Y", "N", "y"]) if self.random.random() < 0.15 else "YN"[closed]
-            audit = {"is_current": flag, "etl_datetime": self.time(), "created_by": self.pick(_HISTORY_SOURCES)}
+            audit = {
+                "is_current": flag,
+                "etl_datetime": self.time(),
+                "created_by": self.pick(_HISTORY_SOURCES),
+            }
             rows.append({**row, **audit, "deactivated_date": self.time() if closed else None})
         return rows
 
@@ -194,7 +246,11 @@ class _Generator:
             for _ in range(220)
         ]
         # A new customer who repeats one row many times in each batch, and so stays open.
-        steady = self.customer(CUSTOMER_TYPES, _WHOLE_BALANCES, "steady") | audit | {"etl_datetime": self.time()}
+        steady = (
+            self.customer(CUSTOMER_TYPES, _WHOLE_BALANCES, "steady")
+            | audit
+            | {"etl_datetime": self.time()}
+        )
         for place, source in enumerate(_BATCH_SOURCES):
             same = steady | {"created_by": source, "c_acctbal": place // 2}
             rows += [same] + [same | {"c_acctbal": None}] * (8 if place else 0)
@@ -202,23 +258,44 @@ class _Generator:
 
     def addresses(self) -> list[dict]:
         return [
-            {"ca_address_sk": self.pick([None, 1, 1, 1, 2, 3, 5]), "ca_city": self.pick([None, "A", "B"])}
-            | {"ca_zip": "007", "is_current": "Y", "etl_datetime": self.time(), "created_by": "address_1"}
+            {
+                "ca_address_sk": self.pick([None, 1, 1, 1, 2, 3, 5]),
+                "ca_city": self.pick([None, "A", "B"]),
+            }
+            | {
+                "ca_zip": "007",
+                "is_current": "Y",
+                "etl_datetime": self.time(),
+                "created_by": "address_1",
+            }
             for _ in range(25)
         ]
 
     def orders(self) -> list[dict]:
         orders = [
-            {"order_id": number, KEY: self.customer_id(), "ordered_at": self.pick([None, *[self.time()] * 9])}
-            | {"net_paid": self.pick([None, Decimal("-1.05"), Decimal("9999999999.99")]), "received_at": self.time()}
+            {
+                "order_id": number,
+                KEY: self.customer_id(),
+                "ordered_at": self.pick([None, *[self.time()] * 9]),
+            }
+            | {
+                "net_paid": self.pick([None, Decimal("-1.05"), Decimal("9999999999.99")]),
+                "received_at": self.time(),
+            }
             for number in range(250)
         ]
         return orders + self.random.sample(orders, 30) + orders[:1] * 40
 
     def ledger(self) -> list[dict]:
         entries = [
-            {"target_name": self.pick(["customer", "other"]), "created_by": self.pick(_BATCH_SOURCES)}
-            | {"load_status": self.pick(["started", "failed"]), "logged_at": self.pick([_START, self.time()])}
+            {
+                "target_name": self.pick(["customer", "other"]),
+                "created_by": self.pick(_BATCH_SOURCES),
+            }
+            | {
+                "load_status": self.pick(["started", "failed"]),
+                "logged_at": self.pick([_START, self.time()]),
+            }
             for _ in range(25)
         ]
         done = {"target_name": "customer", "created_by": "customer_20240707", "load_status": "done"}
@@ -228,7 +305,11 @@ class _Generator:
         fields = [(name.upper(), value) for name, value in record.items()]
         fields = [field for field in fields if field[1] is not None or self.random.random() < 0.7]
         self.random.shuffle(fields)
-        return json.dumps(dict(fields), ensure_ascii=self.pick([True, False]), separators=self.pick([(",", ":"), None]))
+        return json.dumps(
+            dict(fields),
+            ensure_ascii=self.pick([True, False]),
+            separators=self.pick([(",", ":"), None]),
+        )
 
     def customer_lines(self, count: int) -> list[str]:
         types = {**EXPORTED_TYPES, "c_loyalty_tier": "string"}
@@ -236,12 +317,28 @@ class _Generator:
         return [self.json_line(record) for record in records + records[:3]]
 
     def product_lines(self, count: int) -> list[str]:
-        sizes = [None, {}, {"WIDTH": 1, "UNIT": "📦\\u\n"}, {"UNIT": "📦\\u\n", "WIDTH": 1}, {"HEIGHT": None}]
+        sizes = [
+            None,
+            {},
+            {"WIDTH": 1, "UNIT": "📦\\u\n"},
+            {"UNIT": "📦\\u\n", "WIDTH": 1},
+            {"HEIGHT": None},
+        ]
         return [
             self.json_line(
-                {"I_ITEM_ID": self.pick([None, "", "P1", "P2", "P3", "P4", "P5"]), "I_CONTACT_NAME": self.pick("AB")}
-                | {"I_CONTACT_EMAIL": self.pick([None, "a@b", "c"]), "I_CURRENT_PRICE": self.pick([0.5, 0.4, 2])}
-                | {"I_SIZE": self.pick(sizes), "I_TAGS": self.pick([[], ["é", 'q"']]), "I_FORMULATION": None}
+                {
+                    "I_ITEM_ID": self.pick([None, "", "P1", "P2", "P3", "P4", "P5"]),
+                    "I_CONTACT_NAME": self.pick("AB"),
+                }
+                | {
+                    "I_CONTACT_EMAIL": self.pick([None, "a@b", "c"]),
+                    "I_CURRENT_PRICE": self.pick([0.5, 0.4, 2]),
+                }
+                | {
+                    "I_SIZE": self.pick(sizes),
+                    "I_TAGS": self.pick([[], ["é", 'q"']]),
+                    "I_FORMULATION": None,
+                }
             )
             for _ in range(count)
         ]
@@ -249,8 +346,10 @@ class _Generator:
     def landing(self) -> dict[str, list[str]]:
         resent = self.customer_lines(12)
         loose = [
-            '{"K":1,"a.b`c":12345678901234567890123,"_v":1.50,"M":"x@y","N":[1,{"z":true,"a":null}]}',
-            '{"K":1.0,"a.b`c":12345678901234567890123,"_v":15e-1,"M":"x@y","N":[1.0,{"a":null,"z":true}]}',
+            '{"K":1,"a.b`c":12345678901234567890123,"_v":1.50,"M":"x@y",'
+            '"N":[1,{"z":true,"a":null}]}',
+            '{"K":1.0,"a.b`c":12345678901234567890123,"_v":15e-1,"M":"x@y",'
+            '"N":[1.0,{"a":null,"z":true}]}',
             '{"K":-0.2,"a.b`c":"007","_v":false,"M":5,"N":""}',
             '{"K":2,"a.b`c":1e20,"_v":2.5,"M":{"a":"b@c"},"N":null,"O":1e2}',
         ]
@@ -277,6 +376,13 @@ class _Generator:
             "/landing/catalog/product_2.txt": self.product_lines(30),
             "/landing/catalog/product_3.txt": self.product_lines(3) + [size % "[]"],
             "/landing/catalog/draft_1.txt": self.product_lines(3),
+            "/landing/address/address_2": [
+                '{"CA_ADDRESS_SK":1,"CA_ZIP":"007","CA_CITY":"C","CA_GMT_OFFSET":-3.5}',
+                '{"CA_ADDRESS_SK":7,"CA_STREET":"a","CA_SUITE":"01"}',
+                '{"CA_ADDRESS_SK":7,"CA_STREET":"b","CA_SUITE":"01"}',
+                '{"CA_CITY":""}',
+            ],
+            "/landing/address/address_3": ['{"CA_ADDRESS_SK":"8"}'],
             "/landing/loose/one": loose + loose[::-1],
             "/landing/loose/two": ["{}", '{"M":null}'],
             "/landing/loose/three": ["{}"],
@@ -285,12 +391,16 @@ class _Generator:
     def staged_records(self, header: list[str], source: str, count: int) -> list[str]:
         def field(value) -> str:
             text = "" if value is None else str(value)
-            needs_quotes = any(character in text for character in ',"\n') or self.random.random() < 0.1
+            needs_quotes = (
+                any(character in text for character in ',"\n') or self.random.random() < 0.1
+            )
             return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
         def record() -> str:
             row = self.customer(WIDENED_TYPES, _WHOLE_BALANCES)
-            row |= {"is_current": self.pick([*"YYYYYYYYN", None]), "etl_datetime": "2024-08-01 02:03:04"}
+            row |= {
+                "is_current": self.pick([*"YYYYYYYYN", None]), "etl_datetime": "2024-08-01 02:03:04"
+            }
             row |= {"created_by": self.pick([source] * 9 + ["customer_0"])}
             row |= {"deactivated_date": self.pick([None] * 9 + ["2024-02-29 23:59:59"])}
             return ",".join(field(row.get(name)) for name in header)
@@ -302,25 +412,49 @@ class _Generator:
         narrow = [name for name in reversed(full) if name not in ("c_loyalty_tier", "c_salutation")]
         short = [KEY, "c_birth_year", "c_opt_in", "c_comment", "etl_datetime", "created_by"]
         bad = [
-            "", " ", "a,1,True,x,2024-01-01 00:00:00", "a,1,True,x,2024-01-01 00:00:00,s,", 'a,1,True,"open,,s',
-            'a,1,True,st"ray,,s', 'a,1,True,"x"y,,s', "a,1,True,two\nlines,,s", "a,+1,true,x,2024-02-30 00:00:00,s",
-            "a,1.0,1,x,2024-01-01T00:00:00,s", "a, 1,True ,x,2024-01-01 24:00:00,s", "a,١,,x,2024-1-1 00:00:00,s",
-            f"a,9223372036854775808,,{'x' * 1001},2024-01-01 00:00:00.5,s", 'a,"1\n",,,,s', 'ok,-007,"False","",,s',
+            "",
+            " ",
+            "a,1,True,x,2024-01-01 00:00:00",
+            "a,1,True,x,2024-01-01 00:00:00,s,",
+            'a,1,True,"open,,s',
+            'a,1,True,st"ray,,s',
+            'a,1,True,"x"y,,s',
+            "a,1,True,two\nlines,,s",
+            "a,+1,true,x,2024-02-30 00:00:00,s",
+            "a,1.0,1,x,2024-01-01T00:00:00,s",
+            "a, 1,True ,x,2024-01-01 24:00:00,s",
+            "a,١,,x,2024-1-1 00:00:00,s",
+            f"a,9223372036854775808,,{'x' * 1001},2024-01-01 00:00:00.5,s",
+            'a,"1\n",,,,s',
+            'ok,-007,"False","",,s',
         ]
         return {
-            "customer_a_processed_by_staging.csv": (narrow, self.staged_records(narrow, "customer_8", 5)),
+            "customer_a_processed_by_staging.csv": (
+                narrow, self.staged_records(narrow, "customer_8", 5)
+            ),
             "customer_b.csv": (full, self.staged_records(full, "customer_8", 40)),
             "customer_c [é+%41].csv": (narrow, self.staged_records(narrow, "customer_9", 40)),
             "customer_d.csv": (short, bad),
             "customer_e.csv": (full, self.staged_records(full, "customer_20240602", 30)),
             "customer_f_empty.csv": (full, []),
-            "product_1.csv": (["k", "n", "b", "e", "etl_datetime"], ["a,-1.50,True,,x", "b,2,False,,", "ragged,x"]),
+            "product_1.csv": (
+                ["k", "n", "b", "e", "etl_datetime"], ["a,-1.50,True,,x", "b,2,False,,", "ragged,x"]
+            ),
             "product_2.csv": (["n", "e", "mixed", "dot"], ["x,text,True,1.", "1,,1,2"]),
             "address_1.csv": (["ca_address_sk", "ca_suite"], []),
         }
 
 
-def _job(name, prefix, key, target, steps=None, checks=None, job_type="raw_to_staging", source_type="jsonlines"):
+def _job(
+    name,
+    prefix,
+    key,
+    target,
+    steps=None,
+    checks=None,
+    job_type="raw_to_staging",
+    source_type="jsonlines",
+):
     return {
         "job_name": name,
         "job_type": job_type,
@@ -346,7 +480,10 @@ def _not_null(name):
 
 
 _DISTINCT, _NO_DUPLICATES = {"kind": "remove_duplicates"}, {"kind": "check_duplicate"}
-_ANONYMIZE = [_domain("C_EMAIL_ADDRESS", "C_EMAIL_DOMAIN"), _drop("C_FIRST_NAME", "C_LAST_NAME", "C_EMAIL_ADDRESS")]
+_ANONYMIZE = [
+    _domain("C_EMAIL_ADDRESS", "C_EMAIL_DOMAIN"),
+    _drop("C_FIRST_NAME", "C_LAST_NAME", "C_EMAIL_ADDRESS"),
+]
 
 _JOB_CONFIGS = [
     _job("customers", "/landing/customer/", "C_CUSTOMER_ID", "customer", [*_ANONYMIZE, _DISTINCT],
@@ -354,11 +491,30 @@ _JOB_CONFIGS = [
     _job("leads", "/landing/lead/", "C_FIRST_NAME", "lead", [*_ANONYMIZE, {"kind": "drop_column"}],
          [_not_null("c_customer_id"), {"kind": None}, _NO_DUPLICATES, _not_null("C_LAST_NAME")]),
     _job("products", "/landing/catalog/product_", "I_ITEM_ID", "product",
-         [_DISTINCT, {"kind": "trim"}, _domain("I_CONTACT_EMAIL", "I_CONTACT_EMAIL"), _drop("I_CONTACT_NAME")],
+         [
+             _DISTINCT,
+             {"kind": "trim"},
+             _domain("I_CONTACT_EMAIL", "I_CONTACT_EMAIL"),
+             _drop("I_CONTACT_NAME"),
+         ],
          [_NO_DUPLICATES, {"kind": "trim"}, _not_null("I_CONTACT_EMAIL")]),
-    _job("loose", "/landing/loose/", "K", "loose", [_domain("M", "D"), _DISTINCT], [_not_null("D"), _NO_DUPLICATES]),
+    _job(
+        "loose",
+        "/landing/loose/",
+        "K",
+        "loose",
+        [_domain("M", "D"), _DISTINCT],
+        [_not_null("D"), _NO_DUPLICATES],
+    ),
     _job("untouched", "/landing/loose/", None, "untouched", None, [_NO_DUPLICATES]),
-    _job("dropped_twice", "/landing/loose/o", "K", "twice", [_drop("M"), _drop("M")], [{"kind": "check_range"}]),
+    _job(
+        "dropped_twice",
+        "/landing/loose/o",
+        "K",
+        "twice",
+        [_drop("M"), _drop("M")],
+        [{"kind": "check_range"}],
+    ),
     _job("no_files", "/landing/none/", "K", "none", [], []),
     _job("other_source", "/landing/customer/", "K", "other", source_type=None),
     _job("other_type", "/landing/customer/", None, "mart", job_type="staging_to_mart"),

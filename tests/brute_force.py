@@ -12,6 +12,8 @@ from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 from stageloom.queries.shop import (
+    ADDRESS_JOB,
+    CUSTOMER_COLUMNS,
     CUSTOMER_JOB,
     GUEST_ID,
     HISTORY_COLUMNS,
@@ -109,13 +111,17 @@ def status(line: str, fields: dict[str, str]) -> str:
     record = decode(line)
     if record is None:
         return "malformed"
-    return "ok" if all(fits(record.get(name), kind) for name, kind in fields.items()) else "mistyped"
+    return (
+        "ok" if all(fits(record.get(name), kind) for name, kind in fields.items()) else "mistyped"
+    )
 
 
 def landed_files(folder: str) -> dict[str, dict[int, str]]:
     """The non-blank lines of each file by ``line_id``; files and lines are in order."""
     files = defaultdict(dict)
-    for row in sorted(read_table(folder, "landing_lines"), key=lambda r: (r["file_path"], r["line_id"])):
+    for row in sorted(
+        read_table(folder, "landing_lines"), key=lambda r: (r["file_path"], r["line_id"])
+    ):
         if row["line_text"].strip(" "):
             files[row["file_path"]][row["line_id"]] = row["line_text"]
     return files
@@ -167,8 +173,12 @@ def staged_row(record: dict, path: str) -> dict:
 
 
 def good_records(lines: dict[int, str], fields: dict[str, str]) -> dict[int, dict]:
-    good = {line_id: decode(line) for line_id, line in lines.items() if status(line, fields) == "ok"}
-    return {line_id: {name: record.get(name) for name in fields} for line_id, record in good.items()}
+    good = {
+        line_id: decode(line) for line_id, line in lines.items() if status(line, fields) == "ok"
+    }
+    return {
+        line_id: {name: record.get(name) for name in fields} for line_id, record in good.items()
+    }
 
 
 def anonymous_customers(lines: dict[int, str]) -> dict[int, dict]:
@@ -189,7 +199,9 @@ def staged_customer_files(folder: str) -> dict[str, list[dict]]:
 
 def load_all(history: list[dict], batches, key: str) -> list[dict]:
     for batch in batches:
-        if all(len(value) <= 1000 for row in batch for value in row.values() if isinstance(value, str)):
+        if all(
+            len(value) <= 1000 for row in batch for value in row.values() if isinstance(value, str)
+        ):
             history = classic_load(history, batch, key, RUN_TIME)
     return history
 
@@ -216,6 +228,43 @@ def customer_staging_job_guarded(folder):
 EXPECTED["stream_landing_to_history"] = customer_staging_job_guarded
 
 
+@expected
+def address_staging_job(folder):
+    batches = []
+    for path, lines in pending_files(folder, ADDRESS_JOB.source).items():
+        if len(records := good_records(lines, ADDRESS_JOB.fields)) == len(lines):
+            for record in records.values():
+                del record["CA_STREET"]
+            batches.append([staged_row(record, path) for record in distinct(records).values()])
+    history = [version | {"ca_suite": None} for version in read_table(folder, "address_history")]
+    for version in history:
+        del version["row_id"]
+    return load_all(history, batches, "ca_address_sk")
+
+
+@expected
+def compare_load_rules(folder):
+    def current(history: list[dict]) -> dict[str, dict]:
+        in_order = sorted(history, key=lambda version: version["created_by"])
+        return {v[KEY]: v for v in in_order if v["is_current"] == "Y" and v[KEY] is not None}
+
+    batches = defaultdict(list)
+    for row in sorted(read_table(folder, "customer_batches"), key=lambda row: row.pop("row_id")):
+        batches[row["created_by"]].append(row)
+    classic = guarded = stored_history(folder)
+    for _, batch in sorted(batches.items()):
+        classic = classic_load(classic, batch, KEY, max(row["etl_datetime"] for row in batch))
+        guarded = guarded_load(guarded, batch, KEY)
+
+    old, new = current(classic), current(guarded)
+    found = [(key, "only_classic", None) for key in old.keys() - new.keys()]
+    found += [(key, "only_guarded", None) for key in new.keys() - old.keys()]
+    for key in old.keys() & new.keys():
+        if names := sorted(name for name in CUSTOMER_COLUMNS if old[key][name] != new[key][name]):
+            found.append((key, "differs", ",".join(names)))
+    return [dict(zip((KEY, "outcome", "differing_columns"), row)) for row in found]
+
+
 @expected
 def first_load_new_target(folder):
     batches = []
@@ -242,14 +291,25 @@ def stream_ingest_lines(folder):
 @expected
 def ingest_only_new_files(folder):
     lines, staged = landed_files(folder), staged_customer_files(folder)
-    waiting = [f for f in read_table(folder, "landing_files") if is_pending(f["file_path"], CUSTOMER_JOB.source)]
+    waiting = [
+        f
+        for f in read_table(folder, "landing_files")
+        if is_pending(f["file_path"], CUSTOMER_JOB.source)
+    ]
     run_times = (datetime(2024, 11, 4, tzinfo=UTC), datetime(2024, 12, 2, tzinfo=UTC), RUN_TIME)
     rows = []
     for run_no, run_time in enumerate(run_times, 1):
         for file in [file for file in waiting if file["modified_at"] <= run_time]:
             path = file["file_path"]
             counts = {"n_lines": len(lines[path]), "n_staged": len(staged.get(path, ()))}
-            rows.append({"run_no": run_no, "file_path": path, "outcome": "staged" if path in staged else "refused"} | counts)
+            rows.append(
+                {
+                    "run_no": run_no,
+                    "file_path": path,
+                    "outcome": "staged" if path in staged else "refused",
+                }
+                | counts
+            )
             if path in staged:
                 waiting.remove(file)
     return rows
@@ -266,20 +326,36 @@ def read_json_lines_with_quarantine(folder):
                 values = {name.lower(): record.get(name) for name in CUSTOMER_JOB.fields}
                 if values["c_acctbal"] is not None:
                     values["c_acctbal"] = float(values["c_acctbal"])
-                rows.append({"line_id": line_id, "file_path": path, "line_status": line_status} | values)
+                rows.append(
+                    {"line_id": line_id, "file_path": path, "line_status": line_status} | values
+                )
     return rows
 
 
 @expected
 def infer_json_schema(folder):
-    kinds = {type(None): "null", str: "text", int: "integer", float: "fraction", bool: "boolean", list: "nested", dict: "nested"}
+    kinds = {
+        type(None): "null",
+        str: "text",
+        int: "integer",
+        float: "fraction",
+        bool: "boolean",
+        list: "nested",
+        dict: "nested",
+    }
     rows = []
     for path, lines in landed_files(folder).items():
         records = [record for record in map(decode, lines.values()) if record is not None]
         for name in {name for record in records for name in record}:
             counts = Counter(kinds[type(r[name])] if name in r else "absent" for r in records)
             found = set(counts) - {"absent", "null"}
-            sql_type = "bigint" if found <= {"integer", "fraction"} else "boolean" if found == {"boolean"} else "varchar(1000)"
+            sql_type = (
+                "bigint"
+                if found <= {"integer", "fraction"}
+                else "boolean"
+                if found == {"boolean"}
+                else "varchar(1000)"
+            )
             counted = {f"n_{kind}": counts[kind] for kind in ("absent", *kinds.values())}
             rows.append({"file_path": path, "field_name": name, "sql_type": sql_type} | counted)
     return rows
@@ -290,7 +366,9 @@ def configured_files(folder: str):
     for job in read_table(folder, "job_configs"):
         if (job["job_type"], job["source_type"]) == ("raw_to_staging", "jsonlines"):
             for path, lines in pending_files(folder, job["source_prefix"]).items():
-                records = {i: record for i, line in lines.items() if (record := decode(line)) is not None}
+                records = {
+                    i: record for i, line in lines.items() if (record := decode(line)) is not None
+                }
                 if records:
                     yield job, path, records, len(records) == len(lines)
 
@@ -308,7 +386,9 @@ def transform(records: dict[int, dict], steps) -> tuple[dict[int, dict], set[str
             dropped = set(step["drop_columns"] or ())
             missing += dropped - names
             names -= dropped
-            records = {i: {k: v for k, v in r.items() if k not in dropped} for i, r in records.items()}
+            records = {
+                i: {k: v for k, v in r.items() if k not in dropped} for i, r in records.items()
+            }
         elif step["kind"] == "remove_duplicates":
             records = distinct(records)
     return records, names, missing
@@ -336,13 +416,20 @@ def configured_quality_checks(folder):
         records, _, _ = transform(records, job["transformation"])
         for check_no, check in enumerate(job["data_quality"] or (), 1):
             if check["kind"] == "check_column_null":
-                n_bad = sum(record.get(check["input_column"]) is None for record in records.values())
+                n_bad = sum(
+                    record.get(check["input_column"]) is None for record in records.values()
+                )
             elif check["kind"] == "check_duplicate":
                 n_bad = len(records) - len(distinct(records))
             else:
                 continue
             rows.append(
-                {"job_name": job["job_name"], "file_path": path, "check_no": check_no, "check_name": check["kind"]}
+                {
+                    "job_name": job["job_name"],
+                    "file_path": path,
+                    "check_no": check_no,
+                    "check_name": check["kind"],
+                }
                 | {"n_rows": len(records), "n_bad": n_bad, "passed": n_bad == 0}
             )
     return rows
@@ -361,14 +448,20 @@ def validate_job_configs(folder):
         elif job["source_type"] != "jsonlines":
             findings.add((job["job_name"], "source_type", job["source_type"], None))
         else:
-            unknown = [e["kind"] for name in known for e in job[name] or () if e["kind"] not in known[name]]
+            unknown = [
+                e["kind"] for name in known for e in job[name] or () if e["kind"] not in known[name]
+            ]
             findings |= {(job["job_name"], "unknown_kind", kind, None) for kind in unknown}
     for job, path, records, _ in configured_files(folder):
         _, names, missing = transform(records, job["transformation"])
-        checked = [c["input_column"] for c in job["data_quality"] or () if c["kind"] == "check_column_null"]
+        checked = [
+            c["input_column"] for c in job["data_quality"] or () if c["kind"] == "check_column_null"
+        ]
         missing += {*checked, job["key_column"]} - names
         findings |= {(job["job_name"], "missing_column", name, path) for name in missing}
-    return [dict(zip(("job_name", "problem", "detail", "file_path"), finding)) for finding in findings]
+    return [
+        dict(zip(("job_name", "problem", "detail", "file_path"), finding)) for finding in findings
+    ]
 
 
 def split_record(text: str) -> list[str] | None:
@@ -398,8 +491,15 @@ def staged_files(folder: str, target: str | None = None):
     for file in sorted(read_table(folder, "staged_files"), key=lambda file: file["file_name"]):
         if target in (None, file["target_name"]):
             names = file["header_text"].lower().split(",")
-            split = {r["line_id"]: split_record(r["record_text"]) for r in lines if r["file_name"] == file["file_name"]}
-            yield file, names, {i: dict(zip(names, f)) if f and len(f) == len(names) else None for i, f in split.items()}
+            split = {
+                r["line_id"]: split_record(r["record_text"])
+                for r in lines
+                if r["file_name"] == file["file_name"]
+            }
+            yield file, names, {
+                i: dict(zip(names, f)) if f and len(f) == len(names) else None
+                for i, f in split.items()
+            }
 
 
 def parse_field(text: str, data_type: str):
@@ -463,7 +563,8 @@ def load_staged_files(folder):
     batches = [
         [typed(record) for record in records.values()]
         for file, _, records in staged_files(folder, "customer")
-        if "processed_by_staging" not in file["file_name"] and not any(map(problems, records.values()))
+        if "processed_by_staging" not in file["file_name"]
+        and not any(map(problems, records.values()))
     ]
     return load_all(stored_history(folder), batches, KEY)
 
@@ -487,10 +588,26 @@ def schema_drift_report(folder):
         types, previous = inferred_types(names, records), last_types.get(file["target_name"])
         for name in {*types, *(previous or ())}:
             now, before = types.get(name), (previous or {}).get(name)
-            drift = "added" if not before else "missing" if not now else "same" if now == before else "retyped"
+            drift = (
+                "added"
+                if not before
+                else "missing"
+                if not now
+                else "same"
+                if now == before
+                else "retyped"
+            )
             rows.append(
-                {"file_name": file["file_name"], "column_name": name, "target_name": file["target_name"]}
-                | {"sql_type": now, "previous_type": before, "drift": drift if previous else "first"}
+                {
+                    "file_name": file["file_name"],
+                    "column_name": name,
+                    "target_name": file["target_name"],
+                }
+                | {
+                    "sql_type": now,
+                    "previous_type": before,
+                    "drift": drift if previous else "first",
+                }
             )
         last_types[file["target_name"]] = types
     return rows
@@ -507,17 +624,29 @@ def validate_target_schema(folder):
     for file, names, records in staged_files(folder):
         for name, sql_type in inferred_types(names, records).items():
             columns.setdefault((file["target_name"], name), (sql_type, file["file_name"]))
-    return [dict(zip(("target_name", "column_name", "sql_type", "added_by"), (*k, *v))) for k, v in columns.items()]
+    return [
+        dict(zip(("target_name", "column_name", "sql_type", "added_by"), (*k, *v)))
+        for k, v in columns.items()
+    ]
 
 
 @expected
 def write_staged_csv(folder):
     def field(value) -> str:
-        text = f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else "" if value is None else str(value)
+        text = (
+            f"{value:%Y-%m-%d %H:%M:%S}"
+            if isinstance(value, datetime)
+            else ""
+            if value is None
+            else str(value)
+        )
         return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\n\r') else text
 
     return [
-        {"file_name": f"customer_{row['created_by']}.csv", "record_text": ",".join(field(row[n]) for n in HISTORY_COLUMNS)}
+        {
+            "file_name": f"customer_{row['created_by']}.csv",
+            "record_text": ",".join(field(row[n]) for n in HISTORY_COLUMNS),
+        }
         for row in read_table(folder, "customer_batches")
     ]
 
@@ -536,4 +665,7 @@ def link_rekeyed_customers(folder):
     for linked in holders.values():
         merged = set().union(*(groups[member] for member in linked))
         groups |= dict.fromkeys(merged, merged)
-    return [{KEY: member, "group_id": min(group), "group_size": len(group)} for member, group in groups.items()]
+    return [
+        {KEY: member, "group_id": min(group), "group_size": len(group)}
+        for member, group in groups.items()
+    ]

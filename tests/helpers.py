@@ -7,7 +7,9 @@ import json
 import math
 from collections import Counter
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
@@ -72,7 +74,9 @@ def rows_of(frame) -> list[dict]:
 def tuples_of(frame, *columns: str) -> list[tuple]:
     """The rows, or the named columns of them, in a fixed order."""
     rows = rows_of(frame.select(*columns) if columns else frame)
-    return sorted((tuple(row.values()) for row in rows), key=lambda row: [(v is not None, v) for v in row])
+    return sorted(
+        (tuple(row.values()) for row in rows), key=lambda row: [(v is not None, v) for v in row]
+    )
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
@@ -102,6 +106,22 @@ def land(workspace, path: str, *lines) -> None:
     file.write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
 
 
+class Stopped(Exception):
+    """Stands for the death of the process."""
+
+
+def stop_at(owner: type, method: str, call_no: int):
+    """Within the block, the given call of a method raises ``Stopped`` instead of running."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*arguments):
+        if next(calls) == call_no:
+            raise Stopped
+        return original(*arguments)
+
+    return patch.object(owner, method, stopping)
+
+
 def final_plan(frame) -> str:
     """The physical plan after the query has run, with what adaptive execution made of it."""
     frame.collect()

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from stageloom.columns import LOAD_NO
+from stageloom.columns import FILE, LOAD_NO
 from stageloom.operators.history.classic import load_batches
 from stageloom.operators.history.classic_pass import SETTLED
 from stageloom.operators.skew import MAX_ROWS_PER_ARRAY, SAMPLE_STRIDE
+from stageloom.plans.merge import merge_classic
 from stageloom.session import Scratch
 from tests.brute_force import classic_load
 from tests.helpers import VERSION_SCHEMA, assert_same_rows, day, frame_of, rows_of, version
@@ -91,3 +93,15 @@ def test_random_histories_match_the_row_model(spark, settings, rows_per_array):
     for number, batch in enumerate(batches, 1):
         expected = classic_load(expected, batch, "k", day(10 + number))
     assert_same_rows(load(spark, history, *batches), expected)
+
+
+def test_versions_that_are_set_aside_as_settled_change_no_later_load(spark, workspace):
+    chance, keys = random.Random(11), [f"k{number}" for number in range(200)]
+    target, expected = workspace.table("history").replace(frame_of(spark, [])), []
+    for number, source in enumerate(("f1", "f2", "f3", "f4", "f1", "f5"), 1):
+        batch = [row for key in keys for row in random_rows(chance, key, source)]
+        staged = frame_of(spark, batch).withColumn(FILE, F.lit("file"))
+        merge_classic(target, staged, "k", {"file": day(10 + number)}, batch=FILE)
+        expected = classic_load(expected, batch, "k", day(10 + number))
+        assert_same_rows(rows_of(target.read()), expected)
+    assert not target.read(["settled"]).isEmpty()
