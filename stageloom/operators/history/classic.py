@@ -157,14 +157,15 @@ def _deciding_rows(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     version lies below or above it in some attribute. So the two least and the two greatest rows
     of each attribute include two rows that differ if there are two, and the one if there is one.
     """
-    is_compared = is_open() | (F.col(LOAD_NO) > 0)
-    orders = [F.when(is_compared, column(name)) for name in attribute_columns(rows, key)]
-    ends = [end(POSITION, order) for order in (POSITION, *orders) for end in (F.min_by, F.max_by)]
+    is_compared = f"deactivated_date IS NULL OR {LOAD_NO} > 0"
+    attributes = quoted_all(attribute_columns(rows, key))
+    orders = [POSITION, *(f"IF({is_compared}, {name}, NULL)" for name in attributes)]
+    ends = ", ".join(f"min_by({POSITION}, {by}), max_by({POSITION}, {by})" for by in orders)
 
     def extremes(rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy(quoted(key), LOAD_NO, "created_by", "is_current", is_open())
-            .agg(F.array_distinct(F.array(*ends)).alias("__ends"))
+            .agg(F.expr(f"array_distinct(array({ends}))").alias("__ends"))
             .select(F.explode("__ends").alias(POSITION))
         )
 

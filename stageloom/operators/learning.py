@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.columns import ROW_ID, attribute_columns
+from stageloom.columns import ROW_ID, attribute_columns, quoted, sql_text
 from stageloom.functions.compare import packed
 from stageloom.operators.history.timeline import TIME_ORDER, keyed, version_order
 from stageloom.operators.latest import latest_per
@@ -168,17 +168,24 @@ class ChangeModel:
     unseen_bits: float
     threshold: float = math.inf
 
-    def surprises(self, kinds: Column) -> Column:
-        def surprise(name: str) -> Column:
-            table = F.create_map(
-                *(F.lit(item) for pair in self.bits[name].items() for item in pair)
-            )
-            bits = F.coalesce(table[kinds[name]], F.lit(self.unseen_bits))
-            return F.struct(
-                bits.alias("bits"), F.lit(name).alias("name"), kinds[name].alias("kind")
-            )
+    def score(self) -> Column:
+        """The total surprise of the struct ``kinds``."""
+        return F.expr(" + ".join(map(self._surprise, self.bits)))
+
+    def strongest(self) -> Column:
+        """The ``name`` and ``kind`` of the most surprising change in ``kinds``, if there is any."""
+        changes = (
+            f"""IF(kinds.{quoted(name)} = 'same', NULL, struct(
+                {self._surprise(name)} AS bits,
+                {sql_text(name)} AS name,
+                kinds.{quoted(name)} AS kind))"""
+            for name in self.bits
+        )
+        return F.expr(f"greatest(NULL, {', '.join(changes)})")
 
-        return F.array(*map(surprise, self.bits))
+    def _surprise(self, name: str) -> str:
+        seen = " ".join(f"WHEN '{kind}' THEN {bits}D" for kind, bits in self.bits[name].items())
+        return f"CASE kinds.{quoted(name)} {seen} ELSE {self.unseen_bits}D END"
 
 
 def learn_changes(history: DataFrame, key: str, usual_share: float = 0.99) -> ChangeModel:
@@ -205,7 +212,7 @@ def learn_changes(history: DataFrame, key: str, usual_share: float = 0.99) -> Ch
             }
             for name in attributes
         }
-        scores = _total_bits(ChangeModel(bits, math.log2(total)).surprises(F.col("kinds")))
+        scores = ChangeModel(bits, math.log2(total)).score()
         threshold = patterns.agg(
             F.percentile(F.round(scores, 1), usual_share, F.col("count"))
         ).collect()[0][0]
@@ -223,34 +230,34 @@ def score_changes(
     versions = keyed(history, key).select(key, *TIME_ORDER, packed(attributes).alias("old"))
     latest = latest_per(versions, [key], TIME_ORDER).select(key, "old")
     rows = batches.select(ROW_ID, "created_by", key, packed(attributes).alias("new"))
-    surprises, score = F.col("surprises"), F.coalesce(_total_bits(F.col("surprises")), F.lit(0.0))
-    strongest = F.array_max(F.filter(surprises, lambda each: each.kind != "same"))
+    is_known, score = F.col("old").isNotNull(), F.col("score")
     return (
         lookup(rows, latest, [key])
         .withColumn("kinds", _change_kinds(history, attributes))
-        .withColumn("surprises", F.when(F.col("old").isNotNull(), model.surprises(F.col("kinds"))))
+        .withColumns(
+            {
+                "score": F.when(is_known, model.score()).otherwise(0.0),
+                "strongest": F.when(is_known, model.strongest()),
+            }
+        )
         .select(
             ROW_ID,
             "created_by",
             key,
-            score.alias("score"),
+            score,
             (F.round(score, 1) > model.threshold).alias("is_unusual"),
-            strongest["name"].alias("column_name"),
-            strongest.kind.alias("change_kind"),
+            F.col("strongest.name").alias("column_name"),
+            F.col("strongest.kind").alias("change_kind"),
         )
     )
 
 
-def _total_bits(surprises: Column) -> Column:
-    return F.aggregate(surprises, F.lit(0.0), lambda total, each: total + each.bits)
-
-
 def _change_kinds(history: DataFrame, attributes: Sequence[str]) -> Column:
     """What happens to each attribute from ``old`` to ``new``; numbers by orders of magnitude."""
     types = dict(history.dtypes)
 
     def kind(name: str) -> str:
-        old, new = f"old.{name}", f"new.{name}"
+        old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
         changed = "'changed'"
         if types[name] == "bigint":
             orders = f"int(round(log10((abs(double({new})) + 1) / (abs(double({old})) + 1))))"
@@ -258,6 +265,6 @@ def _change_kinds(history: DataFrame, attributes: Sequence[str]) -> Column:
             changed = f"'times 1e' || greatest(-{limit}, least({limit}, {orders}))"
         return f"""
             CASE WHEN {old} <=> {new} THEN 'same' WHEN {old} IS NULL THEN 'filled'
-                 WHEN {new} IS NULL THEN 'cleared' ELSE {changed} END AS {name}"""
+                 WHEN {new} IS NULL THEN 'cleared' ELSE {changed} END AS {quoted(name)}"""
 
     return F.expr(f"struct({', '.join(map(kind, attributes))})")

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from stageloom.columns import AUDIT_TYPES, quoted
+from stageloom.columns import AUDIT_TYPES, ROW_ID, quoted
 from stageloom.operators.checks import Check
 from stageloom.operators.staging import target_type
 from stageloom.operators.transformations import Step, trace_columns
@@ -61,6 +61,8 @@ class Job:
             raise ValueError(f"{self.name}: guarded mode needs declared fields and a key")
         if self.mode == GUARDED and self.on_failed_check == REFUSE:
             raise ValueError(f"{self.name}: guarded mode quarantines lines and refuses no file")
+        if ROW_ID in map(str.lower, trace_columns(self.fields, self.transformations)[0]):
+            raise ValueError(f"{self.name}: the name {ROW_ID} is reserved for the ids of versions")
 
     @property
     def is_supported(self) -> bool:

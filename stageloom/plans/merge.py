@@ -70,15 +70,13 @@ def merge_classic(
     if history is None and times and _SETTLED in target.partitions:
         sources = names if batch == "created_by" else distinct_values(waiting, "created_by")
         history, settled = _split_off_settled(target, sources)
+    elif history is None:
+        history = target.read()
     with Scratch() as scratch:
-        merged = load_batches(
-            target.read() if history is None else history, waiting, key, times, scratch
-        )
+        merged = load_batches(history, waiting, key, times, scratch)
         if settled is not None:
-            copied = settled.withColumns(
-                {"deactivated_date": F.lit(times[-1]), SETTLED: F.lit(True)}
-            )
-            merged = merged.unionByName(copied, allowMissingColumns=True)
+            hit_again = {"deactivated_date": F.lit(times[-1]), SETTLED: F.lit(True)}
+            merged = merged.unionByName(settled.withColumns(hit_again), allowMissingColumns=True)
         merged = merged.withColumn(PARTITION, F.when(F.col(SETTLED), _SETTLED).otherwise(_LIVE))
         return target.replace(_with_row_ids(merged.drop(SETTLED), target), F.col(PARTITION), notes)
 
@@ -100,8 +98,8 @@ def merge_guarded(
     """
     added_fields(target.schema, batches.schema)
     with materialized(new_versions(target.read(), batches, key, **options)) as versions:
-        unsettled = target.read(set(target.partitions) - {_CLOSED})
-        merged = _with_row_ids(apply_versions(unsettled, versions, key), target)
+        changeable = target.read(set(target.partitions) - {_CLOSED})
+        merged = _with_row_ids(apply_versions(changeable, versions, key), target)
         partition = F.when(is_current(), _CURRENT).otherwise(_CLOSED)
         return target.replace(merged, partition, notes, keep=[_CLOSED])
 

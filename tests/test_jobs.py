@@ -10,6 +10,7 @@ import pytest
 
 from stageloom import Check, Job, Step, jobs_from_files, run_job, run_jobs
 from stageloom.cli import main
+from stageloom.operators.history.timeline import versions_as_of
 from stageloom.operators.transformations import MissingColumnError
 from stageloom.queries import jobs
 from stageloom.queries.shop import CUSTOMER_JOB
@@ -122,6 +123,21 @@ def test_a_new_column_takes_its_type_from_the_first_file_with_values(workspace):
     assert stored == [(1, None), (2, "gold")]
 
 
+def test_a_new_target_can_be_read_as_of_a_time(workspace):
+    land(workspace, "in/f1.txt", ANA)
+    land(workspace, "in/f2.txt", ANA_MOVED)
+    run_job(DECLARED, workspace, day(2))
+    in_force = versions_as_of(workspace.target("person").read(), "id", day(2))
+    assert tuples_of(in_force, "domain") == [("y.test",)]
+
+
+def test_a_field_is_never_overwritten_by_the_ids_of_versions(workspace):
+    land(workspace, "in/f1.txt", ANA | {"ROW_ID": 7})
+    assert run_job(PEOPLE, workspace)[-1].outcome == "refused"
+    with pytest.raises(ValueError, match="reserved"):
+        replace(PEOPLE, fields={"ROW_ID": "bigint"})
+
+
 @pytest.mark.parametrize(("policy", "n_loaded"), [("report", 2), ("refuse", 0)])
 def test_a_failed_check_is_reported_and_refuses_its_file_only_if_asked(workspace, policy, n_loaded):
     land(workspace, "in/f1.txt", ANA, BO | {"ID": None})
