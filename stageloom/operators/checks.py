@@ -42,9 +42,8 @@ def run_checks(
     if distinct or all(check.kind != CHECK_DUPLICATE for check in checks):
         counted = records.withColumn("__n", F.lit(1))
     else:
-        counted = records.groupBy(file_column, *comparable(records, names)).agg(
-            F.count("*").alias("__n")
-        )
+        alike = records.groupBy(file_column, *comparable(records, names))
+        counted = alike.agg(F.count("*").alias("__n"))
 
     def result(check_no: int, check: Check) -> Column:
         if check.kind == CHECK_DUPLICATE:

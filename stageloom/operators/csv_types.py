@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stageloom.columns import AUDIT_TYPES, FILE, PROBLEM, column, data_columns
 from stageloom.functions.csv import SQL_TYPES, fits_type, is_boolean, is_numeral, split_record
+from stageloom.sources.small import broadcast_if_small
 
 _TIMESTAMP_COLUMNS = [name for name, data_type in AUDIT_TYPES.items() if data_type == "timestamp"]
 
@@ -22,8 +23,9 @@ def split_cells(listing: DataFrame, records: DataFrame) -> DataFrame:
     """
     names, fields = F.col("names"), F.col("fields")
     cells = F.when(F.size(fields) == F.size(names), F.arrays_zip(names, fields))
+    headers = listing.select("file_name", _header_names().alias("names"))
     return (
-        records.join(listing.select("file_name", _header_names().alias("names")), "file_name")
+        records.join(broadcast_if_small(headers), "file_name")
         .withColumn("fields", split_record(F.col("record_text")))
         .select("file_name", "line_id", F.inline_outer(cells).alias("column_name", "field_text"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stageloom.functions.text import file_stem, folder_of, is_blank
 from stageloom.sources.landing import is_pending
+from stageloom.sources.small import broadcast_if_small
 
 _HEX_DIGITS_PER_SUM = 15
 
@@ -48,7 +49,7 @@ def redelivered_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
         lines.where(~is_blank(F.col("line_text")))
         .groupBy("file_path", F.sha2("line_text", 256).alias("digest"))
         .agg(F.count("*").alias("n"))
-        .join(arrivals, "file_path")
+        .join(broadcast_if_small(arrivals), "file_path")
     )
     first_seen = (
         counts.groupBy("digest")

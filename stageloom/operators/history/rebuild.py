@@ -1,7 +1,7 @@
 """Histories and change feeds derived from all source files at once.
 
-Each function first keeps one row per key and file, starting in each task. The windows that follow
-therefore see at most as many rows per key as there are files, however often a key repeats.
+Each function first keeps one row per key and file. The windows that follow share its shuffle, and
+see at most as many rows per key as there are files, however often a key repeats.
 """
 
 from __future__ import annotations
@@ -9,28 +9,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageloom.columns import ROW_ID, attribute_columns
-from stageloom.functions.compare import differing_names, packed, sort_prefix
+from stageloom.functions.compare import differing_names, packed
 from stageloom.functions.text import is_missing
-from stageloom.operators.latest import latest_per
-from stageloom.sources.small import distinct_values, small_frame
+from stageloom.operators.history.timeline import keyed
+from stageloom.operators.latest import latest_per_period
+from stageloom.sources.small import broadcast_if_small, distinct_values, small_frame
 
 NEXT_FILE = "__next_file"
 
 
 def last_per_source(rows: DataFrame, key: str, order: Sequence[str] = (ROW_ID,)) -> DataFrame:
     """One row per non-null key and ``created_by``."""
-    return latest_per(rows.where(F.col(key).isNotNull()), [key, "created_by"], order)
+    return latest_per_period(keyed(rows, key), key, "created_by", order)
 
 
 def file_sequence(rows: DataFrame, file_column: str) -> DataFrame:
     """Each file with the name of the one after it, in bytewise order; null for the last."""
     names = distinct_values(rows, file_column)
     schema = f"{file_column} string, {NEXT_FILE} string"
-    return small_frame(rows.sparkSession, zip_longest(names, names[1:]), schema)
+    return broadcast_if_small(small_frame(rows.sparkSession, zip_longest(names, names[1:]), schema))
 
 
 def backfill(rows: DataFrame, key: str, order: Sequence[str] = (ROW_ID,)) -> DataFrame:
@@ -40,7 +41,7 @@ def backfill(rows: DataFrame, key: str, order: Sequence[str] = (ROW_ID,)) -> Dat
     source changes nothing. Adds ``version_no``, ``closed_by`` and ``is_current``.
     """
     values = packed([name for name in attribute_columns(rows, key) if name not in order])
-    by_source = _along_files(key, "created_by")
+    by_source = Window.partitionBy(key).orderBy("created_by")
     return (
         last_per_source(rows, key, order)
         .withColumn("__changed", ~values.eqNullSafe(F.lag(values).over(by_source)))
@@ -69,7 +70,7 @@ def backfill_with_deletes(rows: DataFrame, key: str) -> DataFrame:
     Adds ``closed_by``, the first file without the version, ``end_reason`` and ``is_current``.
     """
     values = packed(attribute_columns(rows, key))
-    by_source = _along_files(key, "created_by")
+    by_source = Window.partitionBy(key).orderBy("created_by")
     stays = F.lead("created_by").over(by_source) == F.col(NEXT_FILE)
     end = F.struct(
         F.col(NEXT_FILE).alias("closed_by"),
@@ -95,7 +96,7 @@ def change_feed(
     exports: DataFrame, key: str, file_column: str, attributes: Sequence[str]
 ) -> DataFrame:
     """The inserts, updates and deletes that lead from each full export to the next."""
-    by_file = _along_files(key, file_column)
+    by_file = Window.partitionBy(key).orderBy(file_column)
     record = F.struct(ROW_ID, packed(attributes).alias("values"))
     after, before = F.col("__record"), F.col("__before")
     follows = F.lag(NEXT_FILE).over(by_file) == F.col(file_column)
@@ -118,14 +119,10 @@ def change_feed(
     )
     changed = ~before["values"].eqNullSafe(after["values"])
     return (
-        latest_per(exports.where(~is_missing(key)), [key, file_column], [ROW_ID])
+        latest_per_period(exports.where(~is_missing(key)), key, file_column, [ROW_ID])
         .select(key, file_column, record.alias("__record"))
         .join(file_sequence(exports, file_column), file_column)
         .withColumns({"__before": F.when(follows, F.lag(after).over(by_file)), "__stays": stays})
         .select(key, F.inline(F.array(F.when(changed, upsert), F.when(~F.col("__stays"), delete))))
         .where(F.col("change_type").isNotNull())
     )
-
-
-def _along_files(key: str, file_column: str) -> WindowSpec:
-    return Window.partitionBy(sort_prefix([key]), key).orderBy(file_column)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stageloom.columns import ROW_ID
 from stageloom.operators.history.timeline import TIME_ORDER, keyed
-from stageloom.operators.latest import latest_per
+from stageloom.operators.latest import latest_per, latest_per_period
 from stageloom.sources.small import distinct_values
 
 # Within one source, a waiting row beats a stored one, and a later row an earlier one.
@@ -20,7 +20,7 @@ def monthly_snapshots(history: DataFrame, key: str) -> DataFrame:
     """Each key's latest version at the end of every ``snapshot_month`` that has a load."""
     history = history.withColumn("__month", F.trunc(F.to_date("etl_datetime"), "month"))
     months = F.lit(distinct_values(history, "__month")).cast("array<date>")
-    versions = latest_per(keyed(history, key), [key, "__month"], TIME_ORDER)
+    versions = latest_per_period(keyed(history, key), key, "__month", TIME_ORDER)
     return _carry_forward(versions, key, "__month", months, "snapshot_month").drop("__month")
 
 
@@ -29,11 +29,10 @@ def batch_snapshots(
 ) -> DataFrame:
     """A full copy of the dimension as of each batch, or of the named ones, as ``snapshot_name``."""
     names = distinct_values(batches, "created_by") if names is None else list(names)
-    versions = latest_per(_pooled(history, batches, key), [key, "created_by"], _PRECEDENCE)
+    versions = latest_per_period(_pooled(history, batches, key), key, "created_by", _PRECEDENCE)
     snapshots = F.lit(names).cast("array<string>")
-    return _carry_forward(versions, key, "created_by", snapshots, "snapshot_name").drop(
-        "__is_batch"
-    )
+    copies = _carry_forward(versions, key, "created_by", snapshots, "snapshot_name")
+    return copies.drop("__is_batch")
 
 
 def upsert(current: DataFrame, batches: DataFrame, key: str) -> DataFrame:

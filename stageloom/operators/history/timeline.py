@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stageloom.columns import ROW_ID, attribute_columns
 from stageloom.functions.compare import packed
-from stageloom.operators.latest import latest_per, latest_with_totals
+from stageloom.operators.latest import latest_per_period, latest_with_totals
 from stageloom.operators.skew import Ordering
 
 TIME_ORDER = ("etl_datetime", ROW_ID)
@@ -148,20 +148,16 @@ def daily_totals(
         F.struct(day.alias("day"), F.lit(1).alias("sign")),
         F.struct(next_day.alias("day"), F.lit(-1).alias("sign")),
     )
+    signed = F.when(F.col("sign") > 0, F.col("value")).otherwise(-F.col("value"))
     by_day = Window.partitionBy(group).orderBy("day")
     until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day))
     return (
-        latest_per(versions, [key, "__day"], TIME_ORDER)
+        latest_per_period(versions, key, "__day", TIME_ORDER)
         .withColumn("__next_day", F.lead(day).over(Window.partitionBy(key).orderBy(day)))
         .select(group, value.alias("value"), F.inline(steps))
         .where(F.col("day").isNotNull())
         .groupBy(group, "day")
-        .agg(
-            F.sum("sign").alias("n_keys"),
-            F.sum(
-                F.when(F.col("sign") > 0, F.col("value")).otherwise(-F.col("value"))
-            ).alias("total"),
-        )
+        .agg(F.sum("sign").alias("n_keys"), F.sum(signed).alias("total"))
         .select(
             group,
             F.sequence("day", until).alias("days"),

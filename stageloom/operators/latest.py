@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stageloom.columns import quoted_all
+from stageloom.columns import quoted, quoted_all
 from stageloom.functions.compare import packed, sort_prefix
+from stageloom.operators.skew import HotKeys
 
 
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,10 +23,25 @@ def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return rows.withColumn("__rank", rank).where("__rank = 1").drop("__rank")
 
 
+def latest_per_period(rows: DataFrame, key: str, period: str, order: Sequence[str]) -> DataFrame:
+    """The last row per key and period, such as a file or a month, by ``order``.
+
+    The result is partitioned by key and sorted by period, so windows along the periods of a key
+    need no further shuffle. Hot keys are cut down to one row per period before they are gathered.
+    """
+    hot = HotKeys(rows, [key], order)
+    if hot.exist:
+        reduced = latest_per(rows.where(hot.is_hot), [key, period], order)
+        rows = rows.where(~hot.is_hot).union(reduced)
+    in_order = Window.partitionBy(quoted(key)).orderBy(*quoted_all([period, *order]))
+    is_last = ~packed([period]).eqNullSafe(F.lead(packed([period])).over(in_order))
+    return rows.withColumn("__is_last", is_last).where("__is_last").drop("__is_last")
+
+
 def latest_with_totals(
     rows: DataFrame, key: str, order: Sequence[str], *totals: Column
 ) -> DataFrame:
     """The last row of each key by ``order``, and aggregates over all its rows, in one shuffle."""
     winner = F.max_by(packed(rows.columns), packed(order)).alias("__winner")
-    grouped = rows.groupBy(sort_prefix([key]), *quoted_all([key])).agg(winner, *totals)
+    grouped = rows.groupBy(sort_prefix([key]), quoted(key)).agg(winner, *totals)
     return grouped.select("__winner.*", *quoted_all(grouped.columns[3:]))

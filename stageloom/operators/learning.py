@@ -46,16 +46,12 @@ class UsualValues:
 def learn_ranges(history: DataFrame, columns: Sequence[str], percent: int = 1) -> list[UsualValues]:
     """For whole-number columns, the exact range that leaves out ``percent`` at either end."""
     totals = history.agg(*(F.count(name).alias(name) for name in columns)).collect()[0].asDict()
-    n = F.create_map(
-        *(F.lit(item) for pair in totals.items() for item in pair)
-    )[F.col("column_name")]
+    by_column = F.create_map(*(F.lit(item) for pair in totals.items() for item in pair))
+    n = by_column[F.col("column_name")].cast("bigint")
     below, upto = F.col("upto") - F.col("count"), F.col("upto")
 
     def holds_percentile(percentile: int) -> Column:
-        return (
-            (100 * below < percentile * n.cast("bigint"))
-            & (percentile * n.cast("bigint") <= 100 * upto)
-        )
+        return (100 * below < percentile * n) & (percentile * n <= 100 * upto)
 
     cells = as_cells(history, [], {name: F.col(name) for name in columns}).dropna()
     counts = cells.groupBy("column_name", "value").count()
@@ -81,9 +77,8 @@ def learn_categories(
     cells = as_cells(history, [], {name: F.col(name) for name in columns}).dropna()
     counts = cells.groupBy("column_name", "value").count()
     totals = counts.groupBy("column_name").agg(F.sum("count").alias("n"))
-    frequent = counts.join(totals, "column_name").where(
-        100 * F.col("count") >= percent * F.col("n")
-    )
+    is_frequent = 100 * F.col("count") >= percent * F.col("n")
+    frequent = counts.join(totals, "column_name").where(is_frequent)
     found = collect_small(frequent.unionByName(totals, allowMissingColumns=True))
 
     def usual(name: str) -> UsualValues:
@@ -102,11 +97,8 @@ def count_unusual(rows: DataFrame, group: str, rules: Sequence[UsualValues]) ->
         n_unusual = n_values - F.count_if(rule.is_usual())
         n_learned, n_expected = max(rule.n_values, 1), rule.n_values - rule.n_usual
         # Comparing products keeps the decision exact.
-        alarm = (
-            n_unusual.cast("decimal(19,0)") * n_learned > n_values.cast("decimal(19,0)") * (
-                2 * n_expected
-            )
-        )
+        limit = n_values.cast("decimal(19,0)") * (2 * n_expected)
+        alarm = n_unusual.cast("decimal(19,0)") * n_learned > limit
         return F.struct(
             F.lit(rule.column).alias("column_name"),
             n_values.alias("n_values"),
@@ -213,9 +205,8 @@ def learn_changes(history: DataFrame, key: str, usual_share: float = 0.99) -> Ch
             for name in attributes
         }
         scores = ChangeModel(bits, math.log2(total)).score()
-        threshold = patterns.agg(
-            F.percentile(F.round(scores, 1), usual_share, F.col("count"))
-        ).collect()[0][0]
+        usual = F.percentile(F.round(scores, 1), usual_share, F.col("count"))
+        threshold = patterns.agg(usual).collect()[0][0]
     return ChangeModel(bits, math.log2(total), math.inf if threshold is None else threshold)
 
 

@@ -29,16 +29,13 @@ def link_keys(
         .agg(F.min(key).alias("low"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
-    edges = lookup(known, shared, ["identifier", "value"], "inner").select(
-        F.col(key).alias("high"), "low"
-    )
-    stars = connected_components(edges, scratch)
+    ties = lookup(known, shared, ["identifier", "value"], "inner")
+    stars = connected_components(ties.select(F.col(key).alias("high"), "low"), scratch)
 
     members = stars.select(F.col("high").alias(key), F.col("low").alias("group_id"))
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    linked = lookup(members, sizes, ["group_id"]).unionByName(
-        sizes.withColumn(key, F.col("group_id"))
-    )
+    centres = sizes.withColumn(key, F.col("group_id"))
+    linked = lookup(members, sizes, ["group_id"]).unionByName(centres)
     return (
         holdings.select(key)
         .distinct()

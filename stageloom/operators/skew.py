@@ -40,6 +40,26 @@ def _sample(rows: DataFrame, identity: Column) -> DataFrame:
     return rows.where(identity % stride == 0).orderBy(identity).limit(size)
 
 
+class HotKeys:
+    """The keys that hold a large share of the rows, by a sample of the columns ``spread_by``."""
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> None:
+        self._identity, key_hash = F.xxhash64(*quoted_all(spread_by)), F.xxhash64(*quoted_all(on))
+        sample = _sample(rows, self._identity).select(key_hash).collect()
+        counts = Counter(row[0] for row in sample)
+        hashes = [value for value, n in counts.items() if n >= _SAMPLES_OF_HOT_KEY]
+        self._n_salts = max(counts.values(), default=1)
+        self.exist = bool(hashes)
+        self.is_hot = key_hash.isin(hashes)
+
+    def salt(self) -> Column:
+        """A hash, not a random number, so that a repeated task sends rows to the same place."""
+        return F.when(self.is_hot, F.pmod(self._identity, self._n_salts)).otherwise(0).cast("int")
+
+    def all_salts(self) -> Column:
+        return F.sequence(F.lit(0), F.when(self.is_hot, self._n_salts - 1).otherwise(0))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -50,26 +70,20 @@ def lookup(
     """Join many ``rows`` per key with few ``table`` rows per key, salting the hot keys.
 
     Adaptive execution cannot split a join whose other side was just aggregated by the same key,
-    which is the usual shape of a lookup. ``spread_by`` names columns that tell rows apart. The
-    salt is their hash, not a random number, so a repeated task sends rows to the same place.
+    which is the usual shape of a lookup. ``spread_by`` names columns that tell rows apart.
     """
     if spread_by is None:
         spread_by = [ROW_ID] if ROW_ID in rows.columns else rows.columns
-    identity, key_hash = F.xxhash64(*quoted_all(spread_by)), F.xxhash64(*quoted_all(on))
-    sampled = Counter(row[0] for row in _sample(rows, identity).select(key_hash).collect())
-    hot_hashes = [value for value, n in sampled.items() if n >= _SAMPLES_OF_HOT_KEY]
-    if not hot_hashes:
+    hot = HotKeys(rows, on, spread_by)
+    if not hot.exist:
         return rows.join(table, list(on), how)
 
-    n_salts = max(sampled.values())
-    is_hot = key_hash.isin(hot_hashes)
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(n_salts - 1))).otherwise(F.array(F.lit(0)))
     # Equal keys hash alike only if they have the same type.
     fields = rows.schema.toNullable()
     table = table.withColumns({name: column(name).cast(fields[name].dataType) for name in on})
     return (
-        rows.withColumn(_SALT, F.when(is_hot, F.pmod(identity, n_salts)).otherwise(0).cast("int"))
-        .join(table.withColumn(_SALT, F.explode(salts)), [*on, _SALT], how)
+        rows.withColumn(_SALT, hot.salt())
+        .join(table.withColumn(_SALT, F.explode(hot.all_salts())), [*on, _SALT], how)
         .drop(_SALT)
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 from stageloom.columns import AUDIT_TYPES, FILE, data_columns, quoted
 from stageloom.functions.json import UNTYPED
 from stageloom.functions.numbers import whole_number
+from stageloom.sources.small import broadcast_if_small
 
 
 def target_type(source: DataType) -> str:
@@ -67,5 +68,5 @@ def stage_by_arrival(records: DataFrame, file_column: str, arrival_column: str)
     """Stage decoded records, taking the time at which a file was complete as its staging time."""
     records = records.withColumnRenamed(file_column, FILE)
     completed = records.groupBy(FILE).agg(F.max(arrival_column).alias(arrival_column))
-    rows = to_target_types(records.drop(arrival_column)).join(completed, FILE)
+    rows = to_target_types(records.drop(arrival_column)).join(broadcast_if_small(completed), FILE)
     return with_audit_columns(rows, F.col(FILE), F.col(arrival_column)).drop(FILE, arrival_column)

@@ -9,7 +9,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from stageloom.columns import AUDIT_TYPES, ROW_ID, quoted
 from stageloom.operators.checks import Check
@@ -77,6 +77,12 @@ class Job:
     def schema(self) -> StructType:
         return schema_of(self.fields)
 
+    @property
+    def needs_line_order(self) -> bool:
+        """Whether the last record of a key counts, or equal values can be spelt differently."""
+        is_flat = self.fields and all(isinstance(each.dataType, AtomicType) for each in self.schema)
+        return self.mode == GUARDED or not is_flat
+
     @property
     def staged_types(self) -> dict[str, str]:
         """The target types of the staged columns, as far as the settings fix them."""

@@ -158,10 +158,8 @@ def write_dimension_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full copy of the customer dimension per batch, each readable and replaceable alone."""
     shop = Shop(spark, data_dir)
     columns = (ROW_ID, *CUSTOMER_COLUMNS, "created_by")
-    history, batches = (
-        shop.read(name).select(*columns) for name in ("customer_history", "customer_batches")
-    )
+    history = shop.read("customer_history").select(*columns)
+    batches = shop.read("customer_batches").select(*columns)
     copies = snapshots.batch_snapshots(history, batches, KEY).select("snapshot_name", *columns[1:])
-    return shop.workspace.table("snapshots").replace_partitions(
-        copies, F.col("snapshot_name")
-    ).read()
+    table = shop.workspace.table("snapshots")
+    return table.replace_partitions(copies, F.col("snapshot_name")).read()

@@ -44,9 +44,8 @@ def stage_customer_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rounding_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, how much the target's whole numbers distort the balances."""
-    return profiling.rounding_loss(
-        Shop(spark, data_dir).read("customer_exports"), "file_stem", "c_acctbal"
-    )
+    exports = Shop(spark, data_dir).read("customer_exports")
+    return profiling.rounding_loss(exports, "file_stem", "c_acctbal")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +54,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     transformed = apply_steps(raw, (*ANONYMIZE, Step(REMOVE_DUPLICATES)), scope=["file_stem"])
     checks = (Check(CHECK_NULL, KEY), Check(CHECK_DUPLICATE))
     before = run_checks(raw, checks, "file_stem").withColumn("stage", F.lit("raw"))
-    after = run_checks(transformed, checks, "file_stem", distinct=True).withColumn(
-        "stage", F.lit("transformed")
-    )
-    return before.union(after).select(
-        "file_stem", "stage", "check_name", "n_rows", "n_bad", "passed"
-    )
+    after = run_checks(transformed, checks, "file_stem", distinct=True)
+    both = before.union(after.withColumn("stage", F.lit("transformed")))
+    return both.select("file_stem", "stage", "check_name", "n_rows", "n_bad", "passed")
 
 
 def expectation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +98,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the distribution of each categorical column moves from one export to the next."""
     columns = ("c_salutation", "c_preferred_cust_flag", "c_birth_country", "c_mktsegment")
-    drift = profiling.distribution_drift(
-        Shop(spark, data_dir).read("customer_exports"), "file_stem", columns
-    )
+    exports = Shop(spark, data_dir).read("customer_exports")
+    drift = profiling.distribution_drift(exports, "file_stem", columns)
     return drift.withColumnRenamed("previous_file", "previous_stem")
 
 
@@ -140,10 +135,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.005) ->
 def approx_new_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which waiting customers are surely new, by a stored Bloom filter of the history's ids."""
     shop = Shop(spark, data_dir)
-    known = sketches.store_key_filter(
-        shop.workspace.table("known_ids"), shop.read("customer_history"), KEY
-    )
-    waiting = shop.read("customer_batches").dropna(subset=KEY).groupBy(KEY).agg(
-        F.count("*").alias("n_rows")
-    )
+    history, batches = shop.read("customer_history"), shop.read("customer_batches")
+    known = sketches.store_key_filter(shop.workspace.table("known_ids"), history, KEY)
+    waiting = batches.dropna(subset=KEY).groupBy(KEY).agg(F.count("*").alias("n_rows"))
     return sketches.screen_keys(waiting, KEY, known)

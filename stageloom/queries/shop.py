@@ -219,13 +219,16 @@ class Shop:
         lines = spread(self.read("landing_lines"), "line_id")
         return lines.withColumnsRenamed({"file_path": FILE, "line_text": LINE})
 
-    def hold_landing(self, prefix: str = "") -> LandingReplay:
-        """Rebuild the landed files under a prefix, ready to arrive in the workspace's inbox."""
-        lines = self.read("landing_lines").where(F.col("file_path").startswith(prefix))
-        return LandingReplay(lines, self.workspace.landing_root)
-
-    def land(self, prefix: str = "") -> None:
-        replay = self.hold_landing(prefix)
+    def hold_landing(self, job: Job | None = None) -> LandingReplay:
+        """Rebuild the landed files of one job, or all, ready to arrive in the workspace's inbox."""
+        lines, inbox = self.read("landing_lines"), self.workspace.landing_root
+        if job is None:
+            return LandingReplay(lines, inbox)
+        own = lines.where(F.col("file_path").startswith(job.source))
+        return LandingReplay(own, inbox, keep_order=job.needs_line_order)
+
+    def land(self, job: Job | None = None) -> None:
+        replay = self.hold_landing(job)
         replay.deliver(replay.paths)
 
     def restore_staging(self, target: str | None = None) -> None:

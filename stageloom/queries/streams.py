@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageloom.columns import FILE, LINE
+from stageloom.columns import FILE
 from stageloom.functions.text import email_domain, is_missing, is_too_long
 from stageloom.queries.shop import (
     CUSTOMER_COLUMNS,
@@ -35,7 +35,7 @@ N_INCREMENTS = 3
 def stream_landing_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the guarded customer job has merged its files as they landed."""
     shop, job = Shop(spark, data_dir), GUARDED_CUSTOMER_JOB
-    workspace, replay = shop.workspace, shop.hold_landing(job.source)
+    workspace, replay = shop.workspace, shop.hold_landing(job)
     shop.target(job.target)
     sink = history.guarded_job_sink(job, workspace, clock=lambda: RUN_TIME)
     for paths in _in_increments(replay.paths):
@@ -67,9 +67,8 @@ def stream_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest export record, kept up to date without late ones overwriting it."""
     shop = Shop(spark, data_dir)
     exports, current = shop.staged_exports(), shop.workspace.table("current")
-    _feed(
-        shop, exports, _by_arrival(exports), history.current_rows_sink(current, KEY, "received_at")
-    )
+    sink = history.current_rows_sink(current, KEY, "received_at")
+    _feed(shop, exports, _by_arrival(exports), sink)
     return current.read().select(
         *CUSTOMER_COLUMNS, "created_by", "n_records", "first_seen_at", "last_seen_at"
     )
@@ -79,8 +78,7 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer lines staged as they land, without personal data or repeats across arrivals."""
     shop = Shop(spark, data_dir)
     staged = shop.workspace.table("staged")
-    lines = shop.read("landing_lines").withColumnsRenamed({"file_path": FILE, "line_text": LINE})
-    lines = lines.where(is_pending(F.col(FILE), F.lit(CUSTOMER_JOB.source)))
+    lines = shop.lines().where(is_pending(F.col(FILE), F.lit(CUSTOMER_JOB.source)))
     sink = records.staging_sink(CUSTOMER_JOB, staged, shop.workspace.quarantine(CUSTOMER_JOB.name))
     _feed(shop, lines, F.pmod(F.hash("line_id"), N_INCREMENTS), sink)
     return staged.read().select("file_path", *CUSTOMER_COLUMNS, "c_loyalty_tier", "created_by")
@@ -98,12 +96,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_too_long": is_too_long("c_comment"),
     }
     counts = shop.workspace.table("hourly_quality")
-    _feed(
-        shop,
-        exports,
-        _by_arrival(exports),
-        records.hourly_counts_sink(counts, "file_stem", "received_at", conditions),
-    )
+    sink = records.hourly_counts_sink(counts, "file_stem", "received_at", conditions)
+    _feed(shop, exports, _by_arrival(exports), sink)
     return counts.read()
 
 

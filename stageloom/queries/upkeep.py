@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stageloom.columns import ROW_ID
 from stageloom.operators.history import maintenance, timeline
-from stageloom.operators.history.rebuild import last_per_source
+from stageloom.operators.latest import latest_per
 from stageloom.plans.recovery import archive_versions
 from stageloom.queries.shop import KEY, Shop
 from stageloom.sources.small import distinct_values
@@ -45,7 +45,8 @@ def reconcile_history_with_export(spark: SparkSession, data_dir: str) -> DataFra
     exports = shop.staged_exports().drop("received_at")
     newest = exports.where(F.col("created_by").isin(distinct_values(exports, "created_by")[-1:]))
     current = timeline.current_versions(shop.read("customer_history"), KEY)
-    return maintenance.reconcile(current, last_per_source(newest, KEY), KEY)
+    exported = latest_per(timeline.keyed(newest, KEY), [KEY], [ROW_ID])
+    return maintenance.reconcile(current, exported, KEY)
 
 
 def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:

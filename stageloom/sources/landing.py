@@ -57,16 +57,14 @@ class LandingArea:
         self._storage = Storage(spark)
         self._prefix = prefix
         self._source_folder = prefix[: prefix.rfind("/") + 1]
-        self._folder = (
-            f"{root}/{self._source_folder}" if root else self._source_folder
-        ).rstrip("/")
+        folder = f"{root}/{self._source_folder}" if root else self._source_folder or "."
+        self._folder = folder.rstrip("/")
 
     def pending(self, consumed: Collection[str] = ()) -> list[str]:
         """The paths of the files that wait, in bytewise order. No file is opened."""
         skip = {posixpath.basename(path) for path in consumed}
-        paths = (
-            self._source_folder + n for n in list_deliveries(self._storage, self._folder, skip)
-        )
+        names = list_deliveries(self._storage, self._folder, skip)
+        paths = (self._source_folder + name for name in names)
         return [p for p in paths if p.startswith(self._prefix) and CONSUMED_MARK not in p]
 
     def read(self, paths: Sequence[str]) -> DataFrame:
@@ -86,10 +84,9 @@ class LandingArea:
 
     def _lines(self, scan: DataFrame) -> DataFrame:
         part = F.col("_metadata.file_name")
+        part_no = F.regexp_extract(part, f"^{PART_PREFIX}([0-9]+)", 1).try_cast("bigint")
         split = F.struct(
-            F.regexp_extract(
-                part, f"^{PART_PREFIX}([0-9]+)", 1
-            ).try_cast("bigint").alias("part_no"),
+            part_no.alias("part_no"),
             part.alias("part"),
             F.col("_metadata.file_block_start").alias("start"),
         )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stageloom.functions.csv import is_well_quoted, quote_field
 from stageloom.session import new_folder
+from stageloom.sources.small import broadcast_if_small
 from stageloom.sources.storage import Storage, literal_path
 
 _GROUP = "__group"
@@ -21,18 +22,17 @@ _GROUP = "__group"
 class LandingReplay:
     """Files rebuilt from ``file_path``, ``line_id`` and ``line_text``, held until they land."""
 
-    def __init__(self, lines: DataFrame, root: str) -> None:
+    def __init__(self, lines: DataFrame, root: str, keep_order: bool = True) -> None:
         self._storage = Storage(lines.sparkSession)
         self._root = root
         held = new_folder(lines.sparkSession, "held")
-        # Ranges of lines become the parts of a file, so a large file keeps its order.
-        in_order = lines.repartitionByRange("file_path", "line_id").sortWithinPartitions(
-            "file_path", "line_id"
-        )
-        in_order.select("file_path", "line_text").write.partitionBy("file_path").text(held)
-        self._held = {
-            p: f"{held}/{name}" for p, name in self._storage.partition_folders(held).items()
-        }
+        if keep_order:
+            # Ranges of lines become the parts of a file, so a large file keeps its order.
+            order = ("file_path", "line_id")
+            lines = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+        lines.select("file_path", "line_text").write.partitionBy("file_path").text(held)
+        folders = self._storage.partition_folders(held)
+        self._held = {path: f"{held}/{name}" for path, name in folders.items()}
         self.paths = sorted(self._held)
 
     def deliver(self, paths: Iterable[str]) -> None:
@@ -62,13 +62,12 @@ def restore_staged_files(listing: DataFrame, records: DataFrame, folder: str) ->
         F.lit(False).alias("is_record"),
         F.col("header_text").alias("text"),
     )
-    bodies = records.join(listing, "file_name").select(
+    can_stand = (text != "") & is_well_quoted(text)
+    bodies = records.join(broadcast_if_small(listing), "file_name").select(
         path,
         F.pmod(F.hash("line_id"), n_parts).alias("part"),
         F.lit(True).alias("is_record"),
-        F.when((text != "") & is_well_quoted(text), text).otherwise(
-            quote_field(text)
-        ).alias("text"),
+        F.when(can_stand, text).otherwise(quote_field(text)).alias("text"),
     )
     held = new_folder(spark, "held")
     parts = headers.union(bodies).repartitionById(n_parts, "part")

@@ -10,12 +10,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stageloom.sources.storage import Storage, literal_path
 
 MAX_COLLECTED_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def collect_small(rows: DataFrame) -> list[Row]:
@@ -26,6 +28,18 @@ def collect_small(rows: DataFrame) -> list[Row]:
     return collected
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a table with a row per file for broadcasting, once its rows have been counted.
+
+    Spark's estimate for such a summary follows the size of its source, so it would shuffle the
+    other side by file. A larger table is left to a shuffle, whose skew adaptive execution splits.
+    """
+    found = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(found) > MAX_BROADCAST_ROWS:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(found, rows.schema))
+
+
 def distinct_values(rows: DataFrame, name: str) -> list[Any]:
     """The sorted values of a column that names files or periods."""
     return sorted(row[0] for row in collect_small(rows.select(name).dropna().distinct()))

@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from stageloom.columns import FILE, ROW_ID
-from stageloom.operators.history.rebuild import backfill, last_per_source
+from stageloom.operators.history.rebuild import backfill
 from stageloom.operators.history.timeline import keyed
-from stageloom.operators.latest import latest_with_totals
+from stageloom.operators.latest import latest_per, latest_with_totals
 from stageloom.plans.guarded import merge_lines
 from stageloom.plans.job import Job
 from stageloom.plans.merge import loaded_names, merge_classic, staging_times
@@ -57,7 +57,8 @@ def out_of_order_sink(history: Table, records: Table, key: str) -> Sink:
 
     def merge(increment: Increment) -> None:
         if not increment.is_in(records):
-            records.append(last_per_source(increment.rows, key), notes=increment.notes)
+            last = latest_per(keyed(increment.rows, key), [key, "created_by"], [ROW_ID])
+            records.append(last, notes=increment.notes)
         if increment.is_in(history):
             return
         touched = keyed(increment.rows, key).select(key).distinct()
@@ -85,8 +86,7 @@ def current_rows_sink(current: Table, key: str, arrival: str) -> Sink:
             rows = rows.unionByName(current.read())
         combined = (combine(name).alias(f"__{name}") for name, combine in totals.items())
         newest = latest_with_totals(rows, key, ["created_by", ROW_ID], *combined).drop(*totals)
-        current.replace(
-            newest.withColumnsRenamed({f"__{n}": n for n in totals}), notes=increment.notes
-        )
+        renamed = {f"__{name}": name for name in totals}
+        current.replace(newest.withColumnsRenamed(renamed), notes=increment.notes)
 
     return upsert

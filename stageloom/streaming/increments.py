@@ -43,11 +43,13 @@ def start(
     The query looks for new input ``every`` interval, such as '1 minute'. Without one, it stops
     when it has handled what is there.
     """
+
+    def handle(rows: DataFrame, number: int) -> None:
+        sink(Increment(rows, number, checkpoint))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(
-            lambda rows, number: sink(Increment(rows, number, checkpoint))
-        )
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

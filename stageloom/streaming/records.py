@@ -13,7 +13,7 @@ from stageloom.functions.text import file_stem
 from stageloom.operators.history.joins import as_of_join
 from stageloom.operators.skew import lookup
 from stageloom.operators.staging import to_target_types
-from stageloom.operators.transformations import apply_steps
+from stageloom.operators.transformations import apply_steps, leaves_distinct, remove_duplicates
 from stageloom.plans.job import Job
 from stageloom.session import materialized
 from stageloom.sources.json_lines import parse_records
@@ -40,27 +40,27 @@ def staging_sink(job: Job, staged: Table, quarantine: Table) -> Sink:
         with materialized(parsed.withColumn(LINE, F.when(is_bad, F.col(LINE)))) as parsed:
             if not increment.is_in(quarantine):
                 bad = parsed.where(is_bad).select(FILE, PROBLEM, LINE)
-                quarantine.append(
-                    bad.toDF("file_path", "reason", "line_text"), notes=increment.notes
-                )
-            records = apply_steps(
-                parsed.where(~is_bad).drop(LINE, PROBLEM), job.transformations, [FILE]
-            )
-            digest = F.sha2(F.to_json(packed([FILE, *data_columns(records)])), 256)
-            rows = to_target_types(records.withColumn(_DIGEST, digest))
-            rows = rows.withColumn("created_by", file_stem(FILE)).withColumnRenamed(
-                FILE, "file_path"
-            )
+                bad = bad.toDF("file_path", "reason", "line_text")
+                quarantine.append(bad, notes=increment.notes)
+            rows = _staged_with_digest(job, parsed.where(~is_bad).drop(LINE, PROBLEM))
             if staged.exists:
                 same_files = F.col("file_path").isin(distinct_values(parsed, FILE))
-                rows = rows.join(
-                    staged.read().where(same_files).select(_DIGEST), _DIGEST, "left_anti"
-                )
+                known = staged.read().where(same_files).select(_DIGEST)
+                rows = rows.join(known, _DIGEST, "left_anti")
             staged.append(rows, notes=increment.notes)
 
     return append
 
 
+def _staged_with_digest(job: Job, parsed: DataFrame) -> DataFrame:
+    records = apply_steps(parsed, job.transformations, [FILE])
+    if not leaves_distinct(job.transformations):
+        records = remove_duplicates(records, [FILE])
+    digest = F.sha2(F.to_json(packed([FILE, *data_columns(records)])), 256)
+    rows = to_target_types(records.withColumn(_DIGEST, digest))
+    return rows.withColumn("created_by", file_stem(FILE)).withColumnRenamed(FILE, "file_path")
+
+
 def hourly_counts_sink(
     counts: Table, file_column: str, arrival: str, conditions: Mapping[str, Column]
 ) -> Sink:

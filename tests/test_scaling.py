@@ -7,9 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stageloom.columns import COPIES
+from stageloom.operators.history.rebuild import backfill
 from stageloom.operators.latest import latest_per
 from stageloom.operators.skew import SAMPLE_STRIDE, Ordering, lookup, repeat_rows
 from stageloom.queries import analysis, privacy
+from stageloom.sources import small
 from tests.helpers import QUERIES, final_plan
 
 N_ROWS = 60_000
@@ -71,6 +73,20 @@ def test_the_last_row_of_a_group_is_picked_before_the_shuffle_too(skewed):
     assert "WindowGroupLimit" in before_the_shuffle
 
 
+def test_a_backfill_shuffles_once_and_reduces_a_hot_key_beforehand(skewed):
+    rows = skewed.selectExpr("*", "string(row_id % 3) AS created_by", "row_id % 7 AS a")
+    assert final_plan(backfill(rows.where("k > 0"), "k")).count("Exchange") == 1
+    assert "WindowGroupLimit" in final_plan(backfill(rows, "k")).split("Exchange")[-1]
+
+
+@pytest.mark.parametrize(("n_rows", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, monkeypatch, n_rows, join):
+    monkeypatch.setattr(small, "MAX_BROADCAST_ROWS", 10)
+    joined = skewed.join(small.broadcast_if_small(spark.range(n_rows).toDF("row_id")), "row_id")
+    assert join in final_plan(joined)
+    assert joined.count() == n_rows
+
+
 @pytest.mark.parametrize("query", [analysis.current_customers, analysis.customers_as_of])
 def test_reading_the_history_takes_one_shuffle(spark, shop_dir, query):
     assert final_plan(query(spark, shop_dir)).count("Exchange") == 1

@@ -46,6 +46,12 @@ def test_a_partition_is_read_and_replaced_alone(spark, workspace):
     assert table.obsolete_folders() == odd
 
 
+def test_consolidating_leaves_one_folder_with_the_same_rows(spark, workspace):
+    table = workspace.table("t").append(spark.range(2)).append(spark.range(1)).consolidate()
+    assert tuples_of(table.read()) == [(0,), (0,), (1,)]
+    assert (len(table.folders()), len(table.obsolete_folders())) == (1, 2)
+
+
 def test_adopted_data_is_never_changed_or_listed_as_obsolete(spark, workspace, tmp_path):
     given = str(tmp_path / "given")
     spark.range(3).write.parquet(given)
