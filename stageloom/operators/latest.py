@@ -28,8 +28,9 @@ def latest_per_period(rows: DataFrame, key: str, period: str, order: Sequence[st
 
     The result is partitioned by key and sorted by period, so windows along the periods of a key
     need no further shuffle. Hot keys are cut down to one row per period before they are gathered.
+    The last column of ``order`` must tell rows apart.
     """
-    hot = HotKeys(rows, [key], order)
+    hot = HotKeys(rows, [key], spread_by=order[-1:])
     if hot.exist:
         reduced = latest_per(rows.where(hot.is_hot), [key, period], order)
         rows = rows.where(~hot.is_hot).union(reduced)

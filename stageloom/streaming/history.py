@@ -26,6 +26,7 @@ def guarded_job_sink(job: Job, workspace: Workspace, clock: Callable[[], datetim
     """Run a guarded job on the stream of its landing area. Files must land whole.
 
     It shares its marks with the batch form of the job, so either can take over from the other.
+    Call ``workspace.register`` to bring the target's view in the catalog up to date.
     """
     prepare_target(job, workspace)
 

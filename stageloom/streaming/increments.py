@@ -1,7 +1,8 @@
 """Running a stream into tables exactly once.
 
 Spark repeats the last micro-batch after a stop. Each table therefore commits the number of an
-increment together with its rows, and an increment that a table already holds is skipped.
+increment together with its rows, and an increment that a table already holds is skipped. The
+numbers are those of one checkpoint, so a stream that starts afresh needs a new checkpoint path.
 
 The state lives in these tables and not in Spark's state store. Nothing here may expire, because
 no record is ever too late, and a table can grow without bound and be read by anyone.

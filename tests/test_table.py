@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stageloom.session import materialized, shared_folder
 from stageloom.sources.quarantine import Destination, append_apart
-from stageloom.sources.table import CommitLog, ConcurrentWriteError, SchemaDriftError
+from stageloom.sources.table import CommitLog, ConcurrentWriteError, SchemaDriftError, Table
 from tests.helpers import Stopped, stop_at, tuples_of
 
 
@@ -52,6 +52,13 @@ def test_consolidating_leaves_one_folder_with_the_same_rows(spark, workspace):
     assert (len(table.folders()), len(table.obsolete_folders())) == (1, 2)
 
 
+def test_live_folders_are_not_obsolete_under_another_path_to_the_table(spark, workspace, tmp_path):
+    table = workspace.table("t").append(spark.range(2)).append(spark.range(2), by=F.col("id"))
+    (tmp_path / "link").symlink_to(table.path)
+    for path in (f"file://{table.path}", str(tmp_path / "link")):
+        assert Table(spark, path).obsolete_folders() == []
+
+
 def test_adopted_data_is_never_changed_or_listed_as_obsolete(spark, workspace, tmp_path):
     given = str(tmp_path / "given")
     spark.range(3).write.parquet(given)
