@@ -1,4 +1,4 @@
-"""Models learned from the loaded history: usual values, rates of change and ordinary changes.
+"""Models learned from the loaded history: usual values and rates of change.
 
 Spark reduces the history to a few parameters. These then go back into plain column expressions,
 so applying a model is a scan.
@@ -6,8 +6,6 @@ so applying a model is a scan.
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -15,17 +13,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.columns import ROW_ID, attribute_columns, quoted, sql_text
-from stageloom.functions.compare import packed
-from stageloom.operators.history.timeline import TIME_ORDER, keyed, version_order
-from stageloom.operators.latest import latest_per
+from stageloom.operators.history.timeline import keyed
 from stageloom.operators.profiling import as_cells
-from stageloom.operators.skew import Ordering, lookup
-from stageloom.session import materialized
+from stageloom.operators.skew import Ordering
 from stageloom.sources.small import collect_small
 
 _SECONDS_PER_DAY = 86_400
-_MAX_ORDERS_OF_MAGNITUDE = 4
 
 
 @dataclass(frozen=True)
@@ -43,11 +36,16 @@ class UsualValues:
         return value.between(*self.bounds) if self.bounds else value.isin(list(self.values))
 
 
-def learn_ranges(history: DataFrame, columns: Sequence[str], percent: int = 1) -> list[UsualValues]:
-    """For whole-number columns, the exact range that leaves out ``percent`` at either end."""
+def _count_values(history: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], Column]:
+    """The non-null values of each column, by name and as an expression on ``column_name``."""
     totals = history.agg(*(F.count(name).alias(name) for name in columns)).collect()[0].asDict()
     by_column = F.create_map(*(F.lit(item) for pair in totals.items() for item in pair))
-    n = by_column[F.col("column_name")].cast("bigint")
+    return totals, by_column[F.col("column_name")].cast("bigint")
+
+
+def learn_ranges(history: DataFrame, columns: Sequence[str], percent: int = 1) -> list[UsualValues]:
+    """For whole-number columns, the exact range that leaves out ``percent`` at either end."""
+    totals, n = _count_values(history, columns)
     below, upto = F.col("upto") - F.col("count"), F.col("upto")
 
     def holds_percentile(percentile: int) -> Column:
@@ -74,17 +72,14 @@ def learn_categories(
     history: DataFrame, columns: Sequence[str], percent: int = 1
 ) -> list[UsualValues]:
     """For text columns, the values that make up at least ``percent`` of the non-null ones."""
+    totals, n = _count_values(history, columns)
     cells = as_cells(history, [], {name: F.col(name) for name in columns}).dropna()
     counts = cells.groupBy("column_name", "value").count()
-    totals = counts.groupBy("column_name").agg(F.sum("count").alias("n"))
-    is_frequent = 100 * F.col("count") >= percent * F.col("n")
-    frequent = counts.join(totals, "column_name").where(is_frequent)
-    found = collect_small(frequent.unionByName(totals, allowMissingColumns=True))
+    found = collect_small(counts.where(100 * F.col("count") >= percent * n))
 
     def usual(name: str) -> UsualValues:
-        rows = [row for row in found if row.column_name == name]
-        held = {row.value: row["count"] for row in rows if row.value is not None}
-        return UsualValues(name, rows[0].n if rows else 0, sum(held.values()), values=tuple(held))
+        held = {row.value: row["count"] for row in found if row.column_name == name}
+        return UsualValues(name, totals[name], sum(held.values()), values=tuple(held))
 
     return [usual(name) for name in columns]
 
@@ -147,115 +142,3 @@ def _fit_gamma(
     mean = max(changes, 0.5) / max(days, 1)
     variance = max(change_pairs / max(days_squared, 1) - mean**2, mean**2 / 100)
     return mean**2 / variance, mean / variance
-
-
-@dataclass(frozen=True)
-class ChangeModel:
-    """How surprising, in bits, each kind of change of each attribute is.
-
-    ``threshold`` is the total that all but a small share of the history's own changes stay within.
-    """
-
-    bits: dict[str, dict[str, float]]
-    unseen_bits: float
-    threshold: float = math.inf
-
-    def score(self) -> Column:
-        """The total surprise of the struct ``kinds``."""
-        return F.expr(" + ".join(map(self._surprise, self.bits)))
-
-    def strongest(self) -> Column:
-        """The ``name`` and ``kind`` of the most surprising change in ``kinds``, if there is any."""
-        changes = (
-            f"""IF(kinds.{quoted(name)} = 'same', NULL, struct(
-                {self._surprise(name)} AS bits,
-                {sql_text(name)} AS name,
-                kinds.{quoted(name)} AS kind))"""
-            for name in self.bits
-        )
-        return F.expr(f"greatest(NULL, {', '.join(changes)})")
-
-    def _surprise(self, name: str) -> str:
-        seen = " ".join(f"WHEN '{kind}' THEN {bits}D" for kind, bits in self.bits[name].items())
-        return f"CASE kinds.{quoted(name)} {seen} ELSE {self.unseen_bits}D END"
-
-
-def learn_changes(history: DataFrame, key: str, usual_share: float = 0.99) -> ChangeModel:
-    """Learn from successive versions how often each attribute stays, turns null or jumps."""
-    attributes = attribute_columns(history, key)
-    versions = keyed(history, key).select(key, *TIME_ORDER, packed(attributes).alias("new"))
-    patterns = (
-        version_order(versions, key)
-        .scan(versions, previous={"old": F.col("new")})
-        .where(F.col("old").isNotNull())
-        .groupBy(_change_kinds(history, attributes).alias("kinds"))
-        .count()
-    )
-    with materialized(patterns) as patterns:
-        cells = as_cells(patterns, ["count"], {name: F.col("kinds")[name] for name in attributes})
-        counts: dict[str, Counter] = defaultdict(Counter)
-        for name, kind, n in collect_small(cells.groupBy("column_name", "value").sum("count")):
-            counts[name][kind] = n
-        total = counts[attributes[0]].total() + 2
-        bits = {
-            name: {
-                kind: math.log2(total / (counts[name][kind] + 1))
-                for kind in {"same", *counts[name]}
-            }
-            for name in attributes
-        }
-        scores = ChangeModel(bits, math.log2(total)).score()
-        usual = F.percentile(F.round(scores, 1), usual_share, F.col("count"))
-        threshold = patterns.agg(usual).collect()[0][0]
-    return ChangeModel(bits, math.log2(total), math.inf if threshold is None else threshold)
-
-
-def score_changes(
-    batches: DataFrame, history: DataFrame, key: str, model: ChangeModel
-) -> DataFrame:
-    """Score each waiting row against the latest version of its key, and name what stands out.
-
-    A row whose key has no version changes nothing and scores 0.
-    """
-    attributes = list(model.bits)
-    versions = keyed(history, key).select(key, *TIME_ORDER, packed(attributes).alias("old"))
-    latest = latest_per(versions, [key], TIME_ORDER).select(key, "old")
-    rows = batches.select(ROW_ID, "created_by", key, packed(attributes).alias("new"))
-    is_known, score = F.col("old").isNotNull(), F.col("score")
-    return (
-        lookup(rows, latest, [key])
-        .withColumn("kinds", _change_kinds(history, attributes))
-        .withColumns(
-            {
-                "score": F.when(is_known, model.score()).otherwise(0.0),
-                "strongest": F.when(is_known, model.strongest()),
-            }
-        )
-        .select(
-            ROW_ID,
-            "created_by",
-            key,
-            score,
-            (F.round(score, 1) > model.threshold).alias("is_unusual"),
-            F.col("strongest.name").alias("column_name"),
-            F.col("strongest.kind").alias("change_kind"),
-        )
-    )
-
-
-def _change_kinds(history: DataFrame, attributes: Sequence[str]) -> Column:
-    """What happens to each attribute from ``old`` to ``new``; numbers by orders of magnitude."""
-    types = dict(history.dtypes)
-
-    def kind(name: str) -> str:
-        old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
-        changed = "'changed'"
-        if types[name] == "bigint":
-            orders = f"int(round(log10((abs(double({new})) + 1) / (abs(double({old})) + 1))))"
-            limit = _MAX_ORDERS_OF_MAGNITUDE
-            changed = f"'times 1e' || greatest(-{limit}, least({limit}, {orders}))"
-        return f"""
-            CASE WHEN {old} <=> {new} THEN 'same' WHEN {old} IS NULL THEN 'filled'
-                 WHEN {new} IS NULL THEN 'cleared' ELSE {changed} END AS {quoted(name)}"""
-
-    return F.expr(f"struct({', '.join(map(kind, attributes))})")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageloom.functions.text import fold_ascii, is_email
-from stageloom.operators import learning
+from stageloom.operators import learning, unusual_changes
 from stageloom.operators.linking import link_keys
 from stageloom.queries.shop import GUEST_ID, KEY, Shop
 from stageloom.session import Scratch
@@ -50,10 +50,11 @@ def predict_customer_change(
 def score_unusual_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How surprising each waiting row's change is, so that faulty exports are caught before a load.
 
-    ``score`` is in bits, and ``is_unusual`` marks scores that 99 percent of the history's own
-    changes stay below. ``column_name`` and ``change_kind`` name the most surprising part.
+    ``score`` is in bits. ``is_unusual`` marks a kind of change that its column almost never made,
+    or that the row's batch makes ``batch_excess`` times as often as the history did.
+    ``column_name`` and ``change_kind`` name it.
     """
     shop = Shop(spark, data_dir)
     history = shop.read("customer_history")
-    model = learning.learn_changes(history, KEY)
-    return learning.score_changes(shop.read("customer_batches"), history, KEY, model)
+    model = unusual_changes.learn_changes(history, KEY)
+    return unusual_changes.score_changes(shop.read("customer_batches"), history, KEY, model)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 import pytest
@@ -10,6 +9,7 @@ import pytest
 from stageloom import Workspace, start_session
 from stageloom.operators.skew import MAX_ROWS_PER_ARRAY, SAMPLE_STRIDE
 from tests.awkward_data import write_awkward_tables
+from tests.helpers import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,11 @@ from __future__ import annotations
 import inspect
 import json
 import math
+import os
+import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
@@ -13,6 +17,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from stageloom.queries import (
     analysis,
@@ -41,6 +46,12 @@ VERSION_SCHEMA = (
 )
 
 
+def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def day(number: int) -> datetime:
     return datetime(2024, 1, number, tzinfo=UTC)
 
@@ -126,3 +137,20 @@ def final_plan(frame) -> str:
     """The physical plan after the query has run, with what adaptive execution made of it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def counting_records(spark) -> Iterator[Counter]:
+    """Counts the records that the jobs of a block have 'shuffled' and 'written'."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "counted")
+    try:
+        yield totals
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage_id in filter(tracker.getStageInfo, {each for job in jobs for each in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        totals.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())

@@ -11,8 +11,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stageloom.operators import learning, sketches
+from stageloom.operators import sketches
 from stageloom.operators.privacy import decrypt
+from stageloom.operators.unusual_changes import learn_changes, score_changes
 from stageloom.queries import models, privacy, quality
 from stageloom.queries.shop import KEY, PERSONAL_COLUMNS
 from tests.awkward_data import write_tables
@@ -20,6 +21,7 @@ from tests.brute_force import domain
 from tests.helpers import (
     VERSION_SCHEMA,
     assert_same_rows,
+    data_dir,
     day,
     frame_of,
     read_table,
@@ -174,6 +176,23 @@ def test_amounts_in_the_wrong_unit_stand_out_from_held_out_changes(spark):
     past = [row for n in (1, 2, 3) for row in rows(n, {key: 500 + key + n for key in range(200)})]
     waiting = rows(4, {key: 520 + key for key in range(201)} | {7: 52_700, 9: None})
     history, batches = frame_of(spark, past, schema), frame_of(spark, waiting, schema)
-    scored = learning.score_changes(batches, history, "k", learning.learn_changes(history, "k"))
+    scored = score_changes(batches, history, "k", learn_changes(history, "k"))
     unusual = tuples_of(scored.where("is_unusual"), "k", "column_name", "change_kind")
     assert unusual == [("k7", "a", "times 1e2"), ("k9", "a", "cleared")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_balances_in_cents_are_flagged_and_few_other_rows(spark, scale):
+    folder = data_dir(scale)
+    history = read_table(folder, "customer_history")
+    history.sort(key=lambda row: (row["etl_datetime"], row["row_id"]))
+    stored = {row[KEY]: row["c_acctbal"] for row in history if row[KEY] is not None}
+    in_cents = {
+        row["row_id"]
+        for row in read_table(folder, "customer_batches")
+        if stored.get(row[KEY]) and abs((row["c_acctbal"] or 0) - 100 * stored[row[KEY]]) <= 50
+    }
+    rows = rows_of(models.score_unusual_changes(spark, folder))
+    flagged = {row["row_id"]: row for row in rows if row["is_unusual"]}
+    assert len(in_cents & flagged.keys()) >= 0.8 * len(in_cents) > 0
+    assert len(flagged.keys() - in_cents) <= 0.01 * len(rows)
