@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stageloom.columns import ROW_ID
 from stageloom.operators.history.timeline import keyed, version_order
-from stageloom.operators.skew import Ordering
+from stageloom.operators.skew import HotKeys, Ordering
 
 _EVENT_ORDER = ("time", "kind", "tie_break")
 
@@ -88,11 +88,13 @@ def overlap_join(
     def period(versions: DataFrame) -> Column:
         return F.struct(*versions.columns, "valid_to")
 
+    # Equal keys hash alike only if they have the same type.
+    key_type = left.select(link).union(right.select(right_key)).schema[0].dataType
     left, right = keyed(left, left_key), keyed(right, right_key)
     right_order = version_order(right, right_key)
     right_periods = right_order.scan(right, following={"valid_to": begins}).where(lasts)
     numbered = right_order.scan(right_periods, running={"period_no": F.lit(1)}).select(
-        F.col(right_key).alias("key"), "period_no", period(right).alias("right")
+        F.col(right_key).cast(key_type).alias("key"), "period_no", period(right).alias("right")
     )
     left_periods = (
         version_order(left, left_key)
@@ -124,11 +126,13 @@ def overlap_join(
             F.when(first <= last, F.sequence(first, last)).alias("range"),
         )
     )
+    linked = F.col("left")[link].cast(key_type).alias("key")
+    wanted = ranges.select(linked, F.explode("range").alias("period_no"), "tie_break", "left")
+    # A common key is salted in all of its periods, so the stored rows can stand in for a sample.
+    hot = HotKeys(stored_events, ["key"], ["tie_break"])
     return (
-        ranges.select(
-            F.col("left")[link].alias("key"), F.explode("range").alias("period_no"), "left"
-        )
-        .join(numbered, ["key", "period_no"])
+        wanted.withColumn("salt", hot.salt())
+        .join(numbered.withColumn("salt", F.explode(hot.all_salts())), ["key", "period_no", "salt"])
         .select(
             "left",
             "right",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stageloom.columns import ROW_ID, attribute_columns
 from stageloom.functions.compare import packed
 from stageloom.operators.latest import latest_per_period, latest_with_totals
-from stageloom.operators.skew import Ordering
+from stageloom.operators.skew import Ordering, lookup
 
 TIME_ORDER = ("etl_datetime", ROW_ID)
 
@@ -125,7 +125,8 @@ def value_moves(history: DataFrame, key: str, value: Column) -> DataFrame:
     # A common value is left for any number of others, which a window would put into one task.
     totals = moves.groupBy("from_value").agg(F.sum("n_moves").alias("n_out"))
     share = F.col("n_moves") / F.col("n_out")
-    return moves.join(totals, "from_value").select(*moves.columns, share.alias("share"))
+    shares = lookup(moves, totals, ["from_value"], "inner", spread_by=["from_value", "to_value"])
+    return shares.select(*moves.columns, share.alias("share"))
 
 
 def daily_totals(

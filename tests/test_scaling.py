@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stageloom.columns import COPIES
+from stageloom.operators.history.joins import overlap_join
 from stageloom.operators.history.rebuild import backfill
 from stageloom.operators.latest import latest_per
 from stageloom.operators.skew import SAMPLE_STRIDE, Ordering, lookup, repeat_rows
@@ -62,6 +63,16 @@ def test_an_ordered_scan_spreads_the_hot_key_and_equals_a_window(skewed):
     assert largest_task(scanned.where("coalesce(before, after, total, 0) >= 0")) < N_ROWS / 4
 
 
+def test_an_overlap_join_spreads_a_common_link(spark, skewed):
+    left = skewed.selectExpr("row_id", "row_id AS id", "k", "timestamp_seconds(5) AS etl_datetime")
+    right = spark.range(5000).selectExpr(
+        "id AS row_id", "int(id) AS place", "timestamp_seconds(1) AS etl_datetime"
+    )
+    joined = overlap_join(left, "id", "k", right, "place")
+    assert joined.where("left.k = right.place").count() == joined.count() == N_ROWS
+    assert largest_task(joined) < N_ROWS / 4
+
+
 def test_the_copies_of_one_row_are_made_by_several_tasks(spark):
     repeated = repeat_rows(spark.range(2).withColumn(COPIES, F.col("id") * 2_000_001))
     assert repeated.count() == 2_000_001
