@@ -2,8 +2,9 @@
 
 from stageloom.operators.checks import Check
 from stageloom.operators.transformations import Step
-from stageloom.plans.job import Job, jobs_from_files, jobs_from_table
+from stageloom.plans.job import Job
 from stageloom.plans.runner import run_job, run_jobs
+from stageloom.plans.settings import job_from_mapping, jobs_from_files, jobs_from_table
 from stageloom.plans.workspace import Outcome, Workspace
 from stageloom.session import configure, start_session
 from stageloom.sources.table import Table
@@ -16,6 +17,7 @@ __all__ = [
     "Table",
     "Workspace",
     "configure",
+    "job_from_mapping",
     "jobs_from_files",
     "jobs_from_table",
     "run_job",

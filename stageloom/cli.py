@@ -7,12 +7,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from stageloom.plans.job import jobs_from_files
+from stageloom.plans.mending import replay_quarantine
 from stageloom.plans.runner import STAGES, run_job, run_jobs
+from stageloom.plans.settings import jobs_from_files
 from stageloom.plans.workspace import REFUSED, Workspace
 from stageloom.session import start_session
 
-_COMMANDS = {"run": run_job, **STAGES}
+_COMMANDS = {"run": run_job, **STAGES, "replay": replay_quarantine}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

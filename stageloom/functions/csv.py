@@ -22,6 +22,7 @@ SQL_TYPES = {
 }
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_CLOSED_FIELD = r'(?:"(?:[^"\n]++|"")*+"[^",\n]*+|(?!")[^,\n]*+)'
 _INTEGER = r"\A-?[0-9]++\z"
 _NUMERAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -31,6 +32,11 @@ def is_well_quoted(record: Column) -> Column:
     return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def ends_with_its_line(record: Column) -> Column:
+    """Whether a record is one line in which every opening quote is closed, well or not."""
+    return record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+
+
 def quote_field(text: Column) -> Column:
     return F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
 

@@ -57,6 +57,10 @@ def redact_addresses(text: Column | str) -> Column:
     return F.regexp_replace(text, _ADDRESS_IN_TEXT, "***@$1")
 
 
+def has_address(text: Column) -> Column:
+    return text.contains("@") & text.rlike(_ADDRESS_IN_TEXT)
+
+
 def count_addresses(text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(_ADDRESS_IN_TEXT)).cast("bigint")
 

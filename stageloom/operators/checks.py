@@ -2,32 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageloom.columns import column, data_columns
-from stageloom.operators.transformations import comparable
+from stageloom.operators.transformations import Kind, comparable, value_in
 
 CHECK_NULL = "check_column_null"
 CHECK_DUPLICATE = "check_duplicate"
-CHECK_KINDS = (CHECK_NULL, CHECK_DUPLICATE)
 
 _RESULT = "struct<check_no:bigint,check_name:string,n_rows:bigint,n_bad:bigint>"
 
 
+def _in_range(value: Column, between: Sequence[float | None]) -> Column:
+    (low, high), number = between, value.try_cast("double")
+    return (F.lit(low is None) | (number >= low)) & (F.lit(high is None) | (number <= high))
+
+
+def _is_short(value: Column, max_length: int) -> Column:
+    return F.length(value.cast("string")) <= max_length
+
+
+def _matches(value: Column, pattern: str) -> Column:
+    return value.cast("string").rlike(rf"\A(?:{pattern})\z")
+
+
+def _is_listed(value: Column, values: Sequence[Any]) -> Column:
+    return value.cast("string").isin([F.lit(each).cast("string") for each in values])
+
+
+# The kinds of check that judge each non-null value of a column. Add an entry to offer your own.
+VALUE_CHECKS: dict[str, Kind] = {
+    "check_range": Kind(_in_range, ("between",)),
+    "check_length": Kind(_is_short, ("max_length",)),
+    "check_pattern": Kind(_matches, ("pattern",)),
+    "check_values": Kind(_is_listed, ("values",)),
+}
+
+
 @dataclass(frozen=True)
 class Check:
-    """One entry of a job's list of checks. A check of an unknown kind is skipped."""
+    """One entry of a job's list of checks. A check that is not known is skipped.
+
+    In a guarded job, ``quarantine`` also sets aside the records that fail it.
+    """
 
     kind: str | None
     input_column: str | None = None
+    options: Mapping[str, Any] = field(default_factory=dict)
+    quarantine: bool = False
+
+    @property
+    def is_known(self) -> bool:
+        if kind := VALUE_CHECKS.get(self.kind):
+            return set(kind.required) <= set(self.options)
+        return self.kind in (CHECK_NULL, CHECK_DUPLICATE)
 
     @property
     def needs(self) -> tuple[str | None, ...]:
-        return (self.input_column,) if self.kind == CHECK_NULL else ()
+        return (self.input_column,) if self.is_known and self.kind != CHECK_DUPLICATE else ()
+
+    def fails(self, records: DataFrame) -> Column:
+        """Whether a record fails this check of a column. An absent column counts as null."""
+        if self.kind == CHECK_NULL:
+            is_present = self.input_column in records.columns
+            return column(self.input_column).isNull() if is_present else F.lit(True)
+        value = value_in(records, self.input_column)
+        holds = VALUE_CHECKS[self.kind].expression(value, **self.options)
+        return value.isNotNull() & ~holds.eqNullSafe(True)
 
 
 def run_checks(
@@ -49,13 +95,10 @@ def run_checks(
         if check.kind == CHECK_DUPLICATE:
             n_bad = F.sum(F.col("__n") - 1)
         else:
-            is_null = (
-                column(check.input_column).isNull() if check.input_column in names else F.lit(True)
-            )
-            n_bad = F.sum(F.when(is_null, F.col("__n")).otherwise(0))
+            n_bad = F.sum(F.when(check.fails(records), F.col("__n")).otherwise(0))
         return F.struct(F.lit(check_no), F.lit(check.kind), F.sum("__n"), n_bad).cast(_RESULT)
 
-    results = [result(no, check) for no, check in enumerate(checks, 1) if check.kind in CHECK_KINDS]
+    results = [result(no, check) for no, check in enumerate(checks, 1) if check.is_known]
     return (
         counted.groupBy(file_column)
         .agg(F.array(*results).cast(f"array<{_RESULT}>").alias("results"))

@@ -40,7 +40,9 @@ from stageloom.operators.history.classic_pass import (
     FIRST_HIT,
     FIRST_LOAD,
     LAST_HIT,
-    SETTLED,
+    LIVE,
+    STANDING,
+    UNSETTLED,
     follow_loads,
 )
 from stageloom.operators.history.comparison import N_DIFFERING, count_differing, is_open
@@ -60,19 +62,20 @@ def load_batches(
     """The history after all batches. A column that one side lacks is null on that side.
 
     The ``LOAD_NO`` column of ``batches`` says in which load, counted from 1, a row comes, and
-    ``load_times`` gives the time of each load. The result has the additional column ``SETTLED``.
+    ``load_times`` gives the time of each load. The result keeps ``LOAD_NO``, which is 0 for
+    the versions of ``history``, and has the ``STANDING`` of each version.
     """
     rows = history.withColumn(LOAD_NO, F.lit(0)).unionByName(batches, allowMissingColumns=True)
     columns, n_loads = quoted_all(data_columns(rows)), len(load_times)
-    unchanged = rows.select(*columns, F.lit(False).alias(SETTLED))
+    rows = rows.select(*columns, LOAD_NO)
     if not n_loads:
-        return unchanged
-    keyless = unchanged.where(column(key).isNull())
-    keyed = rows.where(column(key).isNotNull()).select(*columns, LOAD_NO)
+        return rows.withColumn(STANDING, F.lit(UNSETTLED))
+    keyless = rows.where(column(key).isNull()).withColumn(STANDING, F.lit(LIVE))
+    keyed = rows.where(column(key).isNotNull())
 
     def closed(versions: DataFrame) -> DataFrame:
         time = F.get(F.lit(list(load_times)), F.col(LAST_HIT) - 1)
-        return _close_at(versions, time).select(*columns, SETTLED)
+        return _close_at(versions, time).select(*columns, LOAD_NO, STANDING)
 
     crowded = CrowdedKeys(keyed, key, _MAX_ROWS_IN_ONE_PASS)
     if not crowded.exist:
@@ -128,7 +131,7 @@ def _load_crowded(rows: DataFrame, key: str, n_loads: int, scratch: Scratch) ->
     load_no, is_first = F.col(LOAD_NO), F.col(LOAD_NO) == F.col(FIRST_LOAD)
 
     source = packed([key, LOAD_NO, "created_by"]).alias("__source")
-    hits = decided.select(source, FIRST_LOAD, FIRST_HIT, LAST_HIT, SETTLED).distinct()
+    hits = decided.select(source, FIRST_LOAD, FIRST_HIT, LAST_HIT, STANDING).distinct()
     judged = lookup(rows.select("*", source), hits, ["__source"], spread_by=[POSITION])
     judged = scratch.materialize(judged.drop("__source"))
 

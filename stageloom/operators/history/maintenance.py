@@ -66,7 +66,8 @@ def repair(history: DataFrame, key: str) -> DataFrame:
 def compact(history: DataFrame, key: str) -> DataFrame:
     """Merge each run of successive equal versions into its first; ``n_merged`` counts the run.
 
-    The merged version is open or closed as the last of the run was.
+    The merged version is open or closed as the last of the run was. Store the result without
+    ``n_merged``, or with it as the table's remark; as a column it would count as an attribute.
     """
     values = packed(attribute_columns(history, key))
     versions = keyed(history, key)

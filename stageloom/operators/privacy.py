@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.functions.text import count_addresses, empty_to_null, redact_addresses
+from stageloom.functions.text import count_addresses, empty_to_null, has_address, redact_addresses
+from stageloom.operators.skew import keys_of
 
 _AES_256_KEY_BYTES = 32
 
@@ -41,6 +42,21 @@ def redact_free_text(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({"n_redacted": count_addresses(name), name: redact_addresses(name)})
 
 
+def count_personal_values(cells: DataFrame, value: str, names: DataFrame) -> DataFrame:
+    """Where personal data lies: counts of the non-empty ``value``, by all other columns.
+
+    ``n_emails`` of the ``n_values`` contain an email address, and ``n_names`` equal one of the
+    names in the one-column frame ``names``.
+    """
+    places = [name for name in cells.columns if name != value]
+    marked = keys_of(value, names.toDF(value)).mark(cells.where(F.col(value) != ""), "__is_name")
+    return marked.groupBy(*places).agg(
+        F.count("*").alias("n_values"),
+        F.count_if(has_address(F.col(value))).alias("n_emails"),
+        F.count("__is_name").alias("n_names"),
+    )
+
+
 def small_groups(people: DataFrame, attributes: Sequence[str], min_size: int) -> DataFrame:
     """Per combination of attributes, ``n_people`` and whether so few are ``at_risk``."""
     sizes = people.groupBy(*attributes).agg(F.count("*").alias("n_people"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -88,31 +89,58 @@ def lookup(
     )
 
 
-class CrowdedKeys:
+class KeySet:
+    """The distinct values of a one-column frame, for picking rows by a column of the same name.
+
+    The keys are counted. If they are few they are broadcast, and the rows are not shuffled.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        found = keys.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+        (self.name,) = keys.columns
+        self.exist = len(found) > 0
+        self.are_few = len(found) <= _MAX_BROADCAST_KEYS
+        self._keys = keys.sparkSession.createDataFrame(found, keys.schema) if self.are_few else keys
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, self._keys, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows of other keys, and those without a key."""
+        return self._join(rows, self._keys, "left_anti")
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that is true for the rows of these keys, and null for the others."""
+        return self._join(rows, self._keys.withColumn(name, F.lit(True)), "left", name)
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str, *added: str) -> DataFrame:
+        if self.are_few:
+            joined = rows.join(F.broadcast(keys), self.name, how)
+        else:
+            joined = lookup(rows, keys, [self.name], how)
+        return joined.select(*quoted_all([*rows.columns, *added]))
+
+
+def keys_of(key: str, *frames: DataFrame) -> KeySet:
+    """The non-null keys that occur in any of the frames."""
+    keys = reduce(DataFrame.union, (frame.select(column(key)) for frame in frames))
+    return KeySet(keys.where(column(key).isNotNull()).distinct())
+
+
+class CrowdedKeys(KeySet):
     """The keys with more than ``limit`` rows, counted exactly.
 
     The rows of any other key may be gathered in an array, because their number has a bound.
     """
 
     def __init__(self, rows: DataFrame, key: str, limit: int) -> None:
-        spark = rows.sparkSession
-        limit = min(limit, int(spark.conf.get(MAX_ROWS_PER_ARRAY, str(limit))))
+        limit = min(limit, int(rows.sparkSession.conf.get(MAX_ROWS_PER_ARRAY, str(limit))))
         counts = rows.groupBy(quoted(key)).agg(F.count("*").alias("__n"))
-        keys = counts.where(F.col("__n") > limit).drop("__n")
-        found = keys.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
-        self.exist = len(found) > 0
-        self._key = key
-        self._are_few = len(found) <= _MAX_BROADCAST_KEYS
-        self._keys = spark.createDataFrame(found, keys.schema) if self._are_few else keys
+        super().__init__(counts.where(F.col("__n") > limit).drop("__n"))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the other keys, and those of the crowded ones."""
-        return self._filter(rows, "left_anti"), self._filter(rows, "left_semi")
-
-    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._are_few:
-            return rows.join(F.broadcast(self._keys), self._key, how)
-        return lookup(rows, self._keys, [self._key], how)
+        return self.outside(rows), self.within(rows)
 
 
 def repeat_rows(rows: DataFrame) -> DataFrame:

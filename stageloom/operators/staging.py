@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DecimalType,
@@ -19,30 +20,32 @@ from stageloom.functions.numbers import whole_number
 from stageloom.sources.small import broadcast_if_small
 
 
-def target_type(source: DataType) -> str:
-    """Targets know whole numbers, booleans, timestamps and text; all else becomes text."""
+def target_type(source: DataType, keep_fractions: bool = False) -> str:
+    """Targets know numbers, booleans, timestamps, bytes and text; all else becomes text."""
     if isinstance(source, (IntegralType, FractionalType)):
-        return "bigint"
-    return source.simpleString() if isinstance(source, (BooleanType, TimestampType)) else "string"
+        return "double" if keep_fractions and isinstance(source, FractionalType) else "bigint"
+    is_known = isinstance(source, (BinaryType, BooleanType, TimestampType))
+    return source.simpleString() if is_known else "string"
 
 
-def to_target_types(records: DataFrame) -> DataFrame:
+def to_target_types(records: DataFrame, keep_fractions: bool = False) -> DataFrame:
     """Lower the names, round fractions half to even, write nested values as JSON, null empty text.
 
-    A number that no bigint holds becomes null.
+    A number that no bigint holds becomes null. With ``keep_fractions``, nothing is rounded.
     """
     data = set(data_columns(records))
+
+    def staged(name: str, source: DataType) -> str:
+        return f"{_target_value(quoted(name), source, keep_fractions)} AS {quoted(name.lower())}"
+
     return records.selectExpr(
-        *(
-            f"{_target_value(quoted(field.name), field.dataType)} AS {quoted(field.name.lower())}"
-            if field.name in data
-            else field.name
-            for field in records.schema
-        )
+        *(staged(f.name, f.dataType) if f.name in data else f.name for f in records.schema)
     )
 
 
-def _target_value(value: str, source: DataType) -> str:
+def _target_value(value: str, source: DataType, keep_fractions: bool) -> str:
+    if keep_fractions and isinstance(source, FractionalType):
+        return f"double({value})"
     if isinstance(source, DecimalType):
         return f"try_cast(bround({value}) AS bigint)"
     if isinstance(source, FractionalType):

@@ -2,20 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageloom.columns import COPIES, POSITION, column, data_columns, quoted_all
 from stageloom.functions.json import UNTYPED
-from stageloom.functions.text import email_domain
+from stageloom.functions.text import email_domain, fold_ascii, redact_addresses
+from stageloom.operators import privacy
 
 EXTRACT_DOMAIN = "extract_domain_from_email"
+TOKENIZE, ENCRYPT, REDACT = "tokenize", "encrypt", "redact_email_addresses"
 DROP_COLUMN = "drop_column"
 REMOVE_DUPLICATES = "remove_duplicates"
-STEP_KINDS = (EXTRACT_DOMAIN, DROP_COLUMN, REMOVE_DUPLICATES)
+
+
+class Kind(NamedTuple):
+    """An expression on a column, and the names of the options that it needs and that it takes."""
+
+    expression: Callable[..., Column]
+    required: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
+
+
+def _token(text: Column, salt: str, normalize: bool = False) -> Column:
+    return privacy.token(fold_ascii(text) if normalize else text, salt)
+
+
+def _cipher(text: Column, key: str) -> Column:
+    return privacy.encrypt(text, bytes.fromhex(key))
+
+
+# The kinds of step that derive a column from the text of another. Add an entry to offer your own.
+DERIVATIONS: dict[str, Kind] = {
+    EXTRACT_DOMAIN: Kind(email_domain),
+    REDACT: Kind(redact_addresses),
+    TOKENIZE: Kind(_token, ("salt",), ("normalize",)),
+    ENCRYPT: Kind(_cipher, ("key",)),
+}
 
 
 class MissingColumnError(KeyError):
@@ -24,27 +51,46 @@ class MissingColumnError(KeyError):
 
 @dataclass(frozen=True)
 class Step:
-    """One transformation. A step of an unknown kind does nothing; validation reports it."""
+    """One transformation. A step that is not known does nothing; validation reports it.
+
+    ``options`` may hold secrets, and are therefore never shown.
+    """
 
     kind: str | None
     input_column: str | None = None
     output_column: str | None = None
     drop_columns: tuple[str, ...] = ()
+    options: Mapping[str, Any] = field(default_factory=dict, repr=False)
+
+    @property
+    def derives(self) -> bool:
+        kind = DERIVATIONS.get(self.kind)
+        return kind is not None and set(kind.required) <= set(self.options)
+
+    @property
+    def is_known(self) -> bool:
+        return self.derives or self.kind in (DROP_COLUMN, REMOVE_DUPLICATES)
 
     @property
     def needs(self) -> tuple[str | None, ...]:
-        return {EXTRACT_DOMAIN: (self.input_column,), DROP_COLUMN: self.drop_columns}.get(
-            self.kind, ()
-        )
+        return (self.input_column,) if self.derives else self.removes
 
     @property
     def adds(self) -> tuple[str, ...]:
-        return (self.output_column,) if self.kind == EXTRACT_DOMAIN and self.output_column else ()
+        return (self.output_column,) if self.derives and self.output_column else ()
 
     @property
     def removes(self) -> tuple[str, ...]:
         return self.drop_columns if self.kind == DROP_COLUMN else ()
 
+    def renamed(self, names: Mapping[str, str]) -> Step:
+        return replace(
+            self,
+            input_column=names.get(self.input_column, self.input_column),
+            output_column=names.get(self.output_column, self.output_column),
+            drop_columns=tuple(names.get(name, name) for name in self.drop_columns),
+        )
+
 
 def trace_columns(
     names: Iterable[str], steps: Sequence[Step]
@@ -61,7 +107,7 @@ def trace_columns(
 
 def leaves_distinct(steps: Sequence[Step]) -> bool:
     """Whether the steps end by removing duplicates, so that looking for any is needless."""
-    kinds = [step.kind for step in steps if step.kind in STEP_KINDS]
+    kinds = [step.kind for step in steps if step.is_known]
     return kinds[-1:] == [REMOVE_DUPLICATES]
 
 
@@ -78,8 +124,8 @@ def apply_steps(
         raise MissingColumnError(f"the input lacks {missing}")
     for step in steps:
         if step.adds:
-            address = text_in(records, step.input_column)
-            records = records.withColumn(step.output_column, email_domain(address))
+            derive, text = DERIVATIONS[step.kind].expression, text_in(records, step.input_column)
+            records = records.withColumn(step.output_column, derive(text, **step.options))
         elif step.removes:
             records = records.select(
                 *quoted_all(n for n in records.columns if n not in step.removes)
@@ -131,5 +177,13 @@ def text_in(records: DataFrame, name: str | None) -> Column:
     return F.lit(None).cast("string")
 
 
+def value_in(records: DataFrame, name: str | None) -> Column:
+    """A column's values, as text if it has no declared type; null if it is absent."""
+    if name not in records.columns:
+        return F.lit(None).cast("string")
+    value = column(name)
+    return F.coalesce(value.text, value.canonical) if _is_untyped(records, name) else value
+
+
 def _is_untyped(records: DataFrame, name: str) -> bool:
     return records.schema[name].dataType.simpleString() == UNTYPED

@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 
 from stageloom.columns import FILE, LINE, PROBLEM
 from stageloom.functions.compare import any_of
-from stageloom.operators.checks import CHECK_KINDS, run_checks
-from stageloom.operators.transformations import (
-    STEP_KINDS,
-    apply_steps,
-    leaves_distinct,
-    trace_columns,
-)
+from stageloom.operators.checks import run_checks
+from stageloom.operators.transformations import apply_steps, leaves_distinct, trace_columns
 from stageloom.plans.job import RAW_TO_STAGING, Job
 from stageloom.sources.json_lines import field_names, parse_records
 from stageloom.sources.landing import is_pending
@@ -72,6 +67,7 @@ def check_pending_files(jobs: Sequence[Job], lines: DataFrame) -> DataFrame:
         own = sorted(file for file in files if job.name in file.jobs)
         if own:
             fields = dict.fromkeys(name for file in own for name in file.names)
+            job = job.spelt_for(fields)
             parsed = parse_records(lines.where(_waits_for(job)).select(FILE, LINE), fields)
             records = parsed.where(F.col(PROBLEM).isNull()).drop(LINE, PROBLEM)
             records = apply_steps(records, job.transformations, [FILE], strict=False)
@@ -87,8 +83,7 @@ def _problems_in_settings(job: Job) -> list[tuple[str, str | None]]:
         return [("job_type", job.job_type)]
     if not job.is_supported:
         return [("source_type", job.source_type)]
-    unknown = [step.kind for step in job.transformations if step.kind not in STEP_KINDS]
-    unknown += [check.kind for check in job.checks if check.kind not in CHECK_KINDS]
+    unknown = [entry.kind for entry in (*job.transformations, *job.checks) if not entry.is_known]
     return [("unknown_kind", kind) for kind in dict.fromkeys(unknown)]
 
 

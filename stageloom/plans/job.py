@@ -1,27 +1,23 @@
-"""The settings of a job, from a YAML or JSON file, a mapping, or a table of configurations."""
+"""What a job does with its feed."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from pathlib import Path
-from typing import Any
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType, StructType
 
 from stageloom.columns import AUDIT_TYPES, ROW_ID, quoted
-from stageloom.operators.checks import Check
+from stageloom.operators.checks import CHECK_DUPLICATE, Check
 from stageloom.operators.staging import target_type
-from stageloom.operators.transformations import Step, trace_columns
-from stageloom.sources.small import collect_small
+from stageloom.operators.transformations import ENCRYPT, Step, trace_columns
 
 RAW_TO_STAGING = "raw_to_staging"
 JSON_LINES = "jsonlines"
 
 CLASSIC, GUARDED = "classic", "guarded"
 REPORT, REFUSE = "report", "refuse"
+BYTEWISE, NATURAL = "bytewise", "natural"
 
 
 @dataclass(frozen=True)
@@ -36,7 +32,11 @@ class Job:
             'guarded' quarantines bad lines and loads the rest by the guarded rules.
         max_lengths: In guarded mode, the fields whose longer values are quarantined.
         on_failed_check: In classic mode, whether a failed check is only reported or also refuses
-            its file. In guarded mode the quarantine takes the place of the checks.
+            its file. In guarded mode each check says if it quarantines the records that fail it.
+        version_order: In guarded mode, 'natural' orders files by their stems with numbers counted
+            by value, so that ``_10`` follows ``_9``. Files of one stem are then one batch.
+        keep_fractions: In guarded mode, store fractional numbers instead of rounding them.
+        ignored_settings: What the job's file sets to no effect. Every run reports these.
     """
 
     name: str
@@ -51,18 +51,52 @@ class Job:
     on_failed_check: str = REPORT
     job_type: str = RAW_TO_STAGING
     source_type: str | None = JSON_LINES
+    version_order: str = BYTEWISE
+    keep_fractions: bool = False
+    ignored_settings: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        if self.mode not in (CLASSIC, GUARDED):
-            raise ValueError(f"{self.name}: unknown mode {self.mode!r}")
-        if self.on_failed_check not in (REPORT, REFUSE):
-            raise ValueError(f"{self.name}: unknown on_failed_check {self.on_failed_check!r}")
-        if self.mode == GUARDED and not (self.fields and self.key):
-            raise ValueError(f"{self.name}: guarded mode needs declared fields and a key")
-        if self.mode == GUARDED and self.on_failed_check == REFUSE:
-            raise ValueError(f"{self.name}: guarded mode quarantines lines and refuses no file")
+        if fault := self._fault():
+            raise ValueError(f"{self.name}: {fault}")
+
+    def _fault(self) -> str | None:
+        choices = {
+            "mode": (CLASSIC, GUARDED),
+            "on_failed_check": (REPORT, REFUSE),
+            "version_order": (BYTEWISE, NATURAL),
+            "keep_fractions": (False, True),
+        }
+        for name, values in choices.items():
+            if getattr(self, name) not in values:
+                return f"unknown {name} {getattr(self, name)!r}"
         if ROW_ID in map(str.lower, trace_columns(self.fields, self.transformations)[0]):
-            raise ValueError(f"{self.name}: the name {ROW_ID} is reserved for the ids of versions")
+            return f"the name {ROW_ID} is reserved for the ids of versions"
+        return self._guarded_fault() if self.mode == GUARDED else self._classic_fault()
+
+    def _guarded_fault(self) -> str | None:
+        if not (self.fields and self.key):
+            return "guarded mode needs declared fields and a key"
+        if self.on_failed_check == REFUSE:
+            return "guarded mode quarantines lines and refuses no file"
+        for entry in (*self.transformations, *self.checks):
+            if not entry.is_known:
+                return f"the kind {entry.kind!r} is unknown or lacks its options"
+        present, _ = trace_columns(self.fields, self.transformations)
+        for check in self.checks:
+            if check.quarantine and check.kind == CHECK_DUPLICATE:
+                return "only a check of a column can quarantine"
+            if missing := set(check.needs) - set(present):
+                return f"{check.kind} names {missing.pop()}, which the records will not have"
+        return None
+
+    def _classic_fault(self) -> str | None:
+        guarded_only = {
+            "natural version order": self.version_order == NATURAL,
+            "keeping fractions": self.keep_fractions,
+            "encrypting": self.cipher_columns,
+            "a quarantine": any(check.quarantine for check in self.checks),
+        }
+        return next((f"{what} needs guarded mode" for what, on in guarded_only.items() if on), None)
 
     @property
     def is_supported(self) -> bool:
@@ -83,64 +117,38 @@ class Job:
         is_flat = self.fields and all(isinstance(each.dataType, AtomicType) for each in self.schema)
         return self.mode == GUARDED or not is_flat
 
+    @property
+    def cipher_columns(self) -> list[str]:
+        """The encrypted columns. Equal values get different ciphers, so none is ever compared."""
+        present, _ = trace_columns(self.fields, self.transformations)
+        encrypted = (step.adds for step in self.transformations if step.kind == ENCRYPT)
+        return [name for names in encrypted for name in names if name in present]
+
     @property
     def staged_types(self) -> dict[str, str]:
         """The target types of the staged columns, as far as the settings fix them."""
-        types = {each.name: target_type(each.dataType) for each in self.schema}
+        types = {each.name: target_type(each.dataType, self.keep_fractions) for each in self.schema}
         types |= {name: "string" for step in self.transformations for name in step.adds}
+        types |= dict.fromkeys(self.cipher_columns, "binary")
         names, _ = trace_columns(self.fields, self.transformations)
         return {name.lower(): types[name] for name in names} | AUDIT_TYPES
 
-    @classmethod
-    def from_mapping(cls, settings: Mapping[str, Any]) -> Job:
-        """Read settings as a job file spells them. Those meant for a scheduler are ignored."""
-
-        def entries(name: str) -> list[tuple[str | None, Mapping[str, Any]]]:
-            listed = [entry or {} for entry in settings.get(name) or ()]
-            return [(entry.get("type", entry.get("kind")), entry) for entry in listed]
-
-        def step(kind: str | None, entry: Mapping[str, Any]) -> Step:
-            dropped = tuple(entry.get("drop_columns") or ())
-            return Step(kind, entry.get("input_column"), entry.get("output_column"), dropped)
-
-        optional = ("fields", "mode", "max_lengths", "on_failed_check", "job_type")
-        return cls(
-            name=settings["job_name"],
-            source=settings["source"],
-            source_type=settings.get("type"),
-            key_column=settings.get("key_column"),
-            target=settings["target"],
-            transformations=tuple(step(*entry) for entry in entries("transformation")),
-            checks=tuple(Check(kind, e.get("input_column")) for kind, e in entries("data_quality")),
-            **{name: settings[name] for name in optional if name in settings},
+    def spelt_for(self, fields: Iterable[str]) -> Job:
+        """The job with its steps and checks aimed at the columns that these fields are read into.
+
+        Fields that differ only in case become one column under the first spelling. A step that
+        names another spelling must reach that column too, or a drop would let its values through.
+        """
+        first: dict[str, str] = {}
+        names = {name: first.setdefault(name.lower(), name) for name in fields}
+        checks = (
+            replace(check, input_column=names.get(check.input_column, check.input_column))
+            for check in self.checks
         )
+        steps = (step.renamed(names) for step in self.transformations)
+        return replace(self, transformations=tuple(steps), checks=tuple(checks))
 
 
 def schema_of(types: Mapping[str, str]) -> StructType:
     columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
     return StructType.fromDDL(columns) if types else StructType()
-
-
-def jobs_from_table(configs: DataFrame) -> list[Job]:
-    """The jobs of a table with one row each, in name order."""
-    renamed = {"source_prefix": "source", "source_type": "type", "target_name": "target"}
-    rows = collect_small(configs.withColumnsRenamed(renamed))
-    return sorted((Job.from_mapping(row.asDict(True)) for row in rows), key=lambda job: job.name)
-
-
-def jobs_from_files(path: str | Path) -> list[Job]:
-    """The job of a local YAML or JSON file, or those of a folder of such files."""
-    path = Path(path)
-    files = sorted(path.iterdir()) if path.is_dir() else [path]
-    return [Job.from_mapping(_parse(file)) for file in files if not file.name.startswith(".")]
-
-
-def _parse(file: Path) -> Mapping[str, Any]:
-    text = file.read_text(encoding="utf-8")
-    if file.suffix == ".json":
-        return json.loads(text)
-    try:
-        import yaml
-    except ImportError as error:
-        raise ImportError(f"reading {file} needs PyYAML; JSON files work without it") from error
-    return yaml.safe_load(text)

@@ -1,40 +1,55 @@
-"""Merging batches into a stored history. Each merge is one commit, together with its notes."""
+"""Merging batches into a stored table. Each merge is one commit, together with its notes.
+
+A merge shuffles only the keys that it has to look at. They are broadcast to the scan of the table
+if they are few, as those of an increment are; a backlog with many keys is joined instead.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.columns import LOAD_NO, ROW_ID
+from stageloom.columns import LOAD_NO, POSITION, ROW_ID
 from stageloom.operators.history.classic import load_batches
-from stageloom.operators.history.classic_pass import SETTLED
+from stageloom.operators.history.classic_pass import LIVE, SETTLED, STANDING, TIED
 from stageloom.operators.history.guarded import apply_versions, is_current, new_versions
-from stageloom.session import Scratch, materialized
+from stageloom.operators.history.policies import ColumnPolicies, apply_changes, policy_changes
+from stageloom.operators.skew import KeySet, keys_of
+from stageloom.session import Scratch
+from stageloom.sources.register import Register
 from stageloom.sources.small import collect_small, distinct_values
-from stageloom.sources.table import PARTITION, Notes, Table, added_fields
+from stageloom.sources.storage import Storage
+from stageloom.sources.table import PARTITION, PATCH, Notes, Table, added_fields
+
+# The notes that list the files or batches that a target has taken in, and its next free row id.
+_LOADED, _ROW_IDS = "loaded", "row_ids"
 
-# The note that lists the files or batches that a target has taken in.
-LOADED = "loaded"
+# The partitions in which guarded merges keep a history.
+CURRENT, CLOSED = "current", "closed"
 
-# The partitions in which classic merges and guarded merges keep a history.
-_LIVE, _SETTLED = "live", "settled"
-_CURRENT, _CLOSED = "current", "closed"
+# A table is rewritten once its patch exceeds both this size and this share of the whole.
+_SMALL_PATCH_BYTES, _MAX_PATCH_SHARE = 2**18, 0.2
 
+_IS_CONTEXT = "__is_context"
 _EPOCH = datetime.fromtimestamp(0, UTC)
-_TASK_BITS = 20
 
 
-def loaded_names(target: Table) -> list[str]:
-    return target.notes.get(LOADED, [])
+def _loaded_register(target: Table) -> Register:
+    return Register(Storage(target.spark), f"{target.path}/_loaded", target.notes.get(_LOADED))
+
+
+def loaded_names(target: Table) -> dict[str, Any]:
+    """The files or batches that the target has taken in, each with the detail noted for it."""
+    return _loaded_register(target).entries()
 
 
-def marking(target: Table, names: Sequence[str]) -> Notes:
+def marking(target: Table, names: Sequence[str], detail: Any = None) -> dict[str, Any]:
     """The note that adds ``names`` to what the target has loaded."""
-    return {LOADED: list(dict.fromkeys([*loaded_names(target), *names]))}
+    return {_LOADED: _loaded_register(target).updated(dict.fromkeys(names, detail))}
 
 
 def staging_times(batches: DataFrame) -> dict[str, datetime]:
@@ -58,34 +73,58 @@ def merge_classic(
     ``batch`` is the column that holds their names. ``history`` replaces the stored rows as the
     starting point.
 
-    The rules give all but the newest closed version of a key a new closing date in every load.
-    These *settled* versions, the bulk of a long history, are kept in a partition of their own and
-    are only copied with the new date. The shuffle takes the batches and about two versions per key.
+    The rules act on every key in every load, so versions are kept apart by their standing. A load
+    takes the keys of its batches and those that the last load left unsettled, and passes on the
+    rest without a shuffle. Settled versions, the bulk of a long history, only ever get a new
+    closing date. That is stored once, in the commit, and the versions are not rewritten.
     """
     names, times = list(loads), list(loads.values())
     load_no = F.array_position(F.lit(names).cast("array<string>"), F.col(batch)).cast("int")
     waiting = batches.where(F.col(batch).isin(names)).withColumn(LOAD_NO, load_no).drop(ROW_ID)
     added_fields(target.schema, waiting.schema)
-    settled = None
-    if history is None and times and _SETTLED in target.partitions:
+    passed, keep = [], []
+    if history is None and times and {LIVE, TIED, SETTLED} & set(target.partitions):
         sources = names if batch == "created_by" else distinct_values(waiting, "created_by")
-        history, settled = _split_off_settled(target, sources)
+        (history, passed), keep = _split_by_need(target, waiting, key, sources), [SETTLED]
     elif history is None:
         history = target.read()
+
+    hit_again = {}
+    if times:
+        micros = (times[-1].astimezone(UTC) - _EPOCH) // timedelta(microseconds=1)
+        hit_again = {"deactivated_date": f"timestamp_micros({micros})"}
     with Scratch() as scratch:
         merged = load_batches(history, waiting, key, times, scratch)
-        if settled is not None:
-            hit_again = {"deactivated_date": F.lit(times[-1]), SETTLED: F.lit(True)}
-            merged = merged.unionByName(settled.withColumns(hit_again), allowMissingColumns=True)
-        merged = merged.withColumn(PARTITION, F.when(F.col(SETTLED), _SETTLED).otherwise(_LIVE))
-        return target.replace(_with_row_ids(merged.drop(SETTLED), target), F.col(PARTITION), notes)
-
-
-def _split_off_settled(target: Table, sources: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The versions that can affect a load of ``sources``, and the settled ones that cannot."""
-    live, settled = target.read(set(target.partitions) - {_SETTLED}), target.read([_SETTLED])
-    comes_again = F.col("created_by").isin(list(sources))
-    return live.union(settled.where(comes_again)), settled.where(~comes_again)
+        if keep:
+            merged = merged.where(F.col(_IS_CONTEXT).isNull()).drop(_IS_CONTEXT)
+        if ROW_ID in target.types:
+            merged, notes = with_row_ids(target, merged, scratch, notes, F.col(LOAD_NO))
+        for rows in passed:
+            merged = merged.unionByName(rows, allowMissingColumns=True)
+        merged = merged.drop(LOAD_NO).withColumnRenamed(STANDING, PARTITION)
+        target.replace(merged, F.col(PARTITION), notes, keep, {SETTLED: hit_again, TIED: hit_again})
+    target.tidy(SETTLED)
+    return target
+
+
+def _split_by_need(
+    target: Table, waiting: DataFrame, key: str, sources: Sequence[str]
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The versions that a load of ``sources`` has to look at, and those that it only passes on."""
+    unsettled = target.read(set(target.partitions) - {LIVE, TIED, SETTLED})
+    keys = keys_of(key, waiting, unsettled)
+    quiet = target.read([LIVE, TIED])
+    # A settled version matters only if its source comes again, and stays settled even then.
+    context = target.read([SETTLED]).where(F.col("created_by").isin(list(sources)))
+    needed = quiet.unionByName(context.withColumn(_IS_CONTEXT, F.lit(True)), True)
+    if not keys.are_few:
+        return needed.unionByName(unsettled, True), []
+    passed = [
+        keys.outside(target.read([standing])).withColumn(STANDING, F.lit(standing))
+        for standing in (LIVE, TIED)
+        if standing in target.partitions
+    ]
+    return keys.within(needed).unionByName(unsettled, True), passed
 
 
 def merge_guarded(
@@ -97,20 +136,92 @@ def merge_guarded(
     merge writes the current versions and its own changes, however long the history is.
     """
     added_fields(target.schema, batches.schema)
-    with materialized(new_versions(target.read(), batches, key, **options)) as versions:
-        changeable = target.read(set(target.partitions) - {_CLOSED})
-        merged = _with_row_ids(apply_versions(changeable, versions, key), target)
-        partition = F.when(is_current(), _CURRENT).otherwise(_CLOSED)
-        return target.replace(merged, partition, notes, keep=[_CLOSED])
+    keys, history = keys_of(key, batches), target.read()
+    changeable = target.read(set(target.partitions) - {CLOSED})
+    passed = changeable.limit(0)
+    if keys.are_few:
+        passed = keys.outside(changeable)
+        history, changeable = keys.within(history), keys.within(changeable)
+    with Scratch() as scratch:
+        versions = new_versions(history, batches, key, **options)
+        versions, notes = with_row_ids(target, versions, scratch, notes)
+        merged = apply_versions(changeable, versions, key).unionByName(passed, True)
+        target.replace(merged, by_currency(), notes, keep=[CLOSED])
+    target.tidy(CLOSED)
+    return target
+
 
+def merge_with_policies(
+    target: Table, batches: DataFrame, key: str, policies: ColumnPolicies
+) -> Table:
+    """Load batches so that only tracked columns make versions. The target needs row ids.
 
-def _with_row_ids(rows: DataFrame, target: Table) -> DataFrame:
-    """If the target has row ids, give new rows unique ones above all that it holds."""
+    A correction reaches every version of its key, so the whole history is written anew.
+    """
+    added_fields(target.schema, batches.schema)
+    history = target.read().unionByName(batches.limit(0), allowMissingColumns=True)
+    keys = keys_of(key, batches)
+    touched = keys.within(history) if keys.are_few else history
+    passed = keys.outside(history) if keys.are_few else history.limit(0)
+    with Scratch() as scratch:
+        changes = policy_changes(touched, batches, key, policies)
+        changes, notes = with_row_ids(target, changes, scratch)
+        merged = apply_changes(touched, changes, key, policies).unionByName(passed)
+        return target.replace(merged, by_currency(), notes)
+
+
+def replace_keys(table: Table, keys: KeySet, rows: DataFrame, notes: Notes | None = None) -> None:
+    """Replace all rows of some keys by ``rows``, which must have at least one for each key.
+
+    Only the keys replaced lately are written, as a patch, until that has grown large.
+    """
+    if not table.exists:
+        table.replace(rows, notes=notes)
+    elif table.size([PATCH]) <= max(_SMALL_PATCH_BYTES, _MAX_PATCH_SHARE * table.size()):
+        table.patch(rows.unionByName(table.read([PATCH], keys.outside), True), keys.name, notes)
+    else:
+        table.replace(rows.unionByName(table.read(narrow=keys.outside), True), notes=notes)
+
+
+def by_currency() -> Column:
+    return F.when(is_current(), CURRENT).otherwise(CLOSED)
+
+
+def with_row_ids(
+    target: Table,
+    rows: DataFrame,
+    scratch: Scratch,
+    notes: Notes | None = None,
+    load_no: Column | None = None,
+) -> tuple[DataFrame, Mapping[str, Any]]:
+    """Store ``rows`` and, if the target has row ids, give one to each that lacks it.
+
+    New ids lie above all that the target holds. They ascend by ``load_no``, and then in the order
+    in which a task made its rows. Returns the notes too, which the next commit must carry.
+    """
     if ROW_ID not in target.types:
-        return rows
-    greatest = target.read().agg(F.max(ROW_ID)).collect()[0][0] or 0
-    # Spark counts rows in the low 33 bits and tasks above them, which would use up the range of a
-    # bigint within years on a large cluster. With the tasks in the low bits it lasts.
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    fresh = F.shiftleft(row_in_task, _TASK_BITS) + F.spark_partition_id() + (greatest + 1)
-    return rows.withColumn(ROW_ID, F.coalesce(ROW_ID, fresh))
+        return scratch.materialize(rows), notes or {}
+    if ROW_ID not in rows.columns:
+        rows = rows.withColumn(ROW_ID, F.lit(None).cast("bigint"))
+    place = F.when(F.col(ROW_ID).isNull(), F.monotonically_increasing_id())
+    placed = scratch.materialize(rows.withColumn(POSITION, place))
+
+    # Spark counts a task's rows in the low 33 bits of a position, and the tasks above them.
+    position = F.col(POSITION)
+    load_no = F.lit(0) if load_no is None else load_no
+    digits = [load_no.cast("bigint"), F.shiftright(position, 33), position % 2**33]
+    greatest = placed.agg(*map(F.max, digits)).collect()[0]
+    fresh, n_ids = F.lit(0), 1
+    for digit, most in zip(digits, greatest):
+        fresh, n_ids = fresh * ((most or 0) + 1) + digit, n_ids * ((most or 0) + 1)
+
+    noted = target.notes.get(_ROW_IDS, {})
+    if noted.get("version") == target.rows_version:
+        first = noted["next"]
+    else:
+        # Another writer may have brought ids of its own. Those of erased rows are not used again.
+        stored = target.read().agg(F.max(ROW_ID)).collect()[0][0] if target.folders() else None
+        first = max((stored or 0) + 1, noted.get("next", 1))
+    numbered = placed.withColumn(ROW_ID, F.coalesce(ROW_ID, fresh + first)).drop(POSITION)
+    next_free = {"version": target.version + 1, "next": first + n_ids}
+    return numbered, {**(notes or {}), _ROW_IDS: next_free}

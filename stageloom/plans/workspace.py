@@ -9,14 +9,16 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from stageloom.columns import quoted
 from stageloom.plans.job import Job
 from stageloom.session import configure
 from stageloom.sources.catalog import register_view
 from stageloom.sources.landing import LandingArea
+from stageloom.sources.register import SourceMarks
 from stageloom.sources.small import Report
 from stageloom.sources.staged import StagingFolder
 from stageloom.sources.storage import Storage
-from stageloom.sources.table import CommitLog, Table
+from stageloom.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +76,13 @@ class Workspace:
         return StagingFolder(self.spark, f"{self.staging_root}/{target}")
 
     def target(self, name: str) -> Table:
-        return self.table(f"targets/{name}")
+        """A target. Once it has a view in the catalog, each commit brings that up to date."""
+
+        def refresh() -> None:
+            if self.spark.catalog.tableExists(f"{quoted(self.namespace)}.{quoted(name)}"):
+                self.register(name)
+
+        return Table(self.spark, f"{self.root}/targets/{name}", on_commit=refresh)
 
     def quarantine(self, name: str) -> Table:
         return self.table(f"quarantine/{name}")
@@ -82,8 +90,8 @@ class Workspace:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
-    def marks(self, job: Job) -> CommitLog:
-        return CommitLog(self.spark, f"{self.root}/marks/{job.name}")
+    def marks(self, target: str) -> SourceMarks:
+        return SourceMarks(self.spark, f"{self.root}/marks/{target}")
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"

@@ -13,6 +13,7 @@ from stageloom.operators.history import timeline
 from stageloom.operators.history.joins import as_of_join, overlap_join
 from stageloom.operators.history.snapshots import monthly_snapshots
 from stageloom.operators.latest import latest_per
+from stageloom.plans.mart import Star, publish_star
 from stageloom.queries.shop import CUSTOMER_COLUMNS, KEY, Shop
 
 ORDER_COLUMNS = ("order_id", KEY, "ordered_at", "net_paid")
@@ -124,3 +125,18 @@ def customer_address_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         "valid_from",
         "valid_to",
     )
+
+
+def build_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish customers and orders as a star schema; each member with its orders and revenue."""
+    shop = Shop(spark, data_dir)
+    customers, orders = shop.workspace.table("mart/customer"), shop.workspace.table("mart/order")
+    star = Star(KEY, "customer_key", "order_id", "ordered_at", ["net_paid"])
+    publish_star(star, shop.read("customer_history"), shop.read("web_orders"), customers, orders)
+
+    totals = F.count("*").alias("n_orders"), F.sum("net_paid").alias("revenue")
+    sales = orders.read().groupBy(star.surrogate).agg(*totals)
+    period = ("version_no", star.surrogate, "valid_from", "valid_to")
+    sold = (F.coalesce(name, F.lit(0)).alias(name) for name in ("n_orders", "revenue"))
+    members = customers.read().join(sales, star.surrogate, "left")
+    return members.select(KEY, *period, "c_mktsegment", "c_email_domain", *sold)

@@ -9,8 +9,9 @@ from stageloom.columns import FILE, LINE, PROBLEM, ROW_ID
 from stageloom.functions.compare import any_of
 from stageloom.operators import csv_types, deliveries
 from stageloom.plans.dry_run import check_pending_files, validate_jobs
-from stageloom.plans.job import RAW_TO_STAGING, jobs_from_table, schema_of
+from stageloom.plans.job import RAW_TO_STAGING, schema_of
 from stageloom.plans.load import append_by_name
+from stageloom.plans.settings import jobs_from_table
 from stageloom.queries.shop import CUSTOMER_JOB, WIDENED_TYPES, Shop
 from stageloom.sources.json_lines import infer_fields, parse_records
 from stageloom.sources.quarantine import Destination, append_apart

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from stageloom.functions.text import natural_order
 from stageloom.operators.history import comparison, rebuild, snapshots
 from stageloom.operators.history.classic import close_superseded
 from stageloom.operators.history.maintenance import reconcile
+from stageloom.operators.history.policies import ColumnPolicies
 from stageloom.operators.history.timeline import current_versions
-from stageloom.plans.merge import merge_classic, merge_guarded, staging_times
+from stageloom.plans.merge import merge_classic, merge_guarded, merge_with_policies, staging_times
 from stageloom.plans.recovery import Ledger, resume_load
 from stageloom.queries.shop import (
     CUSTOMER_COLUMNS,
@@ -24,6 +27,13 @@ from stageloom.queries.shop import (
 )
 from stageloom.sources.small import distinct_values
 
+CUSTOMER_POLICIES = {
+    "c_acctbal": "volatile",
+    "c_comment": "volatile",
+    "c_birth_year": "corrected",
+    "c_birth_country": "corrected",
+}
+
 
 def scd2_load_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the daily increment: the newest batch, loaded by the classic rules."""
@@ -54,7 +64,7 @@ def close_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     closed = close_superseded(shop.read("customer_history"), KEY, RUN_TIME)
     columns = (ROW_ID, KEY, "created_by", "is_current", "deactivated_date", "was_hit")
-    return shop.write("closed", closed).select(*columns)
+    return shop.rewrite_target(closed, "was_hit").select(*columns)
 
 
 def scd2_merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +82,18 @@ def scd2_merge_natural_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read().select(*HISTORY_COLUMNS)
 
 
+def merge_with_column_policies(
+    spark: SparkSession, data_dir: str, policies: Mapping[str, str] = CUSTOMER_POLICIES
+) -> DataFrame:
+    """The history after all waiting batches if only changes of tracked columns make a version.
+
+    Volatile columns are updated in the latest version, and corrected ones in all versions.
+    """
+    shop = Shop(spark, data_dir)
+    batches, chosen = shop.read("customer_batches"), ColumnPolicies.from_mapping(policies)
+    return merge_with_policies(shop.target(), batches, KEY, chosen).read().select(*HISTORY_COLUMNS)
+
+
 def compare_load_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose current version depends on the rules by which the batches are loaded.
 

@@ -24,7 +24,7 @@ from stageloom.plans.job import GUARDED, Job, schema_of
 from stageloom.plans.workspace import Workspace
 from stageloom.session import configure, new_folder
 from stageloom.sources.replay import LandingReplay, restore_staged_files
-from stageloom.sources.table import Table
+from stageloom.sources.table import REMARK, Table
 
 KEY = "c_customer_id"
 GUEST_ID = "C000000000000"
@@ -208,6 +208,15 @@ class Shop:
         """Publish rows as a table, kept apart by a column if one is named, and read them back."""
         return self.workspace.table(name).replace(rows, F.col(by) if by else None).read()
 
+    def rewrite_target(self, rows: DataFrame, remark: str) -> DataFrame:
+        """Publish rows as the customer history and read them back with their column ``remark``.
+
+        That column is a report. It does not become part of the history, where it would count as
+        an attribute.
+        """
+        target = self.target().replace(rows.withColumnRenamed(remark, REMARK))
+        return target.read_remarks(remark, rows.schema[remark].dataType)
+
     def staged_exports(self) -> DataFrame:
         """The exports without personal data, in the target's types, with ``created_by``."""
         exports = self.read("customer_exports").withColumnRenamed("file_stem", FILE)
@@ -231,12 +240,13 @@ class Shop:
         replay = self.hold_landing(job)
         replay.deliver(replay.paths)
 
-    def restore_staging(self, target: str | None = None) -> None:
+    def restore_staging(self, target: str | None = None, keep_order: bool = False) -> None:
         """Rebuild the staged files of one target, or of all, in the workspace."""
         listing = self.read("staged_files")
         if target:
             listing = listing.where(F.col("target_name") == target)
-        restore_staged_files(listing, self.read("staged_lines"), self.workspace.staging_root)
+        records = self.read("staged_lines")
+        restore_staged_files(listing, records, self.workspace.staging_root, keep_order)
 
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"

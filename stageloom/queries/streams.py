@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stageloom.columns import FILE
 from stageloom.functions.text import email_domain, is_missing, is_too_long
+from stageloom.plans.schema import prepare_target
 from stageloom.queries.shop import (
     CUSTOMER_COLUMNS,
     CUSTOMER_JOB,
@@ -37,10 +38,10 @@ def stream_landing_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, job = Shop(spark, data_dir), GUARDED_CUSTOMER_JOB
     workspace, replay = shop.workspace, shop.hold_landing(job)
     shop.target(job.target)
-    sink = history.guarded_job_sink(job, workspace, clock=lambda: RUN_TIME)
+    prepare_target(job, workspace)
     for paths in _in_increments(replay.paths):
         replay.deliver(paths)
-        catch_up(workspace.landing(job).stream(), sink, workspace.checkpoint(job.name))
+        history.follow_landing(job, workspace, clock=lambda: RUN_TIME)
     return workspace.target(job.target).read().select(*WIDENED_TYPES)
 
 

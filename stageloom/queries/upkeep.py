@@ -57,8 +57,8 @@ def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with successive versions that change nothing merged into one."""
-    history = Shop(spark, data_dir).target()
-    return history.replace(maintenance.compact(history.read(), KEY)).read()
+    shop = Shop(spark, data_dir)
+    return shop.rewrite_target(maintenance.compact(shop.read("customer_history"), KEY), "n_merged")
 
 
 def rollback_loads(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Collection
 
 from stageloom.columns import quoted, sql_text
 from stageloom.sources.storage import literal_path
-from stageloom.sources.table import Table
+from stageloom.sources.table import PATCH, Table
 
 
 def register_view(table: Table, namespace: str, name: str, location: str) -> None:
@@ -14,19 +16,39 @@ def register_view(table: Table, namespace: str, name: str, location: str) -> Non
 
     Replacing a view is atomic, so SQL users too see a load whole or not at all.
     """
+    query = _select(table, set(table.partitions) - {PATCH})
+    if table.patch_key:
+        key, patch = quoted(table.patch_key), _select(table, [PATCH])
+        query = f"""
+            SELECT * FROM ({query}) stored LEFT ANTI JOIN ({patch}) patch
+            ON stored.{key} = patch.{key} UNION ALL {patch}"""
     spark = table.spark
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION {sql_text(location)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace)}.{quoted(name)} AS {query}")
+
+
+def _select(table: Table, partitions: Collection[str]) -> str:
+    """The rows of some partitions. Folders that are read alike share one scan."""
+    nulls = {name: f"CAST(NULL AS {kind})" for name, kind in table.types.items()}
 
-    def select(stored: Collection[str]) -> str:
-        columns = (
-            quoted(column) if column in stored else f"CAST(NULL AS {kind}) AS {quoted(column)}"
-            for column, kind in table.types.items()
-        )
-        return f"SELECT {', '.join(columns)}"
+    def columns(values: dict[str, str]) -> str:
+        return ", ".join(f"{values.get(name, quoted(name))} AS {quoted(name)}" for name in nulls)
 
+    scans: dict[tuple[str, str], list[str]] = defaultdict(list)
+    for partition in sorted(partitions):
+        for folder in table.folders([partition]):
+            values = {name: nulls[name] for name in table.lacking_in(folder)}
+            selected = columns({**values, **table.constants.get(partition, {})})
+            if own := re.fullmatch(rf"{re.escape(table.path)}/([\w=/-]+)", folder):
+                scans[selected, table.path].append(own[1])
+            else:
+                scans[selected, folder] = []
     selects = [
-        f"{select(spark.read.parquet(path).columns)} FROM parquet.{quoted(path)}"
-        for path in map(literal_path, table.folders())
+        f"SELECT {selected} FROM parquet.{quoted(_glob(parent, names))}"
+        for (selected, parent), names in scans.items()
     ]
-    query = " UNION ALL ".join(selects) or f"{select(())} WHERE false"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION {sql_text(location)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace)}.{quoted(name)} AS {query}")
+    return " UNION ALL ".join(selects) or f"SELECT {columns(nulls)} WHERE false"
+
+
+def _glob(parent: str, names: list[str]) -> str:
+    return literal_path(parent) + ("/{" + ",".join(names) + "}" if names else "")

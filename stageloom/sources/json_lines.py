@@ -22,12 +22,15 @@ _VALUE_KINDS = ("null", "text", "integer", "fraction", "boolean", "nested")
 _MEMBERS = "__members"
 
 
-def parse_records(lines: DataFrame, fields: StructType | Iterable[str]) -> DataFrame:
+def parse_records(
+    lines: DataFrame, fields: StructType | Iterable[str], *, lenient: bool = False
+) -> DataFrame:
     """Add a column per field to the non-blank lines, and ``PROBLEM`` for those that are bad.
 
     A line is 'malformed' unless it is exactly one JSON object, and 'mistyped' if a declared field
     holds a value of another type; all fields of a bad line are null. Fields given only by name,
-    and nested ones, become ``UNTYPED``. Other fields are ignored.
+    and nested ones, become ``UNTYPED``. Other fields are ignored. If ``lenient``, a value of
+    another type is null and its line is good.
     """
     declared: Mapping[str, DataType | None] = (
         {field.name: field.dataType for field in fields}
@@ -42,7 +45,10 @@ def parse_records(lines: DataFrame, fields: StructType | Iterable[str]) -> DataF
         for name, data_type in declared.items()
         if name not in loose
     }
-    typed = [json.has_type(tokens[name], t) for name, t in declared.items() if t is not None]
+    fits = {name: json.has_type(tokens[name], t) for name, t in declared.items() if t is not None}
+    typed = [] if lenient else list(fits.values())
+    if lenient:
+        values |= {name: f"IF({fits[name]}, {values[name]}, NULL)" for name in fits}
     problem = f"""
         CASE WHEN {_MEMBERS} IS NULL THEN '{MALFORMED}'
              WHEN NOT ({" AND ".join(typed) or "true"}) THEN '{MISTYPED}' END"""
@@ -83,19 +89,32 @@ def collect_field_names(lines: DataFrame) -> dict[str, list[str]]:
     return dict(sorted(map(tuple, collect_small(field_names(lines)))))
 
 
+def text_values(lines: DataFrame) -> DataFrame:
+    """One row per record and field that holds text: ``FILE``, ``field_name`` and ``text``."""
+    members = F.arrays_zip("names", F.map_values(_MEMBERS).alias("tokens"))
+    return (
+        _objects(lines)
+        .withColumn("names", F.map_keys(_MEMBERS))
+        .select(FILE, F.inline(F.filter(members, _is_last_of_its_name)).alias("name", "token"))
+        .where(f"{json.kind_of('token')} = 'text'")
+        .selectExpr(FILE, f"{json.text_of('name')} AS field_name", f"{json.text_of('token')} text")
+    )
+
+
+def _is_last_of_its_name(member: Column, index: Column) -> Column:
+    return ~F.array_contains(F.slice("names", index + 2, F.size("names")), member.names)
+
+
 def infer_fields(lines: DataFrame) -> DataFrame:
     """Per ``FILE`` and ``field_name``: how many records hold each kind of value, and a type.
 
     Records with the same names and kinds are counted together before they are taken apart.
     """
-    names, n = F.col("names"), F.col("n")
+    n = F.col("n")
     kinds = F.expr(f"transform(map_values({_MEMBERS}), token -> {json.kind_of('token')})")
 
-    def is_last_of_its_name(member: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), member.names)
-
     # A nameless member, which every record gets, yields the number of records.
-    members = F.filter(F.arrays_zip("names", "kinds"), is_last_of_its_name)
+    members = F.filter(F.arrays_zip("names", "kinds"), _is_last_of_its_name)
     members = F.inline(F.array_append(members, F.lit(None))).alias("name", "kind")
     n_records = F.max("n_present").over(Window.partitionBy(FILE))
 

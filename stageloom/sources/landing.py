@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from stageloom.columns import FILE, LINE, POSITION
 from stageloom.functions.text import file_name, folder_of
 from stageloom.operators.skew import Ordering
-from stageloom.sources.storage import PART_PREFIX, Storage, literal_path
+from stageloom.sources.storage import PART_PREFIX, Storage, is_unreadable, literal_path
 
 # Files whose path holds this were consumed by a loader that marks them by renaming.
 CONSUMED_MARK = "processed_by_staging"
 
+UNREADABLE = "Spark reads no plain file of such a name; rename it"
+
 _SPLIT = "__split"
 
 
@@ -62,14 +64,30 @@ class LandingArea:
 
     def pending(self, consumed: Collection[str] = ()) -> list[str]:
         """The paths of the files that wait, in bytewise order. No file is opened."""
-        skip = {posixpath.basename(path) for path in consumed}
+        paths = (path.rpartition("/") for path in consumed)
+        skip = {name for folder, slash, name in paths if folder + slash == self._source_folder}
         names = list_deliveries(self._storage, self._folder, skip)
         paths = (self._source_folder + name for name in names)
         return [p for p in paths if p.startswith(self._prefix) and CONSUMED_MARK not in p]
 
+    def pending_unseen(self, consumed: Collection[str] = ()) -> list[str]:
+        """The pending files that ``stream`` cannot see, because their names start with ``_``."""
+        return [path for path in self.pending(consumed) if is_unreadable(posixpath.basename(path))]
+
+    def is_readable(self, path: str) -> bool:
+        """A folder of parts can be read under any name, a plain file cannot."""
+        name = posixpath.basename(path)
+        return not is_unreadable(name) or self._storage.is_folder(self._location(path))
+
+    def signature(self, path: str) -> str:
+        return self._storage.signature(self._location(path))
+
+    def _location(self, path: str) -> str:
+        return f"{self._folder}/{posixpath.basename(path)}"
+
     def read(self, paths: Sequence[str]) -> DataFrame:
         """The lines of the files in one splittable scan: ``FILE``, ``POSITION`` and ``LINE``."""
-        locations = [literal_path(f"{self._folder}/{posixpath.basename(path)}") for path in paths]
+        locations = [literal_path(self._location(path)) for path in paths]
         return with_position(self._lines(self._spark.read.text(locations, lineSep="\n")))
 
     def stream(self) -> DataFrame:
@@ -83,15 +101,16 @@ class LandingArea:
         return lines.where(is_pending(F.col(FILE), F.lit(self._prefix)))
 
     def _lines(self, scan: DataFrame) -> DataFrame:
-        part = F.col("_metadata.file_name")
-        part_no = F.regexp_extract(part, f"^{PART_PREFIX}([0-9]+)", 1).try_cast("bigint")
-        split = F.struct(
-            part_no.alias("part_no"),
-            part.alias("part"),
-            F.col("_metadata.file_block_start").alias("start"),
-        )
         path = F.concat(F.lit(self._source_folder), self._storage.scanned_entry(self._folder))
-        return scan.select(path.alias(FILE), split.alias(_SPLIT), F.col("value").alias(LINE))
+        return scan.select(path.alias(FILE), scanned_split(), F.col("value").alias(LINE))
+
+
+def scanned_split() -> Column:
+    """For a file scan: where the stretch that a row came from lies within its delivery."""
+    part = F.col("_metadata.file_name")
+    part_no = F.regexp_extract(part, f"^{PART_PREFIX}([0-9]+)", 1).try_cast("bigint")
+    start = F.col("_metadata.file_block_start").alias("start")
+    return F.struct(part_no.alias("part_no"), part.alias("part"), start).alias(_SPLIT)
 
 
 def with_position(lines: DataFrame) -> DataFrame:

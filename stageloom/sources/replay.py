@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.functions.csv import is_well_quoted, quote_field
+from stageloom.functions.csv import ends_with_its_line, is_well_quoted, quote_field
 from stageloom.session import new_folder
 from stageloom.sources.small import broadcast_if_small
 from stageloom.sources.storage import Storage, literal_path
@@ -46,12 +46,14 @@ class LandingReplay:
                 self._storage.create(f"{self._root}/{path}")
 
 
-def restore_staged_files(listing: DataFrame, records: DataFrame, folder: str) -> None:
+def restore_staged_files(
+    listing: DataFrame, records: DataFrame, folder: str, keep_order: bool = False
+) -> None:
     """Write each listed file to ``folder/target_name/file_name``, as parts with the header.
 
-    A record with broken quoting would swallow its neighbours once it stands in a file, and an
-    empty one would vanish. Such a record is written as a single quoted field: still ragged, but
-    at its own cost only.
+    The table knows where each record ends. A file cannot show that for an empty record, or one
+    with an open quote or a bare line feed, so such a record is written as a single quoted field.
+    It stays ragged. All other records are written as they are, however they are quoted.
     """
     spark, text = records.sparkSession, F.col("record_text")
     n_parts = max(records.rdd.getNumPartitions(), 1)
@@ -59,19 +61,26 @@ def restore_staged_files(listing: DataFrame, records: DataFrame, folder: str) ->
     headers = listing.select(
         path,
         F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias("part"),
-        F.lit(False).alias("is_record"),
+        F.lit(None).cast("bigint").alias("place"),
         F.col("header_text").alias("text"),
     )
-    can_stand = (text != "") & is_well_quoted(text)
+    can_stand = (text != "") & (is_well_quoted(text) | ends_with_its_line(text))
+    part = F.pmod(F.hash("line_id"), n_parts)
+    if keep_order:
+        place = F.col("line_id").cast("double")
+        spans = records.groupBy("file_name").agg(F.min(place).alias("lo"), F.max(place).alias("hi"))
+        listing = listing.join(spans, "file_name")
+        share = (place - F.col("lo")) / (F.col("hi") - F.col("lo") + 1)
+        part = F.least((share * n_parts).cast("int"), F.lit(n_parts - 1))
     bodies = records.join(broadcast_if_small(listing), "file_name").select(
         path,
-        F.pmod(F.hash("line_id"), n_parts).alias("part"),
-        F.lit(True).alias("is_record"),
+        part.alias("part"),
+        (F.col("line_id") if keep_order else F.lit(0)).alias("place"),
         F.when(can_stand, text).otherwise(quote_field(text)).alias("text"),
     )
     held = new_folder(spark, "held")
     parts = headers.union(bodies).repartitionById(n_parts, "part")
-    parts = parts.sortWithinPartitions(_GROUP, "is_record").select(_GROUP, "text")
+    parts = parts.sortWithinPartitions(_GROUP, "place").select(_GROUP, "text")
     parts.write.partitionBy(_GROUP).text(held)
     storage = Storage(spark)
     for name, written in storage.partition_folders(held).items():

@@ -2,6 +2,7 @@
 
 The format is the one that a database bulk load reads without loss. A staged file is written as a
 folder of parts that each start with the header; plain files from other writers are read as well.
+Spark's CSV parser forgives broken quoting, so their records are checked as they stand in the file.
 """
 
 from __future__ import annotations
@@ -17,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stageloom.columns import FILE, LINE, PROBLEM, column, data_columns, quoted_all
-from stageloom.functions.csv import to_field
-from stageloom.sources.landing import list_deliveries
-from stageloom.sources.storage import Storage, literal_path
+from stageloom.columns import FILE, LINE, POSITION, PROBLEM, column, data_columns, quoted_all
+from stageloom.functions.csv import quote_field, split_record, to_field
+from stageloom.sources.landing import list_deliveries, scanned_split, with_position
+from stageloom.sources.storage import Storage, is_unreadable, literal_path
 
 RAGGED = "ragged"
 
+# An empty file of this name marks a folder that the library has written, and so quoted well.
+_OWN_MARK = "_WELL_QUOTED"
+
 # Up to this many files are written without a shuffle, with one part of each from every task.
 _MAX_FILES_PER_TASK = 16
 
@@ -52,6 +56,7 @@ _READ_OPTIONS = {
 class StagedFile:
     name: str
     columns: tuple[str, ...]
+    is_own: bool = False
 
 
 def staged_name(target: str, source_stem: str) -> str:
@@ -71,11 +76,21 @@ class StagingFolder:
         names = list_deliveries(self._storage, self.path, skip)
         headers = ((name, self._header(name)) for name in names)
         return [
-            StagedFile(name, tuple(next(csv.reader([header.lower()]))))
+            StagedFile(name, tuple(next(csv.reader([header.lower()]))), self._is_own(name))
             for name, header in headers
             if header
         ]
 
+    def names(self) -> list[str]:
+        return [entry.name for entry in self._storage.entries(self.path)]
+
+    def is_readable(self, name: str) -> bool:
+        return not is_unreadable(name) or self._storage.is_folder(f"{self.path}/{name}")
+
+    def _is_own(self, name: str) -> bool:
+        path = f"{self.path}/{name}"
+        return self._storage.is_folder(path) and self._storage.exists(f"{path}/{_OWN_MARK}")
+
     def _header(self, name: str) -> str | None:
         path = f"{self.path}/{name}"
         return self._storage.first_line(self._storage.first_part(path) or path)
@@ -105,23 +120,33 @@ class StagingFolder:
     def _publish(self, folder: str, name: str) -> None:
         if "/" in name:
             raise ValueError(f"{name!r} is no file name")
+        self._storage.create(f"{folder}/{_OWN_MARK}")
         path = f"{self.path}/{name}"
         if self._storage.exists(path):
             self._storage.move(path, f"{self.path}/.replaced/{uuid.uuid4().hex}/{name}")
         self._storage.move(folder, path)
 
-    def read(self, files: Sequence[StagedFile]) -> DataFrame:
+    def read(self, files: Sequence[StagedFile], *, positions: bool = False) -> DataFrame:
         """The records of the files as text columns, matched by name, with their ``FILE``.
 
-        An empty or absent field is null. A record with the wrong number of fields has the
-        ``PROBLEM`` 'ragged', and its text in ``LINE``.
+        An empty or absent field is null. A record with broken quoting or the wrong number of
+        fields has the ``PROBLEM`` 'ragged', and its text in ``LINE``. After a quote that is never
+        closed no one can tell where records end, so that whole stretch is one ragged record.
+        With ``positions``, a ``POSITION`` orders the records of a file.
         """
-        by_header = groupby(sorted(files, key=lambda f: f.columns), key=lambda f: f.columns)
-        scans = [self._scan(list(alike), header) for header, alike in by_header]
+
+        def kind(file: StagedFile) -> tuple[tuple[str, ...], bool]:
+            return file.columns, file.is_own and not positions
+
+        scans = [
+            (self._scan if is_trusted else self._scan_strictly)(list(alike), header)
+            for (header, is_trusted), alike in groupby(sorted(files, key=kind), key=kind)
+        ]
         records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
         names = dict.fromkeys(name for file in files for name in file.columns)
         return records.selectExpr(
             FILE,
+            *([POSITION] if positions else []),
             LINE,
             f"IF({LINE} IS NULL, NULL, '{RAGGED}') AS {PROBLEM}",
             *(f"nullif({name}, '') AS {name}" for name in quoted_all(names)),
@@ -129,11 +154,30 @@ class StagingFolder:
 
     def read_verbatim(self, files: Sequence[StagedFile]) -> DataFrame:
         """The records as they stand in the files, undecoded, in ``LINE``."""
-        # No record fits a schema with a surplus column, so the reader keeps the text of all.
+        return self._scan_verbatim(files).select(FILE, LINE)
+
+    def _scan_verbatim(self, files: Sequence[StagedFile]) -> DataFrame:
+        # No regular record fits a schema with a surplus column, so the reader keeps their text.
         width = max((len(file.columns) for file in files), default=0)
-        scan = self._scan(files, [f"_{i}" for i in range(width + 1)])
-        # Spark refuses to read that text alone, without any decoded column.
-        return scan.select(FILE, F.coalesce(LINE, "_0").alias(LINE))
+        names = [f"_{i}" for i in range(width + 1)]
+        # A record with just one field too many does fit, and is put together again.
+        fields = (quote_field(F.coalesce(name, F.lit(""))) for name in names)
+        line = F.coalesce(LINE, F.concat_ws(",", *fields)).alias(LINE)
+        return self._scan(files, names).select(FILE, scanned_split(), line)
+
+    def _scan_strictly(self, files: Sequence[StagedFile], names: Sequence[str]) -> DataFrame:
+        # A generator keeps later filters from splitting each record again.
+        split = with_position(self._scan_verbatim(files)).withColumn(
+            "__fields", F.explode(F.array(split_record(F.col(LINE))))
+        )
+        is_regular = f"size(__fields) <=> {len(names)}"
+        numbered = enumerate(quoted_all(names))
+        return split.selectExpr(
+            FILE,
+            POSITION,
+            f"IF({is_regular}, NULL, {LINE}) AS {LINE}",
+            *(f"IF({is_regular}, __fields[{i}], NULL) AS {name}" for i, name in numbered),
+        )
 
     def _scan(self, files: Sequence[StagedFile], names: Sequence[str]) -> DataFrame:
         schema = StructType([StructField(name, StringType()) for name in (*names, LINE)])

@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 
 PART_PREFIX = "part-"
 
+# The folders that this run has named for its own data. Nothing outside them is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Entry(NamedTuple):
     name: str
     is_folder: bool
 
 
+def is_unreadable(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name without a word."""
+    is_bookkeeping = name.startswith("_") and "=" not in name
+    return is_bookkeeping or name.startswith(".") or name.endswith("._COPYING_")
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which take it for a glob pattern."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
@@ -46,10 +55,19 @@ class Storage:
         files, location = self._locate(path)
         return files.exists(location)
 
-    def count(self, folder: str, pattern: str) -> int:
-        """The number of entries of ``folder`` whose name matches a glob pattern."""
-        files, location = self._locate(f"{literal_path(folder)}/{pattern}")
-        return len(files.globStatus(location) or ())
+    def is_folder(self, path: str) -> bool:
+        files, location = self._locate(path)
+        return files.getFileStatus(location).isDirectory()
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        files, location = self._locate(path)
+        return files.getContentSummary(location).getLength()
+
+    def signature(self, path: str) -> str:
+        """Size and modification time, which change when a file is delivered anew."""
+        files, location = self._locate(path)
+        return f"{self.size(path)}@{files.getFileStatus(location).getModificationTime()}"
 
     def first_part(self, folder: str) -> str | None:
         """The path of some ``part-`` file in ``folder``, if it is a folder that has one."""
@@ -114,9 +132,22 @@ class Storage:
         if not files.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {destination}")
 
+    def own_folder(self, parent: str) -> str:
+        """A path in ``parent`` that nothing has used yet, and that ``remove_own`` accepts."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        _OWN_FOLDERS.add(folder)
+        return folder
+
+    def remove_own(self, folder: str) -> bool:
+        """Remove a folder that this run made, or a partition of one. Any other is left: False."""
+        if folder not in _OWN_FOLDERS and folder.rpartition("/")[0] not in _OWN_FOLDERS:
+            return False
+        files, location = self._locate(folder)
+        return files.delete(location, True)
+
     @contextmanager
     def draft_folder(self, parent: str) -> Iterator[str]:
-        """A new hidden folder in ``parent`` for the length of a block. No other is ever removed."""
+        """A new hidden folder in ``parent`` for the length of a block."""
         folder = f"{parent}/.draft-{uuid.uuid4().hex}"
         files, location = self._locate(folder)
         try:

@@ -11,28 +11,44 @@ from stageloom.columns import FILE, ROW_ID
 from stageloom.operators.history.rebuild import backfill
 from stageloom.operators.history.timeline import keyed
 from stageloom.operators.latest import latest_per, latest_with_totals
-from stageloom.plans.guarded import merge_lines
+from stageloom.operators.skew import keys_of
+from stageloom.plans.guarded import load_files, merge_lines
 from stageloom.plans.job import Job
-from stageloom.plans.merge import loaded_names, merge_classic, staging_times
+from stageloom.plans.merge import loaded_names, merge_classic, replace_keys, staging_times
 from stageloom.plans.runner import now
 from stageloom.plans.schema import prepare_target
 from stageloom.plans.workspace import Workspace
 from stageloom.sources.landing import with_position
 from stageloom.sources.table import Table
-from stageloom.streaming.increments import Increment, Sink
+from stageloom.streaming.increments import Increment, Sink, catch_up
+
+
+def follow_landing(job: Job, workspace: Workspace, clock: Callable[[], datetime] = now) -> None:
+    """Run a guarded job as a stream over all that has landed since its last run, and return."""
+    landing = workspace.landing(job)
+    sink = guarded_job_sink(job, workspace, clock)
+    catch_up(landing.stream(), sink, workspace.checkpoint(job.name))
+    # Files that the stream cannot see start no increment of their own.
+    unseen = landing.pending_unseen(loaded_names(workspace.target(job.target)))
+    load_files(job, workspace, unseen, clock())
 
 
 def guarded_job_sink(job: Job, workspace: Workspace, clock: Callable[[], datetime] = now) -> Sink:
     """Run a guarded job on the stream of its landing area. Files must land whole.
 
     It shares its marks with the batch form of the job, so either can take over from the other.
-    Call ``workspace.register`` to bring the target's view in the catalog up to date.
+    Spark's file stream passes over names that start with ``_``. Such files are taken along with
+    the next increment, and those that cannot be read at all are reported by ``follow_landing``.
     """
     prepare_target(job, workspace)
+    workspace.register(job.target)
+    landing = workspace.landing(job)
 
     def merge(increment: Increment) -> None:
-        consumed = loaded_names(workspace.target(job.target))
-        lines = with_position(increment.rows).where(~F.col(FILE).isin(consumed))
+        lines = with_position(increment.rows)
+        unseen = landing.pending_unseen(loaded_names(workspace.target(job.target)))
+        if paths := list(filter(landing.is_readable, unseen)):
+            lines = lines.where(~F.col(FILE).isin(paths)).union(landing.read(paths))
         merge_lines(job, workspace, lines, clock())
 
     return merge
@@ -53,20 +69,18 @@ def out_of_order_sink(history: Table, records: Table, key: str) -> Sink:
 
     A late row can split a version or void one, which the history alone could not tell. So the
     last row per key and source is kept in ``records``, and the keys that an increment touches are
-    rebuilt from there. The versions of other keys are carried over as they are.
+    rebuilt from there. The versions of other keys are neither shuffled nor written.
     """
 
     def merge(increment: Increment) -> None:
         if not increment.is_in(records):
             last = latest_per(keyed(increment.rows, key), [key, "created_by"], [ROW_ID])
             records.append(last, notes=increment.notes)
-        if increment.is_in(history):
-            return
-        touched = keyed(increment.rows, key).select(key).distinct()
-        versions = backfill(records.read().join(touched, key, "left_semi"), key)
-        if history.exists:
-            versions = versions.unionByName(history.read().join(touched, key, "left_anti"))
-        history.replace(versions, notes=increment.notes)
+            records.tidy()
+        if not increment.is_in(history):
+            touched = keys_of(key, increment.rows)
+            versions = backfill(touched.within(records.read()), key)
+            replace_keys(history, touched, versions, increment.notes)
 
     return merge
 
@@ -75,6 +89,7 @@ def current_rows_sink(current: Table, key: str, arrival: str) -> Sink:
     """Keep each key's newest staged row, with ``n_records`` and when it was first and last seen.
 
     Newest means greatest ``created_by``, then ``row_id``, so a late row replaces nothing.
+    An increment is combined with the stored rows of its own keys only.
     """
     totals = {"n_records": F.sum, "first_seen_at": F.min, "last_seen_at": F.max}
 
@@ -83,11 +98,12 @@ def current_rows_sink(current: Table, key: str, arrival: str) -> Sink:
             return
         single = (F.lit(1).cast("bigint"), F.col(arrival), F.col(arrival))
         rows = keyed(increment.rows, key).withColumns(dict(zip(totals, single))).drop(arrival)
+        touched = keys_of(key, increment.rows)
         if current.exists:
-            rows = rows.unionByName(current.read())
+            rows = rows.unionByName(current.read(narrow=touched.within))
         combined = (combine(name).alias(f"__{name}") for name, combine in totals.items())
         newest = latest_with_totals(rows, key, ["created_by", ROW_ID], *combined).drop(*totals)
         renamed = {f"__{name}": name for name in totals}
-        current.replace(newest.withColumnsRenamed(renamed), notes=increment.notes)
+        replace_keys(current, touched, newest.withColumnsRenamed(renamed), increment.notes)
 
     return upsert

@@ -53,7 +53,7 @@ def staging_sink(job: Job, staged: Table, quarantine: Table) -> Sink:
 
 
 def _staged_with_digest(job: Job, parsed: DataFrame) -> DataFrame:
-    records = apply_steps(parsed, job.transformations, [FILE])
+    records = apply_steps(parsed, job.spelt_for(job.fields).transformations, [FILE])
     if not leaves_distinct(job.transformations):
         records = remove_duplicates(records, [FILE])
     digest = F.sha2(F.to_json(packed([FILE, *data_columns(records)])), 256)

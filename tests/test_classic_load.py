@@ -8,13 +8,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from stageloom.columns import FILE, LOAD_NO
+from stageloom.operators import skew
 from stageloom.operators.history.classic import load_batches
-from stageloom.operators.history.classic_pass import SETTLED
+from stageloom.operators.history.classic_pass import STANDING
+from stageloom.operators.history.joins import as_of_join
+from stageloom.operators.history.maintenance import repair
+from stageloom.operators.history.timeline import versions_as_of
 from stageloom.operators.skew import MAX_ROWS_PER_ARRAY, SAMPLE_STRIDE
 from stageloom.plans.merge import merge_classic
 from stageloom.session import Scratch
 from tests.brute_force import classic_load
-from tests.helpers import VERSION_SCHEMA, assert_same_rows, day, frame_of, rows_of, version
+from tests.helpers import (
+    VERSION_SCHEMA,
+    assert_same_rows,
+    day,
+    frame_of,
+    rows_of,
+    tuples_of,
+    version,
+)
 
 
 def load(spark, history: list[dict], *batches: list[dict]) -> list[dict]:
@@ -24,7 +36,7 @@ def load(spark, history: list[dict], *batches: list[dict]) -> list[dict]:
     stored = frame_of(spark, history, VERSION_SCHEMA)
     staged = frame_of(spark, waiting, f"{VERSION_SCHEMA}, {LOAD_NO} int")
     with Scratch() as scratch:
-        return rows_of(load_batches(stored, staged, "k", times, scratch).drop(SETTLED))
+        return rows_of(load_batches(stored, staged, "k", times, scratch).drop(LOAD_NO, STANDING))
 
 
 def closed(row: dict, on: int) -> dict:
@@ -95,13 +107,41 @@ def test_random_histories_match_the_row_model(spark, settings, rows_per_array):
     assert_same_rows(load(spark, history, *batches), expected)
 
 
-def test_versions_that_are_set_aside_as_settled_change_no_later_load(spark, workspace):
+@pytest.mark.parametrize("kind", ["few keys", "many keys", "crowded keys"])
+def test_versions_that_are_set_aside_change_no_later_load(
+    spark, workspace, settings, monkeypatch, kind
+):
+    if kind == "many keys":
+        monkeypatch.setattr(skew, "_MAX_BROADCAST_KEYS", 5)
+    if kind == "crowded keys":
+        settings({MAX_ROWS_PER_ARRAY: "20"})
     chance, keys = random.Random(11), [f"k{number}" for number in range(200)]
     target, expected = workspace.table("history").replace(frame_of(spark, [])), []
     for number, source in enumerate(("f1", "f2", "f3", "f4", "f1", "f5"), 1):
-        batch = [row for key in keys for row in random_rows(chance, key, source)]
+        batch = [row for key in [*keys, None] for row in random_rows(chance, key, source)]
         staged = frame_of(spark, batch).withColumn(FILE, F.lit("file"))
         merge_classic(target, staged, "k", {"file": day(10 + number)}, batch=FILE)
         expected = classic_load(expected, batch, "k", day(10 + number))
         assert_same_rows(rows_of(target.read()), expected)
-    assert not target.read(["settled"]).isEmpty()
+    assert target.partitions == ["live", "settled", "tied", "unsettled"]
+
+
+@pytest.mark.parametrize("n_stored", [2000, 2100])
+def test_later_files_of_a_run_outrank_earlier_ones_at_any_key_size(spark, workspace, n_stored):
+    stored = [closed(version(key, f"e{n:04d}", n), 1) for key in "xyz" for n in range(n_stored)]
+    stored += [version(key, "f0", 0) for key in "xyz"]
+    numbered = [row | {"row_id": number} for number, row in enumerate(stored)]
+    target = workspace.table("history")
+    target.replace(frame_of(spark, numbered, f"row_id bigint, {VERSION_SCHEMA}"))
+    batches = frame_of(spark, [version(key, f"f{n}", n) for key in "xyz" for n in range(1, 7)])
+    history = merge_classic(target, batches, "k", {f"f{n}": day(2) for n in range(1, 7)}).read()
+
+    facts = frame_of(spark, [version(key, "fact", number) for number, key in enumerate("xyz")])
+    in_force = as_of_join(facts, history, "k", "etl_datetime", "a", ["created_by"])
+    for latest in (
+        versions_as_of(history, "k", day(3)),
+        repair(history, "k").where("is_current = 'Y'"),
+        in_force.select("version.*"),
+    ):
+        assert tuples_of(latest, "created_by") == [("f6",)] * 3
+    assert history.select("row_id").distinct().count() == len(stored) + 18

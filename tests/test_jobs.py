@@ -71,7 +71,7 @@ def test_each_file_is_consumed_once_and_shows_in_the_catalog(spark, workspace, j
     assert tuples_of(closed) == [(day(2),)]
 
 
-@pytest.mark.parametrize("commit_no", [1, 2, 3], ids=["marks", "schema", "load"])
+@pytest.mark.parametrize("commit_no", [1, 2, 3, 4], ids=["names", "marks", "schema", "load"])
 def test_a_run_that_stops_before_a_commit_is_finished_by_the_next(workspace, commit_no):
     land(workspace, "in/f1.txt", ANA, BO)
     land(workspace, "in/f2.txt", ANA_MOVED)

@@ -11,6 +11,7 @@ from stageloom.plans.recovery import Ledger, archive_versions, resume_load
 from stageloom.queries import streams
 from stageloom.queries.shop import HISTORY_COLUMNS, KEY, RUN_TIME, WIDENED_TYPES, Shop
 from stageloom.sources.table import CommitLog
+from stageloom.streaming import history
 from stageloom.streaming.increments import catch_up
 from tests.brute_force import EXPECTED
 from tests.helpers import QUERIES, Stopped, assert_same_rows, rows_of, run_sql, stop_at, tuples_of
@@ -90,6 +91,7 @@ def test_a_stream_that_dies_after_its_commit_repeats_nothing(spark, awkward_dir,
             assert seen == [0, 1]
         catch_up(stream, crashing_once, checkpoint)
 
-    monkeypatch.setattr(streams, "catch_up", catch_up_with_a_crash)
+    for module in (streams, history):
+        monkeypatch.setattr(module, "catch_up", catch_up_with_a_crash)
     check(spark, name, awkward_dir)
     assert seen == [0, 1, 1, 2]

@@ -7,7 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from stageloom.plans.merge import loaded_names, marking
 from stageloom.session import materialized, shared_folder
+from stageloom.sources import register
 from stageloom.sources.quarantine import Destination, append_apart
 from stageloom.sources.table import CommitLog, ConcurrentWriteError, SchemaDriftError, Table
 from tests.helpers import Stopped, stop_at, tuples_of
@@ -68,6 +70,31 @@ def test_adopted_data_is_never_changed_or_listed_as_obsolete(spark, workspace, t
     assert table.obsolete_folders() == []
 
 
+def test_only_obsolete_folders_of_this_run_are_reclaimed(spark, workspace, tmp_path):
+    given = str(tmp_path / "given")
+    spark.range(3).write.parquet(given)
+    table = workspace.table("t").adopt(given, spark.range(0).schema)
+    earlier = f"{table.path}/from-an-earlier-run"
+    spark.range(1).write.parquet(earlier)
+    table.replace(table.read(), by=F.col("id")).replace_partitions(spark.range(1), F.col("id"))
+    assert len(table.obsolete_folders()) == 2
+    assert table.reclaim() == table.obsolete_folders() == [earlier]
+    assert table.read().count() == spark.read.parquet(given).count() == 3
+
+
+def test_many_appends_leave_few_folders_and_small_commits(spark, workspace, monkeypatch):
+    monkeypatch.setattr(register, "_MAX_RECENT_ENTRIES", 4)
+    table = workspace.table("t").append(spark.range(100_000))
+    [large] = table.folders()
+    for number in range(20):
+        table.append(spark.range(1).coalesce(1), notes=marking(table, [f"file {number}"])).tidy()
+        assert workspace.table("t").version == table.version
+    assert table.read().count() == 100_020
+    assert table.folders()[0] == large and len(table.folders()) < 8
+    assert list(loaded_names(table)) == [f"file {number}" for number in range(20)]
+    assert str(table.notes).count("file ") <= 4
+
+
 def test_rows_are_appended_apart_even_if_one_side_has_none(spark, workspace):
     good, bad = workspace.table("good"), workspace.table("bad")
     for rows in (spark.range(2), spark.range(2, 4)):
