@@ -97,6 +97,13 @@ _MISTYPED_LINES = [
     '{"C_OPT_IN":1}',
     '{"C_OPT_IN":""}', '{"C_COMMENT":[]}', '{"C_COMMENT":"ok","C_COMMENT":{}}',
 ]
+_MENDABLE_LINES = [
+    '{"C_CUSTOMER_ID":"C000000000031","C_SALUTATION":"displaced"}',
+    '{"C_CUSTOMER_ID":"C000000000031","C_OPT_IN":"yes"}',
+    '{"C_CUSTOMER_ID":"C000000000032","C_BIRTH_YEAR":"1970","C_SALUTATION":"outranked"}',
+    '{"C_CUSTOMER_ID":"C000000000032"}',
+    '{"C_CUSTOMER_ID":"mended","C_ACCTBAL":"1","C_COMMENT":"of c000000000077"}',
+]
 _ODD_RECORDS = [
     "", "   ", "{}", ' {"C_CUSTOMER_ID":1,"C_CUSTOMER_ID":"twice","C_ACCTBAL":1e2}\r',
     '{"C_ACCTBAL":100,"C_CUSTOMER_ID":"tw\\u0069ce"}',
@@ -236,7 +243,7 @@ class _Generator:
                 "created_by": self.pick(_HISTORY_SOURCES),
             }
             rows.append({**row, **audit, "deactivated_date": self.time() if closed else None})
-        return rows
+        return [*rows, rows[0] | {KEY: "C000000000077", "c_opt_in": None}]
 
     def batches(self) -> list[dict]:
         audit = {"is_current": "Y", "deactivated_date": None}
@@ -362,6 +369,8 @@ class _Generator:
             "/landing/customer/customer_9 [é+%41]=*": resent,
             "/landing/customer/customer_91.txt": self.customer_lines(9) + _BAD_LINES,
             "/landing/customer/customer_92.txt": self.customer_lines(9) + _MISTYPED_LINES,
+            "/landing/customer/customer_92a.txt": _MENDABLE_LINES,
+            "/landing/customer/customer_92b.txt": _MENDABLE_LINES[::-1][:3],
             "/landing/customer/customer_93T00:00.txt": self.customer_lines(9)
             + [self.json_line({KEY: "long", "c_comment": "x" * 1001})],
             "/landing/customer/customer_94.txt": resent[::-1] + [" "],

@@ -10,6 +10,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from hashlib import sha256
 
 from stageloom.queries.shop import (
     ADDRESS_JOB,
@@ -669,3 +670,154 @@ def link_rekeyed_customers(folder):
         {KEY: member, "group_id": min(group), "group_size": len(group)}
         for member, group in groups.items()
     ]
+
+
+@expected
+def replay_quarantined_lines(folder):
+    def mended(line: str) -> str:
+        found = decode(line) or {}
+        record = {n: found.get(n) for n, t in CUSTOMER_JOB.fields.items() if fits(found.get(n), t)}
+        return json.dumps(record | {"C_COMMENT": (record.get("C_COMMENT") or "")[:1000]})
+
+    history = stored_history(folder)
+    for path, lines in pending_files(folder, CUSTOMER_JOB.source).items():
+        records = anonymous_customers({line_id: mended(line) for line_id, line in lines.items()})
+        history = guarded_load(history, [staged_row(r, path) for r in records.values()], KEY)
+    return history
+
+
+ADDRESS = r"[A-Za-z0-9._%+-]+@([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+
+
+@expected
+def protected_job_from_settings(folder):
+    """With the clear address in place of its cipher."""
+    batches, addresses = defaultdict(list), {}
+    for path, lines in pending_files(folder, CUSTOMER_JOB.source).items():
+        for record in good_records(lines, CUSTOMER_JOB.fields).values():
+            address, balance = record.pop("C_EMAIL_ADDRESS"), record["C_ACCTBAL"]
+            folded = (address or "").strip(" ").encode().lower()
+            del record["C_FIRST_NAME"], record["C_LAST_NAME"]
+            record["C_EMAIL_DOMAIN"] = domain(address)
+            record["EMAIL_TOKEN"] = sha256(b"demo-salt:" + folded).hexdigest() if folded else None
+            record["C_COMMENT"] = re.sub(ADDRESS, r"***@\1", record["C_COMMENT"] or "")
+            row = staged_row(record, path)
+            row["c_acctbal"] = None if balance is None else float(balance)
+            year = row["c_birth_year"]
+            if len(record["C_COMMENT"]) <= 1000 and (year is None or 1900 <= year <= 2024):
+                batches[stem(path)].append(row)
+                addresses[row[KEY], stem(path)] = address
+    history, latest = [], {}
+    for name in sorted(batches, key=lambda n: (re.sub("[0-9]+", lambda m: m[0].zfill(20), n), n)):
+        for key, row in {row[KEY]: row for row in batches[name]}.items():
+            before = latest.get(key, {})
+            if any(before.get(column) != row[column] for column in row if column not in AUDIT):
+                before |= {"is_current": "N", "deactivated_date": RUN_TIME}
+                latest[key] = row | {"email_cipher": addresses[key, name]}
+                history.append(latest[key])
+    return history
+
+
+@expected
+def merge_with_column_policies(folder):
+    volatile, corrected = ("c_acctbal", "c_comment"), ("c_birth_year", "c_birth_country")
+    tracked = set(CUSTOMER_COLUMNS) - {*volatile, *corrected}
+    versions, last_rows = defaultdict(list), {}
+    for version in stored_history(folder):
+        versions[version[KEY]].append({name: version[name] for name in HISTORY_COLUMNS})
+    for row in sorted(read_table(folder, "customer_batches"), key=lambda row: row.pop("row_id")):
+        if row[KEY] is not None:
+            last_rows[row["created_by"], row[KEY]] = row
+    for (source, key), row in sorted(last_rows.items()):
+        own = versions[key]
+        if any(version["created_by"] >= source for version in own):
+            continue
+        latest = max(reversed(own), key=lambda version: version["created_by"], default=None)
+        if not latest or latest["is_current"] != "Y" or any(latest[n] != row[n] for n in tracked):
+            for version in own:
+                if version["is_current"] == "Y":
+                    version |= {"is_current": "N", "deactivated_date": row["etl_datetime"]}
+            own.append(latest := dict(row))
+        latest |= {name: row[name] for name in volatile}
+        for version in own:
+            version |= {name: row[name] for name in corrected}
+    return [version for own in versions.values() for version in own]
+
+
+@expected
+def load_with_type_widening(folder):
+    def sql_type(values: set[str]) -> str:
+        numbers = [v for v in values if re.fullmatch("-?[0-9]+", v) and fits(int(v), "bigint")]
+        if {str(int(number)) for number in numbers} == values:
+            return "bigint"
+        return "boolean" if values <= {"True", "False"} else "text"
+
+    rows = []
+    for job in (CUSTOMER_JOB, ADDRESS_JOB, PRODUCT_JOB):
+        versions, values = defaultdict(list), defaultdict(set)
+        for file, _, records in staged_files(folder, job.target):
+            regular = [records[line_id] for line_id in sorted(records) if records[line_id]]
+            for key, record in {record.get(job.key): record for record in regular}.items():
+                cells = {name: text for name, text in record.items() if text and name not in AUDIT}
+                is_loaded = key and "processed_by_staging" not in file["file_name"]
+                if is_loaded and (not versions[key] or versions[key][-1][1] != cells):
+                    versions[key].append((file["file_name"], cells))
+                    for name, text in cells.items():
+                        values[name].add(text)
+        types = {name: sql_type(values[name]) for name in values}
+        rows += [
+            {"target_name": job.target, "key_text": key, "file_name": file, "column_name": name}
+            | {"sql_type": types[name], "cell_text": text, "is_current": "NY"[file == own[-1][0]]}
+            for key, own in versions.items()
+            for file, cells in own
+            for name, text in cells.items()
+        ]
+    return rows
+
+
+@expected
+def find_personal_data(folder):
+    exports = read_table(folder, "customer_exports")
+    names = {row[name] for row in exports for name in ("c_first_name", "c_last_name")}
+    records = [
+        ("landing", path, decode(line))
+        for path, lines in landed_files(folder).items()
+        for line in lines.values()
+    ]
+    for file, _, own in staged_files(folder):
+        records += [("staging", file["file_name"], record) for record in own.values()]
+    for table in ("customer_history", "address_history"):
+        records += [("target", table, version) for version in read_table(folder, table)]
+    counts = defaultdict(Counter)
+    for stage, source, record in records:
+        for name, value in (record or {}).items():
+            if value and isinstance(value, str):
+                own = counts[stage, source, name.lower()]
+                own["n_values"] += 1
+                own["n_emails"] += "@" in value and bool(re.search(ADDRESS, value))
+                own["n_names"] += value in names
+    return [dict(zip(("stage", "source_name", "column_name"), at)) | counts[at] for at in counts]
+
+
+@expected
+def build_order_mart(folder):
+    """Without the surrogate keys."""
+    blank = dict.fromkeys(["valid_from", "valid_to", "c_mktsegment", "c_email_domain"])
+    blank |= {"version_no": 0, "n_orders": 0, "revenue": 0}
+    versions, placeholders = defaultdict(list), {None: blank | {KEY: None}}
+    history = [row for row in read_table(folder, "customer_history") if row[KEY] is not None]
+    for row in sorted(history, key=lambda row: (row["etl_datetime"], row["row_id"])):
+        if own := versions[row[KEY]]:
+            own[-1]["valid_to"] = row["etl_datetime"]
+        shown = {name: row[name] for name in (KEY, "c_mktsegment", "c_email_domain")}
+        own.append(blank | shown | {"version_no": len(own) + 1, "valid_from": row["etl_datetime"]})
+    for order in {order["order_id"]: order for order in read_table(folder, "web_orders")}.values():
+        key = order[KEY] if order["ordered_at"] else None
+        if begun := [v for v in versions[key] if v["valid_from"] <= order["ordered_at"]]:
+            member = begun[-1]
+        else:
+            until = versions[key][0]["valid_from"] if versions[key] else None
+            member = placeholders.setdefault(key, blank | {KEY: key, "valid_to": until})
+        member["n_orders"] += 1
+        member["revenue"] += order["net_paid"] or 0
+    return [*placeholders.values(), *(member for own in versions.values() for member in own)]
