@@ -129,15 +129,13 @@ class Codec:
         self._token_sizes = np.full(self._token_ids.max() + 1, -1)
         self._token_sizes[self._token_ids] = pc.binary_length(self._token_bytes).to_numpy()
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._chunk_memo = WordMemo(self._encode_chunks, 16 * 2**20)
-        self._word_memo = WordMemo(self._encode_words, 16 * 2**20)
+        self._chunk_memo, self._word_memo = WordMemo(), WordMemo()
 
     def __enter__(self) -> Codec:
         return self
 
     def __exit__(self, *_: object) -> None:
         self._database.close()
-        del self._chunk_memo, self._word_memo
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
@@ -151,7 +149,7 @@ class Codec:
         ]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        chunk_ids = self._chunk_memo(binary_array(data, cuts))
+        chunk_ids = self._chunk_memo.ids(binary_array(data, cuts), self._encode_chunks)
         return concatenated(chunk_ids, np.searchsorted(cuts, offsets))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
@@ -171,7 +169,8 @@ class Codec:
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         matches = list(map(self._split, chunks.to_pylist()))
         words = pa.array(list(chain.from_iterable(matches)), pa.string())
-        return concatenated(self._word_memo(words), offsets_of(list(map(len, matches))))
+        word_ids = self._word_memo.ids(words, self._encode_words)
+        return concatenated(word_ids, offsets_of(list(map(len, matches))))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """A word that is a token is that token, whether or not merges would lead to it."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stageloom.llm.bpe import Vocabulary
 from stageloom.llm.mixing import ANY, Mixture
-from stageloom.llm.token_store import Tokenization
+from stageloom.llm.tokenization import Tokenization
 from stageloom.llm.tokens import vocabulary_path
 from stageloom.llm.toxicity import ToxicityModel, fit_toxicity
 from stageloom.session import configure

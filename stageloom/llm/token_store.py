@@ -36,31 +36,18 @@ from tokenizers import Tokenizer
 
 from stageloom.columns import column
 from stageloom.llm import perfect_hash
-from stageloom.llm.batches import bytes_and_offsets, map_batches, offsets_of, runs, split_words
+from stageloom.llm.batches import bytes_and_offsets, map_batches, offsets_of, runs
 from stageloom.llm.frames import text_or_empty
-from stageloom.llm.tokens import ID_LISTS, WordMemo, concatenated, id_lists, ids_and_offsets, packed
+from stageloom.llm.tokenization import TextEncoder, Tokenization
+from stageloom.llm.tokens import ids_and_offsets, packed
 from stageloom.session import Scratch
 from stageloom.sources.small import collect_small, small_frame
 from stageloom.sources.storage import Storage, literal_path
 
 _RECORD = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("length", "<u4")])
-_WORDS_PER_CALL = 256
 _IDS_PER_READ = 2**20
 
 
-@dataclass(frozen=True)
-class Tokenization:
-    """A file of the tokenizers library, and the id that ends each document.
-
-    With ``by_word``, each distinct word is encoded once per task. That is several times faster,
-    and gives the same ids for a tokenizer that splits at white space and drops it.
-    """
-
-    path: str
-    end_id: int
-    by_word: bool = False
-
-
 @dataclass(frozen=True)
 class TokenStore:
     """A written store. ``shard_starts`` counts the ids before each shard."""
@@ -222,21 +209,12 @@ def _write_shard(
 ) -> Iterator[Sequence]:
     if (first := next(batches, None)) is None:
         return
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    memo = WordMemo(partial(_encode_words, tokenizer))
+    encode = TextEncoder(definition.value, tokenization.by_word)
     name = f"shards/{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.ids"
     n_written, last_id, copy = 0, None, -1
     with _create(f"{folder}/{name}") as file:
         for batch in chain([first], batches):
-            if tokenization.by_word:
-                words, word_offsets = split_words(batch["text"])
-                encoded = concatenated(memo(words), word_offsets)
-            else:
-                encode = partial(tokenizer.encode, add_special_tokens=False)
-                encoded = pa.array([encode(text).ids for text in batch["text"].to_pylist()], ID_LISTS)
-            ids, offsets = ids_and_offsets(encoded)
+            ids, offsets = ids_and_offsets(encode(batch["text"]))
             file.write(np.insert(ids.astype(id_type), offsets[1:], tokenization.end_id))
 
             copies = []
@@ -248,16 +226,6 @@ def _write_shard(
             yield [name] * len(batch), batch["doc_id"], copies, offsets[:-1], np.diff(offsets)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    ids, lengths = [], []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return id_lists(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
-
-
 def _summarize_shards(written: DataFrame) -> list[Row]:
     """A row per shard, in order, with its size and the keys at its two ends."""
     key = F.struct("doc_id", "copy")

@@ -47,18 +47,22 @@ class WordMemo:
     When the memory exceeds ``max_bytes``, its younger half goes: frequent words show up early.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 24 * 2**20) -> None:
-        self._encode, self._max_bytes = encode, max_bytes
+    def __init__(self, max_bytes: int = 2**24) -> None:
+        self._max_bytes = max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
-    def __call__(self, words: pa.Array) -> pa.Array:
-        """The list of ids of each word."""
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        self._words = numbered.dictionary
-        if len(self._words) > n_known:
-            self._ids = pa.concat_arrays([self._ids, self._encode(self._words[n_known:])])
-        found = self._ids.take(numbered.indices[n_known:])
+    def ids(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The list of ids of each word. ``encode`` is given the distinct words that are new."""
+        # Looking the memory up among the block's words keeps the hash table small.
+        numbered = words.cast(pa.string()).dictionary_encode()
+        numbers = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1)
+        places[numbers[numbers >= 0]] = np.flatnonzero(numbers >= 0)
+        if len(new := numbered.dictionary.filter(places < 0)):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, encode(new)])
+            self._words = pa.concat_arrays([self._words, new])
+        found = self._ids.take(places).take(numbered.indices)
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from stageloom.llm import corpus, perfect_hash, queries
-from stageloom.llm.token_store import Tokenization, TokenStore, write_token_store
+from stageloom.llm.token_store import TokenStore, write_token_store
+from stageloom.llm.tokenization import TextEncoder, Tokenization
 from stageloom.llm.tokens import ID_LISTS, WordMemo, vocabulary_path
 from stageloom.sources.small import small_frame
 from tests.llm.samples import corpus_dir, corpus_texts, documents, odd_texts
@@ -39,9 +42,21 @@ def test_the_hash_function_refuses_equal_keys():
 
 
 def test_a_full_memo_still_answers_right():
-    memo = WordMemo(lambda words: pa.array([[int(w)] for w in words.to_pylist()], ID_LISTS), 200)
+    def encode(words):
+        return pa.array([[int(word)] for word in words.to_pylist()], ID_LISTS)
+
+    memo = WordMemo(max_bytes=200)
     for numbers in np.random.default_rng(1).integers(0, 60, (20, 30)).tolist():
-        assert memo(pa.array(map(str, numbers))).to_pylist() == [[n] for n in numbers]
+        assert memo.ids(pa.array(map(str, numbers)), encode).to_pylist() == [[n] for n in numbers]
+
+
+def test_encoding_by_word_equals_encoding_whole_texts():
+    pick, tokenization = random.Random(1), corpus.word_tokenization()
+    scraps = [*"  abstSİßΣ漢1'.,!<\n\x00\x85\xa0\u0301\u0338\u0958", "re", "<|endoftext|>"]
+    texts = ["".join(pick.choices(scraps, k=pick.randrange(30))) for _ in range(5000)]
+    encode = TextEncoder(Path(tokenization.path).read_text(encoding="utf-8"), by_word=True)
+    expected = [list(ids[:-1]) for _, ids in encoded(enumerate(texts), tokenization)]
+    assert encode(pa.array(texts)).to_pylist() == expected
 
 
 @pytest.mark.parametrize("kind", ["by word", "whole texts with wide ids"])
