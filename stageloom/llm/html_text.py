@@ -60,6 +60,7 @@ _ARTICLE_BONUS = 25
 _SIBLING_SHARE = 0.2
 _MAX_LINK_DENSITY = 0.5
 _LONG_PARAGRAPH = 80
+_UNMISTAKABLE_ARTICLE = 500
 
 
 @dataclass(slots=True, eq=False)
@@ -84,10 +85,14 @@ class _Element:
 
 
 class _Page(HTMLParser):
-    """The elements of a page in the order they open, and its blocks of text with their elements."""
+    """The elements of a page in the order they open, and its blocks of text with their elements.
 
-    def __init__(self, html: str) -> None:
+    If ``lenient``, forms are kept, and so is what is named as an article and as furniture at once.
+    """
+
+    def __init__(self, html: str, lenient: bool = False) -> None:
         super().__init__()
+        self._lenient = lenient
         self.elements = [_Element("")]
         self.blocks: list[tuple[_Element, str]] = []
         self._open, self._open_blocks = self.elements[:], self.elements[:]
@@ -144,12 +149,15 @@ class _Page(HTMLParser):
             names = {word.lower() for word in words}
         style = (attrs.get("style") or "").replace(" ", "").lower()
         is_hidden = "hidden" in attrs or "display:none" in style or "visibility:hidden" in style
+        is_article = tag in ("article", "main") or not names.isdisjoint(_ARTICLE_NAMES)
         is_furniture = tag in _FURNITURE or not names.isdisjoint(_FURNITURE_NAMES)
+        if tag == "main" or self._lenient and (is_article or tag == "form"):
+            is_furniture = False
         return _Element(
             tag,
             parent,
             is_dropped=parent.is_dropped or tag in _INVISIBLE or is_hidden or is_furniture,
-            is_article=tag in ("article", "main") or not names.isdisjoint(_ARTICLE_NAMES),
+            is_article=is_article,
             first_block=len(self.blocks),
         )
 
@@ -234,7 +242,14 @@ def _belongs_with(sibling: _Element, best: _Element, page: _Page) -> bool:
 
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, separated by blank lines."""
-    page = _Page(html)
+    if text := _article(_Page(html)):
+        return text
+    # Some sites wrap everything in a form, or in an element with a misleading name.
+    text = _article(_Page(html, lenient=True))
+    return text if len(text) >= _UNMISTAKABLE_ARTICLE else ""
+
+
+def _article(page: _Page) -> str:
     if not page.blocks:
         return ""
     containers = _containers(page)

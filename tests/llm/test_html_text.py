@@ -52,8 +52,13 @@ PAGES = {
     ),
     "the whole page inside a form": (
         f"<form><nav>{LINKS}</nav><div><p>{ONE}</p><p>{TWO}</p></div><button>Go</button></form>",
-        [],
+        [ONE, TWO],
+    ),
+    "a wrapper with a misleading name": (
+        f'<div class="content sidebar-left"><p>{ONE}<p>{TWO}<div class="sidebar">{NOISE}</div>',
+        [ONE, TWO],
     ),
+    "only a form": ("<form><p>Please sign in.</p><input></form>", []),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", []),
     "no markup": ("just  text", ["just text"]),
     "broken markup": (f"</div><![odd]><p><b>{ONE}</i><p>{TWO}</span>", [ONE, TWO]),
