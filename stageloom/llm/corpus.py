@@ -11,6 +11,7 @@ from stageloom.llm.tokenization import Tokenization
 from stageloom.llm.tokens import vocabulary_path
 from stageloom.llm.toxicity import ToxicityModel, fit_toxicity
 from stageloom.session import configure
+from stageloom.sources.storage import Storage, literal_path
 
 SIMHASH_SHINGLE_WORDS = 3
 SIMHASH_MAX_DISTANCE = 2
@@ -43,7 +44,12 @@ MIXTURE = Mixture(
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels`` and ``pages``."""
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    rows = configure(spark).read.parquet(literal_path(path))
+    if Storage(spark).is_folder(path):
+        return rows
+    # A single file may be a single row group, which would leave all the work to one task.
+    return rows.repartition(spark.sparkContext.defaultParallelism)
 
 
 def domain_of(source: Column) -> Column:
