@@ -90,7 +90,8 @@ def link_fingerprints(values: np.ndarray, radius: int) -> np.ndarray:
     for members, pivots in _leaves(table, radius):
         for pairs in _surviving_pairs(table[members][:, pivots], radius):
             pairs = members[pairs]
-            waiting.append(pairs[:, np.bitwise_count(values[pairs[0]] ^ values[pairs[1]]) <= radius])
+            distances = np.bitwise_count(values[pairs[0]] ^ values[pairs[1]])
+            waiting.append(pairs[:, distances <= radius])
             n_waiting += waiting[-1].shape[1]
             if n_waiting > _MAX_WAITING_LINKS:
                 join_roots(roots, *np.hstack(waiting))

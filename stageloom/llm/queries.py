@@ -74,8 +74,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus.read_table(spark, data_dir, "documents")
     written = write_shards(docs, ShardTable(corpus.SHARDS), new_folder(spark, "shards"))
     text = text_or_empty("text")
-    size, digest = F.octet_length(text).cast("bigint"), F.sha2(text, 256)
-    return written.select("doc_id", "slot", "shard", size.alias("n_bytes"), digest.alias("text_sha256"))
+    size = F.octet_length(text).cast("bigint").alias("n_bytes")
+    return written.select("doc_id", "slot", "shard", size, F.sha2(text, 256).alias("text_sha256"))
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

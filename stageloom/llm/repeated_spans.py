@@ -139,11 +139,14 @@ def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
 def _repeated_windows(
     strings: DataFrame, length: int, gram_sizes: list[int], bucket_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """For rows of ``key`` and ``data``: runs of repeated windows, as ``first`` and ``n_windows``."""
-    strings = strings.where(F.length("data") >= length)
+    """Runs of repeated windows in the ``data`` of each ``key``: ``first`` and ``n_windows``.
+
+    The sides of all joins are stored tables, so adaptive execution splits their common keys.
+    """
+    strings, n_rows = strings.where(F.length("data") >= length), F.count("*")
     fragments = scratch.materialize(_suspect_fragments(strings, length, gram_sizes[0], scratch))
-    kinds = scratch.materialize(fragments.groupBy("bucket", "data").agg(F.count("*").alias("copies")))
-    sizes = kinds.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.length("data")).alias("size"))
+    kinds = scratch.materialize(fragments.groupBy("bucket", "data").agg(n_rows.alias("copies")))
+    sizes = kinds.groupBy("bucket").agg(n_rows.alias("n"), F.sum(F.length("data")).alias("size"))
     is_crowded = (F.col("n") > 1) & (F.col("size") > bucket_bytes) & F.lit(len(gram_sizes) > 1)
     crowded = scratch.materialize(sizes.where(is_crowded).select("bucket"))
 
@@ -156,11 +159,9 @@ def _repeated_windows(
     )
     if not crowded.isEmpty():
         # Two copies of a fragment say as much as any greater number.
-        again = kinds.join(crowded, "bucket", "left_semi").select(
-            kind.alias("key"),
-            F.explode(F.array_repeat("data", F.least("copies", F.lit(2)).cast("int"))).alias("data"),
-        )
-        again = scratch.materialize(again)
+        copies = F.explode(F.array_repeat("data", F.least("copies", F.lit(2)).cast("int")))
+        again = kinds.join(crowded, "bucket", "left_semi").select(kind, copies)
+        again = scratch.materialize(again.toDF("key", "data"))
         found = found.union(_repeated_windows(again, length, gram_sizes[1:], bucket_bytes, scratch))
 
     found = scratch.materialize(found).toDF("kind", "shift", "n_windows")
@@ -168,7 +169,9 @@ def _repeated_windows(
     return places.select("key", (F.col("first") + F.col("shift")).alias("first"), "n_windows")
 
 
-def _suspect_fragments(strings: DataFrame, length: int, gram_size: int, scratch: Scratch) -> DataFrame:
+def _suspect_fragments(
+    strings: DataFrame, length: int, gram_size: int, scratch: Scratch
+) -> DataFrame:
     """``key``, ``first``, ``bucket`` and ``data`` of the fragments that may hold a repeat."""
     fields = "cuts array<struct<bucket:bigint,first:int,n_windows:int,recurs:boolean>>"
     dealt = with_computed(strings, F.col("data"), partial(_deal_windows, length, gram_size), fields)
@@ -183,7 +186,7 @@ def _suspect_fragments(strings: DataFrame, length: int, gram_size: int, scratch:
 
     def fragment(cut: Column) -> Column:
         data = F.substring("data", cut["first"] + 1, cut["n_windows"] + length - 1)
-        return F.struct(cut["first"].alias("first"), cut["bucket"].alias("bucket"), data.alias("data"))
+        return cut.dropFields("n_windows").withField("data", data)
 
     return strings.join(wanted, "key").select("key", F.inline(F.transform("cuts", fragment)))
 

@@ -59,8 +59,9 @@ def judge_repetition(
     limits = {"line_coverage": rules.max_line_coverage} | {
         f"ngram_coverage_{n}": rules.max_ngram_coverage[n] for n in rules.lengths
     }
-    fields = ", ".join([f"{name} bigint" for name in counts] + [f"{name} double" for name in limits])
-    measured = with_computed(docs, text_or_empty(text_column), partial(_measure, rules), fields)
+    fields = [f"{name} bigint" for name in counts] + [f"{name} double" for name in limits]
+    measure = partial(_measure, rules)
+    measured = with_computed(docs, text_or_empty(text_column), measure, ", ".join(fields))
 
     n_words = F.col("n_words")
     is_short = n_words < rules.min_words

@@ -77,7 +77,8 @@ class NearDuplicates:
             )
             roots = connected_components(pivot_links(distinct, max_distance))
             rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-            self._roots = stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "roots")
+            root = F.coalesce("root", "fingerprint")
+            self._roots = stored(rooted.withColumn("root", root), "roots")
         self._firsts = stored(
             self._roots.groupBy("root").agg(F.min("rank")["key"].alias("first")), "groups"
         )

@@ -30,14 +30,14 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stageloom.columns import column
-from stageloom.llm import perfect_hash
 from stageloom.llm.batches import bytes_and_offsets, map_batches, offsets_of, runs
 from stageloom.llm.frames import text_or_empty
+from stageloom.llm.perfect_hash import SEED_TYPE, buckets_of, find_seeds, n_buckets, slots_of
 from stageloom.llm.tokenization import TextEncoder, Tokenization
 from stageloom.llm.tokens import ids_and_offsets, packed
 from stageloom.session import Scratch
@@ -72,8 +72,8 @@ class TokenStore:
         if not (n_keys := self.index_sizes[part]):
             return None
         with _open(f"{self.folder}/{self.index_files[part]}") as file:
-            seed = _read(file, perfect_hash.SEED_TYPE, perfect_hash.buckets_of(key, n_keys)[0], 1)
-            slot = perfect_hash.slots_of(key, seed, n_keys)[0]
+            seed = _read(file, SEED_TYPE, buckets_of(key, n_keys)[0], 1)
+            slot = slots_of(key, seed, n_keys)[0]
             (record,) = _read(file, _RECORD, slot, 1, after=_seed_bytes(n_keys))
         if record["fingerprint"] != key[0, 1]:
             return None
@@ -118,11 +118,12 @@ class TokenStore:
                     continue
                 if part != loaded:
                     with _open(f"{self.folder}/{self.index_files[part]}") as file:
-                        seeds = np.frombuffer(file.read(_seed_bytes(n_keys)), perfect_hash.SEED_TYPE)
-                        records, loaded = np.frombuffer(file.read(), _RECORD), part
+                        seeds = _read(file, SEED_TYPE, 0, n_buckets(n_keys))
+                        records = _read(file, _RECORD, 0, n_keys, after=_seed_bytes(n_keys))
+                    loaded = part
                 keys = _key_pairs(rows["key"])
-                own_seeds = seeds[perfect_hash.buckets_of(keys, n_keys)]
-                found = records[perfect_hash.slots_of(keys, own_seeds, n_keys)]
+                own_seeds = seeds[buckets_of(keys, n_keys)]
+                found = records[slots_of(keys, own_seeds, n_keys)]
                 is_known = found["fingerprint"] == keys[:, 1]
                 rows, found = rows.filter(is_known), found[is_known]
                 yield rows["doc_id"], rows["copy"], found["shard"], found["offset"], found["length"]
@@ -169,12 +170,12 @@ def write_token_store(
     texts = docs.select(
         column(id_column).cast("bigint").alias("doc_id"), text_or_empty(text_column).alias("text")
     ).withColumn("tie", F.xxhash64("text"))
-    ordered = texts.repartitionByRange(n_parts, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    order = ("doc_id", "tie")
     shared = spark.sparkContext.broadcast(definition)
     with Scratch() as scratch:
         written = scratch.materialize(
             map_batches(
-                ordered,
+                texts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order),
                 partial(_write_shard, folder, shared, tokenization, id_type),
                 "file string, doc_id bigint, copy bigint, offset bigint, n_tokens bigint",
             )
@@ -256,7 +257,7 @@ def _number_across_shards(written: DataFrame, shards: list[Row]) -> DataFrame:
 
 def _with_hashes(keys: DataFrame, n_parts: int) -> DataFrame:
     """Add the 128-bit ``key`` and the index ``part``, as ``TokenStore.get`` computes them."""
-    doc_id: Column = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     digest = F.sha2(F.concat_ws(":", "copy", doc_id), 256)
     part = F.conv(F.substring(digest, 33, 8), 16, 10).cast("bigint") % n_parts
     return keys.withColumns({"key": F.unhex(F.substring(digest, 1, 32)), "part": part})
@@ -264,8 +265,8 @@ def _with_hashes(keys: DataFrame, n_parts: int) -> DataFrame:
 
 def _write_index_part(folder: str, entries: pa.Table) -> pa.Table:
     keys, part = _key_pairs(entries["key"].combine_chunks()), entries["part"][0].as_py()
-    seeds = perfect_hash.find_seeds(keys)
-    slots = perfect_hash.slots_of(keys, seeds[perfect_hash.buckets_of(keys, len(keys))], len(keys))
+    seeds = find_seeds(keys)
+    slots = slots_of(keys, seeds[buckets_of(keys, len(keys))], len(keys))
     records = np.empty(len(keys), _RECORD)
     records["fingerprint"][slots] = keys[:, 1]
     for field, name in (("offset", "offset"), ("shard", "shard"), ("length", "n_tokens")):
@@ -281,10 +282,13 @@ def _key_pairs(keys: pa.Array) -> np.ndarray:
 
 
 def _seed_bytes(n_keys: int) -> int:
-    return perfect_hash.n_buckets(n_keys) * perfect_hash.SEED_TYPE.itemsize
+    return n_buckets(n_keys) * SEED_TYPE.itemsize
 
 
-def _read(file: pa.NativeFile, kind: np.dtype, first: int, count: int, after: int = 0) -> np.ndarray:
+def _read(
+    file: pa.NativeFile, kind: np.dtype, first: int, count: int, after: int = 0
+) -> np.ndarray:
+    """Some items of the array that starts ``after`` so many bytes of a file."""
     data = file.read_at(int(count) * kind.itemsize, after + int(first) * kind.itemsize)
     return np.frombuffer(data, kind, int(count))
 

@@ -72,34 +72,33 @@ def fit_toxicity(
     stems are collected. Null ids and labels are ignored; an id or text with both labels is toxic,
     and equal texts are one example. Without toxic examples no text is found toxic.
     """
-    context = docs.sparkSession.sparkContext
     character_costs = fit_character_model(docs, text_column)
-    chosen = (
-        labels.select(column(id_column).alias("id"), column(label_column).cast("boolean").alias("y"))
-        .dropna()
-        .groupBy("id")
-        .agg(F.max("y").alias("y"))
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_examples)
-    )
-    texts = docs.select(column(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    distinct = (
-        texts.join(F.broadcast(chosen), "id")
-        .groupBy("id", "y")
-        .agg(F.max("text").alias("text"))
-        .groupBy("text")
-        .agg(F.max("y").alias("y"))
-    )
+    doc_id = column(id_column).alias("id")
+    texts = docs.select(doc_id, text_or_empty(text_column).alias("text"))
+    known = labels.select(doc_id, column(label_column).cast("boolean").alias("y")).dropna()
     with Scratch() as scratch:
-        examples = scratch.materialize(restore_texts(distinct, character_costs).drop("text"))
+        restored = restore_texts(_examples(texts, known, max_examples), character_costs)
+        examples = scratch.materialize(restored.drop("text"))
         stems = _telling_stems(examples, max_stems)
-        compute = partial(_stem_counts, context.broadcast(stems))
-        counted = with_computed(examples, F.col("restored"), compute, "stems array<int>, counts array<int>")
-        rows = counted.select(
-            F.xxhash64("restored").alias("order"), "y", F.length("restored").alias("length"), "stems", "counts"
-        )
-        weights = _fit_weights(rows.toArrow().sort_by("order"), len(stems))
-    return ToxicityModel(character_costs, stems, weights[2:], weights[1], weights[0])
+        bias, length_weight, *weights = _fit_weights(_feature_rows(examples, stems), len(stems))
+    return ToxicityModel(character_costs, stems, np.array(weights), length_weight, bias)
+
+
+def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` distinct texts with their label ``y``, chosen by a hash of their id."""
+    y = F.max("y").alias("y")
+    chosen = labels.groupBy("id").agg(y).orderBy(F.xxhash64("id"), "id").limit(limit)
+    by_id = texts.join(F.broadcast(chosen), "id").groupBy("id", "y")
+    return by_id.agg(F.max("text").alias("text")).groupBy("text").agg(y)
+
+
+def _feature_rows(examples: DataFrame, stems: np.ndarray) -> pa.Table:
+    """Each example's label, length and counts of stems, in an order that no partitioning alters."""
+    text, shared = F.col("restored"), examples.sparkSession.sparkContext.broadcast(stems)
+    fields = "stems array<int>, counts array<int>"
+    counted = with_computed(examples, text, partial(_stem_counts, shared), fields)
+    rows = counted.withColumns({"order": F.xxhash64(text), "length": F.length(text)}).drop(text)
+    return rows.toArrow().sort_by("order")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import random
 import re
 
 import pyarrow.parquet as pq
 
 from stageloom.sources.small import small_frame
+from tests.helpers import data_dir
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -38,7 +38,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         (4, " \t\r\n\x0b\x0c "),
         (5, "Word"),
         (6, "two  WORDS"),
-        (7, "É İ ß ΟΔΟΣ 漢字 😀😀 \x00\x1c it's   we'll\n\n 12 345 <|endoftext|> é \u0085x  "),
+        (7, "É İ ß\xa0ΟΔΟΣ 漢字 😀😀 \x00\x1c it's   we'll\n\n 12 <|endoftext|> é \x85x  "),
         (8, shared),
         (8, shared),
         (9, shared),
@@ -69,7 +69,7 @@ def keeps_other_columns(rows) -> bool:
 
 
 def corpus_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    return data_dir(scale)
 
 
 def corpus_table(name: str, scale: str = "sf0.01") -> list[dict]:

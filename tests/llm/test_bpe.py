@@ -42,9 +42,8 @@ def codec(vocabulary):
         yield opened
 
 
-_AWKWARD = st.text(" \n\t\x1c\x85\xa0 　'stlrevaé漢1²!.😀́") | st.text(
-    st.characters(max_codepoint=0x7FF)
-)
+_AWKWARD_CHARACTERS = " \n\t\x1c\x85\xa0 　'stlrevaé漢1²!.😀́"
+_AWKWARD = st.text(_AWKWARD_CHARACTERS) | st.text(st.characters(max_codepoint=0x7FF))
 
 
 @settings(deadline=None, max_examples=60)
@@ -57,8 +56,9 @@ def test_any_text_is_encoded_like_the_library_and_decoded_exactly(codec, expecte
 
 def test_very_long_words(codec, expected_ids):
     pick = random.Random(1)
-    words = ["a" * 50_001, "x" + "=" * 9000, " " * 5003 + "x", "-" * 3001, "漢字" * 2000, "z" + "hah" * 999]
-    words += ["".join(pick.choices(letters, k=20_000)) for letters in ("ab", "etaoinshr", "0123456789")]
+    words = ["a" * 50_001, "x" + "=" * 9000, " " * 5003 + "x", "-" * 3001, "z" + "hah" * 999]
+    for letters in ("ab", "etaoinshr", "0123456789", "漢字"):
+        words.append("".join(pick.choices(letters, k=20_000)))
     words += ["e" * n for n in range(90, 170, 7)]
     assert codec.encode(pa.array(words)).to_pylist() == list(map(expected_ids, words))
 
@@ -71,7 +71,8 @@ def test_ranks_in_any_order(seed):
     vocabulary = Vocabulary({token: rank for rank, token in enumerate(tokens)})
     words = ["".join(pick.choices("ab", k=pick.choice([2, 5, 6, 30, 300]))) for _ in range(60)]
     with Codec(*vocabulary.tables()) as codec:
-        assert codec.encode(pa.array(words)).to_pylist() == list(map(library_encoder(vocabulary), words))
+        found = codec.encode(pa.array(words)).to_pylist()
+    assert found == list(map(library_encoder(vocabulary), words))
 
 
 @pytest.mark.parametrize("pack", [False, True])
@@ -100,4 +101,5 @@ def test_the_query_matches_the_library(spark, expected_ids):
     found = {row[0]: row[1:] for row in queries.byte_pair_digests(spark, corpus_dir()).collect()}
     for doc_id, text in corpus_texts():
         ids = np.array(expected_ids(text), "<u4")
-        assert found[doc_id] == (len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
+        digests = (sha256(data).hexdigest() for data in (ids, text.encode()))
+        assert found[doc_id] == (len(ids), *digests)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from stageloom.llm.fingerprints import Sketcher, fingerprint_documents, sketch_to_hex
 from stageloom.sources.small import small_frame
-from tests.llm.samples import documents, keeps_other_columns, odd_texts, prose, runs_python, words_of
+from tests.llm.samples import (
+    documents,
+    keeps_other_columns,
+    odd_texts,
+    prose,
+    runs_python,
+    words_of,
+)
 
 
 def shingles(text):
@@ -32,7 +39,8 @@ def test_a_scale_of_one_gives_exact_measures(spark):
 def test_containment_is_found_in_a_far_longer_text(spark):
     passage, unrelated = prose("passage", 1500), prose("unrelated", 1500)
     book = f"{prose(1, 40_000)} {passage} {prose(2, 40_000)}"
-    whole, half, none = compare(spark, [(t, book) for t in (passage, passage + unrelated, unrelated)])
+    texts = passage, passage + unrelated, unrelated
+    whole, half, none = compare(spark, [(text, book) for text in texts])
     assert whole.within_other == 1 and whole.near_other < 0.03
     assert half.within_other == pytest.approx(0.5, abs=0.08)
     assert none.within_other < 0.01
@@ -41,7 +49,7 @@ def test_containment_is_found_in_a_far_longer_text(spark):
 
 def test_sketches_of_parts_merge_to_that_of_the_whole(spark):
     texts = [words_of(prose(n, n)) for n in (6, 7, 8, 9, 12, 20, 500)]
-    parts = [(" ".join(w), " ".join(w[: len(w) // 2 + 2]), " ".join(w[len(w) // 2 - 2 :])) for w in texts]
+    parts = [map(" ".join, (w, w[: len(w) // 2 + 2], w[len(w) // 2 - 2 :])) for w in texts]
     sketcher = Sketcher()
     whole, head, tail = (sketcher.sketch(F.col(name)) for name in "abc")
     merged = sketcher.merge(head, tail, F.lit(None).cast("array<bigint>"))

@@ -72,7 +72,10 @@ def test_pages(name):
     assert main_text(page) == "\n\n".join(blocks)
 
 
-_SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <nav> <article> <h1> </h2> <br> <p/> <!-- <![ < & x, y."
+_SCRAPS = (
+    "<p> </p> <div> </div> <a> </a> <li> <td> <nav> <form> <article> <h1> </h2> <br> <p/> "
+    "<!-- <![ < & x, y."
+)
 
 
 @given(st.lists(st.sampled_from(_SCRAPS.split()) | st.text(max_size=3), max_size=40))
@@ -99,4 +102,5 @@ def test_the_query_returns_each_article(spark):
     for page in corpus_table("pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = (html.unescape(re.sub("<.*?>", "", part)) for part in article.split("<p>"))
-        assert found[page["page_id"]] == "\n\n".join(" ".join(b.split()) for b in blocks if b.strip())
+        trimmed = (" ".join(block.split()) for block in blocks)
+        assert found[page["page_id"]] == "\n\n".join(filter(None, trimmed))

@@ -30,12 +30,15 @@ def budgets(spark, tokens, mixture):
 
 
 def test_siblings_make_up_a_shortage_before_ancestors(spark):
-    tokens = {("a", "en", "1"): 10, ("a", "en", "2"): 1000, ("a", "de", "3"): 1000, ("b", "en", "4"): 5000}
-    mixture = Mixture(max_epochs=1, total_tokens=800)
-    assert budgets(spark, tokens, mixture) == dict(zip(tokens, [10, 190, 200, 400]))
-    assert budgets(spark, tokens | {("a", "en", "2"): 50}, mixture) == dict(zip(tokens, [10, 50, 340, 400]))
-    larger = replace(mixture, total_tokens=6000)
-    assert budgets(spark, tokens, larger) == dict(zip(tokens, [10, 1000, 1000, 3990]))
+    paths = [("a", "en", "1"), ("a", "en", "2"), ("a", "de", "3"), ("b", "en", "4")]
+
+    def divided(total, tokens):
+        found = budgets(spark, dict(zip(paths, tokens)), Mixture(max_epochs=1, total_tokens=total))
+        return [found[path] for path in paths]
+
+    assert divided(800, [10, 1000, 1000, 5000]) == [10, 190, 200, 400]
+    assert divided(800, [10, 50, 1000, 5000]) == [10, 50, 340, 400]
+    assert divided(6000, [10, 1000, 1000, 5000]) == [10, 1000, 1000, 3990]
 
 
 def test_a_budget_beyond_supply_takes_all_that_has_weight(spark):
@@ -112,10 +115,10 @@ def test_no_tokens_give_no_rows(spark, texts):
     assert mix_sources(documents(spark, texts), Mixture(levels=("source",))).isEmpty()
 
 
-@pytest.mark.parametrize("settings", [{"weights": {("a",): -1}}, {"weights": {(): 1}}, {"levels": ()}])
-def test_senseless_mixtures_are_refused(settings):
+@pytest.mark.parametrize("bad", [{"weights": {("a",): -1}}, {"weights": {(): 1}}, {"levels": ()}])
+def test_senseless_mixtures_are_refused(bad):
     with pytest.raises(ValueError):
-        Mixture(**settings)
+        Mixture(**bad)
 
 
 def test_the_query_reaches_the_domain_weights(spark):

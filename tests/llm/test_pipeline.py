@@ -34,7 +34,8 @@ def test_each_stage_acts_on_what_the_last_one_left(spark):
 
     spans = plain_spans(distinct, 400)
     rests = {doc_id: spans[text][1].decode(errors="ignore") for doc_id, text in distinct}
-    assert dict(cut) == {doc_id: rest for doc_id, rest in rests.items() if rest.strip()} != dict(distinct)
+    assert dict(cut) == {doc_id: rest for doc_id, rest in rests.items() if rest.strip()}
+    assert dict(cut) != dict(distinct)
     assert set(mixed) < set(cut) and set(Counter(mixed).values()) == {1, 2}
 
     encode = library_encoder(corpus.byte_vocabulary())
@@ -46,8 +47,8 @@ def test_each_stage_acts_on_what_the_last_one_left(spark):
 @pytest.mark.parametrize("texts", [odd_texts(), []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, tmp_path, texts):
     clashing = {name: F.lit(name) for name in ("domain", "epoch", "score", "fingerprint")}
-    documents(spark, texts).withColumns(clashing).write.parquet(str(tmp_path / "documents.parquet"))
-    small_frame(spark, [], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    documents(spark, texts).withColumns(clashing).write.parquet(f"{tmp_path}/documents.parquet")
+    small_frame(spark, [], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert bool(rows) == bool(texts) and keeps_other_columns(rows)
     assert all(row.is_lossless and all(row[name] == name for name in clashing) for row in rows)

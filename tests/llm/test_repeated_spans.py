@@ -16,7 +16,14 @@ from hypothesis import strategies as st
 from stageloom.llm import queries
 from stageloom.llm.repeated_spans import find_repeated_spans, remove_repeated_spans
 from stageloom.llm.suffix_array import suffix_array
-from tests.llm.samples import corpus_dir, corpus_texts, documents, keeps_other_columns, odd_texts, prose
+from tests.llm.samples import (
+    corpus_dir,
+    corpus_texts,
+    documents,
+    keeps_other_columns,
+    odd_texts,
+    prose,
+)
 
 
 def plain_spans(texts, length):

@@ -69,7 +69,7 @@ def test_odd_and_repetitive_rows(spark):
 
 def test_short_repeats_fail_although_the_base_rules_pass(spark):
     menu = "".join(f"item{n}\nback to the top\n" for n in range(20))
-    rows = judge_repetition(documents(spark, [(1, menu), (2, prose(2, 400))])).sort("doc_id").collect()
+    rows = sorted(judge_repetition(documents(spark, [(1, menu), (2, prose(2, 400))])).collect())
     assert [(row.base_failed, row.kept) for row in rows] == [(False, False), (False, True)]
     assert {"line_coverage", "ngram_coverage_4"} <= set(rows[0].failed_rules)
 

@@ -33,7 +33,9 @@ def test_retiring_a_shard_moves_little_else():
     assert moved / len(before) < 0.01
 
 
-@pytest.mark.parametrize("names, n_slots", [([], 7), ([""], 7), (NAMES, 7), (NAMES, 91), (NAMES, 2**31 - 1)])
+@pytest.mark.parametrize(
+    "names, n_slots", [([], 7), ([""], 7), (NAMES, 7), (NAMES, 91), (NAMES, 2**31 - 1)]
+)
 def test_unusable_tables_are_refused(names, n_slots):
     with pytest.raises(ValueError):
         ShardTable(names, n_slots)
@@ -54,7 +56,7 @@ def test_odd_rows_are_placed_by_the_table_and_all_written(spark, tmp_path):
 
 
 def test_empty_table(spark, tmp_path):
-    assert write_shards(documents(spark, []), ShardTable(NAMES, 23), str(tmp_path / "out")).isEmpty()
+    assert write_shards(documents(spark, []), ShardTable(NAMES, 23), f"{tmp_path}/out").isEmpty()
 
 
 def test_the_query_lists_every_document_once(spark):

@@ -51,7 +51,7 @@ def plain_groups(texts):
     for (doc_id, _), root in zip(texts, roots):
         if doc_id is not None:
             least[root] = min(doc_id, least.get(root, doc_id))
-    return [(doc_id, value, least.get(root)) for (doc_id, _), value, root in zip(texts, values, roots)]
+    return [(row[0], value, least.get(root)) for row, value, root in zip(texts, values, roots)]
 
 
 def clustered_fingerprints(radius):
@@ -85,7 +85,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(1).sample(range(100), 100)
     links = list(zip(chain, chain[1:])) + [(5000, n) for n in range(1000, 3000)] + [(7, 7)]
     found = connected_components(small_frame(spark, links, "node bigint, parent bigint")).collect()
-    assert sorted(found) == [(n, 0) for n in range(100)] + [(n, 1000) for n in [*range(1000, 3000), 5000]]
+    star = [*range(1000, 3000), 5000]
+    assert sorted(found) == [(n, 0) for n in range(100)] + [(n, 1000) for n in star]
 
 
 def test_odd_rows(spark, hot_keys):

@@ -77,7 +77,7 @@ def test_odd_rows_come_back_by_key_and_in_order(spark, tmp_path, kind):
     ids = [row.doc_id for row in rows]
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id))
 
-    payload = np.concatenate([np.fromfile(folder / name, store.id_type) for name in store.shard_files])
+    payload = np.hstack([np.fromfile(folder / name, store.id_type) for name in store.shard_files])
     assert len(store.shard_files) > 5 and len(payload) == sum(row.n_tokens for row in rows)
     for row, (_, own) in zip(rows, fetched):
         assert tuple(payload[row.start : row.start + row.n_tokens]) == own

@@ -23,6 +23,8 @@ from tests.llm.samples import (
     prose,
 )
 
+LABEL_SCHEMA = "doc_id bigint, toxic int"
+
 DISGUISES = {
     "1d10t": "idiot",
     "$TUP!D": "stupid",
@@ -76,7 +78,8 @@ def test_a_disguise_does_not_lower_the_score(spark, model):
 
 
 def test_held_out_accuracy(spark):
-    rows = {row.doc_id: row for row in queries.toxicity_scores(spark, corpus_dir("sf0.1")).collect()}
+    scores = queries.toxicity_scores(spark, corpus_dir("sf0.1"))
+    rows = {row.doc_id: row for row in scores.collect()}
     labels = [label for label in corpus_table("labels", "sf0.1") if rows[label["doc_id"]].held_out]
     truth = np.array([label["toxic"] for label in labels])
     predicted = np.array([rows[label["doc_id"]].predicted for label in labels])
@@ -87,7 +90,7 @@ def test_held_out_labels_have_no_effect(spark, tmp_path):
     before = sorted(queries.toxicity_scores(spark, corpus_dir("sf0.001")).collect())
     held_out = {row.doc_id for row in before if row.held_out}
     labels = corpus_table("labels", "sf0.001")
-    flipped = [label | {"toxic": label["toxic"] ^ (label["doc_id"] in held_out)} for label in labels]
+    flipped = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in held_out)} for row in labels]
     for name, rows in (("documents", corpus_table("documents", "sf0.001")), ("labels", flipped)):
         pq.write_table(pa.Table.from_pylist(rows[::-1]), tmp_path / f"{name}.parquet")
     assert flipped != labels
@@ -100,7 +103,7 @@ def test_odd_rows_and_labels(spark):
     labels = [(doc_id, int("zorblat" in text)) for doc_id, text in learned[:100]]
     labels += [(None, 1), (1, None), (2, 0), (8, 0), (8, 0), (100, 0), (9999, 1)]
     docs = documents(spark, odd_texts() + learned)
-    model = fit_toxicity(docs, small_frame(spark, labels, "doc_id bigint, toxic int"), max_examples=80)
+    model = fit_toxicity(docs, small_frame(spark, labels, LABEL_SCHEMA), max_examples=80)
 
     rows = restore_texts(score_toxicity(docs, model), model.character_costs).collect()
     assert len(rows) == docs.count() and keeps_other_columns(rows)
@@ -110,6 +113,7 @@ def test_odd_rows_and_labels(spark):
 
 
 def test_empty_tables(spark):
-    model = fit_toxicity(documents(spark, []), small_frame(spark, [], "doc_id bigint, toxic int"))
+    model = fit_toxicity(documents(spark, []), small_frame(spark, [], LABEL_SCHEMA))
     assert score_toxicity(documents(spark, []), model).collect() == []
-    assert {row.predicted for row in score_toxicity(documents(spark, odd_texts()), model).collect()} == {0}
+    scored = score_toxicity(documents(spark, odd_texts()), model)
+    assert {row.predicted for row in scored.collect()} == {0}
