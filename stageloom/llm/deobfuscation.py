@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from functools import cache, lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.llm.batches import blocks, map_batches, offsets_of, with_computed
+from stageloom.llm.batches import map_batches, offsets_of, with_computed
 from stageloom.llm.frames import text_or_empty
 
 # The letters that a digit or symbol is commonly written for.
@@ -54,17 +55,27 @@ _INNER_SPACE_COST = 7.0
 _SURPRISE = 7.0
 _LONGEST_GAP = 3
 
-# The model predicts a symbol from the three before it in the same word, and from one more bit that
-# tells if the word goes further back. Its symbols are the end of a word, a to z, any digit, and
-# four classes of other letters.
-_ORDER, _SYMBOL_BITS = 4, 5
+# The model predicts a symbol from the four before it in the same word. Its symbols are the end of a
+# word, a to z, any digit, and four classes of other letters.
+_ORDER, _SYMBOL_BITS = 5, 5
 _N_SYMBOLS, _END, _DIGIT, _OTHER_LETTERS = 2**_SYMBOL_BITS, 0, 27, 28
-_N_GRAMS, _LONG_CONTEXT = 2 * _N_SYMBOLS**_ORDER, _N_SYMBOLS ** (_ORDER - 1)
+_N_CONTEXTS = _N_SYMBOLS ** (_ORDER - 1)
 _LEAST_PROBABILITY = 1e-7
 
 _UNITS = re.compile(rf"((?:[^\W_]|[{re.escape(''.join(LEETSPEAK))}])+)")
 
 
+class CharacterModel(NamedTuple):
+    """For each context its row of ``costs``, which holds the cost of each symbol after it."""
+
+    rows: np.ndarray
+    costs: np.ndarray
+
+    def costs_of(self, symbols: np.ndarray) -> np.ndarray:
+        """The cost of each symbol of a text that starts with ends of words."""
+        return self.costs.take(self.rows.take(_contexts(symbols)) << _SYMBOL_BITS | symbols)
+
+
 @cache
 def _symbol_table() -> np.ndarray:
     """The symbol of each code point of the basic plane. The last entry stands for all beyond."""
@@ -84,14 +95,14 @@ def symbols_of(points: np.ndarray) -> np.ndarray:
     return _symbol_table().take(points, mode="clip")
 
 
-def _grams(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol with its context as one number. The first symbols must be ends of words."""
-    grams, in_word = symbols.astype(np.int32), np.ones(len(symbols), bool)
-    for back in range(1, _ORDER + 1):
-        earlier = np.roll(symbols, back) * in_word
+def _contexts(symbols: np.ndarray) -> np.ndarray:
+    """The context of each symbol as one number, with the nearest symbol in its lowest bits."""
+    contexts, in_word = np.zeros(len(symbols), np.int32), np.ones(len(symbols), bool)
+    for back in range(_ORDER - 1):
+        earlier = np.roll(symbols, back + 1) * in_word
+        contexts |= earlier.astype(np.int32) << (back * _SYMBOL_BITS)
         in_word = earlier != _END
-        grams |= (earlier if back < _ORDER else in_word).astype(np.int32) << (back * _SYMBOL_BITS)
-    return grams
+    return contexts
 
 
 def _joined(texts: Sequence[str]) -> tuple[str, np.ndarray]:
@@ -102,36 +113,42 @@ def _joined(texts: Sequence[str]) -> tuple[str, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    counts = np.zeros(_N_GRAMS, np.int64)
+    grams, counts = np.empty(0, np.int32), np.empty(0, np.int64)
     for batch in batches:
-        for texts in blocks(batch["text"]):
-            joined, _ = _joined([text.lower() for text in texts.to_pylist()])
-            counts += np.bincount(_grams(symbols_of(code_points(joined))), minlength=_N_GRAMS)
-    seen = np.flatnonzero(counts[1:]) + 1
-    yield seen, counts[seen]
+        joined, _ = _joined([text.lower() for text in batch["text"].to_pylist()])
+        symbols = symbols_of(code_points(joined))
+        seen, n_seen = np.unique(_contexts(symbols) << _SYMBOL_BITS | symbols, return_counts=True)
+        grams, places = np.unique(np.concatenate([grams, seen]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, n_seen])).astype(np.int64)
+    yield grams[grams > 0], counts[grams > 0]
 
 
-def fit_character_model(docs: DataFrame, text_column: str = "text") -> np.ndarray:
-    """The cost of each symbol in each context, from the counts of all texts.
+def fit_character_model(docs: DataFrame, text_column: str = "text") -> CharacterModel:
+    """A model from the counts of all texts, with its orders interpolated after Witten and Bell.
 
-    Orders are interpolated after Witten and Bell. The model has a fixed size of 8 MB, and without
-    any text it finds all symbols equally likely.
+    It takes some ten megabytes, and 140 if every possible context occurs. Without any text it
+    finds all symbols equally likely.
     """
     texts = docs.select(text_or_empty(text_column).alias("text"))
     partial_counts = map_batches(texts, _count_grams, "gram int, n bigint")
     totals = partial_counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(_N_GRAMS)
-    counts[totals["gram"].to_numpy()] = totals["n"].to_numpy()
-
-    counts = counts.reshape(2, *[_N_SYMBOLS] * _ORDER)
-    probabilities = np.full(_N_SYMBOLS, 1 / _N_SYMBOLS)
-    for n_forgotten in reversed(range(counts.ndim)):
-        seen = counts.sum(axis=tuple(range(n_forgotten)))
-        n_kinds = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
-        probabilities = (seen + n_kinds * probabilities) / (seen.sum(-1, keepdims=True) + n_kinds)
-    costs = -np.log(np.maximum(probabilities, _LEAST_PROBABILITY)).astype(np.float32).ravel()
-    costs[_END] = 0
-    return costs
+    contexts, symbols = np.divmod(totals["gram"].to_numpy(), _N_SYMBOLS)
+
+    # A context that was never seen shares the row of the longest end of it that was.
+    rows, table = np.zeros(1, np.int32), np.full((1, _N_SYMBOLS), 1 / _N_SYMBOLS, np.float32)
+    for length in range(_ORDER):
+        rows = np.resize(rows, _N_SYMBOLS**length)
+        seen, numbers = np.unique(contexts % len(rows), return_inverse=True)
+        counts = np.zeros((len(seen), _N_SYMBOLS))
+        np.add.at(counts, (numbers, symbols), totals["n"].to_numpy())
+        n_kinds = np.count_nonzero(counts, axis=1, keepdims=True)
+        shares = (counts + n_kinds * table[rows[seen]]) / (counts.sum(1, keepdims=True) + n_kinds)
+        rows[seen] = len(table) + np.arange(len(seen))
+        table = np.vstack([table, shares], dtype=np.float32)
+    costs = -np.log(np.maximum(table, _LEAST_PROBABILITY))
+    # Between words, any number of further ends of words is free.
+    costs[rows[_END], _END] = 0
+    return CharacterModel(rows, costs)
 
 
 def _lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
@@ -152,7 +169,7 @@ def _lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
             yield [(part, 0.0), ("", cost)]
 
 
-def _viterbi(costs: memoryview, symbols: memoryview, stretch: str) -> str:
+def _viterbi(rows: memoryview, costs: memoryview, symbols: memoryview, stretch: str) -> str:
     """The cheapest reading of a stretch of whole words. One without letters is no disguise."""
     if not any(map(str.isalpha, stretch)):
         return stretch
@@ -168,11 +185,9 @@ def _viterbi(costs: memoryview, symbols: memoryview, stretch: str) -> str:
                         arcs.append(((context, last, was_repeated), so_far + cost, path))
                     continue
                 symbol = symbols[min(ord(reading[0]), len(symbols) - 1)]
-                gram = context << _SYMBOL_BITS | symbol
-                letter = "" if symbol in (_END, _DIGIT) else reading
-                recent = gram if gram < _LONG_CONTEXT else gram % _LONG_CONTEXT + _LONG_CONTEXT
-                state = (recent if symbol else 0, letter, False)
-                arcs.append((state, so_far + cost + costs[gram], (path, reading)))
+                recent = (context << _SYMBOL_BITS | symbol) % _N_CONTEXTS if symbol else _END
+                state = (recent, "" if symbol in (_END, _DIGIT) else reading, False)
+                arcs.append((state, so_far + cost + costs[rows[context], symbol], (path, reading)))
                 if reading == last:
                     extra = _FURTHER_LETTER_COST if was_repeated else _SECOND_LETTER_COST
                     arcs.append(((context, last, True), so_far + cost + extra, path))
@@ -181,7 +196,7 @@ def _viterbi(costs: memoryview, symbols: memoryview, stretch: str) -> str:
             if state not in states or total < states[state][0]:
                 states[state] = total, path
 
-    best = min(states, key=lambda state: states[state][0] + costs[state[0] << _SYMBOL_BITS | _END])
+    best = min(states, key=lambda state: states[state][0] + costs[rows[state[0]], _END])
     path, pieces = states[best][1], []
     while path:
         path, piece = path
@@ -192,9 +207,10 @@ def _viterbi(costs: memoryview, symbols: memoryview, stretch: str) -> str:
 class Restorer:
     """Decodes texts under a character model, and remembers the stretches it has decoded."""
 
-    def __init__(self, costs: np.ndarray) -> None:
-        self._costs = costs
-        self._decode = lru_cache(2**14)(partial(_viterbi, costs.data, _symbol_table().data))
+    def __init__(self, model: CharacterModel) -> None:
+        self._model = model
+        tables = model.rows.data, model.costs.data, _symbol_table().data
+        self._decode = lru_cache(2**14)(partial(_viterbi, *tables))
         self._is_stand_in = np.isin(np.arange(2**16), list(map(ord, LEETSPEAK)))
 
     def restore(self, texts: Sequence[str]) -> list[str]:
@@ -217,7 +233,7 @@ class Restorer:
         symbols = symbols_of(points)
         is_letter = (symbols != _END) & (symbols != _DIGIT)
         is_stand_in = self._is_stand_in.take(points, mode="clip")
-        is_costly = self._costs.take(_grams(symbols)) > _SURPRISE
+        is_costly = self._model.costs_of(symbols) > _SURPRISE
         is_surprising = is_costly | np.roll(is_costly, -1) | np.roll(is_costly, -2)
         repeats = points == np.roll(points, 1)
 
@@ -249,7 +265,7 @@ def _restore(model: Broadcast, text_blocks: Iterator[pa.Array]) -> Iterator[Sequ
         yield [restorer.restore(texts.to_pylist())]
 
 
-def restore_texts(docs: DataFrame, model: np.ndarray, text_column: str = "text") -> DataFrame:
+def restore_texts(docs: DataFrame, model: CharacterModel, text_column: str = "text") -> DataFrame:
     """Add ``restored``, the decoded text in lower case, without a shuffle. Null gives empty."""
     compute = partial(_restore, docs.sparkSession.sparkContext.broadcast(model))
     return with_computed(docs, text_or_empty(text_column), compute, "restored string")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stageloom.columns import column
 from stageloom.llm.batches import map_batches, mix64, offsets_of, with_computed
 from stageloom.llm.deobfuscation import (
+    CharacterModel,
     Restorer,
     code_points,
     fit_character_model,
@@ -42,7 +43,7 @@ _FILTER_SIZE = 2**20
 class ToxicityModel:
     """A character model, and the weights of sorted stem hashes, of text length and of the bias."""
 
-    character_costs: np.ndarray
+    characters: CharacterModel
     stems: np.ndarray
     stem_weights: np.ndarray
     length_weight: float
@@ -72,16 +73,16 @@ def fit_toxicity(
     stems are collected. Null ids and labels are ignored; an id or text with both labels is toxic,
     and equal texts are one example. Without toxic examples no text is found toxic.
     """
-    character_costs = fit_character_model(docs, text_column)
+    characters = fit_character_model(docs, text_column)
     doc_id = column(id_column).alias("id")
     texts = docs.select(doc_id, text_or_empty(text_column).alias("text"))
     known = labels.select(doc_id, column(label_column).cast("boolean").alias("y")).dropna()
     with Scratch() as scratch:
-        restored = restore_texts(_examples(texts, known, max_examples), character_costs)
+        restored = restore_texts(_examples(texts, known, max_examples), characters)
         examples = scratch.materialize(restored.drop("text"))
         stems = _telling_stems(examples, max_stems)
         bias, length_weight, *weights = _fit_weights(_feature_rows(examples, stems), len(stems))
-    return ToxicityModel(character_costs, stems, np.array(weights), length_weight, bias)
+    return ToxicityModel(characters, stems, np.array(weights), length_weight, bias)
 
 
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -123,7 +124,7 @@ def _with_score(docs: DataFrame, model: ToxicityModel, text_column: str, name: s
 
 
 def _score(model: Broadcast, text_blocks: Iterator[pa.Array]) -> Iterator[Sequence]:
-    restorer = Restorer(model.value.character_costs)
+    restorer = Restorer(model.value.characters)
     for texts in text_blocks:
         yield [model.value.scores(restorer.restore(texts.to_pylist()))]
 

@@ -47,24 +47,24 @@ def model(spark):
 
 
 def test_disguised_words_are_restored(model):
-    restored = Restorer(model.character_costs).restore([f"The {word}, and" for word in DISGUISES])
+    restored = Restorer(model.characters).restore([f"The {word}, and" for word in DISGUISES])
     assert restored == [f"the {word}, and" for word in DISGUISES.values()]
 
 
 def test_viterbi_finds_the_cheapest_of_all_readings(model):
     def cost(readings):
-        text = "\n\n\n" + "".join(piece for piece, _ in readings) + "\n"
-        grams = deobfuscation._grams(deobfuscation.symbols_of(deobfuscation.code_points(text)))
-        return model.character_costs[grams].sum() + sum(price for _, price in readings)
+        text = "\n" * 4 + "".join(piece for piece, _ in readings) + "\n"
+        symbols = deobfuscation.symbols_of(deobfuscation.code_points(text))
+        return model.characters.costs_of(symbols).sum() + sum(price for _, price in readings)
 
     for word in ("1d10t", "th3r3", "x9z4q", "p4th3t1c", "0n1y"):
         best = min(product(*deobfuscation._lattice(word)), key=cost)
-        assert Restorer(model.character_costs).restore([word]) == ["".join(p for p, _ in best)]
+        assert Restorer(model.characters).restore([word]) == ["".join(p for p, _ in best)]
 
 
 def test_plain_text_is_left_alone(model):
     texts = [text.lower() for _, text in corpus_texts()] + ["in 2024, the 15 of them!"]
-    restored = Restorer(model.character_costs).restore(texts)
+    restored = Restorer(model.characters).restore(texts)
     lost = sum(len(set(old.split()) - set(new.split())) for old, new in zip(texts, restored))
     assert restored[-1] == texts[-1] and lost < 0.005 * sum(len(text.split()) for text in texts)
 
@@ -105,7 +105,7 @@ def test_odd_rows_and_labels(spark):
     docs = documents(spark, odd_texts() + learned)
     model = fit_toxicity(docs, small_frame(spark, labels, LABEL_SCHEMA), max_examples=80)
 
-    rows = restore_texts(score_toxicity(docs, model), model.character_costs).collect()
+    rows = restore_texts(score_toxicity(docs, model), model.characters).collect()
     assert len(rows) == docs.count() and keeps_other_columns(rows)
     assert all(0 <= row.score <= 1 and row.predicted == ("zorblat" in row.restored) for row in rows)
     kept = drop_toxic(docs.withColumn("score", docs.lang), model)
