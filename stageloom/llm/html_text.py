@@ -22,6 +22,7 @@ from stageloom.llm.frames import text_or_empty
 
 # HTML elements by the part they play in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("b big code em font i s small strike strong tt u".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | frozenset("p pre address caption figcaption summary".split())
 _GROUPINGS = frozenset("blockquote ul ol li dl dt dd figure hgroup thead tbody tfoot tr".split())
@@ -118,10 +119,11 @@ class _Page(HTMLParser):
             if tag == "br":
                 self._pieces.append(" ")
                 self._follows_break = True
-        if tag in _VOID:
+        element = self._describe(tag, dict(attrs), parent)
+        # Plain formatting is not tracked, so it cannot end a block however badly it is nested.
+        if tag in _VOID or tag in _FORMATTING and not element.is_dropped:
             return
 
-        element = self._describe(tag, dict(attrs), parent)
         self.elements.append(element)
         self._open.append(element)
         self._n_open[tag] += 1

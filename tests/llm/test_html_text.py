@@ -62,7 +62,8 @@ PAGES = {
     "only furniture": (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", []),
     "no markup": ("just  text", ["just text"]),
     "broken markup": (f"</div><![odd]><p><b>{ONE}</i><p>{TWO}</span>", [ONE, TWO]),
-    "deep nesting": ("<div><b>" * 20_000 + ONE, [ONE]),
+    "formatting across blocks": (f"<b><p>{ONE}</b> {TWO}</p>", [f"{ONE} {TWO}"]),
+    "deep nesting": ("<div><span>" * 20_000 + ONE, [ONE]),
 }
 
 
