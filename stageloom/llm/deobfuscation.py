@@ -62,7 +62,9 @@ _N_SYMBOLS, _END, _DIGIT, _OTHER_LETTERS = 2**_SYMBOL_BITS, 0, 27, 28
 _N_CONTEXTS = _N_SYMBOLS ** (_ORDER - 1)
 _LEAST_PROBABILITY = 1e-7
 
-_UNITS = re.compile(rf"((?:[^\W_]|[{re.escape(''.join(LEETSPEAK))}])+)")
+# What could be a word: letters, digits, and up to three symbols in a row. More are decoration.
+_SIGN = f"[{re.escape(''.join(each for each in LEETSPEAK if not each.isdigit()))}]"
+_UNITS = re.compile(rf"((?:[^\W_]|(?<!{_SIGN}){_SIGN}{{1,3}}(?!{_SIGN}))++)")
 
 
 class CharacterModel(NamedTuple):

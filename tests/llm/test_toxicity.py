@@ -69,6 +69,12 @@ def test_plain_text_is_left_alone(model):
     assert restored[-1] == texts[-1] and lost < 0.005 * sum(len(text.split()) for text in texts)
 
 
+def test_decoration_and_very_long_tokens_are_decoded(model):
+    restorer, rule = Restorer(model.characters), "*" * 20_000
+    assert restorer.restore([f"{rule}1d10t{rule}"]) == [f"{rule}idiot{rule}"]
+    assert restorer.restore(["m0r0n," * 5000]) == ["moron," * 5000]
+
+
 def test_a_disguise_does_not_lower_the_score(spark, model):
     frame = "The thanea of {} and the erinon {} is in {} thatti."
     insults = [("idiot", "moron", "scum"), ("1d10t", "m o r o n", "scuuuum"), ("the", "and", "of")]
