@@ -42,13 +42,13 @@ def resume_load(
     batches: DataFrame,
     key: str,
     run_time: datetime,
-    batches_per_commit: int = 16,
+    batches_per_commit: int = 1,
 ) -> list[str]:
     """Load by the classic rules the batches that the ledger does not show as done.
 
     Rows that an interrupted loader left from these batches are dropped in the first commit. Each
-    commit notes its batches, so a stop between it and the ledger entry loads nothing twice. Fewer
-    ``batches_per_commit`` lose less work to a stop, and rewrite the history more often.
+    commit notes its batches, so a stop between it and the ledger entry loads nothing twice. More
+    ``batches_per_commit`` clear a long backlog faster, and lose more work to a stop.
     """
     done, committed = ledger.done(), set(loaded_names(target))
     waiting = [name for name in distinct_values(batches, "created_by") if name not in done]
@@ -58,7 +58,7 @@ def resume_load(
     for start in range(0, len(unfinished), batches_per_commit):
         names = unfinished[start : start + batches_per_commit]
         ledger.record(names, "started", run_time)
-        history = target.read().where(~F.col("created_by").isin(unfinished[start:]))
+        history = None if start else target.read().where(~F.col("created_by").isin(unfinished))
         loads = dict.fromkeys(names, run_time)
         merge_classic(target, batches, key, loads, history=history, notes=marking(target, names))
         ledger.record(names, "done", run_time)
