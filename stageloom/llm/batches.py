@@ -101,6 +101,7 @@ def with_computed(
         for results in compute(block for batch in batches for block in blocks(batch, block_bytes)):
             arrays = [pa.array(result, field.type) for result, field in zip(results, arrow_fields)]
             yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        _release_memory()
 
     # The mark only keeps the optimizer from running the function again for a filter on its result.
     function, result = F.arrow_udf(run, schema).asNondeterministic(), free_name(rows, "computed")
@@ -125,5 +126,11 @@ def map_batches(
         for results in function(batches):
             arrays = [pa.array(result, field.type) for result, field in zip(results, arrow_schema)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and the next may need its memory for NumPy instead of Arrow."""
+    pa.default_memory_pool().release_unused()
