@@ -103,5 +103,7 @@ class NearDuplicates:
         """
         key = free_name(self._docs, "key")
         firsts = self._firsts.select(F.col("first").alias(key))
-        kept = self._docs.withColumn(key, self._key).join(firsts, key, "left_semi")
+        # Without a cast inside the join, its partitioning also serves for dropping repeats.
+        kept = self._docs.withColumn(key, self._key.cast(firsts.schema[0].dataType))
+        kept = kept.join(firsts, key)
         return kept.dropDuplicates([key]).select(*map(column, self._docs.columns))

@@ -15,6 +15,7 @@ from stageloom.llm.components import connected_components
 from stageloom.llm.pivots import link_fingerprints, pivot_links
 from stageloom.llm.simhash import NearDuplicates
 from stageloom.sources.small import small_frame
+from tests.helpers import final_plan
 from tests.llm.samples import (
     corpus_dir,
     corpus_texts,
@@ -105,6 +106,13 @@ def test_odd_rows(spark, hot_keys):
     )
 
 
+def test_deduplication_shuffles_the_texts_once(spark, settings):
+    found = NearDuplicates(spark.read.parquet(f"{corpus_dir('sf0.001')}/documents.parquet"))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # One exchange for the texts, and one for the keys that stay.
+    assert final_plan(found.deduplicated()).count("Exchange") == 2
+
+
 def test_empty_table(spark):
     found = NearDuplicates(documents(spark, []))
     assert found.groups().isEmpty() and found.deduplicated().isEmpty()
