@@ -23,9 +23,8 @@ from stageloom.sources.small import MAX_BROADCAST_ROWS
 
 ANY = "*"
 
-# The end of a prefix is found among 4096 cells of the order keys, then 4096 cells of that cell,
-# then among single keys, which are by then one in sixteen million of a leaf's documents.
-_CELL_SHIFTS = (52, 40, 0)
+# Each pass narrows the end of a prefix down to one of 256 cells of the order keys left.
+_CELL_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -146,9 +145,12 @@ def mix_sources(
                 F.greatest(tokens.cast("bigint"), F.lit(0)).alias("tokens"),
             )
         )
-        leaves = scratch.materialize(sizes.groupBy("path").agg(F.sum("tokens").alias("tokens")))
-        are_few = leaves.count() <= MAX_BROADCAST_ROWS
-        ends = stored(_prefix_ends(sizes, leaves, mixture, are_few, scratch), "mixture")
+        totals = F.sum("tokens").alias("tokens"), F.count("*").alias("n_docs")
+        leaves = scratch.materialize(sizes.groupBy("path").agg(*totals))
+        n_leaves, most_docs = leaves.agg(F.count("*"), F.max("n_docs")).first()
+        are_few = n_leaves <= MAX_BROADCAST_ROWS
+        ends = _prefix_ends(sizes, leaves, most_docs or 0, mixture, are_few, scratch)
+        ends = stored(ends, "mixture")
 
     path_name, end_name = free_name(docs, "path"), free_name(docs, "end")
     ends = ends.select(F.col("path").alias(path_name), F.struct("epoch", "cell").alias(end_name))
@@ -168,13 +170,19 @@ def _order_key(identity: Column, epoch: Column, mixture: Mixture) -> Column:
 
 
 def _prefix_ends(
-    sizes: DataFrame, leaves: DataFrame, mixture: Mixture, are_few: bool, scratch: Scratch
+    sizes: DataFrame,
+    leaves: DataFrame,
+    most_docs: int,
+    mixture: Mixture,
+    are_few: bool,
+    scratch: Scratch,
 ) -> DataFrame:
     """For each leaf with a budget, the ``epoch`` and the order key (``cell``) that meet it.
 
     Sums over ever finer cells of the keys close in on that document, so a leaf that holds much of
-    the corpus is never sorted or gathered.
+    the corpus is never sorted or gathered. Once a cell has few documents, they are single keys.
     """
+    shifts = [64 - bits for bits in range(_CELL_BITS, most_docs.bit_length(), _CELL_BITS)]
     budgets = allocate_budgets(leaves, mixture).where(F.col("budget") > 0)
     ends = budgets.selectExpr(
         "path", "int((budget - 1) div tokens) AS epoch", "(budget - 1) % tokens + 1 AS missing"
@@ -182,7 +190,7 @@ def _prefix_ends(
     key, missing = _order_key(F.col("identity"), F.col("epoch"), mixture), F.col("missing")
     before = F.sum("tokens").over(Window.partitionBy("path").orderBy("cell")) - F.col("tokens")
     is_in_cell = F.lit(True)
-    for shift in _CELL_SHIFTS:
+    for shift in [*shifts, 0]:
         ends = (
             _join_leaves(sizes, scratch.materialize(ends), "path", are_few, "identity")
             .where(is_in_cell)

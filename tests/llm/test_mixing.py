@@ -80,7 +80,7 @@ def test_budgets_match_repeated_redistribution(spark):
 @pytest.mark.parametrize("max_broadcast", [100, 0])
 def test_each_leaf_gives_the_prefix_of_its_epochs(spark, monkeypatch, hot_keys, max_broadcast):
     monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", max_broadcast)
-    monkeypatch.setattr(mixing, "_CELL_SHIFTS", (63, 61, 0))
+    monkeypatch.setattr(mixing, "_CELL_BITS", 2)
     texts = odd_texts() + [(100 + n, prose(n, n % 50)) for n in range(600)] + [(7, "a b")] * 36
     docs = documents(spark, texts)
     mixture = Mixture({("en",): 3}, ("lang", "source"), total_tokens=25_000, max_epochs=3, seed=5)
