@@ -709,7 +709,7 @@ def protected_job_from_settings(folder):
                 addresses[row[KEY], stem(path)] = address
     history, latest = [], {}
     for name in sorted(batches, key=lambda n: (re.sub("[0-9]+", lambda m: m[0].zfill(20), n), n)):
-        for key, row in {row[KEY]: row for row in batches[name]}.items():
+        for key, row in {row[KEY]: row for row in batches[name] if row[KEY]}.items():
             before = latest.get(key, {})
             if any(before.get(column) != row[column] for column in row if column not in AUDIT):
                 before |= {"is_current": "N", "deactivated_date": RUN_TIME}
