@@ -210,18 +210,18 @@ def with_row_ids(
     position = F.col(POSITION)
     load_no = F.lit(0) if load_no is None else load_no
     digits = [load_no.cast("bigint"), F.shiftright(position, 33), position % 2**33]
-    greatest = placed.agg(*map(F.max, digits)).collect()[0]
-    fresh, n_ids = F.lit(0), 1
-    for digit, most in zip(digits, greatest):
-        fresh, n_ids = fresh * ((most or 0) + 1) + digit, n_ids * ((most or 0) + 1)
+    ranges = placed.select(*digits).toDF("load", "task", "row")
 
-    noted = target.notes.get(_ROW_IDS, {})
+    # The table is scanned only if another writer may have brought ids of its own.
+    noted, stored = target.notes.get(_ROW_IDS, {}), target.read().select(ROW_ID)
     if noted.get("version") == target.rows_version:
-        first = noted["next"]
-    else:
-        # Another writer may have brought ids of its own. Those of erased rows are not used again.
-        stored = target.read().agg(F.max(ROW_ID)).collect()[0][0] if target.folders() else None
-        first = max((stored or 0) + 1, noted.get("next", 1))
+        stored = stored.limit(0)
+    ranges = ranges.unionByName(stored, allowMissingColumns=True)
+    *greatest, greatest_id = (n or 0 for n in ranges.agg(*map(F.max, ranges.columns)).collect()[0])
+
+    first, fresh, n_ids = max(greatest_id + 1, noted.get("next", 1)), F.lit(0), 1
+    for digit, most in zip(digits, greatest):
+        fresh, n_ids = fresh * (most + 1) + digit, n_ids * (most + 1)
     numbered = placed.withColumn(ROW_ID, F.coalesce(ROW_ID, fresh + first)).drop(POSITION)
     next_free = {"version": target.version + 1, "next": first + n_ids}
     return numbered, {**(notes or {}), _ROW_IDS: next_free}
