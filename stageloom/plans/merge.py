@@ -6,7 +6,7 @@ if they are few, as those of an increment are; a backlog with many keys is joine
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
@@ -22,7 +22,7 @@ from stageloom.operators.skew import KeySet, keys_of
 from stageloom.session import Scratch
 from stageloom.sources.register import Register
 from stageloom.sources.small import collect_small, distinct_values
-from stageloom.sources.storage import Storage
+from stageloom.sources.storage import Storage, literal_path
 from stageloom.sources.table import PARTITION, PATCH, Notes, Table, added_fields
 
 # The notes that list the files or batches that a target has taken in, and its next free row id.
@@ -97,12 +97,21 @@ def merge_classic(
         merged = load_batches(history, waiting, key, times, scratch)
         if keep:
             merged = merged.where(F.col(_IS_CONTEXT).isNull()).drop(_IS_CONTEXT)
-        if ROW_ID in target.types:
-            merged, notes = with_row_ids(target, merged, scratch, notes, F.col(LOAD_NO))
         for rows in passed:
             merged = merged.unionByName(rows, allowMissingColumns=True)
+        prepared = {}
+        if ROW_ID in target.types:
+            # Only the new versions are written a second time, with their ids.
+            placed = _placed(merged)
+            prepared = target.store(placed, F.when(F.col(ROW_ID).isNotNull(), F.col(STANDING)))
+            drafts = prepared.pop("", [])
+            for folder in drafts:
+                scratch.callback(Storage(target.spark).remove_own, folder)
+            new = target.spark.read.schema(placed.schema).parquet(*map(literal_path, drafts))
+            merged, notes = _numbered(target, new, notes, F.col(LOAD_NO))
         merged = merged.drop(LOAD_NO).withColumnRenamed(STANDING, PARTITION)
-        target.replace(merged, F.col(PARTITION), notes, keep, {SETTLED: hit_again, TIED: hit_again})
+        constants = {SETTLED: hit_again, TIED: hit_again}
+        target.replace(merged, F.col(PARTITION), notes, keep, constants, prepared)
     target.tidy(SETTLED)
     return target
 
@@ -188,24 +197,28 @@ def by_currency() -> Column:
 
 
 def with_row_ids(
-    target: Table,
-    rows: DataFrame,
-    scratch: Scratch,
-    notes: Notes | None = None,
-    load_no: Column | None = None,
-) -> tuple[DataFrame, Mapping[str, Any]]:
-    """Store ``rows`` and, if the target has row ids, give one to each that lacks it.
+    target: Table, rows: DataFrame, scratch: Scratch, notes: Notes | None = None
+) -> tuple[DataFrame, Notes]:
+    """Store new ``rows`` and, if the target has row ids, give them theirs.
 
-    New ids lie above all that the target holds. They ascend by ``load_no``, and then in the order
-    in which a task made its rows. Returns the notes too, which the next commit must carry.
+    Returns the notes too, which the target's next commit must carry.
     """
     if ROW_ID not in target.types:
         return scratch.materialize(rows), notes or {}
-    if ROW_ID not in rows.columns:
-        rows = rows.withColumn(ROW_ID, F.lit(None).cast("bigint"))
+    placed = _placed(rows.withColumn(ROW_ID, F.lit(None).cast("bigint")))
+    return _numbered(target, scratch.materialize(placed), notes, F.lit(0))
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Give the rows without an id a position. It is stable only once the rows are stored."""
     place = F.when(F.col(ROW_ID).isNull(), F.monotonically_increasing_id())
-    placed = scratch.materialize(rows.withColumn(POSITION, place))
+    return rows.withColumn(POSITION, place)
+
 
+def _numbered(
+    target: Table, placed: DataFrame, notes: Notes | None, load_no: Column
+) -> tuple[DataFrame, Notes]:
+    """Turn positions into ids above all of the target, ascending by load and then by position."""
     # Spark counts a task's rows in the low 33 bits of a position, and the tasks above them.
     position = F.col(POSITION)
     load_no = F.lit(0) if load_no is None else load_no
@@ -222,6 +235,6 @@ def with_row_ids(
     first, fresh, n_ids = max(greatest_id + 1, noted.get("next", 1)), F.lit(0), 1
     for digit, most in zip(digits, greatest):
         fresh, n_ids = fresh * (most + 1) + digit, n_ids * (most + 1)
-    numbered = placed.withColumn(ROW_ID, F.coalesce(ROW_ID, fresh + first)).drop(POSITION)
+    numbered = placed.withColumn(ROW_ID, fresh + first).drop(POSITION)
     next_free = {"version": target.version + 1, "next": first + n_ids}
     return numbered, {**(notes or {}), _ROW_IDS: next_free}
