@@ -100,6 +100,7 @@ class KeySet:
         (self.name,) = keys.columns
         self.exist = len(found) > 0
         self.are_few = len(found) <= _MAX_BROADCAST_KEYS
+        self.n_seen = len(found)
         self._keys = keys.sparkSession.createDataFrame(found, keys.schema) if self.are_few else keys
 
     def within(self, rows: DataFrame) -> DataFrame:

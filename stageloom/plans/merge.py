@@ -34,6 +34,9 @@ CURRENT, CLOSED = "current", "closed"
 # A table is rewritten once its patch exceeds both this size and this share of the whole.
 _SMALL_PATCH_BYTES, _MAX_PATCH_SHARE = 2**18, 0.2
 
+# Picking out over a thousand keys pays only in a table with this many bytes for each of them.
+_ALWAYS_PICKED_KEYS, _BYTES_PER_PICKED_KEY = 1000, 1024
+
 _IS_CONTEXT = "__is_context"
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
@@ -126,7 +129,7 @@ def _split_by_need(
     # A settled version matters only if its source comes again, and stays settled even then.
     context = target.read([SETTLED]).where(F.col("created_by").isin(list(sources)))
     needed = quiet.unionByName(context.withColumn(_IS_CONTEXT, F.lit(True)), True)
-    if not keys.are_few:
+    if not _are_worth_picking(keys, target):
         return needed.unionByName(unsettled, True), []
     passed = [
         keys.outside(target.read([standing])).withColumn(STANDING, F.lit(standing))
@@ -136,6 +139,13 @@ def _split_by_need(
     return keys.within(needed).unionByName(unsettled, True), passed
 
 
+def _are_worth_picking(keys: KeySet, target: Table) -> bool:
+    """Whether the keys can be broadcast and leave most of the table alone."""
+    if not keys.are_few or keys.n_seen <= _ALWAYS_PICKED_KEYS:
+        return keys.are_few
+    return keys.n_seen * _BYTES_PER_PICKED_KEY <= target.size()
+
+
 def merge_guarded(
     target: Table, batches: DataFrame, key: str, notes: Notes | None = None, **options: Any
 ) -> Table:
@@ -148,7 +158,7 @@ def merge_guarded(
     keys, history = keys_of(key, batches), target.read()
     changeable = target.read(set(target.partitions) - {CLOSED})
     passed = changeable.limit(0)
-    if keys.are_few:
+    if _are_worth_picking(keys, target):
         passed = keys.outside(changeable)
         history, changeable = keys.within(history), keys.within(changeable)
     with Scratch() as scratch:
