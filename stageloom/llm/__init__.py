@@ -2,4 +2,5 @@
 
 Nothing else in the library depends on this package. Throughout it, a null text is an empty text,
 texts are processed whole, and a result column replaces an input column of the same name.
+Operators that decode characters read bytes that are no UTF-8 as U+FFFD; the others keep the bytes.
 """

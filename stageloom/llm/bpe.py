@@ -32,7 +32,7 @@ from stageloom.llm.batches import (
     offsets_of,
     with_computed,
 )
-from stageloom.llm.frames import text_or_empty
+from stageloom.llm.frames import unicode_text
 from stageloom.llm.tokens import ID_LISTS, WordMemo, concatenated, id_lists, ids_and_offsets, packed
 
 # The split pattern of GPT-2 style vocabularies. Each match is a word that is encoded by itself.
@@ -277,7 +277,7 @@ def encode_texts(
     fields = f"n_tokens bigint, ids {'binary' if pack else 'array<int>'}"
     fields += ", decoded binary" if decode else ""
     compute = partial(_encode, tables, pack, decode)
-    return with_computed(docs, text_or_empty(text_column), compute, fields, _BLOCK_BYTES)
+    return with_computed(docs, unicode_text(text_column), compute, fields, _BLOCK_BYTES)
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:

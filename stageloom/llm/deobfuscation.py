@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageloom.llm.batches import map_batches, offsets_of, with_computed
-from stageloom.llm.frames import text_or_empty
+from stageloom.llm.frames import unicode_text
 
 # The letters that a digit or symbol is commonly written for.
 LEETSPEAK = {
@@ -131,7 +131,7 @@ def fit_character_model(docs: DataFrame, text_column: str = "text") -> Character
     It takes some ten megabytes, and 140 if every possible context occurs. Without any text it
     finds all symbols equally likely.
     """
-    texts = docs.select(text_or_empty(text_column).alias("text"))
+    texts = docs.select(unicode_text(text_column).alias("text"))
     partial_counts = map_batches(texts, _count_grams, "gram int, n bigint")
     totals = partial_counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     contexts, symbols = np.divmod(totals["gram"].to_numpy(), _N_SYMBOLS)
@@ -270,4 +270,4 @@ def _restore(model: Broadcast, text_blocks: Iterator[pa.Array]) -> Iterator[Sequ
 def restore_texts(docs: DataFrame, model: CharacterModel, text_column: str = "text") -> DataFrame:
     """Add ``restored``, the decoded text in lower case, without a shuffle. Null gives empty."""
     compute = partial(_restore, docs.sparkSession.sparkContext.broadcast(model))
-    return with_computed(docs, text_or_empty(text_column), compute, "restored string")
+    return with_computed(docs, unicode_text(text_column), compute, "restored string")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageloom.columns import column
 from stageloom.session import new_folder
-from stageloom.sources.storage import literal_path
+from stageloom.sources.storage import Storage, literal_path
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,6 +19,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def unicode_text(name: str) -> Column:
+    """A text for Python to decode. Spark's strings may hold bytes that are no UTF-8: U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often a loop inside ``use`` reads it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
@@ -54,3 +59,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     folder = new_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+def stored_once(
+    spark: SparkSession, parent: str, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table ``parent/name``, computed only if it is absent. It appears whole or not at all."""
+    storage, folder = Storage(spark), f"{parent}/{name}"
+    if not storage.exists(folder):
+        with storage.draft_folder(parent) as draft:
+            compute().write.parquet(draft)
+            storage.move(draft, folder)
+    return spark.read.parquet(literal_path(folder))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageloom.llm.batches import bytes_and_offsets, mix64, offsets_of, split_words, with_computed
-from stageloom.llm.frames import text_or_empty
+from stageloom.llm.frames import unicode_text
 
 # The characters counted as symbols.
 SYMBOLS = b"#*$%&|<>"
@@ -61,7 +61,7 @@ def judge_repetition(
     }
     fields = [f"{name} bigint" for name in counts] + [f"{name} double" for name in limits]
     measure = partial(_measure, rules)
-    measured = with_computed(docs, text_or_empty(text_column), measure, ", ".join(fields))
+    measured = with_computed(docs, unicode_text(text_column), measure, ", ".join(fields))
 
     n_words = F.col("n_words")
     is_short = n_words < rules.min_words

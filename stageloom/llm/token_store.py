@@ -36,7 +36,7 @@ from tokenizers import Tokenizer
 
 from stageloom.columns import column
 from stageloom.llm.batches import bytes_and_offsets, map_batches, offsets_of, runs
-from stageloom.llm.frames import text_or_empty
+from stageloom.llm.frames import unicode_text
 from stageloom.llm.perfect_hash import SEED_TYPE, buckets_of, find_seeds, n_buckets, slots_of
 from stageloom.llm.tokenization import TextEncoder, Tokenization
 from stageloom.llm.tokens import ids_and_offsets, packed
@@ -168,7 +168,7 @@ def write_token_store(
     n_parts = max(math.ceil(docs.count() / docs_per_shard), spark.sparkContext.defaultParallelism)
 
     texts = docs.select(
-        column(id_column).cast("bigint").alias("doc_id"), text_or_empty(text_column).alias("text")
+        column(id_column).cast("bigint").alias("doc_id"), unicode_text(text_column).alias("text")
     ).withColumn("tie", F.xxhash64("text"))
     order = ("doc_id", "tie")
     shared = spark.sparkContext.broadcast(definition)

@@ -27,7 +27,7 @@ from stageloom.llm.deobfuscation import (
     restore_texts,
     symbols_of,
 )
-from stageloom.llm.frames import free_name, text_or_empty
+from stageloom.llm.frames import free_name, unicode_text
 from stageloom.llm.tokens import ids_and_offsets
 from stageloom.session import Scratch
 
@@ -75,7 +75,7 @@ def fit_toxicity(
     """
     characters = fit_character_model(docs, text_column)
     doc_id = column(id_column).alias("id")
-    texts = docs.select(doc_id, text_or_empty(text_column).alias("text"))
+    texts = docs.select(doc_id, unicode_text(text_column).alias("text"))
     known = labels.select(doc_id, column(label_column).cast("boolean").alias("y")).dropna()
     with Scratch() as scratch:
         restored = restore_texts(_examples(texts, known, max_examples), characters)
@@ -120,7 +120,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text")
 
 def _with_score(docs: DataFrame, model: ToxicityModel, text_column: str, name: str) -> DataFrame:
     compute = partial(_score, docs.sparkSession.sparkContext.broadcast(model))
-    return with_computed(docs, text_or_empty(text_column), compute, f"{name} double")
+    return with_computed(docs, unicode_text(text_column), compute, f"{name} double")
 
 
 def _score(model: Broadcast, text_blocks: Iterator[pa.Array]) -> Iterator[Sequence]:
