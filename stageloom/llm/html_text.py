@@ -12,13 +12,14 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import filterfalse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageloom.llm.batches import with_computed
-from stageloom.llm.frames import text_or_empty
+from stageloom.llm.frames import unicode_text
 
 # HTML elements by the part they play in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,8 +54,11 @@ _FURNITURE_NAMES = frozenset(
     "reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
-# A class such as "has-sidebar" describes the layout around the article and names no furniture.
-_LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|without|no)[-_]\S+")
+# Classes such as "has-sidebar" and "tag-social" give an article's layout or topic, not its part.
+_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|without|no)[-_]|^(?:tag|category|topic)[-_]")
+
+# A decimal character reference with more digits than any code point has.
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 3, 1 / 6, 1 / 9)
 _ARTICLE_BONUS = 25
@@ -70,6 +74,8 @@ class _Element:
     parent: _Element | None = None
     is_dropped: bool = False
     is_article: bool = False
+    # In the header of an article, where only headings are part of the text.
+    is_byline: bool = False
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -85,6 +91,12 @@ class _Element:
         return self.points * (1 - self.link_density)
 
 
+def _parsable(html: str) -> str:
+    """Rewrite what browsers accept and the parser rejects: marked sections and endless numbers."""
+    html = _LONG_REFERENCE.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], html)
+    return html.replace("<![", "<!-[")
+
+
 class _Page(HTMLParser):
     """The elements of a page in the order they open, and its blocks of text with their elements.
 
@@ -101,8 +113,7 @@ class _Page(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
         self._follows_break = False
-        # Browsers read a marked section as a comment; the parser would reject unknown ones.
-        self.feed(html.replace("<![", "<!-["))
+        self.feed(_parsable(html))
         self.close()
         while self._open:
             self._close_innermost()
@@ -136,33 +147,52 @@ class _Page(HTMLParser):
         if self._n_open[tag]:
             while self._close_innermost().tag != tag:
                 pass
+        elif tag in ("p", "br"):
+            # Browsers read these stray end tags as an empty paragraph and as a line break.
+            self.handle_startendtag(tag, [])
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in _VOID:
+            self.handle_endtag(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_dropped:
+        if not self._open[-1].is_dropped and not self._open[-1].is_byline:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._n_open["a"] else 0
             self._follows_break &= data.isspace()
 
     def _describe(self, tag: str, attrs: dict[str, str | None], parent: _Element) -> _Element:
-        names: set[str] = set()
-        if attrs and tag not in ("html", "body"):
-            labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-            words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _LAYOUT_CLASS.sub("", labels))
-            names = {word.lower() for word in words}
+        names = self._names(tag, attrs)
         style = (attrs.get("style") or "").replace(" ", "").lower()
         is_hidden = "hidden" in attrs or "display:none" in style or "visibility:hidden" in style
         is_article = tag in ("article", "main") or not names.isdisjoint(_ARTICLE_NAMES)
         is_furniture = tag in _FURNITURE or not names.isdisjoint(_FURNITURE_NAMES)
-        if tag == "main" or self._lenient and (is_article or tag == "form"):
+        is_plain_header = tag == "header" and names & _FURNITURE_NAMES <= {"header"}
+        heads_article = is_plain_header and self._n_open["article"] > 0
+        if tag == "main" or heads_article or self._lenient and (is_article or tag == "form"):
             is_furniture = False
         return _Element(
             tag,
             parent,
             is_dropped=parent.is_dropped or tag in _INVISIBLE or is_hidden or is_furniture,
             is_article=is_article,
+            is_byline=(heads_article or parent.is_byline) and tag not in _HEADINGS,
             first_block=len(self.blocks),
         )
 
+    def _names(self, tag: str, attrs: dict[str, str | None]) -> set[str]:
+        """The words that tell an element's part in the page.
+
+        Classes in a listing colour its syntax, and the id of a heading only repeats its text.
+        """
+        if not attrs or tag in ("html", "body") or tag == "span" and self._n_open["pre"]:
+            return set()
+        telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+        labels = " ".join(attrs.get(name) or "" for name in telling).split()
+        labels = " ".join(filterfalse(_DESCRIPTIVE_CLASS.search, labels))
+        return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", labels)}
+
     def _close_implied(self, ended: set[str], limits: frozenset[str] | set[str]) -> None:
         if any(self._n_open[tag] for tag in ended):
             nearest = next(e.tag for e in reversed(self._open) if e.tag in ended or e.tag in limits)
@@ -285,5 +315,5 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     markup is read leniently. A null or empty page, or one with nothing but furniture and links,
     gives an empty text. Of equally good containers the first wins. Each row gives one row.
     """
-    extracted = with_computed(pages, text_or_empty(html_column), _extract, "text string")
+    extracted = with_computed(pages, unicode_text(html_column), _extract, "text string")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

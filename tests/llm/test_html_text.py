@@ -58,6 +58,23 @@ PAGES = {
         f'<div class="content sidebar-left"><p>{ONE}<p>{TWO}<div class="sidebar">{NOISE}</div>',
         [ONE, TWO],
     ),
+    "a headline in the article's own header": (
+        '<header><h1>Site</h1></header><article><header class="entry-header"><h1><span>Title</span>'
+        f'</h1><p>Posted today</p></header><p>{ONE}<header class="promo"><h2>Buy</h2></header>',
+        ["Title", ONE],
+    ),
+    "topics that sound like furniture": (
+        f'<div>Skip</div><article class="post tag-social category-advertising"><p>{ONE}</article>',
+        [ONE],
+    ),
+    "a heading's anchor and a listing's colours": (
+        f'<article><h2 id="related-work">Related work</h2><p>{ONE}'
+        '<pre>x = 1 <span class="comment"># why</span></pre></article>',
+        ["Related work", ONE, "x = 1 # why"],
+    ),
+    "stray end tags": ("<article><p>a</br>b<br/>c</p>d</p>e</article>", ["a b c", "d", "e"]),
+    "endless references": (f"<p>&#{'1' * 5000}; &#{'0' * 5000}65;</p>", ["\ufffd A"]),
+    "an endless class": (f'<p class="{"a-" * 200_000}">{ONE}</p>', [ONE]),
     "only a form": ("<form><p>Please sign in.</p><input></form>", []),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", []),
     "no markup": ("just  text", ["just text"]),
