@@ -6,7 +6,11 @@ corpus's tables. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +18,12 @@ from pyspark.sql import functions as F
 from stageloom.columns import column
 from stageloom.llm import corpus
 from stageloom.llm.bpe import encode_texts
-from stageloom.llm.frames import free_name, stored
+from stageloom.llm.frames import free_name, stored_once, unicode_text
 from stageloom.llm.mixing import mix_sources
 from stageloom.llm.repeated_spans import remove_repeated_spans
 from stageloom.llm.simhash import NearDuplicates
 from stageloom.llm.toxicity import drop_toxic
+from stageloom.session import new_folder, start_session
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +55,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether they decode to that text."""
     coded = encode_texts(docs, corpus.byte_vocabulary(), decode=True)
-    is_lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    is_lossless = F.col("decoded") == unicode_text("text").cast("binary")
     return coded.withColumn("is_lossless", is_lossless).drop("text", "decoded")
 
 
@@ -63,9 +68,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to ``output/STAGE`` and reread.
+
+    A stage whose result is already there is skipped, so a run that was stopped continues if it is
+    given the same ``output``. Other tables or settings need a new one. By default that is a new
+    folder in the shared folder.
+    """
+    output = output or new_folder(spark, "corpus")
     docs = corpus.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_once(spark, output, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or continue the pipeline, and print the size of its result as JSON."""
+    parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="shared folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    encoded = run(start_session("corpus-pipeline"), options.tables, options.output)
+    n_documents, n_tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(json.dumps({"documents": n_documents, "tokens": n_tokens or 0}))
+
+
+if __name__ == "__main__":
+    main()
