@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -52,3 +54,26 @@ def test_odd_and_empty_tables(spark, tmp_path, texts):
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert bool(rows) == bool(texts) and keeps_other_columns(rows)
     assert all(row.is_lossless and all(row[name] == name for name in clashing) for row in rows)
+
+
+def test_a_stopped_run_continues_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    documents(spark, [(1, "a"), (2, "bc")]).write.parquet(f"{tmp_path}/documents.parquet")
+    output, calls = tmp_path / "output", []
+
+    def double(spark, docs, sf_dir):
+        calls.append("double")
+        return docs.withColumn("text", F.repeat("text", 2))
+
+    def count(spark, docs, sf_dir):
+        size = F.length("text") if "count" in calls else F.raise_error("stopped").cast("int")
+        calls.append("count")
+        return docs.withColumn("n_tokens", size)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("double", double), ("count", count)])
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+    assert [each.name for each in output.glob("[!.]*")] == ["double"]
+
+    corpus_pipeline.main([str(tmp_path), str(output)])
+    assert calls == ["double", "count", "count"]
+    assert json.loads(capsys.readouterr().out) == {"documents": 2, "tokens": 6}
