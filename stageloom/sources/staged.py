@@ -161,8 +161,9 @@ class StagingFolder:
         width = max((len(file.columns) for file in files), default=0)
         names = [f"_{i}" for i in range(width + 1)]
         # A record with just one field too many does fit, and is put together again.
-        fields = (quote_field(F.coalesce(name, F.lit(""))) for name in names)
-        line = F.coalesce(LINE, F.concat_ws(",", *fields)).alias(LINE)
+        fields = F.expr(f"array({', '.join(names)})")
+        fields = F.transform(fields, lambda field: quote_field(F.coalesce(field, F.lit(""))))
+        line = F.coalesce(LINE, F.concat_ws(",", fields)).alias(LINE)
         return self._scan(files, names).select(FILE, scanned_split(), line)
 
     def _scan_strictly(self, files: Sequence[StagedFile], names: Sequence[str]) -> DataFrame:
