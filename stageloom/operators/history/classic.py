@@ -67,7 +67,7 @@ def load_batches(
     """
     rows = history.withColumn(LOAD_NO, F.lit(0)).unionByName(batches, allowMissingColumns=True)
     columns, n_loads = quoted_all(data_columns(rows)), len(load_times)
-    rows = rows.select(*columns, LOAD_NO)
+    rows = rows.selectExpr(*columns, LOAD_NO)
     if not n_loads:
         return rows.withColumn(STANDING, F.lit(UNSETTLED))
     keyless = rows.where(column(key).isNull()).withColumn(STANDING, F.lit(LIVE))
@@ -75,7 +75,7 @@ def load_batches(
 
     def closed(versions: DataFrame) -> DataFrame:
         time = F.get(F.lit(list(load_times)), F.col(LAST_HIT) - 1)
-        return _close_at(versions, time).select(*columns, LOAD_NO, STANDING)
+        return _close_at(versions, time).selectExpr(*columns, LOAD_NO, STANDING)
 
     crowded = CrowdedKeys(keyed, key, _MAX_ROWS_IN_ONE_PASS)
     if not crowded.exist:

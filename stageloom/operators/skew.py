@@ -119,7 +119,7 @@ class KeySet:
             joined = rows.join(F.broadcast(keys), self.name, how)
         else:
             joined = lookup(rows, keys, [self.name], how)
-        return joined.select(*quoted_all([*rows.columns, *added]))
+        return joined.selectExpr(*quoted_all([*rows.columns, *added]))
 
 
 def keys_of(key: str, *frames: DataFrame) -> KeySet:

@@ -231,15 +231,13 @@ def _numbered(
     """Turn positions into ids above all of the target, ascending by load and then by position."""
     # Spark counts a task's rows in the low 33 bits of a position, and the tasks above them.
     position = F.col(POSITION)
-    load_no = F.lit(0) if load_no is None else load_no
     digits = [load_no.cast("bigint"), F.shiftright(position, 33), position % 2**33]
-    ranges = placed.select(*digits).toDF("load", "task", "row")
+    ranges = placed.select(*digits, ROW_ID).toDF("load", "task", "row", ROW_ID)
 
-    # The table is scanned only if another writer may have brought ids of its own.
-    noted, stored = target.notes.get(_ROW_IDS, {}), target.read().select(ROW_ID)
-    if noted.get("version") == target.rows_version:
-        stored = stored.limit(0)
-    ranges = ranges.unionByName(stored, allowMissingColumns=True)
+    # The table is listed and scanned only if another writer may have brought ids of its own.
+    noted = target.notes.get(_ROW_IDS, {})
+    if noted.get("version") != target.rows_version:
+        ranges = ranges.unionByName(target.read().select(ROW_ID), allowMissingColumns=True)
     *greatest, greatest_id = (n or 0 for n in ranges.agg(*map(F.max, ranges.columns)).collect()[0])
 
     first, fresh, n_ids = max(greatest_id + 1, noted.get("next", 1)), F.lit(0), 1
