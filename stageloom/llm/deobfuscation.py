@@ -4,11 +4,16 @@ The written text is taken as the output of a noisy channel. Each written charact
 readings at a price: itself, a letter it stands in for, or nothing. The readings form a lattice,
 and Viterbi's algorithm finds the path that is cheapest under the channel and a character language
 model of the corpus together. All costs are negative natural logarithms of probabilities.
+
+After an *anchor*, four letters of which none repeats the one before, all paths are in one state. So
+the stretches from anchor to anchor are decoded apart, with the same result as in one lattice. A
+stretch is passed over only if its summed costs prove that the written reading is the cheapest.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator, Sequence
 from functools import cache, lru_cache, partial
 from typing import NamedTuple
@@ -51,10 +56,13 @@ _SPELLED_OUT_GAP_COST = 0.5
 _INNER_MARK_COST = 4.0
 _INNER_SPACE_COST = 7.0
 
-# A doubled letter or a gap gets a lattice if a character at it costs more than this as written.
-_SURPRISE = 7.0
+# A gap can lie inside a word unless it is longer than this or ends with a line feed.
 _LONGEST_GAP = 3
 
+# The proof is given up and the stretch decoded once it has more open detours than this, or one
+# within rounding of the written reading. Starting only so many at a time bounds the memory.
+_MAX_OPEN_DETOURS, _ROUNDING, _STARTS_AT_A_TIME = 128, 0.01, 2**14
+
 # The model predicts a symbol from the four before it in the same word. Its symbols are the end of a
 # word, a to z, any digit, and four classes of other letters.
 _ORDER, _SYMBOL_BITS = 5, 5
@@ -75,7 +83,10 @@ class CharacterModel(NamedTuple):
 
     def costs_of(self, symbols: np.ndarray) -> np.ndarray:
         """The cost of each symbol of a text that starts with ends of words."""
-        return self.costs.take(self.rows.take(_contexts(symbols)) << _SYMBOL_BITS | symbols)
+        return self.costs_after(_contexts(symbols), symbols)
+
+    def costs_after(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        return self.costs.take(self.rows.take(contexts) << _SYMBOL_BITS | symbols)
 
 
 @cache
@@ -88,6 +99,20 @@ def _symbol_table() -> np.ndarray:
     return table.astype(np.uint8)
 
 
+@cache
+def _alnum_table() -> np.ndarray:
+    return np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
+
+
+@cache
+def _stand_in_table() -> np.ndarray:
+    """The symbols of the letters that each code point stands in for, padded with zeros."""
+    table = np.zeros((2**16, max(map(len, LEETSPEAK.values()))), np.uint8)
+    for character, letters in LEETSPEAK.items():
+        table[ord(character), : len(letters)] = symbols_of(code_points(letters))
+    return table
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
@@ -206,6 +231,141 @@ def _viterbi(rows: memoryview, costs: memoryview, symbols: memoryview, stretch:
     return "".join(reversed(pieces))
 
 
+def _ends_row(marks: np.ndarray, length: int) -> np.ndarray:
+    """Whether each place is the last of ``length`` marked ones in a row."""
+    return np.all([np.roll(marks, back) for back in range(length)], axis=0)
+
+
+def _gap_costs(points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """What it costs to leave out each gap between units; infinite if no word can span it."""
+    gap, after, is_single = stops[:-1], starts[1:], stops - starts == 1
+    inside = [points[np.minimum(gap + step, after - 1)] for step in range(_LONGEST_GAP)]
+    costs = np.where(np.equal(inside, ord(" ")).any(axis=0), _INNER_SPACE_COST, _INNER_MARK_COST)
+    costs[is_single[:-1] & is_single[1:]] = _SPELLED_OUT_GAP_COST
+    costs[(after - gap > _LONGEST_GAP) | (inside[-1] == ord("\n"))] = np.inf
+    return costs
+
+
+class _Detours(NamedTuple):
+    """Paths by their place, their state, and what they cost more than the written reading."""
+
+    at: np.ndarray
+    context: np.ndarray
+    was_repeated: np.ndarray
+    extra: np.ndarray
+
+    def pick(self, indices: np.ndarray) -> _Detours:
+        return _Detours(*(values.take(indices) for values in self))
+
+    def paying(self, costs: np.ndarray | float) -> _Detours:
+        return self._replace(extra=self.extra + costs)
+
+    def union(self, *others: _Detours) -> _Detours:
+        return _Detours(*map(np.concatenate, zip(self, *others)))
+
+
+class _Proof:
+    """Follows all paths of ``_lattice`` through a padded text, for many stretches at once.
+
+    A detour is a path from where it leaves the written reading until it is in the same state again.
+    Every reading is the written one with some detours, so it is cheaper only if one of them is.
+    """
+
+    def __init__(self, model: CharacterModel, points: np.ndarray) -> None:
+        is_alnum = _alnum_table().take(points)
+        is_stand_in = (_stand_in_table()[:, 0] > 0).take(points, mode="clip")
+        ends_rule = _ends_row(is_stand_in & ~is_alnum, 4)
+        is_decoration = np.any([np.roll(ends_rule, -ahead) for ahead in range(4)], axis=0)
+        is_stand_in &= ~is_decoration
+        in_unit = is_alnum | is_stand_in
+        edges = np.flatnonzero(in_unit != np.roll(in_unit, 1))
+        starts, stops = edges[::2], edges[1::2]
+
+        # As in the lattice, each character of a unit and each whole gap takes one place.
+        self._places = places = np.flatnonzero(in_unit | np.roll(in_unit, 1))
+        characters, is_gap, is_stand_in = points[places], ~in_unit[places], is_stand_in[places]
+        symbols, gaps, follows_gap = symbols_of(characters), is_gap.nonzero()[0], np.roll(is_gap, 1)
+        is_letter = (symbols != _END) & (symbols != _DIGIT)
+
+        # The digits of a number stand in for nothing.
+        digits = np.flatnonzero(symbols == _DIGIT)
+        units = np.searchsorted(gaps, digits)
+        n_digits = np.bincount(units)[units]
+        is_stand_in[digits] = (n_digits == 1) | (n_digits < stops[units] - starts[units])
+
+        self._omissions = np.full(len(places), np.inf, np.float32)
+        self._omissions[is_stand_in & (symbols == _END)] = _INNER_MARK_COST
+        self._omissions[gaps[:-1]] = _gap_costs(points, starts, stops)
+        can_go = self._omissions < np.inf
+
+        def previous(values: np.ndarray) -> np.ndarray:
+            return np.where(follows_gap, np.roll(values, 2), np.roll(values, 1))
+
+        repeats = is_letter & (characters == previous(characters))
+        self._has_choice = can_go | is_stand_in | repeats | is_letter & previous(is_stand_in)
+        self._ends_anchor = _ends_row(is_letter, _ORDER - 1) & _ends_row(~repeats, _ORDER - 2)
+        is_last = self._ends_anchor | is_gap & ~can_go
+        self._lasts = np.flatnonzero(is_last)
+        self._stretches = np.cumsum(is_last, dtype=np.int32) - is_last
+
+        self._model, self._symbols, self._stand_ins = model, symbols, characters * is_stand_in
+        self._contexts = _contexts(symbols)
+        self._written = model.costs_after(self._contexts, symbols)
+        self._summed = np.cumsum(self._written, dtype=float)
+
+    def doubtful_stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """All stretches, with their anchors, but those whose written reading is proven to win."""
+        is_doubtful, choices = np.zeros(len(self._lasts), bool), np.flatnonzero(self._has_choice)
+        for first in range(0, len(choices), _STARTS_AT_A_TIME):
+            for stretches in self._unproven(choices[first : first + _STARTS_AT_A_TIME]):
+                is_doubtful[stretches] = True
+        chosen = np.flatnonzero(is_doubtful)
+        before, last = self._lasts[chosen - 1], self._lasts[chosen]
+        starts, stops = self._places.take(before + 1, mode="wrap"), self._places[last]
+        return starts - (_ORDER - 1) * self._ends_anchor[before], stops + self._ends_anchor[last]
+
+    def _unproven(self, at: np.ndarray) -> Iterator[np.ndarray]:
+        """The stretches in which a detour from one of these places may beat the written reading."""
+        origins = _Detours(at, self._contexts[at], np.zeros(len(at), bool), -self._written[at])
+        paths, first = self._other_readings(origins), self._stretches[at[0]]
+        while len(paths.at):
+            stretches = self._stretches[paths.at]
+            is_back = paths.context == self._contexts.take(paths.at + 1, mode="wrap")
+            is_back &= ~paths.was_repeated
+            # No cost is negative, so a detour can save at most what the rest of its stretch costs.
+            rest = self._summed[self._lasts[stretches]] - self._summed[paths.at]
+            is_open = ~is_back & (paths.extra < rest + _ROUNDING)
+            is_many = np.bincount(stretches - first, is_open)[stretches - first] > _MAX_OPEN_DETOURS
+            yield stretches[is_many | is_back & (paths.extra < _ROUNDING)]
+
+            paths = paths._replace(at=paths.at + 1).pick(np.flatnonzero(is_open & ~is_many))
+            paths = paths.paying(-self._written[paths.at])
+            others = self._other_readings(paths.pick(np.flatnonzero(self._has_choice[paths.at])))
+            paths = self._read(paths, self._symbols[paths.at]).union(others)
+
+    def _read(self, paths: _Detours, symbols: np.ndarray) -> _Detours:
+        recent = ((paths.context << _SYMBOL_BITS | symbols) & (_N_CONTEXTS - 1)) * (symbols != _END)
+        extra = paths.extra + self._model.costs_after(paths.context, symbols)
+        return _Detours(paths.at, recent, np.zeros(len(recent), bool), extra)
+
+    def _other_readings(self, paths: _Detours) -> _Detours:
+        """The paths with their place read as nothing, as another letter or as a repetition."""
+        can_go = (self._omissions[paths.at] < np.inf) & (paths.context != _END)
+        omitted = paths.paying(self._omissions[paths.at]).pick(np.flatnonzero(can_go))
+
+        at_stand_ins = paths.pick(np.flatnonzero(self._stand_ins[paths.at]))
+        letters = _stand_in_table()[self._stand_ins[at_stand_ins.at]]
+        replaced = at_stand_ins.pick(letters.nonzero()[0]).paying(_STAND_IN_COST)
+        letters = letters[letters > 0]
+
+        both, symbols = paths.union(replaced), np.concatenate([self._symbols[paths.at], letters])
+        is_same = symbols == both.context & (_N_SYMBOLS - 1)
+        repeated = both.pick(np.flatnonzero(is_same & (symbols != _END) & (symbols != _DIGIT)))
+        costs = np.where(repeated.was_repeated, _FURTHER_LETTER_COST, _SECOND_LETTER_COST)
+        repeated = repeated.paying(costs)._replace(was_repeated=np.ones(len(costs), bool))
+        return omitted.union(self._read(replaced, letters), repeated)
+
+
 class Restorer:
     """Decodes texts under a character model, and remembers the stretches it has decoded."""
 
@@ -213,53 +373,24 @@ class Restorer:
         self._model = model
         tables = model.rows.data, model.costs.data, _symbol_table().data
         self._decode = lru_cache(2**14)(partial(_viterbi, *tables))
-        self._is_stand_in = np.isin(np.arange(2**16), list(map(ord, LEETSPEAK)))
 
     def restore(self, texts: Sequence[str]) -> list[str]:
         """The texts in lower case, with their disguised words restored."""
         texts = [text.lower() for text in texts]
         joined, firsts = _joined(texts)
-        starts, stops = self._doubtful_stretches(code_points(joined))
+        starts, stops = _Proof(self._model, code_points(joined)).doubtful_stretches()
         owners = np.searchsorted(firsts, starts, side="right") - 1
         done, pieces = firsts.tolist(), [[] for _ in texts]
         for owner, start, stop in zip(owners.tolist(), starts.tolist(), stops.tolist()):
-            pieces[owner] += joined[done[owner] : start], self._decode(joined[start:stop])
+            # Neighbouring stretches share their anchor.
+            decoded = self._decode(joined[start:stop])[max(done[owner] - start, 0) :]
+            pieces[owner] += joined[done[owner] : start], decoded
             done[owner] = stop
         return [
             "".join(own) + text[rest - first :]
             for text, own, rest, first in zip(texts, pieces, done, firsts.tolist())
         ]
 
-    def _doubtful_stretches(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The stretches that show a sign of the channel. All other text is read as written."""
-        symbols = symbols_of(points)
-        is_letter = (symbols != _END) & (symbols != _DIGIT)
-        is_stand_in = self._is_stand_in.take(points, mode="clip")
-        is_costly = self._model.costs_of(symbols) > _SURPRISE
-        is_surprising = is_costly | np.roll(is_costly, -1) | np.roll(is_costly, -2)
-        repeats = points == np.roll(points, 1)
-
-        # Exclamation marks and rows of a symbol after a word are punctuation.
-        is_punctuation = (points == ord("!")) | np.roll(repeats, -1) & np.roll(repeats, -2)
-        by_letter = np.roll(is_letter, -1) | np.roll(is_letter, 1) & ~is_punctuation
-        is_drawn_out = is_letter & repeats & (np.roll(repeats, 1) | is_surprising)
-        signs = np.flatnonzero(is_stand_in & by_letter | is_drawn_out)
-
-        in_unit = is_letter | is_stand_in
-        edges = np.flatnonzero(in_unit != np.roll(in_unit, 1))
-        starts, stops = edges[::2], edges[1::2]
-        is_single = stops - starts == 1
-        is_spelled = is_single & np.roll(is_single, 1) & np.roll(is_single, -1)
-        gap, after = stops[:-1], starts[1:]
-        may_join = is_spelled[:-1] | is_spelled[1:] | is_costly[gap] | is_surprising[after]
-        may_join &= (after - gap <= _LONGEST_GAP) & (points[after - 1] != ord("\n"))
-
-        continues, is_continued = np.zeros((2, len(starts)), bool)
-        continues[1:] = is_continued[:-1] = may_join
-        is_doubtful = continues | is_continued
-        is_doubtful[np.searchsorted(starts, signs, side="right") - 1] = True
-        return starts[is_doubtful & ~continues], stops[is_doubtful & ~is_continued]
-
 
 def _restore(model: Broadcast, text_blocks: Iterator[pa.Array]) -> Iterator[Sequence]:
     restorer = Restorer(model.value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import product
 
 import numpy as np
@@ -62,6 +63,47 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model):
         assert Restorer(model.characters).restore([word]) == ["".join(p for p, _ in best)]
 
 
+def decoded_whole(characters, text):
+    """Viterbi over all of a text, which is split only at the gaps that no word can span."""
+    tables = characters.rows.data, characters.costs.data, deobfuscation._symbol_table().data
+    parts, pieces = deobfuscation._UNITS.split(text.lower()), [""]
+    for index, part in enumerate(parts):
+        is_break = len(part) > 3 or part.endswith("\n") or index in (0, len(parts) - 1)
+        if index % 2 == 0 and is_break:
+            pieces[-1:] = deobfuscation._viterbi(*tables, pieces[-1]), part, ""
+        else:
+            pieces[-1] += part
+    return "".join(pieces)
+
+
+def test_disguises_that_recur_in_the_corpus_are_restored(spark):
+    words = {"pa thetic": "pathetic", "worth less": "worthless", "looser": "loser"}
+    texts = [f"the {word}, and " * 20_000 for word in words.values()]
+    disguised = [f"the {word}, and" for word in words]
+    texts += 40 * disguised + [text for _, text in corpus_texts()]
+    characters = deobfuscation.fit_character_model(documents(spark, list(enumerate(texts))))
+    restored = Restorer(characters).restore(disguised)
+    assert restored == [f"the {word}, and" for word in words.values()]
+    assert restored == [decoded_whole(characters, text) for text in disguised]
+
+
+def test_restoring_equals_viterbi_over_the_whole_text(model):
+    rng = random.Random(1)
+    marks = [*" " * 8, *".-_\n!*$1404é²中𝐚😀", ", ", "\n ", " - ", "    ", "****", " 2024 "]
+
+    def disguise(text, share):
+        added = (rng.choice([c, rng.choice(marks)]) * (rng.random() < share) for c in text)
+        return "".join(c + more for c, more in zip(text, added))
+
+    plain = [text[:600] for _, text in corpus_texts()[:100]]
+    texts = [disguise(text, share) for text in plain for share in (0, 0.03, 0.2, 0.9)]
+    texts += ["", "...", "a", "4", "1 2", "a" * 200, "aa " * 200, "of a " * 200, *DISGUISES]
+    expected = [decoded_whole(model.characters, text) for text in texts]
+    restorer = Restorer(model.characters)
+    assert restorer.restore(texts) == expected
+    assert [restorer.restore([text])[0] for text in texts] == expected
+
+
 def test_plain_text_is_left_alone(model):
     texts = [text.lower() for _, text in corpus_texts()] + ["in 2024, the 15 of them!"]
     restored = Restorer(model.characters).restore(texts)
