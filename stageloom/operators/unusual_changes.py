@@ -8,9 +8,10 @@ its batch shows far more often than the history does, as when an export has the
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from stageloom.operators.skew import lookup
 from stageloom.sources.small import collect_small, small_frame
 
 _SAME = "same"
+_WEIGHT = "__weight"
 _MAX_ORDERS_OF_MAGNITUDE = 4
 _LEAST_RESCALED = 3
 
@@ -50,7 +52,7 @@ class ChangeModel:
         as_rare = sum(n for n in counts.values() if n <= counts[kind])
         return kind != _SAME and as_rare < _RARE_SHARE * counts.total()
 
-    def excess(self, name: str, kind: str, n_found: int, n_rows: int) -> float | None:
+    def excess(self, name: str, kind: str, n_found: float, n_rows: float) -> float | None:
         """How many times the expected number a batch has of a kind, if chance cannot explain it."""
         expected = self.share(name, kind) * n_rows
         # Chernoff's bound on the tail of a Poisson count.
@@ -96,15 +98,17 @@ def learn_changes(history: DataFrame, key: str) -> ChangeModel:
 
     versions = keyed(history, key).select(key, *TIME_ORDER, packed(attributes).alias("new"))
     pairs = version_order(versions, key).scan(versions, previous={"old": F.col("new")})
-    for name, kind, n in _count_kinds(pairs, model):
+    for name, kind, n in _count_kinds(pairs, model, F.lit(1)):
         model.counts[name][kind] = n
     return model
 
 
-def _count_kinds(pairs: DataFrame, model: ChangeModel, *groups: str) -> list[tuple]:
-    changes = pairs.where("old != new").select(*groups, model.kinds().alias("kinds"))
-    cells = as_cells(changes, groups, {name: F.col("kinds")[name] for name in model.counts})
-    return collect_small(cells.groupBy(*groups, "column_name", "value").count())
+def _count_kinds(pairs: DataFrame, model: ChangeModel, weight: Column, *groups: str) -> list[tuple]:
+    changes = pairs.where("old != new")
+    changes = changes.select(*groups, weight.alias(_WEIGHT), model.kinds().alias("kinds"))
+    kinds = {name: F.col("kinds")[name] for name in model.counts}
+    cells = as_cells(changes, [*groups, _WEIGHT], kinds)
+    return collect_small(cells.groupBy(*groups, "column_name", "value").agg(F.sum(_WEIGHT)))
 
 
 def score_changes(
@@ -113,32 +117,36 @@ def score_changes(
     """Score each waiting row against the latest version of its key, and name what stands out.
 
     ``score`` is the surprise in bits. ``column_name`` and ``change_kind`` give the most striking
-    change, and ``batch_excess`` how many times too often the batch has it, if it does. Only the
-    last row of a key in a batch can be unusual, so a shared account raises one alarm at most.
+    change, and ``batch_excess`` how many times too often the batch has it, if it does. There the n
+    rows of a key count 1/n each, so a shared account weighs no more than any other. ``is_unusual``
+    marks every row that stands out, and ``is_alarm`` the last such row of each key and batch.
     A row whose key has no version changes nothing and scores 0.
     """
     attributes = list(model.counts)
     versions = keyed(history, key).select(key, *TIME_ORDER, packed(attributes).alias("old"))
     latest = latest_per(versions, [key], TIME_ORDER).select(key, "old")
     rows = batches.select(ROW_ID, "created_by", key, packed(attributes).alias("new"))
-    last_rows = latest_per(keyed(rows, key), [key, "created_by"], [ROW_ID])
-
-    counts = _count_kinds(last_rows.join(latest, key), model, "created_by")
-    n_changes: Counter[tuple[str, str]] = Counter()
+    group = [key, "created_by"]
+    sizes = keyed(rows, key).groupBy(*map(quoted, group)).agg(F.count("*").alias("__n_rows"))
+    pairs = lookup(keyed(rows, key), sizes.join(latest, key), group, "inner")
+
+    # Decimals add up to the same sum in any order.
+    weight = (1 / F.col("__n_rows")).cast("decimal(25,24)")
+    counts = _count_kinds(pairs, model, weight, "created_by")
+    n_changes: dict[tuple[str, str], Decimal] = defaultdict(Decimal)
     for batch, name, _, n in counts:
         n_changes[batch, name] += n
     excesses: dict[str, dict[str, float]] = {}
     for batch, name, kind, n in counts:
-        if factor := model.excess(name, kind, n, n_changes[batch, name]):
+        if factor := model.excess(name, kind, float(n), float(n_changes[batch, name])):
             excesses.setdefault(batch, {})[f"{name}: {kind}"] = factor
     schema = "created_by string, excesses map<string,double>"
 
     is_known = F.col("old").isNotNull()
     total = F.aggregate("changes.bits", F.lit(0.0), lambda total, bits: total + bits)
     real_changes = F.filter("changes", lambda change: change["kind"] != _SAME)
-    return (
+    scored = (
         lookup(rows, latest, [key])
-        .join(last_rows.select(ROW_ID, F.lit(True).alias("is_last")), ROW_ID, "left")
         .join(small_frame(batches.sparkSession, excesses.items(), schema), "created_by", "left")
         .withColumn("kinds", model.kinds())
         .withColumn("changes", F.when(is_known, F.array(*(_judged(model, n) for n in attributes))))
@@ -148,12 +156,15 @@ def score_changes(
             "created_by",
             key,
             F.coalesce(total, F.lit(0.0)).alias("score"),
-            (F.col("is_last") & F.col("strongest.stands_out")).eqNullSafe(True).alias("is_unusual"),
+            F.col("strongest.stands_out").eqNullSafe(True).alias("is_unusual"),
             F.col("strongest.name").alias("column_name"),
             F.col("strongest.kind").alias("change_kind"),
             F.col("strongest.excess").alias("batch_excess"),
         )
     )
+    alarms = latest_per(scored.where("is_unusual"), group, [ROW_ID])
+    marks = alarms.select(ROW_ID, F.lit(True).alias("is_alarm"))
+    return scored.join(marks, ROW_ID, "left").fillna(False, "is_alarm")
 
 
 def _judged(model: ChangeModel, name: str) -> Column:

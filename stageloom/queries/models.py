@@ -52,7 +52,8 @@ def score_unusual_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``score`` is in bits. ``is_unusual`` marks a kind of change that its column almost never made,
     or that the row's batch makes ``batch_excess`` times as often as the history did.
-    ``column_name`` and ``change_kind`` name it.
+    ``column_name`` and ``change_kind`` name it. Every such row is marked; ``is_alarm`` picks the
+    last of them for each customer and batch.
     """
     shop = Shop(spark, data_dir)
     history = shop.read("customer_history")

@@ -181,6 +181,28 @@ def test_amounts_in_the_wrong_unit_stand_out_from_held_out_changes(spark):
     assert unusual == [("k7", "a", "times 1e2"), ("k9", "a", "cleared")]
 
 
+def test_every_row_of_a_key_can_be_unusual_but_raises_one_alarm(spark):
+    def rows(source: int, amounts: list[tuple[int, int]]) -> list[dict]:
+        return [
+            version(f"k{key}", f"f{source}", amount, "same")
+            | {"row_id": 1000 * source + place, "etl_datetime": day(source)}
+            for place, (key, amount) in enumerate(amounts)
+        ]
+
+    schema = f"row_id bigint, {VERSION_SCHEMA}"
+    past = [row for n in (1, 2, 3) for row in rows(n, [(key, 500 + n) for key in range(200)])]
+    shared = [(0, 50_300)] * 3 + [(0, 502)]
+    waiting = rows(4, shared + [(key, amount) for key in range(1, 21) for amount in (50_300, 502)])
+    history, batches = frame_of(spark, past, schema), frame_of(spark, waiting, schema)
+    scored = rows_of(score_changes(batches, history, "k", learn_changes(history, "k")))
+    unusual = {row["row_id"]: row["batch_excess"] for row in scored if row["is_unusual"]}
+    alarms = {row["row_id"] for row in scored if row["is_alarm"]}
+    assert len(scored) == len(waiting) and alarms == {4002, *range(4004, 4044, 2)}
+    # 21 keys, of which the history expects one in 402 to make a change that it never saw.
+    excess = (3 / 4 + 20 / 2) / (21 / 402)
+    assert unusual == pytest.approx(dict.fromkeys({4000, 4001, *alarms}, excess))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_balances_in_cents_are_flagged_and_few_other_rows(spark, scale):
     folder = data_dir(scale)
