@@ -39,7 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur twice or more, and drop documents made of nothing else."""
-    cut = remove_repeated_spans(docs, corpus.MIN_REPEATED_BYTES)
+    cut = remove_repeated_spans(
+        docs, corpus.MIN_REPEATED_BYTES, min_words=corpus.MIN_REPEATED_WORDS
+    )
     return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

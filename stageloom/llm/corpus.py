@@ -16,6 +16,7 @@ from stageloom.sources.storage import Storage, literal_path
 SIMHASH_SHINGLE_WORDS = 3
 SIMHASH_MAX_DISTANCE = 2
 MIN_REPEATED_BYTES = 400
+MIN_REPEATED_WORDS = 50
 SHARDS = tuple(f"shard-{number:02d}" for number in range(64))
 
 # The domain of each curated source. All other sources are crawled, and belong to "web".

@@ -10,6 +10,9 @@ window goes; whether it repeats is decided on its bytes.
 
 Equal fragments are counted and sorted once, so a passage shared by many documents is not a hot
 key. A bucket that still holds too many fragments is dealt again by longer q-grams.
+
+A passage of short words is long to a reader well before it has ``min_bytes``. With ``min_words``,
+the same search runs once more with words in the place of bytes.
 """
 
 from __future__ import annotations
@@ -24,14 +27,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageloom.columns import column
-from stageloom.llm.batches import map_batches, mix64, runs, with_computed
-from stageloom.llm.frames import bind, free_name, row_key, spread_by, stored, text_or_empty
-from stageloom.llm.suffix_array import GRAM, leading_grams, repeated_starts
+from stageloom.llm.batches import map_batches, with_computed
+from stageloom.llm.frames import (
+    bind,
+    free_name,
+    releasing_shuffles,
+    row_key,
+    spread_by,
+    stored,
+    text_or_empty,
+)
+from stageloom.llm.windows import ByteWindows, Windows, WordWindows
 from stageloom.session import Scratch, configure
 
 BUCKET_BYTES = 2**21
 
-_WINDOWS_AT_ONCE = 2**16
 _BYTES_PER_SUFFIX_ARRAY = 2**20
 
 
@@ -52,7 +62,7 @@ def find_repeated_spans(
     each other. Ids may be null or repeated. ``bucket_bytes`` bounds the text of one bucket that a
     task sorts; it has no effect on the result.
     """
-    rows, name = _with_spans(docs, min_bytes, id_column, text_column, bucket_bytes)
+    rows, (name,) = _with_spans(docs, min_bytes, None, id_column, text_column, bucket_bytes)
     spans, data = F.col(name), text_or_empty(text_column).cast("binary")
     n_removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
     results = {
@@ -65,39 +75,63 @@ def find_repeated_spans(
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_bytes: int = 400, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """``docs``, in the same columns, with what ``find_repeated_spans`` finds cut from the texts.
 
+    With ``min_words``, so is every passage of that many words that also starts anywhere else,
+    however it is spaced. Both kinds of repeats are judged on the input.
+
     A character that a cut goes through is dropped whole, and so is a document of which the cuts
     leave only white space. Texts without repeats, null ones included, are left as they are.
     """
-    rows, name = _with_spans(docs, min_bytes, id_column, text_column, BUCKET_BYTES)
-    text, is_whole = column(text_column), F.size(name) == 0
-    rest = _outside(text.cast("binary"), F.col(name), whole_characters=True)
+    rows, names = _with_spans(docs, min_bytes, min_words, id_column, text_column, BUCKET_BYTES)
+    text, is_whole = column(text_column), F.size(F.concat(*names)) == 0
+    rest = bind(
+        _united(F.concat(*names)),
+        lambda spans: _outside(text.cast("binary"), spans, whole_characters=True),
+    )
     cut = rows.withColumn(text_column, F.when(is_whole, text).otherwise(rest))
-    return cut.where(is_whole | text.rlike(r"\S")).drop(name)
+    return cut.where(is_whole | text.rlike(r"\S")).drop(*names)
 
 
 def _with_spans(
-    docs: DataFrame, length: int, id_column: str, text_column: str, bucket_bytes: int
-) -> tuple[DataFrame, str]:
-    """``docs`` with a column of its maximal repeated spans, and the name of that column."""
-    if length < 2 * GRAM:
-        raise ValueError(f"min_bytes must be at least {2 * GRAM}")
-    configure(docs.sparkSession)
+    docs: DataFrame,
+    min_bytes: int,
+    min_words: int | None,
+    id_column: str,
+    text_column: str,
+    bucket_bytes: int,
+) -> tuple[DataFrame, list[str]]:
+    """``docs`` with a column of maximal repeated spans for each limit given, and their names."""
+    searches: dict[str, Windows] = {free_name(docs, "spans"): ByteWindows(min_bytes)}
+    if min_words is not None:
+        searches[free_name(docs, "word_spans")] = WordWindows(min_words)
+    spark = configure(docs.sparkSession)
     key, data = row_key(id_column, text_column), text_or_empty(text_column).cast("binary")
-    key_name, name = free_name(docs, "key"), free_name(docs, "spans")
-    gram_sizes = sorted({max(GRAM, length // 4), length - length // 16, length})
-    with Scratch() as scratch:
-        strings = docs.select(key.alias("key"), data.alias("data"))
-        found = _repeated_windows(strings, length, gram_sizes, bucket_bytes, scratch)
-        stop = F.col("first") + F.col("n_windows") - 1 + length
-        spans = F.collect_set(F.struct(F.col("first").alias("start"), stop.alias("stop")))
-        by_row = found.groupBy(F.col("key").alias(key_name))
-        covered = stored(by_row.agg(bind(F.sort_array(spans), _merged).alias(name)), "spans")
-    rows = docs.withColumn(key_name, key).join(covered, key_name, "left").drop(key_name)
-    return rows.withColumn(name, F.coalesce(name, F.array())), name
+    strings, key_name = docs.select(key.alias("key"), data.alias("data")), free_name(docs, "key")
+    rows = docs.withColumn(key_name, key)
+    for name, windows in searches.items():
+        with releasing_shuffles(spark), Scratch() as scratch:
+            found = _repeated_windows(strings, windows, windows.gram_sizes, bucket_bytes, scratch)
+            spans = F.collect_set(F.struct("start", (F.col("start") + F.col("size")).alias("stop")))
+            by_row = found.groupBy(F.col("key").alias(key_name))
+            covered = stored(by_row.agg(bind(F.sort_array(spans), _merged).alias(name)), "spans")
+        rows = rows.join(covered, key_name, "left").withColumn(name, F.coalesce(name, F.array()))
+    return rows.drop(key_name), list(searches)
+
+
+def _united(spans: Column) -> Column:
+    """The maximal runs of spans that may be in any order and lie inside one another.
+
+    Pairing the sorted starts with the sorted stops covers the same bytes.
+    """
+    ends = [F.sort_array(spans[name]).alias(name) for name in ("start", "stop")]
+    return bind(F.arrays_zip(*ends), _merged)
 
 
 def _merged(spans: Column) -> Column:
@@ -137,133 +171,100 @@ def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
 
 
 def _repeated_windows(
-    strings: DataFrame, length: int, gram_sizes: list[int], bucket_bytes: int, scratch: Scratch
+    strings: DataFrame, windows: Windows, gram_sizes: list[int], bucket_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """Runs of repeated windows in the ``data`` of each ``key``: ``first`` and ``n_windows``.
+    """Runs of repeated windows in the ``data`` of each ``key``: ``start`` and ``size`` in bytes.
 
     The sides of all joins are stored tables, so adaptive execution splits their common keys.
     """
-    strings, n_rows = strings.where(F.length("data") >= length), F.count("*")
-    fragments = scratch.materialize(_suspect_fragments(strings, length, gram_sizes[0], scratch))
+    strings, n_rows = strings.where(F.length("data") >= windows.least_bytes), F.count("*")
+    gram_size, *longer = gram_sizes
+    fragments = scratch.materialize(_suspect_fragments(strings, windows, gram_size, scratch))
     kinds = scratch.materialize(fragments.groupBy("bucket", "data").agg(n_rows.alias("copies")))
     sizes = kinds.groupBy("bucket").agg(n_rows.alias("n"), F.sum(F.length("data")).alias("size"))
-    is_crowded = (F.col("n") > 1) & (F.col("size") > bucket_bytes) & F.lit(len(gram_sizes) > 1)
+    is_crowded = (F.col("n") > 1) & (F.col("size") > bucket_bytes) & F.lit(bool(longer))
     crowded = scratch.materialize(sizes.where(is_crowded).select("bucket"))
 
     kind = F.unhex(F.sha2("data", 256)).alias("kind")
     by_bucket = spread_by(kinds.join(crowded, "bucket", "left_anti"), "bucket")
     found = map_batches(
         by_bucket.sortWithinPartitions("bucket").select("bucket", kind, "data", "copies"),
-        partial(_refine_buckets, length),
-        "key binary, first bigint, n_windows bigint",
+        partial(_refine_buckets, windows),
+        "key binary, start bigint, size bigint",
     )
     if not crowded.isEmpty():
         # Two copies of a fragment say as much as any greater number.
         copies = F.explode(F.array_repeat("data", F.least("copies", F.lit(2)).cast("int")))
         again = kinds.join(crowded, "bucket", "left_semi").select(kind, copies)
         again = scratch.materialize(again.toDF("key", "data"))
-        found = found.union(_repeated_windows(again, length, gram_sizes[1:], bucket_bytes, scratch))
+        found = found.union(_repeated_windows(again, windows, longer, bucket_bytes, scratch))
 
-    found = scratch.materialize(found).toDF("kind", "shift", "n_windows")
-    places = fragments.select("key", "first", kind).join(found, "kind")
-    return places.select("key", (F.col("first") + F.col("shift")).alias("first"), "n_windows")
+    found = scratch.materialize(found).toDF("kind", "shift", "size")
+    places = fragments.select("key", "start", kind).join(found, "kind")
+    return places.select("key", (F.col("start") + F.col("shift")).alias("start"), "size")
 
 
 def _suspect_fragments(
-    strings: DataFrame, length: int, gram_size: int, scratch: Scratch
+    strings: DataFrame, windows: Windows, gram_size: int, scratch: Scratch
 ) -> DataFrame:
-    """``key``, ``first``, ``bucket`` and ``data`` of the fragments that may hold a repeat."""
-    fields = "cuts array<struct<bucket:bigint,first:int,n_windows:int,recurs:boolean>>"
-    dealt = with_computed(strings, F.col("data"), partial(_deal_windows, length, gram_size), fields)
+    """``key``, ``start``, ``bucket`` and ``data`` of the fragments that may hold a repeat."""
+    fields = "cuts array<struct<bucket:bigint,start:int,size:int,recurs:boolean>>"
+    deal = partial(_deal_windows, windows, gram_size)
+    dealt = with_computed(strings, F.col("data"), deal, fields)
     cuts = scratch.materialize(dealt.select("key", F.inline("cuts")))
     is_shared = (F.count("*") > 1) | F.bool_or("recurs")
     shared = cuts.groupBy("bucket").agg(is_shared.alias("is_shared")).where("is_shared")
     wanted = scratch.materialize(
         cuts.join(scratch.materialize(shared), "bucket", "left_semi")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("bucket", "first", "n_windows")).alias("cuts"))
+        .agg(F.collect_set(F.struct("bucket", "start", "size")).alias("cuts"))
     )
 
     def fragment(cut: Column) -> Column:
-        data = F.substring("data", cut["first"] + 1, cut["n_windows"] + length - 1)
-        return cut.dropFields("n_windows").withField("data", data)
+        data = F.substring("data", cut["start"] + 1, cut["size"])
+        return cut.dropFields("size").withField("data", data)
 
     return strings.join(wanted, "key").select("key", F.inline(F.transform("cuts", fragment)))
 
 
-def _deal_windows(length: int, gram_size: int, blocks: Iterator[pa.Array]) -> Iterator[Sequence]:
+def _deal_windows(
+    windows: Windows, gram_size: int, blocks: Iterator[pa.Array]
+) -> Iterator[Sequence]:
+    no_cuts = [np.empty(0, dtype) for dtype in (np.int64, np.int64, np.int64, bool)]
     for strings in blocks:
-        cuts, offsets = [], [0]
+        cuts, offsets = [no_cuts], [0]
         for string in strings.to_pylist():
-            data, n_cuts = np.frombuffer(string, np.uint8), 0
-            for start in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-                part = data[start : start + _WINDOWS_AT_ONCE + length - 1]
-                buckets, firsts, n_windows, recurs = _fragments_of(part, length, gram_size)
-                cuts.append((buckets, firsts + start, n_windows, recurs))
-                n_cuts += len(firsts)
-            offsets.append(offsets[-1] + n_cuts)
+            parts = list(windows.fragments(string, gram_size))
+            cuts += parts
+            offsets.append(offsets[-1] + sum(len(part[0]) for part in parts))
         columns = [np.concatenate(values) for values in zip(*cuts)]
-        items = pa.StructArray.from_arrays(columns, ["bucket", "first", "n_windows", "recurs"])
+        items = pa.StructArray.from_arrays(columns, ["bucket", "start", "size", "recurs"])
         yield [pa.ListArray.from_arrays(offsets, items)]
 
 
-def _fragments_of(data: np.ndarray, length: int, gram_size: int) -> tuple[np.ndarray, ...]:
-    """Cut the windows of some bytes into runs with one bucket.
-
-    A run *recurs* if its least q-gram may occur twice in it, so that it could repeat itself.
-    """
-    hashes = mix64(leading_grams(data)[: len(data) - GRAM + 1])
-    for step in _doubling_steps(GRAM, gram_size):
-        hashes = mix64(hashes[:-step]) + hashes[step:]
-    least, span = hashes, length - gram_size + 1
-    for step in _doubling_steps(1, span):
-        least = np.minimum(least[:-step], least[step:])
-
-    firsts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    buckets = least[firsts]
-    ordered = np.sort(hashes[hashes <= buckets.max()])
-    recurs = np.searchsorted(ordered, buckets, "right") - np.searchsorted(ordered, buckets) > 1
-    n_windows = np.diff(firsts, append=len(least))
-    if n_windows.max() > span:
-        # Periodic text has one bucket throughout. Short fragments keep its suffix sort shallow.
-        whole = firsts
-        firsts = np.concatenate([np.arange(f, f + n, span) for f, n in zip(whole, n_windows)])
-        recurs = recurs[np.searchsorted(whole, firsts, "right") - 1]
-        buckets, n_windows = least[firsts], np.diff(firsts, append=len(least))
-    return buckets.view(np.int64), firsts, n_windows, recurs
-
-
-def _doubling_steps(width: int, target: int) -> Iterator[int]:
-    """The shifts that widen a value over ``width`` positions to one over ``target`` positions."""
-    while width < target:
-        yield (step := min(width, target - width))
-        width += step
-
-
-def _refine_buckets(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+def _refine_buckets(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     """Gather whole buckets of fragments up to a bounded size, and sort their suffixes together."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     to_sort, whole, size = [], [], 0
     for _, bucket in groupby(rows, key=lambda row: row[0]):
         members = [(kind, data, copies > 1) for _, kind, data, copies in bucket]
-        whole += [(kind, 0, len(data) - length + 1) for kind, data, repeats in members if repeats]
+        whole += [(kind, 0, len(data)) for kind, data, repeats in members if repeats]
         if not all(repeats for _, _, repeats in members):
             to_sort += members
         size += sum(len(data) for _, data, _ in members)
         if size >= _BYTES_PER_SUFFIX_ARRAY:
-            yield _as_columns(whole + _repeated_runs(to_sort, length))
+            yield _as_columns(whole + _repeated_runs(to_sort, windows))
             to_sort, whole, size = [], [], 0
-    yield _as_columns(whole + _repeated_runs(to_sort, length))
+    yield _as_columns(whole + _repeated_runs(to_sort, windows))
 
 
 def _as_columns(found: list[tuple[bytes, int, int]]) -> Sequence:
     return list(zip(*found)) or [[], [], []]
 
 
-def _repeated_runs(members: list[tuple[bytes, bytes, bool]], length: int) -> list[tuple]:
-    numbers, starts = repeated_starts([data for _, data, _ in members], length)
+def _repeated_runs(members: list[tuple[bytes, bytes, bool]], windows: Windows) -> list[tuple]:
     return [
-        (members[numbers[first]][0], starts[first], stop - first)
-        for first, stop in runs(numbers, starts - np.arange(len(starts)))
-        if not members[numbers[first]][2]
+        (members[number][0], start, stop - start)
+        for number, start, stop in windows.repeats([data for _, data, _ in members])
+        if not members[number][2]
     ]

@@ -60,10 +60,13 @@ def _split_buckets(
     return places[~(is_edge[:-1] & is_edge[1:])]
 
 
-def repeated_starts(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_starts(
+    strings: list[bytes], length: int, stride: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """Where ``length`` bytes of a string start that also start elsewhere in any of the strings.
 
-    Returns the number of the string and the position in it, in ascending order.
+    Only multiples of ``stride`` count as starts. Returns the number of the string and the position
+    in it, in ascending order.
     """
     # A different mark after each string ends long ties there. Results do not depend on the marks.
     marked = [string + b"\xff" + number.to_bytes(GRAM - 1) for number, string in enumerate(strings)]
@@ -71,7 +74,7 @@ def repeated_starts(strings: list[bytes], length: int) -> tuple[np.ndarray, np.n
     firsts = np.cumsum([0, *map(len, marked)])
     is_start = np.zeros(len(data), bool)
     for first, string in zip(firsts.tolist(), strings):
-        is_start[first : first + max(0, len(string) - length + 1)] = True
+        is_start[first : first + max(0, len(string) - length + 1) : stride] = True
 
     # Suffixes that agree on their first bytes are neighbours in the order.
     order = suffix_array(data)

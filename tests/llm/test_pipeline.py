@@ -15,7 +15,7 @@ from stageloom.llm.frames import stored
 from stageloom.sources.small import small_frame
 from tests.llm.samples import corpus_dir, corpus_table, documents, keeps_other_columns, odd_texts
 from tests.llm.test_bpe import library_encoder
-from tests.llm.test_repeated_spans import plain_spans
+from tests.llm.test_repeated_spans import plain_rests
 from tests.llm.test_simhash import plain_groups
 
 
@@ -34,8 +34,8 @@ def test_each_stage_acts_on_what_the_last_one_left(spark):
     assert fates[1, False] > 5 * fates[1, True] and fates[0, True] > 50 * fates[0, False]
     assert sorted(dict(distinct)) == sorted({least for _, _, least in plain_groups(harmless)})
 
-    spans = plain_spans(distinct, 400)
-    rests = {doc_id: spans[text][1].decode(errors="ignore") for doc_id, text in distinct}
+    rest_of = plain_rests(distinct, 400, 50)
+    rests = {doc_id: rest_of[text] for doc_id, text in distinct}
     assert dict(cut) == {doc_id: rest for doc_id, rest in rests.items() if rest.strip()}
     assert dict(cut) != dict(distinct)
     assert set(mixed) < set(cut) and set(Counter(mixed).values()) == {1, 2}
@@ -46,6 +46,25 @@ def test_each_stage_acts_on_what_the_last_one_left(spark):
     assert all(row.is_lossless for row in rows)
 
 
+def test_a_repeated_passage_of_short_words_is_cut(spark):
+    passage, shorter = [f"p{n}" for n in range(50)], " ".join(f"s{n}" for n in range(49))
+    texts = [
+        (1, " ".join(["one", *passage, "end"])),
+        (2, "\n".join(["two", *passage, "stop"])),
+        (3, " ".join(passage)),
+        (4, f"four {shorter} end"),
+        (5, f"five {shorter} stop"),
+    ]
+    assert all(len(text) < 400 for _, text in texts)
+    rows = corpus_pipeline.cut_repeated_spans(spark, documents(spark, texts), "").collect()
+    assert {row.doc_id: row.text for row in rows} == {
+        1: "one  end",
+        2: "two\n\nstop",
+        **dict(texts[3:]),
+    }
+    assert all(row.n_chars == len(row.text) for row in rows)
+
+
 @pytest.mark.parametrize("texts", [odd_texts(), []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, tmp_path, texts):
     clashing = {name: F.lit(name) for name in ("domain", "epoch", "score", "fingerprint")}

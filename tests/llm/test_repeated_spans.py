@@ -23,6 +23,7 @@ from tests.llm.samples import (
     keeps_other_columns,
     odd_texts,
     prose,
+    words_of,
 )
 
 
@@ -45,6 +46,52 @@ def plain_spans(texts, length):
     return results
 
 
+def plain_passages(texts, n_words):
+    """The spans of bytes that repeated runs of ``n_words`` words cover in each distinct text."""
+
+    def windows(data):
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", data))
+        words = tuple(match[0] for match in found)
+        for i in range(len(words) - n_words + 1):
+            yield hash(words[i : i + n_words]), found[i].start(), found[i + n_words - 1].end()
+
+    counts = Counter(each for _, text in texts for each, _, _ in windows((text or "").encode()))
+    results = {}
+    for text in {text for _, text in texts}:
+        data = (text or "").encode()
+        stays = bytearray(b"\1" * len(data))
+        for window, start, stop in windows(data):
+            if counts[window] > 1:
+                stays[start:stop] = bytes(stop - start)
+        results[text] = [match.span() for match in re.finditer(b"\0+", stays)]
+    return results
+
+
+def plain_rests(texts, length, n_words):
+    """What is left of each distinct text without its repeated spans and passages."""
+    spans, results = plain_spans(texts, length), {}
+    for text, passages in plain_passages(texts, n_words).items():
+        data = (text or "").encode()
+        stays = bytearray(b"\1" * len(data))
+        for start, stop in spans[text][0] + passages:
+            stays[start:stop] = bytes(stop - start)
+        results[text] = bytes(compress(data, stays)).decode(errors="ignore")
+    return results
+
+
+def texts_of_phrases(seed):
+    """Texts of recurring phrases, with words of very different lengths and uneven spacing."""
+    pick = random.Random(seed)
+    words = ["a", "b", "ab", "é", "a\xa0b", "\0", "long" * 9]
+    phrases = [pick.choices(words, k=pick.randint(1, 12)) for _ in range(12)] + [["a"] * 30]
+    texts = []
+    for n in range(200):
+        chosen = pick.choices(phrases + [[str(pick.random())] for _ in range(9)], k=n % 12)
+        gaps = [" "] if n % 2 else [" ", "  ", "\n", "\t\r\x0b\x0c"]
+        texts.append("".join(pick.choice(gaps) + word for phrase in chosen for word in phrase))
+    return list(enumerate(texts))
+
+
 def assert_matches_counting(spark, texts, length, **options):
     expected = plain_spans(texts, length)
     rows = find_repeated_spans(documents(spark, texts), length, **options).collect()
@@ -100,6 +147,22 @@ def test_removal_leaves_valid_text_and_drops_emptied_documents(spark):
     assert left == {1: "one  end", 2: "two  stop", 4: None, 5: "", 6: "clean"}
 
 
+@pytest.mark.parametrize("length, n_words", [(60, 1), (60, 8), (100, 20)])
+def test_removal_cuts_repeated_bytes_and_repeated_words(spark, length, n_words):
+    texts = texts_of_phrases(n_words)
+    rests = plain_rests(texts, length, n_words)
+    rows = remove_repeated_spans(documents(spark, texts), length, min_words=n_words).collect()
+    assert keeps_other_columns(rows)
+    assert sorted((row.doc_id, row.text) for row in rows) == [
+        (doc_id, rests[text]) for doc_id, text in texts if not text or words_of(rests[text])
+    ]
+
+
+def test_the_session_keeps_its_shuffle_setting(spark):
+    remove_repeated_spans(documents(spark, [(1, "one")]))
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_empty_table(spark):
     assert find_repeated_spans(documents(spark, [])).collect() == []
 
