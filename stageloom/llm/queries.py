@@ -87,11 +87,19 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats elsewhere, in how many spans, and a digest of the rest."""
-    return find_repeated_spans(_texts(spark, data_dir), corpus.MIN_REPEATED_BYTES).select(
+    """How much of each document repeats elsewhere, in how many spans, and a digest of the rest.
+
+    Those go by bytes. Repeated passages of many words, which may be shorter, are counted apart.
+    """
+    found = find_repeated_spans(
+        _texts(spark, data_dir), corpus.MIN_REPEATED_BYTES, min_words=corpus.MIN_REPEATED_WORDS
+    )
+    return found.select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_passage_bytes",
+        F.size("passages").cast("bigint").alias("n_passages"),
     )

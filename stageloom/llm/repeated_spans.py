@@ -51,6 +51,7 @@ def find_repeated_spans(
     id_column: str = "doc_id",
     text_column: str = "text",
     bucket_bytes: int = BUCKET_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Find each byte that lies in ``min_bytes`` bytes which also start anywhere else.
 
@@ -58,20 +59,25 @@ def find_repeated_spans(
     match crosses documents. Each row gets ``n_bytes``, ``removed`` (the maximal runs, as ``start``
     and ``stop`` offsets), ``n_removed`` and ``kept`` (the other bytes, concatenated).
 
+    ``min_words`` adds ``passages``, the maximal runs covered by that many words which also start
+    anywhere else, however they are spaced, and ``n_passage_bytes``. It changes no other column.
+
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Repeated rows repeat
     each other. Ids may be null or repeated. ``bucket_bytes`` bounds the text of one bucket that a
     task sorts; it has no effect on the result.
     """
-    rows, (name,) = _with_spans(docs, min_bytes, None, id_column, text_column, bucket_bytes)
-    spans, data = F.col(name), text_or_empty(text_column).cast("binary")
-    n_removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
+    rows, names = _with_spans(docs, min_bytes, min_words, id_column, text_column, bucket_bytes)
+    spans, data = F.col(names[0]), text_or_empty(text_column).cast("binary")
     results = {
         "n_bytes": F.length(data).cast("bigint"),
         "removed": spans,
-        "n_removed": n_removed,
+        "n_removed": _total_bytes(spans),
         "kept": _outside(data, spans, whole_characters=False).cast("binary"),
     }
-    return rows.withColumns(results).drop(name)
+    if min_words is not None:
+        passages = F.col(names[1])
+        results |= {"passages": passages, "n_passage_bytes": _total_bytes(passages)}
+    return rows.withColumns(results).drop(*names)
 
 
 def remove_repeated_spans(
@@ -83,8 +89,7 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """``docs``, in the same columns, with what ``find_repeated_spans`` finds cut from the texts.
 
-    With ``min_words``, so is every passage of that many words that also starts anywhere else,
-    however it is spaced. Both kinds of repeats are judged on the input.
+    With ``min_words``, that includes its passages. Both kinds of repeats are judged on the input.
 
     A character that a cut goes through is dropped whole, and so is a document of which the cuts
     leave only white space. Texts without repeats, null ones included, are left as they are.
@@ -125,6 +130,10 @@ def _with_spans(
     return rows.drop(key_name), list(searches)
 
 
+def _total_bytes(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
+
+
 def _united(spans: Column) -> Column:
     """The maximal runs of spans that may be in any order and lie inside one another.
 

@@ -26,28 +26,32 @@ def leading_grams(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, strides=1).astype(np.uint64)
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The start positions of all suffixes of an array of bytes, in ascending order."""
-    size, grams = len(data), leading_grams(data)
+def suffix_array(data: np.ndarray, stride: int = 1) -> np.ndarray:
+    """The start positions of all suffixes of an array of bytes, in ascending order.
+
+    The bytes form symbols of ``stride``, a divisor of eight, and a suffix starts with a symbol.
+    """
+    grams = leading_grams(data)[::stride]
+    size, step = len(grams), GRAM // stride
     order = np.argsort(grams).astype(np.int32)
     # A bucket is identified by its first place in the order. Past the end, shorter means less.
-    pointers = np.empty(size + GRAM, np.int32)
-    pointers[size:] = ~np.arange(GRAM)
+    pointers = np.empty(size + step, np.int32)
+    pointers[size:] = ~np.arange(step)
     tied = _split_buckets(np.arange(size, dtype=np.int32), grams[order], order, pointers)
     del grams
 
     buckets = pointers[order[tied]]
     cuts = np.unique(np.searchsorted(buckets, buckets[:: len(tied) // _WAVES + 1]))
     for start, stop in pairwise([*cuts, len(tied)]):
-        places, offset = tied[start:stop], GRAM
+        places, offset = tied[start:stop], step
         while len(places):
             suffixes = order[places]
             keys = (pointers[suffixes].astype(np.int64) << 32) + pointers[suffixes + offset]
             by_key = np.argsort(keys, kind="stable")
             order[places] = suffixes = suffixes[by_key]
             places = _split_buckets(places, keys[by_key], suffixes, pointers)
-            offset += GRAM
-    return order
+            offset += step
+    return order * stride
 
 
 def _split_buckets(
@@ -65,8 +69,8 @@ def repeated_starts(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where ``length`` bytes of a string start that also start elsewhere in any of the strings.
 
-    Only multiples of ``stride`` count as starts. Returns the number of the string and the position
-    in it, in ascending order.
+    The strings are made of symbols of ``stride`` bytes. Returns the number of the string and the
+    position in it, in ascending order.
     """
     # A different mark after each string ends long ties there. Results do not depend on the marks.
     marked = [string + b"\xff" + number.to_bytes(GRAM - 1) for number, string in enumerate(strings)]
@@ -74,10 +78,10 @@ def repeated_starts(
     firsts = np.cumsum([0, *map(len, marked)])
     is_start = np.zeros(len(data), bool)
     for first, string in zip(firsts.tolist(), strings):
-        is_start[first : first + max(0, len(string) - length + 1) : stride] = True
+        is_start[first : first + max(0, len(string) - length + 1)] = True
 
     # Suffixes that agree on their first bytes are neighbours in the order.
-    order = suffix_array(data)
+    order = suffix_array(data, stride)
     order = order[is_start[order]]
     is_repeated, step = np.zeros(len(data), bool), _COMPARED_BYTES // length + 1
     for start in range(0, len(order) - 1, step):

@@ -110,6 +110,14 @@ def test_suffixes_are_sorted(pieces):
     assert order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([bytes(4), b"\1\0\0\0", b"\0\0\0\1", b"abab" * 5]), max_size=80))
+def test_suffixes_of_wide_symbols_are_sorted(pieces):
+    data = b"".join(pieces)
+    order = suffix_array(np.frombuffer(data, np.uint8), 4)
+    assert order.tolist() == sorted(range(0, len(data), 4), key=lambda start: data[start:])
+
+
 def test_odd_rows(spark):
     exact, short, split = (prose(n, 200).encode("ascii", "ignore").decode() for n in "abc")
     long_text = dict(odd_texts())[10]
@@ -136,6 +144,22 @@ def test_texts_full_of_repeats(spark, length, bucket_bytes):
     assert_matches_counting(spark, list(enumerate(texts)), length, bucket_bytes=bucket_bytes)
 
 
+@pytest.mark.parametrize("n_words, bucket_bytes", [(50, 2**20), (16, 150)])
+def test_passages_match_counting(spark, n_words, bucket_bytes):
+    many = [f"w{n}" for n in range(70_000)]
+    edges = [many, many[65_500:65_650], ["x"] * n_words, ["y"] * (n_words + 1), ["z" * 500]]
+    texts = odd_texts() + texts_of_phrases(n_words) + list(enumerate(map(" ".join, edges)))
+    spans, passages = plain_spans(texts, 400), plain_passages(texts, n_words)
+    docs = documents(spark, texts)
+    rows = find_repeated_spans(docs, bucket_bytes=bucket_bytes, min_words=n_words).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(texts)
+    assert keeps_other_columns(rows)
+    for row in rows:
+        assert row.passages == passages[row.text]
+        assert row.n_passage_bytes == sum(stop - start for start, stop in passages[row.text])
+        assert (row.removed, row.kept) == spans[row.text]
+
+
 def test_removal_leaves_valid_text_and_drops_emptied_documents(spark):
     passage = prose("passage", 100)
     # The characters on both sides of the passage differ, but share the byte next to it.
@@ -168,8 +192,19 @@ def test_empty_table(spark):
 
 
 def test_the_query_matches_counting(spark):
-    expected = plain_spans(corpus_texts(), 400)
+    expected, passages = plain_spans(corpus_texts(), 400), plain_passages(corpus_texts(), 50)
     found = {row[0]: row[1:] for row in queries.repeated_span_report(spark, corpus_dir()).collect()}
     for doc_id, text in corpus_texts():
         (spans, kept), size = expected[text], len(text.encode())
-        assert found[doc_id] == (size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        by_bytes = (size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        by_words = (sum(stop - start for start, stop in passages[text]), len(passages[text]))
+        assert found[doc_id] == by_bytes + by_words
+
+
+def test_the_query_reports_a_repeated_passage_of_short_words(spark, tmp_path):
+    passage = " ".join(f"p{n}" for n in range(51))
+    texts = [(1, f"one {passage} end"), (2, f"two {passage} stop"), (3, prose("clean", 200))]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.repeated_span_report(spark, str(tmp_path)).collect()
+    found = {row.doc_id: (row.n_removed, row.n_passage_bytes, row.n_passages) for row in rows}
+    assert found == {1: (0, len(passage), 1), 2: (0, len(passage), 1), 3: (0, 0, 0)}
