@@ -17,14 +17,17 @@ from stageloom.functions.compare import differing_names, packed
 from stageloom.functions.text import is_missing
 from stageloom.operators.history.timeline import keyed
 from stageloom.operators.latest import latest_per_period
+from stageloom.operators.skew import HotKeys
 from stageloom.sources.small import broadcast_if_small, distinct_values, small_frame
 
 NEXT_FILE = "__next_file"
 
 
-def last_per_source(rows: DataFrame, key: str, order: Sequence[str] = (ROW_ID,)) -> DataFrame:
+def last_per_source(
+    rows: DataFrame, key: str, order: Sequence[str] = (ROW_ID,), hot: HotKeys | None = None
+) -> DataFrame:
     """One row per non-null key and ``created_by``."""
-    return latest_per_period(keyed(rows, key), key, "created_by", order)
+    return latest_per_period(keyed(rows, key), key, "created_by", order, hot)
 
 
 def file_sequence(rows: DataFrame, file_column: str) -> DataFrame:
@@ -34,16 +37,19 @@ def file_sequence(rows: DataFrame, file_column: str) -> DataFrame:
     return broadcast_if_small(small_frame(rows.sparkSession, zip_longest(names, names[1:]), schema))
 
 
-def backfill(rows: DataFrame, key: str, order: Sequence[str] = (ROW_ID,)) -> DataFrame:
+def backfill(
+    rows: DataFrame, key: str, order: Sequence[str] = (ROW_ID,), hot: HotKeys | None = None
+) -> DataFrame:
     """The versions of each key: its first row, and each that differs from the one before.
 
     Sources count in bytewise order of ``created_by``, whenever they arrived. Absence from a
     source changes nothing. Adds ``version_no``, ``closed_by`` and ``is_current``.
+    Giving the ``hot`` keys saves the pass over the rows that looks for them.
     """
     values = packed([name for name in attribute_columns(rows, key) if name not in order])
     by_source = Window.partitionBy(key).orderBy("created_by")
     return (
-        last_per_source(rows, key, order)
+        last_per_source(rows, key, order, hot)
         .withColumn("__changed", ~values.eqNullSafe(F.lag(values).over(by_source)))
         .where("__changed")
         .withColumns(

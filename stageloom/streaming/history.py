@@ -73,13 +73,19 @@ def out_of_order_sink(history: Table, records: Table, key: str) -> Sink:
     """
 
     def merge(increment: Increment) -> None:
+        is_first = not (records.exists or history.exists)
         if not increment.is_in(records):
             last = latest_per(keyed(increment.rows, key), [key, "created_by"], [ROW_ID])
             records.append(last, notes=increment.notes)
             records.tidy()
-        if not increment.is_in(history):
-            touched = keys_of(key, increment.rows)
-            versions = backfill(touched.within(records.read()), key)
+        if is_first:
+            # All records are this increment's, so there are no keys to pick out.
+            history.replace(backfill(records.read(), key), notes=increment.notes)
+        elif not increment.is_in(history):
+            # No key has more versions than records, so one sample serves both tables.
+            kept = records.read()
+            touched = keys_of(key, increment.rows).sampled_on(kept, [ROW_ID])
+            versions = backfill(touched.within(kept), key, hot=touched.hot)
             replace_keys(history, touched, versions, increment.notes)
 
     return merge

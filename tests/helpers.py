@@ -141,7 +141,7 @@ def final_plan(frame) -> str:
 
 @contextmanager
 def counting_records(spark) -> Iterator[Counter]:
-    """Counts the records that the jobs of a block have 'shuffled' and 'written'."""
+    """Counts the records that the jobs of a block have 'read', 'shuffled' and 'written'."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(group, "counted")
     try:
@@ -154,3 +154,4 @@ def counting_records(spark) -> Iterator[Counter]:
     for stage_id in filter(tracker.getStageInfo, {each for job in jobs for each in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         totals.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        totals.update(read=stage.inputRecords())

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stageloom.operators import skew
+from stageloom.operators.history.rebuild import backfill
 from stageloom.plans.merge import merge_classic, merge_guarded
+from stageloom.sources.small import small_frame
 from stageloom.streaming.history import current_rows_sink, out_of_order_sink
 from stageloom.streaming.increments import Increment
 from tests.helpers import assert_same_rows, counting_records, day, rows_of
@@ -19,6 +22,11 @@ def nothing_is_small(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def no_keys_are_few(monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_KEYS", 0)
+
+
 def staged(spark, n_keys: int, sources: range):
     """A row for each key and source, each with another value."""
     return spark.range(n_keys * sources.start, n_keys * sources.stop).selectExpr(
@@ -74,6 +82,36 @@ def test_a_sink_shuffles_and_writes_no_other_key(spark, workspace, kind):
     assert_same_rows(rows_of(spark.table(f"{workspace.namespace}.t")), rows_of(table.read()))
 
 
+def test_a_rebuild_of_many_keys_samples_its_records_once(spark, workspace, no_keys_are_few):
+    sink = out_of_order_sink(workspace.table("t"), workspace.table("records"), "k")
+    n_kept = N_KEYS * N_VERSIONS
+    with counting_records(spark) as first:
+        sink(Increment(staged(spark, N_KEYS, range(N_VERSIONS)), 0, "stream"))
+    with counting_records(spark) as second:
+        sink(Increment(staged(spark, 2, range(10, 11)), 1, "stream"))
+    assert second["read"] < 2 * n_kept + A_FEW
+    assert first["read"] <= 3 * n_kept
+
+
+def test_a_rebuild_of_many_keys_takes_odd_rows_like_a_backfill(
+    spark, workspace, no_keys_are_few, hot_keys
+):
+    schema = "row_id bigint, k string, a bigint, created_by string"
+    increments = [
+        [(n, "hot", n % 4, f"f{n % 7}") for n in range(30)] + [(30, None, 1, "f1")],
+        [(31, "a", None, "f3"), (31, "a", None, "f3"), (32, "b", 1, None), (33, "hot", 9, "f2")],
+        [],
+        [(34, "a", 1, "f1"), (35, None, 1, "f4"), (36, "", 1, "f4"), (37, "b", 1, "f4")],
+    ]
+    table, arrived = workspace.table("t"), []
+    sink = out_of_order_sink(table, workspace.table("records"), "k")
+    for number, rows in enumerate(increments):
+        sink(Increment(small_frame(spark, rows, schema), number, "stream"))
+        arrived += rows
+        expected = backfill(small_frame(spark, arrived, schema), "k")
+        assert_same_rows(rows_of(table.read()), rows_of(expected))
+
+
 def test_a_large_patch_is_folded_into_its_table(spark, workspace):
     table = workspace.table("t")
     sink = current_rows_sink(table, "k", "etl_datetime")
