@@ -115,7 +115,8 @@ def _reload(
     run = F.col(LOAD_NO)
     batches = as_batches(job, records, run["time"], run["version"]).drop(LOAD_NO)
 
-    before = keys.within(target.at(start).read())
+    # The merge goes over these versions several times, so they are picked from the target once.
+    before = scratch.materialize(keys.within(target.at(start).read()))
     versions = new_versions(before, batches, job.key, **merge_options(job))
     versions, notes = with_row_ids(target, versions, scratch, sole_writer_note(job, target))
     corrected = apply_versions(before, versions, job.key)

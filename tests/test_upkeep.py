@@ -23,7 +23,16 @@ from stageloom.sources.small import small_frame
 from stageloom.sources.table import CommitLog
 from stageloom.streaming.history import follow_landing
 from tests.brute_force import guarded_load
-from tests.helpers import Stopped, assert_same_rows, day, land, rows_of, stop_at, tuples_of
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    counting_records,
+    day,
+    land,
+    rows_of,
+    stop_at,
+    tuples_of,
+)
 from tests.test_deliveries import stage_by_hand
 from tests.test_jobs import ANA, ANA_MOVED, BO, GUARDED, summary, versions
 
@@ -84,6 +93,37 @@ def test_a_replay_puts_mended_lines_before_later_runs_despite_a_stop(workspace):
     assert held == [("malformed", None), ("mistyped", day(4))]
 
 
+def test_a_replay_reads_the_earlier_and_the_present_target_once_each(spark, workspace):
+    n_keys = 2000
+    land(workspace, "in/f1.txt", *(BO | {"ID": f"b{n}"} for n in range(n_keys)))
+    run_job(GUARDED, workspace, day(1))
+    # The mistyped line is made up for the test.
+    land(workspace, "in/f2.txt", {"ID": "b7", "MAIL": 7})
+    run_job(GUARDED, workspace, day(2))
+    with counting_records(spark) as records:
+        replay_quarantine(GUARDED, workspace, day(3))
+    assert records["read"] < 3 * n_keys
+    assert workspace.target("person").read().count() == n_keys + 1
+
+
+def test_a_replay_keeps_null_keys_and_repeated_versions(spark, workspace):
+    schema = "id string, domain string, created_by string, is_current string"
+    stored = 2 * [(None, None, "f0", "Y"), ("a", "x.test", "f0", "Y"), ("b", None, "f0", "Y")]
+    workspace.target("person").replace(small_frame(spark, stored, schema))
+    # The damaged lines are made up for the test.
+    mistyped = [{"ID": key, "MAIL": 7} for key in ("a", "a", "b", "c", "", None)]
+    land(workspace, "in/f1.txt", *mistyped, "", "{}")
+    run_job(GUARDED, workspace, day(1))
+    replay_quarantine(GUARDED, workspace, day(2))
+    assert versions(workspace) == [
+        *2 * [(None, None, "f0", "Y")],
+        ("a", None, "f1", "Y"),
+        *2 * [("a", "x.test", "f0", "N")],
+        *2 * [("b", None, "f0", "Y")],
+        ("c", None, "f1", "Y"),
+    ]
+
+
 def test_a_replay_does_not_bring_back_a_purged_customer(workspace):
     land(workspace, "in/f1.txt", ANA, BO, ANA | {"MAIL": 7})
     run_job(GUARDED, workspace)
