ingest_configured_feeds: number landed lines without shuffling them

Symptom: An ingest with lineage read its landed files three times, large ones four times, and shuffled all their text.
Evidence: Numbering the lines took a sample, a window over the text and a count per piece. On 395,884 landed lines: 5,285,224 rows read, 39 scans, 73 stages, 200 MB shuffled, 122 MB peak task memory.
Fix: The pass that finds the fields also counts the lines of each file split, and a line's number follows from its split's offset. Both scans must cut files alike, so spark.sql.files.minPartitionNum is fixed if it is unset.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1350 -> 1036 s, shuffle 2.20 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 3.72 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 419 -> 252 MB; at 6 GB of input CPU 5393 -> 3806 s, shuffle 13.25 -> 10.16 GB, spill 1.88 -> 1.96 GB, read 38.66 -> 22.54 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1467 -> 1129 s, shuffle 2.20 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 3.72 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 419 -> 252 MB.

@@ -12,6 +12,7 @@ from stageloom.columns import FILE, LINE, PROBLEM, quoted
 from stageloom.functions import json
 from stageloom.functions.csv import SQL_TYPES
 from stageloom.functions.text import is_blank
+from stageloom.sources.landing import SPLIT, line_spans
 from stageloom.sources.small import collect_small
 
 MALFORMED = "malformed"
@@ -73,20 +74,30 @@ def parse_records(
     return parsed.selectExpr(*lines.columns, PROBLEM, *columns)
 
 
-def field_names(lines: DataFrame) -> DataFrame:
-    """Per ``FILE`` that has records, the sorted ``names`` of the fields that occur in any."""
+def field_names(lines: DataFrame, *, by_split: bool = False) -> DataFrame:
+    """Per ``FILE`` that has records, the sorted ``names`` of the fields that occur in any.
+
+    ``by_split`` gives a row for every split instead, with its ``line_spans`` from the same pass.
+    """
+    names = F.map_keys(_MEMBERS).alias("names")
+    if by_split:
+        shapes = line_spans(_with_members(lines, json.parse_all_members(LINE)), names)
+        groups, bounds = [FILE, SPLIT], [F.min("first").alias("first"), F.max("last").alias("last")]
+    else:
+        shapes, groups, bounds = _objects(lines).select(FILE, names).distinct(), [FILE], []
     return (
-        _objects(lines)
-        .select(FILE, F.map_keys(_MEMBERS).alias("names"))
-        .distinct()
-        .select(FILE, F.explode_outer("names").alias("name"))
-        .groupBy(FILE)
-        .agg(F.sort_array(F.collect_set(F.expr(json.text_of("name")))).alias("names"))
+        shapes.withColumn("name", F.explode_outer("names"))
+        .groupBy(*groups)
+        .agg(F.sort_array(F.collect_set(F.expr(json.text_of("name")))).alias("names"), *bounds)
     )
 
 
-def collect_field_names(lines: DataFrame) -> dict[str, list[str]]:
-    return dict(sorted(map(tuple, collect_small(field_names(lines)))))
+def collect_field_names(found: DataFrame) -> dict[str, list[str]]:
+    """The names that ``field_names`` has found, by file."""
+    by_file: dict[str, set[str]] = {}
+    for path, names in collect_small(found.select(FILE, "names")):
+        by_file.setdefault(path, set()).update(names)
+    return {path: sorted(by_file[path]) for path in sorted(by_file)}
 
 
 def text_values(lines: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ import posixpath
 import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageloom.columns import FILE, LINE, POSITION
 from stageloom.functions.text import file_name, folder_of
-from stageloom.operators.skew import Ordering
+from stageloom.sources.small import broadcast_if_small
 from stageloom.sources.storage import PART_PREFIX, Storage, is_unreadable, literal_path
 
 # Files whose path holds this were consumed by a loader that marks them by renaming.
@@ -23,7 +23,10 @@ CONSUMED_MARK = "processed_by_staging"
 
 UNREADABLE = "Spark reads no plain file of such a name; rename it"
 
-_SPLIT = "__split"
+# The stretch of a file that a task reads in one go.
+SPLIT = "__split"
+
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 def is_pending(path: Column, prefix: Column) -> Column:
@@ -110,16 +113,48 @@ def scanned_split() -> Column:
     part = F.col("_metadata.file_name")
     part_no = F.regexp_extract(part, f"^{PART_PREFIX}([0-9]+)", 1).try_cast("bigint")
     start = F.col("_metadata.file_block_start").alias("start")
-    return F.struct(part_no.alias("part_no"), part.alias("part"), start).alias(_SPLIT)
+    return F.struct(part_no.alias("part_no"), part.alias("part"), start).alias(SPLIT)
 
 
 def with_position(lines: DataFrame) -> DataFrame:
     """Give freshly scanned lines a ``POSITION`` that orders them as they stand in their file."""
-    position = F.struct(_SPLIT, F.monotonically_increasing_id().alias("line"))
+    position = F.struct(SPLIT, F.monotonically_increasing_id().alias("line"))
     return lines.select(FILE, position.alias(POSITION), LINE)
 
 
-def numbered(lines: DataFrame) -> DataFrame:
-    """Turn ``POSITION`` into the line's number within its file, from 1. It costs a shuffle."""
-    counted = Ordering(lines, [FILE], [POSITION]).scan(lines, running={"__number": F.lit(1)})
-    return counted.withColumn(POSITION, F.col("__number")).drop("__number")
+def line_spans(lines: DataFrame, *by: Column) -> DataFrame:
+    """Per ``FILE``, ``SPLIT`` and value of ``by``: the ``first`` and ``last`` line of the scan.
+
+    The spans hold for every later scan of ``lines`` too.
+    """
+    _keep_splits_stable(lines.sparkSession)
+    split, line = F.col(POSITION)[SPLIT].alias(SPLIT), F.col(POSITION)["line"]
+    bounds = F.min(line).alias("first"), F.max(line).alias("last")
+    return lines.groupBy(FILE, split, *by).agg(*bounds)
+
+
+def _keep_splits_stable(spark: SparkSession) -> None:
+    """Unless given a number of tasks, Spark cuts files anew whenever executors come or go."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    default = spark.conf.get("spark.sql.leafNodeDefaultParallelism", cores)
+    spark.conf.set(_MIN_SCAN_TASKS, spark.conf.get(_MIN_SCAN_TASKS, default))
+
+
+def with_offsets(spans: DataFrame) -> DataFrame:
+    """Add to the span of each split its ``offset``: how many lines of its file precede it."""
+    size, in_order = F.col("last") - F.col("first") + 1, Window.partitionBy(FILE).orderBy(SPLIT)
+    return broadcast_if_small(spans.withColumn("offset", F.sum(size).over(in_order) - size))
+
+
+def numbered(lines: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Turn ``POSITION`` into the line's number within its file, from 1.
+
+    The lines of a split are scanned in order, so with its offset none has to be sorted.
+    """
+    split, line, first = F.col(POSITION)[SPLIT], F.col(POSITION)["line"], F.col("first")
+    # A hash keeps the joined table small. Spans never overlap, so a collision does no harm.
+    spans = offsets.select(F.xxhash64(FILE, SPLIT).alias("hash"), "first", "last", "offset")
+    is_within = (F.col("hash") == F.xxhash64(FILE, split)) & line.between(first, F.col("last"))
+    uncounted = F.raise_error(F.concat(FILE, F.lit(" has changed since its lines were counted")))
+    number = F.coalesce(F.col("offset") + line - first + 1, uncounted)
+    return lines.join(spans, is_within, "left").select(FILE, number.alias(POSITION), LINE)
